@@ -1,4 +1,6 @@
-"""Reduce lists that may be null or empty to a single value."""
+"""Expressions over lists that may be null or empty."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,9 @@ def join_or_default(items: Column, separator: str, default: str) -> Column:
 def first_or_default(items: Column, default: str) -> Column:
     """The first item; the default for a null or empty list."""
     return F.when(F.array_size(items) > 0, F.get(items, 0)).otherwise(default)
+
+
+def sliding(items: Column, length: int, combine: Callable[..., Column]) -> Column:
+    """`combine` of every `length` consecutive items. Pass a plain column: it is read often."""
+    ends = F.slice(items, length, F.array_size(items))
+    return F.transform(ends, lambda _, at: combine(*[F.get(items, at + n) for n in range(length)]))

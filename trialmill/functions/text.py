@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trialmill.functions.arrays import sliding
+
 # Unicode letters and decimal digits, as a class of a Java regular expression.
 WORD_CHARACTER = r"[\p{L}\p{Nd}]"
 
@@ -37,10 +39,9 @@ def wording(text: Column) -> Column:
     return F.array_join(words(text), " ")
 
 
-def phrases(spaced_words: Column, length: int) -> Column:
-    """Every run of `length` consecutive words of a `wording`, in order and with repeats."""
-    run = " ".join(["[^ ]++"] * length)
-    return F.regexp_extract_all(spaced_words, F.lit(f"(?<![^ ])(?=({run}))"), 1)
+def phrases(word_list: Column, length: int) -> Column:
+    """Every run of `length` consecutive words joined by spaces, in order and with repeats."""
+    return sliding(word_list, length, lambda *run: F.concat_ws(" ", *run))
 
 
 def list_items(text: Column) -> Column:

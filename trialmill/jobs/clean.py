@@ -5,6 +5,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialmill.concurrency import run_together
 from trialmill.plans import cleaning
 from trialmill.schemas import RAW_TRIALS
 from trialmill.sources import files
@@ -57,8 +58,11 @@ def write_issue_log(
 
 
 def _write_clean(raw: DataFrame, output: str, file_format: FileFormat) -> None:
-    audit = cleaning.cleaning_audit(raw).first().asDict()
-    write_table(cleaning.clean_trials(raw), files.join(output, CLEAN), file_format)
+    audit, _ = run_together(
+        raw.sparkSession,
+        lambda: cleaning.cleaning_audit(raw).first().asDict(),
+        lambda: write_table(cleaning.clean_trials(raw), files.join(output, CLEAN), file_format),
+    )
 
     rows = [f"| {name.replace('_', ' ').capitalize()} | {value} |" for name, value in audit.items()]
     report = "\n".join(["# Data quality", "", "| Check | Result |", "| --- | ---: |", *rows, ""])

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialmill.concurrency import run_together
 from trialmill.domain import AREAS
 from trialmill.errors import EmptyCollectionError
 from trialmill.plans import responses
@@ -40,9 +41,12 @@ def collect_studies(
         decoded = _decode(spark, source, STUDIES)
         accepted = materialize(responses.accepted_pages(decoded, areas, page_cap), "accepted")
         audit = require_studies(responses.ingest_audit(decoded, accepted, areas))
-        write_table(responses.bad_responses(decoded), files.join(output, BAD_RESPONSES))
         studies = responses.collected_studies(decoded, accepted, areas)
-        write_table(studies, files.join(output, RAW), file_format)
+        run_together(
+            spark,
+            lambda: write_table(studies, files.join(output, RAW), file_format),
+            lambda: _quarantine(decoded, output),
+        )
     lines = "".join(json.dumps(area) + "\n" for area in audit)
     files.write_text(spark, files.join(output, INGEST_AUDIT), lines)
 
@@ -70,8 +74,11 @@ def validate_responses(spark: SparkSession, source: str, output: str) -> DataFra
     """Store good responses as typed pages and quarantine the rest. Returns every verdict."""
     with scratch_scope():
         decoded = _decode(spark, source, STUDIES)
-        good = write_and_scan(responses.good_pages(decoded), files.join(output, PAGES))
-        bad = write_and_scan(responses.bad_responses(decoded), files.join(output, BAD_RESPONSES))
+        good, bad = run_together(
+            spark,
+            lambda: write_and_scan(responses.good_pages(decoded), files.join(output, PAGES)),
+            lambda: _quarantine(decoded, output),
+        )
     judged = good.unionByName(bad, allowMissingColumns=True)
     return judged.select("response_id", "verdict", "n_studies", "next_page_token")
 
@@ -87,3 +94,7 @@ def write_restart_points(spark: SparkSession, source: str, output: str) -> DataF
 def _decode(spark: SparkSession, source: str, studies: str) -> DataFrame:
     decoded = responses.decode_responses(read_table(spark, source, API_RESPONSES), studies)
     return materialize(responses.without_good_bodies(decoded), "decoded")
+
+
+def _quarantine(decoded: DataFrame, output: str) -> DataFrame:
+    return write_and_scan(responses.bad_responses(decoded), files.join(output, BAD_RESPONSES))

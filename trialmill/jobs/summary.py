@@ -18,6 +18,8 @@ from trialmill.sources.trials_table import as_first_versions
 # The batch number of the starting point.
 _START = -1
 
+_CHANGE_OF = {"total_trials": "trials_change", "terminated_trials": "terminated_change"}
+
 
 class RunningSummary:
     """Trials and stopped trials per group, brought up to date by numbered batches of updates.
@@ -41,7 +43,8 @@ class RunningSummary:
         first = as_first_versions(trials).select("nct_id", *self._contribution)
         self._studies.replace(first, batch=_START)
         counts = self._studies.read().groupBy(*self.keys).agg(*trial_counts())
-        self._counts.replace(self._unchanged(counts).withColumn("batch", F.lit(_START)), batch=_START)
+        unchanged = [f"0L AS {name}" for name in _CHANGE_OF.values()]
+        self._counts.replace(counts.selectExpr(f"{_START} AS batch", "*", *unchanged), batch=_START)
 
     def history(self) -> DataFrame:
         """The counts after each kept `batch`, with `trials_change` and `terminated_change`."""
@@ -61,16 +64,19 @@ class RunningSummary:
         pending = sorted(batch for batch in batches if batch > self._studies.notes["batch"])
         if not pending:
             return
+        uncounted = [batch for batch in pending if batch > self._counts.notes["batch"]]
+        commit = self._counts.append if self._keep_history else self._counts.replace
         with scratch_scope():
-            changes = materialize(self._changes(updates.where(F.col("batch").isin(pending))), "changes")
-            deltas = self._deltas(changes)
-            if len(pending) > 1:
-                deltas = materialize(deltas, "deltas")
-            for batch in pending:
-                if batch > self._counts.notes["batch"]:
-                    self._add(deltas.where(F.col("batch") == batch).drop("batch"), batch)
-            newest = last_per_key(changes.drop("before"), ["nct_id"], ["batch"]).drop("batch")
-            self._studies.put(newest, batch=pending[-1])
+            changes = self._changes(updates.where(F.col("batch").isin(pending)))
+            changes = materialize(changes, "changes")
+            if uncounted:
+                counts = self._counts_after(uncounted, changes)
+                counts = materialize(counts, "counts") if len(uncounted) > 1 else counts
+                for batch in uncounted:
+                    commit(counts.where(F.col("batch") == batch), batch=batch)
+            newest = changes.drop("before")
+            newest = last_per_key(newest, ["nct_id"], ["batch"]) if len(pending) > 1 else newest
+            self._studies.put(newest.drop("batch"), batch=pending[-1])
 
     def _changes(self, updates: DataFrame) -> DataFrame:
         """Per study and batch, the version that takes over, if any, and the one `before` it."""
@@ -86,40 +92,35 @@ class RunningSummary:
             .where((F.col("batch") != _START) & (before.isNull() | (version > before)))
         )
 
-    def _deltas(self, changes: DataFrame) -> DataFrame:
+    def _counts_after(self, batches: list[int], changes: DataFrame) -> DataFrame:
+        """For each batch, the stored counts plus what it and the earlier ones add and take back."""
         signed = F.array(
             F.struct(F.lit(1).alias("sign"), F.struct(*self._contribution).alias("version")),
             F.struct(F.lit(-1).alias("sign"), F.col("before").alias("version")),
         )
-        return (
-            changes.select("batch", F.inline(signed))
-            .select("batch", "sign", "version.*")
+        deltas = (
+            changes.where(F.col("batch").isin(batches))
+            .select(F.col("batch").alias("since"), F.inline(signed))
+            .select("since", "sign", "version.*")
             .where("is_trial")
-            .groupBy("batch", *self.keys)
+            .groupBy("since", *self.keys)
             .agg(
-                F.sum("sign").alias("trials_change"),
-                F.sum(F.col("sign") * F.col("terminated_flag")).alias("terminated_change"),
+                F.sum("sign").alias("total_trials"),
+                F.sum(F.col("sign") * F.col("terminated_flag")).alias("terminated_trials"),
             )
         )
-
-    def _add(self, delta: DataFrame, batch: int) -> None:
-        added = delta.selectExpr(
-            "*", "trials_change AS total_trials", "terminated_change AS terminated_trials"
-        )
-        counts = (
-            self._unchanged(self.current())
-            .unionByName(added)
-            .groupBy(*self.keys)
-            .agg(*summed_counts(), *[F.sum(name).alias(name) for name in delta.columns[-2:]])
+        own_changes = [
+            F.sum(F.when(F.col("since") == F.col("batch"), F.col(count)).otherwise(0)).alias(change)
+            for count, change in _CHANGE_OF.items()
+        ]
+        return (
+            deltas.unionByName(self.current().selectExpr(f"{_START} AS since", *deltas.columns[1:]))
+            .withColumn("batch", F.explode(F.lit(batches)))
+            .where(F.col("since") <= F.col("batch"))
+            .groupBy("batch", *self.keys)
+            .agg(*summed_counts(), *own_changes)
             .where("total_trials > 0 OR trials_change != 0")
-            .withColumn("batch", F.lit(batch))
         )
-        write = self._counts.append if self._keep_history else self._counts.replace
-        write(counts, batch=batch)
-
-    def _unchanged(self, counts: DataFrame) -> DataFrame:
-        totals = ["total_trials", "terminated_trials"]
-        return counts.selectExpr(*self.keys, *totals, "0L AS trials_change", "0L AS terminated_change")
 
 
 def update_monthly_summary(trials: DataFrame, updates: DataFrame, folder: str) -> DataFrame:

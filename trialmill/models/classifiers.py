@@ -1,25 +1,17 @@
-"""Text classifiers for stop reasons and therapeutic areas.
-
-Both are naive Bayes on a bounded vocabulary: it trains in a fixed number of passes, and scoring
-needs no shuffle.
-"""
+"""Text classifiers for stop reasons and therapeutic areas."""
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA, AREAS, OTHER_REASON
-from trialmill.functions.text import phrases, wording, words
-from trialmill.models.saving import load_model, save_model, save_report, save_scores
+from trialmill.functions.text import phrases, words
+from trialmill.models.naive_bayes import NaiveBayes
+from trialmill.models.saving import model_path, save_report, save_scores
 from trialmill.operators.joins import lookup
 from trialmill.operators.rows import first_per_key
 from trialmill.plans.reasons import CATEGORY, DENIAL, classified_stops, reviewed_categories
-from trialmill.sources.scratch import materialize, scratch_scope
 
 
 def train_reason_classifier(
@@ -31,24 +23,23 @@ def train_reason_classifier(
     """
     labeled_on = F.col("labeled_at").cast("date")
     split = F.when(labeled_on < test_from, "train").when(labeled_on >= test_from, "test")
-    with scratch_scope():
-        stops = classified_stops(trials).select("nct_id", "why_stopped", CATEGORY)
-        stops = stops.join(reviewed_categories(labels), "nct_id", "left")
-        stops = materialize(stops.withColumn("data_split", split.otherwise("unlabelled")), "stops")
-        model = _fit(_with_reason_terms(_only(stops, "train")), "reviewer_category", OTHER_REASON)
-        save_model(model, folder)
-        scores = _predict(model, _with_reason_terms(stops), "predicted_category")
-        scores = save_scores(scores.drop("why_stopped"), folder)
-    save_report(_accuracy(scores, "reviewer_category", "predicted_category", CATEGORY), folder)
-    return scores.select(
-        "nct_id", "data_split", "reviewer_category", "predicted_category", "confidence"
+    stops = (
+        _with_reason_terms(classified_stops(trials).join(reviewed_categories(labels), "nct_id", "left"))
+        .withColumn("data_split", split.otherwise("unlabelled"))
+        .select("nct_id", "data_split", "reviewer_category", CATEGORY, "terms")
     )
+    train = _only(stops, "train")
+    model = NaiveBayes.train(train, "reviewer_category", model_path(folder), default=OTHER_REASON)
+    scores = save_scores(model.predict(stops, "predicted_category"), folder)
+    save_report(_accuracy(scores, "reviewer_category", "predicted_category", CATEGORY), folder)
+    return scores.drop(CATEGORY)
 
 
 def classify_reasons(trials: DataFrame, folder: str) -> DataFrame:
-    """The stopped trials with a reason, with a saved model's `predicted_category`."""
-    model = load_model(trials.sparkSession, folder)
-    return _predict(model, _with_reason_terms(classified_stops(trials)), "predicted_category")
+    """A saved model's `predicted_category` and `confidence` for each stopped trial with a reason."""
+    model = NaiveBayes.load(trials.sparkSession, model_path(folder))
+    stops = _with_reason_terms(classified_stops(trials))
+    return model.predict(stops.select("nct_id", "terms"), "predicted_category")
 
 
 def train_area_classifier(
@@ -61,74 +52,48 @@ def train_area_classifier(
     area of the same conditions text.
     """
     split = F.when(F.col("start_date_parsed") >= test_from, "test").otherwise("train")
-    texts = trials.select("nct_id", split.alias("data_split"), AREA, "brief_title", "conditions")
-    train = _only(texts, "train").where(F.col(AREA).isNotNull())
-    with scratch_scope():
-        model = _fit(_with_area_terms(train), AREA, AREAS[0])
-    save_model(model, folder)
-    scores = _predict(model, _with_area_terms(texts), "predicted_area")
-    scores = save_scores(scores.drop("brief_title"), folder)
+    texts = _with_area_terms(trials).select(
+        "nct_id", split.alias("data_split"), AREA, F.xxhash64("conditions").alias("listed"), "terms"
+    )
+    model = NaiveBayes.train(_only(texts, "train"), AREA, model_path(folder), default=AREAS[0])
+    scores = save_scores(model.predict(texts, "predicted_area"), folder)
 
     seen = _only(scores, "train").where(F.col(AREA).isNotNull())
-    seen = seen.groupBy("conditions", F.col(AREA).alias("usual_area")).count()
-    usual = first_per_key(seen, ["conditions"], [-F.col("count"), "usual_area"])
-    compared = lookup(scores, usual, ["conditions"], "left").fillna({"usual_area": _labels(model)[0]})
+    seen = seen.groupBy("listed", F.col(AREA).alias("usual_area")).count()
+    usual = first_per_key(seen, ["listed"], [-F.col("count"), "usual_area"])
+    compared = lookup(scores, usual, ["listed"], "left").fillna({"usual_area": model.labels[0]})
     save_report(_accuracy(compared, AREA, "predicted_area", "usual_area"), folder)
-    return scores.drop("conditions")
+    return scores.drop("listed")
 
 
 def classify_areas(trials: DataFrame, folder: str) -> DataFrame:
-    """The trials with a saved model's `predicted_area` and `confidence`."""
-    model = load_model(trials.sparkSession, folder)
-    return _predict(model, _with_area_terms(trials), "predicted_area")
+    """A saved model's `predicted_area` and `confidence` for each trial."""
+    model = NaiveBayes.load(trials.sparkSession, model_path(folder))
+    return model.predict(_with_area_terms(trials).select("nct_id", "terms"), "predicted_area")
 
 
 def _with_reason_terms(stops: DataFrame) -> DataFrame:
     """A reason's words. Denials give word pairs instead, so "no safety issue" lacks "safety"."""
     affirmed = words(F.regexp_replace("why_stopped", DENIAL, "."))
-    denied = F.array_join(F.regexp_extract_all("why_stopped", F.lit(DENIAL), 0), " ")
-    return stops.withColumn("terms", F.concat(affirmed, phrases(wording(denied), 2)))
+    denied = words(F.array_join(F.regexp_extract_all("why_stopped", F.lit(DENIAL), 0), " "))
+    terms = F.array_union(affirmed, phrases(F.col("denied"), 2))
+    return stops.withColumn("denied", denied).withColumn("terms", terms)
 
 
 def _with_area_terms(trials: DataFrame) -> DataFrame:
     """The words of title and conditions, and their endings, which place an unseen "…carditis"."""
     text = F.lower(F.concat_ws(" ", "brief_title", "conditions"))
-    with_endings = F.regexp_replace(text, r"(?<=\p{L}{4})\p{L}{3}(\p{L}{3})(?!\p{L})", "$0 $0 $1")
-    return trials.withColumn("terms", F.regexp_extract_all(with_endings, F.lit(r"\p{L}+"), 0))
+    long_words = F.filter("terms", lambda word: F.octet_length(word) > 6)
+    endings = F.transform(long_words, lambda word: F.substring(word, -3, 3))
+    return trials.withColumn(
+        "terms", F.array_distinct(F.regexp_extract_all(text, F.lit(r"\p{L}{2,}"), 0))
+    ).withColumn("terms", F.concat("terms", endings))
 
 
 def _only(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("data_split") == split)
 
 
-def _fit(rows: DataFrame, label: str, default: str) -> PipelineModel:
-    """Fit to `terms`. Without any example the model always predicts the default."""
-    # The empty term is in every example, which keeps the vocabulary from being empty.
-    examples = rows.select(F.col(label).alias("answer"), F.array_append("terms", "").alias("terms"))
-    examples = materialize(examples, "examples")
-    if examples.isEmpty():
-        examples = rows.sparkSession.createDataFrame([(default, [""])], examples.schema)
-    stages = [
-        StringIndexer(inputCol="answer", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=100_000),
-        NaiveBayes(smoothing=0.2),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def _labels(model: PipelineModel) -> list[str]:
-    """The labels by their index, which is commonest first."""
-    return model.stages[0].labels
-
-
-def _predict(model: PipelineModel, rows: DataFrame, predicted: str) -> DataFrame:
-    return PipelineModel(model.stages[1:]).transform(rows).select(
-        *[name for name in rows.columns if name != "terms"],
-        F.lit(_labels(model))[F.col("prediction").cast("int")].alias(predicted),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
-
-
 def _accuracy(scores: DataFrame, truth: str, predicted: str, baseline: str) -> DataFrame:
     def share_right(guess: str) -> Column:
         return F.avg(F.col(guess).eqNullSafe(F.col(truth)).cast("double"))

@@ -4,19 +4,22 @@ Both models regress on a trial's design: area, phase, sponsor class and size. Tr
 per design in one pass, so the iterations of a fit touch a few thousand rows at any scale.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialmill.concurrency import run_together
 from trialmill.domain import AREA, COMPLETED, MAX_DURATION_MONTHS
 from trialmill.functions.trials import enrollment_bucket, is_closed, summed_counts, trial_counts
-from trialmill.models.saving import load_model, save_model, save_report, save_scores
+from trialmill.models.saving import model_path, save_report, save_scores
 from trialmill.operators.joins import lookup
 from trialmill.operators.quantiles import exact_quantiles
 from trialmill.sources import files
@@ -24,6 +27,9 @@ from trialmill.sources.exchange import write_and_scan
 from trialmill.sources.scratch import materialize, scratch_scope
 
 _DESIGN = [AREA, "phase_clean", "lead_sponsor_class", "size_known", "log_size"]
+_IS_TRAIN = "data_split = 'train'"
+_IS_TEST = "data_split = 'test'"
+_SPONSORS = "sponsor_effects"
 
 # The prior precision of a sponsor's effect on the log-odds: a standard deviation of about 0.3.
 _SPONSOR_PRECISION = 10.0
@@ -38,80 +44,61 @@ def train_risk_model(
     longer that record is. The model is saved with its ROC AUC on the later closed trials, beside
     that of scoring by enrollment bucket alone.
     """
+    rows = _with_design(trials).withColumn("bucket", enrollment_bucket())
+    split = _split(is_closed(), test_from)
+    rows = rows.select("nct_id", split, "terminated_flag", "bucket", "lead_sponsor", *_DESIGN)
     with scratch_scope():
-        rows = _with_design(trials).select(
-            "nct_id",
-            _split(is_closed(), test_from),
-            "terminated_flag",
-            enrollment_bucket().alias("bucket"),
-            "lead_sponsor",
-            *_DESIGN,
-        )
         rows = materialize(rows, "designs")
-        train = rows.where("data_split = 'train'")
-        cells = train.groupBy(*_DESIGN, F.col("terminated_flag").alias("label")).count()
-        model = _fit(cells, LogisticRegression(family="binomial"), neutral_labels=[0, 1])
-        save_model(model, folder)
-        sponsors = write_and_scan(_sponsor_effects(model, train), files.join(folder, "sponsors"))
-        scores = save_scores(_risks(model, sponsors, rows).drop("lead_sponsor", *_DESIGN), folder)
+        cells = rows.where(_IS_TRAIN).groupBy(*_DESIGN, F.col("terminated_flag").alias("label"))
+        model = _fit(cells.count(), LogisticRegression(family="binomial"), neutral_labels=[0, 1])
 
-    def counts(split: str, key: str | Column) -> DataFrame:
-        return scores.where(F.col("data_split") == split).groupBy(key).agg(*trial_counts())
+        def score() -> DataFrame:
+            margins = _with_output(model, rows, _margin())
+            sponsors = _sponsor_effects(margins.where(_IS_TRAIN))
+            sponsors = write_and_scan(sponsors, files.join(folder, _SPONSORS))
+            scores = save_scores(_risks(margins, sponsors).drop("lead_sponsor", *_DESIGN), folder)
+            save_report(_risk_report(scores), folder)
+            return scores.drop("bucket")
 
-    by_size = counts("train", "bucket").selectExpr("bucket", "terminated_trials / total_trials AS score")
-    baseline = _roc_auc(lookup(counts("test", "bucket"), by_size, ["bucket"], "left"))
-    figures = _roc_auc(counts("test", (F.floor(F.col("risk_score") * 1e5) / 1e5).alias("score")))
-    save_report(figures.withColumn("baseline_roc_auc", baseline.select("roc_auc").scalar()), folder)
-    return scores.drop("bucket")
+        return _while_saving(model, folder, score)
 
 
 def score_risk(trials: DataFrame, folder: str) -> DataFrame:
     """The trials with a saved model's `risk_score`. Missing and unseen values count as typical."""
-    spark = trials.sparkSession
-    model, sponsors = load_model(spark, folder), spark.read.parquet(files.join(folder, "sponsors"))
-    return _risks(model, sponsors, _with_design(trials)).select(*trials.columns, "risk_score")
+    margins = _with_output(_load(folder), _with_design(trials), _margin())
+    sponsors = trials.sparkSession.read.parquet(files.join(folder, _SPONSORS))
+    return _risks(margins, sponsors).select(*trials.columns, "risk_score")
 
 
 def train_duration_model(
     trials: DataFrame, folder: str, test_from: date = date(2015, 1, 1)
 ) -> DataFrame:
-    """Learn durations from completed trials started before `test_from`, and forecast every trial's.
+    """Learn from completed trials started before `test_from`, and forecast every trial's duration.
 
     The regression is on log duration, so it predicts a typical run and not the mean of a long
     tail. The model is saved with its mean absolute error on the later completed trials, beside
     that of the median by area and phase.
     """
     timed = (F.col("overall_status") == COMPLETED) & F.col("duration_months").isNotNull()
+    split = _split(timed, test_from)
+    rows = _with_design(trials).select("nct_id", split, "duration_months", *_DESIGN)
     with scratch_scope():
-        rows = _with_design(trials).select("nct_id", _split(timed, test_from), "duration_months", *_DESIGN)
         rows = materialize(rows, "designs")
-        cells = rows.where("data_split = 'train'").groupBy(*_DESIGN)
-        cells = cells.agg(F.avg(F.log1p("duration_months")).alias("label"), F.count("*").alias("count"))
+        label = F.avg(F.log1p("duration_months")).alias("label")
+        cells = rows.where(_IS_TRAIN).groupBy(*_DESIGN).agg(label, F.count("*").alias("count"))
         model = _fit(cells, LinearRegression(solver="l-bfgs"), neutral_labels=[0])
-        save_model(model, folder)
-        scores = save_scores(_durations(model, rows), folder)
-
-    def medians(*keys: str) -> DataFrame:
-        train = scores.where("data_split = 'train'")
-        return exact_quantiles(train, keys, "duration_months", {"median": 0.5}).drop("n_values")
 
-    def mean_error(guess: Column) -> Column:
-        return F.avg(F.abs(guess - F.col("duration_months")))
+        def score() -> DataFrame:
+            scores = save_scores(_with_output(model, rows, _months()), folder)
+            save_report(_duration_report(scores), folder)
+            return scores.drop(*_DESIGN)
 
-    group = [AREA, "phase_clean"]
-    test = lookup(scores.where("data_split = 'test'"), medians(*group), group, "left")
-    figures = test.withColumn("median", F.coalesce("median", medians().scalar())).agg(
-        F.count("*").alias("n_test"),
-        mean_error(F.col("predicted_months")).alias("mean_absolute_error"),
-        mean_error(F.col("median")).alias("baseline_mean_absolute_error"),
-    )
-    save_report(figures, folder)
-    return scores.select("nct_id", "data_split", "duration_months", "predicted_months")
+        return _while_saving(model, folder, score)
 
 
 def forecast_duration(trials: DataFrame, folder: str) -> DataFrame:
     """The trials with a saved model's `predicted_months`."""
-    forecasts = _durations(load_model(trials.sparkSession, folder), _with_design(trials))
+    forecasts = _with_output(_load(folder), _with_design(trials), _months())
     return forecasts.select(*trials.columns, "predicted_months")
 
 
@@ -140,35 +127,77 @@ def _fit(cells: DataFrame, regression: Estimator, neutral_labels: list[int]) ->
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
-def _with_margin(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    margin = vector_to_array(F.col("rawPrediction"))[1]
-    return model.transform(rows).select(*rows.columns, margin.alias("margin"))
+def _while_saving(model: PipelineModel, folder: str, score: Callable[[], DataFrame]) -> DataFrame:
+    save = partial(model.write().overwrite().save, model_path(folder))
+    return run_together(SparkSession.active(), score, save)[0]
+
+
+def _load(folder: str) -> PipelineModel:
+    files.require(SparkSession.active(), model_path(folder), "saved model")
+    return PipelineModel.load(model_path(folder))
+
+
+def _with_output(model: PipelineModel, rows: DataFrame, output: Column) -> DataFrame:
+    """Apply the model once per distinct design, which is far cheaper than once per row."""
+    designs = model.transform(rows.select(*_DESIGN).distinct()).select(*_DESIGN, output)
+    return lookup(rows, materialize(designs, "design-scores"), _DESIGN)
+
+
+def _margin() -> Column:
+    return vector_to_array(F.col("rawPrediction"))[1].alias("margin")
+
+
+def _months() -> Column:
+    months = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_DURATION_MONTHS))
+    return months.alias("predicted_months")
 
 
 def _sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _sponsor_effects(model: PipelineModel, train: DataFrame) -> DataFrame:
+def _sponsor_effects(margins: DataFrame) -> DataFrame:
     """Each sponsor's shift of the log-odds: one Newton step from zero under a normal prior."""
     risk = _sigmoid(F.col("margin"))
     surplus = F.sum(F.col("terminated_flag") - risk)
     return (
-        _with_margin(model, train.where(F.col("lead_sponsor").isNotNull()))
+        margins.where(F.col("lead_sponsor").isNotNull())
         .groupBy("lead_sponsor")
         .agg((surplus / (F.sum(risk * (1 - risk)) + _SPONSOR_PRECISION)).alias("effect"))
     )
 
 
-def _risks(model: PipelineModel, sponsors: DataFrame, rows: DataFrame) -> DataFrame:
-    shifted = lookup(_with_margin(model, rows), sponsors, ["lead_sponsor"], "left")
+def _risks(margins: DataFrame, sponsors: DataFrame) -> DataFrame:
     risk = _sigmoid(F.col("margin") + F.zeroifnull("effect"))
-    return shifted.select(*rows.columns, risk.alias("risk_score"))
+    shifted = lookup(margins, sponsors, ["lead_sponsor"], "left")
+    return shifted.withColumn("risk_score", risk).drop("margin", "effect")
 
 
-def _durations(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    months = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_DURATION_MONTHS))
-    return model.transform(rows).select(*rows.columns, months.alias("predicted_months"))
+def _risk_report(scores: DataFrame) -> DataFrame:
+    train, test = scores.where(_IS_TRAIN), scores.where(_IS_TEST)
+    by_size = train.groupBy("bucket").agg(F.avg("terminated_flag").alias("score"))
+    by_size = lookup(test.groupBy("bucket").agg(*trial_counts()), by_size, ["bucket"], "left")
+    # Five decimals bound the number of scores that the curve is drawn over.
+    score = (F.rint(F.col("risk_score") * 1e5) / 1e5).alias("score")
+    figures = _roc_auc(test.groupBy(score).agg(*trial_counts()))
+    return figures.withColumn("baseline_roc_auc", _roc_auc(by_size).select("roc_auc").scalar())
+
+
+def _duration_report(scores: DataFrame) -> DataFrame:
+    def medians(*keys: str) -> DataFrame:
+        train = scores.where(_IS_TRAIN)
+        return exact_quantiles(train, keys, "duration_months", {"median": 0.5}).drop("n_values")
+
+    def mean_error(guess: str) -> Column:
+        return F.avg(F.abs(F.col(guess) - F.col("duration_months")))
+
+    group = [AREA, "phase_clean"]
+    test = lookup(scores.where(_IS_TEST), medians(*group), group, "left")
+    return test.withColumn("median", F.coalesce("median", medians().scalar())).agg(
+        F.count("*").alias("n_test"),
+        mean_error("predicted_months").alias("mean_absolute_error"),
+        mean_error("median").alias("baseline_mean_absolute_error"),
+    )
 
 
 def _roc_auc(counts: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
-"""A model's folder: the fitted pipeline, and a report on how it did on held-out trials."""
+"""A model's folder: what was fitted, its scores, and a report on how it did on held-out trials."""
 
 import json
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill.sources import files
@@ -12,16 +11,9 @@ from trialmill.sources.exchange import write_and_scan
 log = logging.getLogger(__name__)
 
 
-def save_model(model: PipelineModel, folder: str) -> None:
-    """Save a fitted pipeline in place of an earlier one."""
-    model.write().overwrite().save(files.join(folder, "model"))
-
-
-def load_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """Load what `save_model` saved."""
-    path = files.join(folder, "model")
-    files.require(spark, path, "saved model")
-    return PipelineModel.load(path)
+def model_path(folder: str) -> str:
+    """Where the fitted model itself lies."""
+    return files.join(folder, "model")
 
 
 def save_scores(scores: DataFrame, folder: str) -> DataFrame:

@@ -1,15 +1,22 @@
 """Themes among the stop reasons that the keyword rules leave unclassified, found without labels."""
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    StopWordsRemover,
+)
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.domain import OTHER_REASON
 from trialmill.functions.text import words
 from trialmill.operators.joins import lookup
+from trialmill.operators.rows import in_report_order
 from trialmill.plans.reasons import CATEGORY, classified_stops
 from trialmill.sources.scratch import materialize
 
@@ -17,54 +24,50 @@ NO_THEME = "(no recurring words)"
 
 
 def reason_topics(
-    trials: DataFrame, n_topics: int = 24, max_terms: int = 20_000, seed: int = 0
+    trials: DataFrame, n_topics: int = 30, max_terms: int = 20_000, seed: int = 0
 ) -> DataFrame:
-    """Each unclassified trial with its topic, and that topic's terms, size and typical reason.
+    """Each unclassified trial with its topic, and that topic's terms, size and commonest reason.
 
-    Reasons are clustered by k-means on their words. A word weighs the more, the more it is
-    peculiar to unclassified reasons, so phrases that all reasons share, such as "stopped early",
-    make no theme. Topics are numbered from 1 by size; 0 is for reasons without a recurring word.
+    Distinct reasons are clustered by k-means on their words. A word weighs the more, the more it
+    is peculiar to unclassified reasons, so phrases that all reasons share, such as "stopped
+    early", make no theme. Topics are numbered from 1 by size; 0 is for reasons without a theme.
     """
-    texts = (
-        classified_stops(trials)
-        .groupBy("why_stopped", (F.col(CATEGORY) == OTHER_REASON).alias("unclassified"))
-        .count()
-        .withColumn("words", F.array_distinct(words(F.col("why_stopped"))))
-    )
+    stops = classified_stops(trials)
+    texts = stops.groupBy("why_stopped", (F.col(CATEGORY) == OTHER_REASON).alias("unclassified"))
+    texts = texts.count().withColumn("words", F.array_distinct(words(F.col("why_stopped"))))
     texts = materialize(texts, "reasons")
-    assigned = _cluster(texts.where("unclassified"), _term_weights(texts, max_terms), n_topics, seed)
-    assigned = materialize(assigned, "topics")
+    weights = _term_weights(texts, max_terms)
+    assigned = materialize(_cluster(texts.where("unclassified"), weights, n_topics, seed), "topics")
 
-    themed = F.col("cluster").isNotNull()
-    by_size = Window.partitionBy(themed).orderBy(F.desc("topic_trials"), "topic_example")
-    topics = (
-        assigned.groupBy("cluster", "topic_terms")
-        .agg(
-            F.sum("count").alias("topic_trials"),
-            F.min_by("why_stopped", F.struct(-F.col("count"), F.length("why_stopped"), "why_stopped")).alias("topic_example"),
-        )
-        .withColumn("topic_id", F.when(themed, F.row_number().over(by_size)).otherwise(0))
+    commonest = F.struct(-F.col("count"), F.length("why_stopped"), "why_stopped")
+    topics = assigned.groupBy("topic_terms").agg(
+        F.sum("count").alias("topic_trials"),
+        F.min_by("why_stopped", commonest).alias("topic_example"),
     )
-    stops = classified_stops(trials).select("nct_id", "why_stopped")
-    stops = lookup(stops, assigned.select("why_stopped", "cluster"), ["why_stopped"])
-    return lookup(stops, topics, ["cluster"]).select(
-        "nct_id", "why_stopped", "topic_id", "topic_terms", "topic_trials", "topic_example"
+    themeless = F.col("topic_terms") == NO_THEME
+    topics = in_report_order(topics, themeless, F.desc("topic_trials"), "topic_terms")
+    return lookup(lookup(stops, assigned, ["why_stopped"]), topics, ["topic_terms"]).select(
+        "nct_id",
+        "why_stopped",
+        F.when(themeless, 0).otherwise(F.col("row_no")).alias("topic_id"),
+        "topic_terms",
+        "topic_trials",
+        "topic_example",
     )
 
 
 def _term_weights(texts: DataFrame, max_terms: int) -> dict[str, float]:
     """The commonest words of unclassified reasons, weighted by how far they are confined to them."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
+    says_nothing = F.col("word").rlike(rf"\A(?:\d+|.|{stop_words})\z")
     inside = F.sum(F.when(F.col("unclassified"), F.col("count")).otherwise(0))
     base_share = texts.agg(inside / (F.sum("count") + 1)).scalar()
-    excess = (F.col("inside") / F.col("overall") - base_share) / (1 - base_share)
     terms = (
         texts.select(F.explode("words").alias("word"), "unclassified", "count")
         .groupBy("word")
         .agg(inside.alias("inside"), F.sum("count").alias("overall"))
-        .where((F.col("inside") >= 2) & ~F.col("word").rlike(rf"\A(?:\d+|.|{'|'.join(stop_words)})\z"))
-        .withColumn("excess", excess)
-        .where(F.col("excess") > 0)
+        .withColumn("excess", (F.col("inside") / F.col("overall") - base_share) / (1 - base_share))
+        .where((F.col("inside") >= 2) & (F.col("excess") > 0) & ~says_nothing)
         .orderBy(F.desc("inside"), "word")
         .limit(max_terms)
         .select("word", F.pow("excess", 2) * F.log1p("inside"))
@@ -73,29 +76,33 @@ def _term_weights(texts: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _cluster(texts: DataFrame, weights: dict[str, float], n_topics: int, seed: int) -> DataFrame:
-    """The texts and their counts with a `cluster`, null without any term, and its `topic_terms`."""
-    cluster, labels = F.lit(None).cast("int"), [NO_THEME]
+    """The texts and their counts, with the `topic_terms` that describe their cluster."""
+    described = F.lit(NO_THEME)
     if weights:
-        terms = list(weights)
-        scale = Vectors.dense(list(weights.values()))
-        vectorizer = PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(terms, "words", "present"),
-                ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
-                Normalizer(inputCol="weighted", outputCol="features"),
-            ]
-        )
+        terms, scale = list(weights), Vectors.dense(list(weights.values()))
+        stages = [
+            CountVectorizerModel.from_vocabulary(terms, "words", "present"),
+            ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
+            Normalizer(inputCol="weighted", outputCol="features"),
+        ]
+        texts = PipelineModel(stages).transform(texts)
         has_term = F.array_size(F.unwrap_udt("present")["values"]) > 0
-        texts = vectorizer.transform(texts)
-        means = KMeans(k=n_topics, weightCol="count", seed=seed, initSteps=3, tol=1e-3)
-        model = means.fit(texts.where(has_term))
-        texts = model.transform(texts)
-        cluster = F.when(has_term, F.col("prediction"))
-        labels = [_describe(centre, terms) for centre in model.clusterCenters()]
-    described = F.coalesce(F.get(F.lit(labels), cluster), F.lit(NO_THEME))
-    return texts.select("why_stopped", "count", cluster.alias("cluster"), described.alias("topic_terms"))
+        points = texts.where(has_term).groupBy("features").agg(F.sum("count").alias("count"))
+        points = materialize(points, "points")
+        few = points.take(n_topics + 1)
+        if len(few) == 1:
+            label = F.lit(_describe(few[0].features.toArray(), terms))
+        else:
+            # Spark's usual start fails unless it finds as many distinct points as clusters.
+            start = "k-means||" if len(few) > n_topics else "random"
+            means = KMeans(k=n_topics, weightCol="count", seed=seed, initMode=start, initSteps=4)
+            model = means.setTol(1e-3).fit(points)
+            labels = [_describe(centre, terms) for centre in model.clusterCenters()]
+            texts, label = model.transform(texts), F.get(F.lit(labels), "prediction")
+        described = F.when(has_term, label).otherwise(described)
+    return texts.select("why_stopped", "count", described.alias("topic_terms"))
 
 
-def _describe(centre, terms: list[str], n_shown: int = 5) -> str:
+def _describe(centre: np.ndarray, terms: list[str], n_shown: int = 5) -> str:
     heaviest = (-centre).argsort(kind="stable")[:n_shown]
     return ", ".join(terms[n] for n in heaviest if centre[n] >= centre[heaviest[0]] / 5)

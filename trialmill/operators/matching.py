@@ -1,6 +1,7 @@
 """Exact best matches by ranked facets, without comparing rows pairwise."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,14 +16,29 @@ def facet_key(level: int, *values: str | Column) -> Column:
     return F.struct(F.lit(level).alias("level"), F.xxhash64(F.lit(level), *values).alias("key"))
 
 
+def subset_keys(items: str, max_items: int) -> Column:
+    """Keys for a short sorted array, under which the level is the number of shared items."""
+    keys = [facet_key(0)]
+    for size in range(1, max_items + 1):
+        for places in combinations(range(max_items), size):
+            subset = facet_key(size, *[F.get(items, place) for place in places])
+            keys.append(F.when(F.array_size(items) > places[-1], subset))
+    return F.array(*keys)
+
+
 def best_matches(
-    seekers: DataFrame, offers: DataFrame, facets: Sequence[str], tie_break: Order, limit: int
+    seekers: DataFrame,
+    offers: DataFrame,
+    facets: Mapping[str, Column],
+    tie_break: Order,
+    limit: int,
 ) -> DataFrame:
     """Each `seeker`'s best `limit` offers, with `match_rank` and their level on each facet.
 
-    Both sides have an array of `facet_key` per facet, and a pair's level is the highest of the
-    keys that it shares; it must share one on every facet. Offers rank by the first facet's level,
-    then the second's and so on, then by `tie_break`, which must end in the unique `offer`.
+    `facets` maps a column of both sides to the array of `facet_key` that is derived from it. A
+    pair's level on a facet is the highest of the keys that it shares, and it must share one on
+    every facet. Offers rank by the first facet's level, then the second's and so on, then by
+    `tie_break`, which must tell all offers apart.
 
     Rows that share a key on every facet so far form a cell. Facet by facet the cells are split,
     and a seeker gives up those that rank below a cell with enough offers. Within a last cell only
@@ -31,19 +47,13 @@ def best_matches(
     described = [name for name in offers.columns if name not in facets]
     seekers = seekers.withColumns({"cell": F.lit(0), "levels": F.lit(0)})
     offers = offers.withColumn("cell", F.lit(0))
-    for facet in facets:
-        offers = _split_cells(offers, facet).drop(facet)
+    for n_done, (facet, keys) in enumerate(facets.items()):
+        if n_done:
+            seekers = materialize(_promising_cells(seekers, offers, limit), "seekers")
+            offers = lookup(offers, seekers.select("cell").distinct(), ["cell"], "left_semi")
+        offers = _split_cells(offers, facet, keys).drop(facet)
         levels = F.col("levels") * 10 + F.col(facet)["level"]
-        seekers = _split_cells(seekers, facet).withColumn("levels", levels).drop(facet)
-        assured = F.max(F.when(F.col("count") >= limit, F.col("levels")).otherwise(0))
-        seekers = materialize(
-            lookup(seekers, offers.groupBy("cell").count(), ["cell"])
-            .withColumn("assured", assured.over(Window.partitionBy("seeker")))
-            .where(F.col("levels") >= F.col("assured"))
-            .drop("count", "assured"),
-            "seekers",
-        )
-        offers = lookup(offers, seekers.select("cell").distinct(), ["cell"], "left_semi")
+        seekers = _split_cells(seekers, facet, keys).withColumn("levels", levels).drop(facet)
 
     leading = top_per_key(offers, ["cell"], tie_break, limit, "place")
     pairs = (
@@ -54,12 +64,22 @@ def best_matches(
     )
     best = top_per_key(pairs, ["seeker"], [F.desc("levels"), *tie_break], limit, "match_rank")
     digits = {
-        facet: (F.floor(F.col("levels") / 10**place) % 10).cast("int")
-        for place, facet in reversed(list(enumerate(reversed(facets))))
+        facet: F.expr(f"CAST(levels div {10**place} % 10 AS INT)")
+        for place, facet in enumerate(reversed(facets))
     }
     return best.withColumns(digits).drop("levels")
 
 
-def _split_cells(rows: DataFrame, facet: str) -> DataFrame:
-    keyed = rows.withColumn(facet, F.explode(facet))
+def _split_cells(rows: DataFrame, facet: str, keys: Column) -> DataFrame:
+    keyed = rows.withColumn(facet, F.explode(keys)).where(F.col(facet).isNotNull())
     return keyed.withColumn("cell", F.xxhash64("cell", F.col(facet)["key"]))
+
+
+def _promising_cells(seekers: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
+    assured = F.max(F.when(F.col("count") >= limit, F.col("levels")).otherwise(0))
+    return (
+        lookup(seekers, offers.groupBy("cell").count(), ["cell"])
+        .withColumn("assured", assured.over(Window.partitionBy("seeker")))
+        .where(F.col("levels") >= F.col("assured"))
+        .drop("count", "assured")
+    )

@@ -40,7 +40,8 @@ def in_report_order(report: DataFrame, *order: str | Column) -> DataFrame:
 
     The numbering runs in one task: use it on summaries over categories, never on detail rows.
     """
-    return report.withColumn("row_no", F.row_number().over(Window.orderBy(*order))).sort("row_no")
+    row_no = (F.monotonically_increasing_id() + 1).cast("int")
+    return report.repartition(1).sortWithinPartitions(*order).withColumn("row_no", row_no)
 
 
 def with_all_labels(report: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exact Jaccard self-join with prefix filtering (Xiao, Wang, Lin and Yu, 2008)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.operators.joins import lookup, tiled_join
@@ -66,17 +66,10 @@ def _shared_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
         "set_id", F.array_size("tokens").alias("size"), F.explode("tokens").alias("token")
     )
     frequencies = postings.groupBy("token").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "token")
     return (
-        lookup(postings, frequencies, ["token"])
-        .groupBy("set_id", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
-        .select(
-            "set_id",
-            "size",
-            F.array_size("shared").alias("n_shared"),
-            F.posexplode("shared.token").alias("index", "token"),
-        )
-        .select("token", "set_id", "size", (F.col("n_shared") - F.col("index")).alias("n_from"))
+        postings.join(materialize(frequencies, "frequencies"), "token")
+        .select("token", "set_id", "size", F.row_number().over(commonest_first).alias("n_from"))
         .where(F.col("n_from") >= F.col("size") * threshold - _SLACK)
     )
 

@@ -39,8 +39,11 @@ def change_report(trials: DataFrame, updates: DataFrame) -> DataFrame:
     """
     compared = [name for name in TRIALS if name != "nct_id"]
     newest = last_per_key(clean_versions(updates), ["nct_id"], VERSION_ORDER)
-    sides = newest.select("nct_id", F.when(F.col("is_trial"), F.struct(*compared)).alias("after")).join(
-        trials.select("nct_id", F.struct(*compared).alias("before")), "nct_id", "left"
+    # An outer join can't broadcast its kept side; this semi-join can, and spares the big shuffle.
+    touched = trials.join(updates.select("nct_id").distinct(), "nct_id", "left_semi")
+    row = F.struct(*compared)
+    sides = newest.select("nct_id", F.when(F.col("is_trial"), row).alias("after")).join(
+        touched.select("nct_id", row.alias("before")), "nct_id", "left"
     )
     before, after = F.col("before"), F.col("after")
     differing = [F.expr(f"if(before.{name} <=> after.{name}, NULL, '{name}')") for name in compared]
@@ -84,8 +87,9 @@ def status_transitions(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """How often studies move from one state to another, and after how many days."""
     days = (F.col("valid_to") - F.col("valid_from")).cast("decimal(20, 6)").cast("double") / 86_400
     share = F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_state"))
+    updated = raw.join(updates.select("nct_id").distinct(), "nct_id", "left_semi")
     return (
-        status_runs(raw, updates)
+        status_runs(updated, updates)
         .where(F.col("next_state").isNotNull())
         .groupBy(F.col("state").alias("from_state"), F.col("next_state").alias("to_state"))
         .agg(

@@ -1,12 +1,11 @@
 """Trials that resemble each other: double registrations, and precedents for ongoing trials."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA, ONGOING_STATUSES
-from trialmill.functions.text import WORD_CHARACTER, phrases, wording
+from trialmill.functions.arrays import sliding
+from trialmill.functions.text import WORD_CHARACTER, words
 from trialmill.functions.trials import (
     condition_names,
     enrollment_bucket,
@@ -14,15 +13,14 @@ from trialmill.functions.trials import (
     is_stopped,
     stop_reason_category,
 )
-from trialmill.operators.components import as_nodes
 from trialmill.operators.joins import lookup
-from trialmill.operators.matching import best_matches, facet_key
+from trialmill.operators.matching import best_matches, facet_key, subset_keys
 from trialmill.operators.set_similarity import similar_pairs
 from trialmill.sources.scratch import materialize
 
 _CONDITION_LEVELS = ["same area", "shared condition", "same conditions"]
 _N_KEY_TERMS = 3
-_DESIGN = ("phase_clean", "enrollment_bucket", "lead_sponsor_class")
+_DESIGN_LEVELS = ["other phase", "same phase", "same phase and size"]
 
 
 def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -30,11 +28,11 @@ def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> Data
 
     The sponsor is hashed into every phrase, so sponsors never meet and none forms a block.
     """
-    triples = phrases(wording(F.col("brief_title")), 3)
-    titles = trials.dropna(subset=["nct_id", "lead_sponsor", "brief_title"]).select(
-        "nct_id",
-        "lead_sponsor",
-        F.transform(triples, lambda triple: F.xxhash64("lead_sponsor", triple)).alias("triples"),
+    triples = sliding(F.col("words"), 3, lambda *triple: F.xxhash64("seed", *triple))
+    titles = (
+        trials.dropna(subset=["nct_id", "lead_sponsor", "brief_title"])
+        .withColumns({"words": words(F.col("brief_title")), "seed": F.xxhash64("lead_sponsor")})
+        .select("nct_id", "lead_sponsor", triples.alias("triples"))
     )
     return similar_pairs(titles, "nct_id", "triples", min_similarity).selectExpr(
         "a.nct_id AS nct_id_a", "b.nct_id AS nct_id_b", "a.lead_sponsor", "similarity"
@@ -45,68 +43,66 @@ def comparable_closed_trials(trials: DataFrame, limit: int = 5) -> DataFrame:
     """For each ongoing trial, the most similar closed trials and how they ended.
 
     Conditions matter most: the same set, then any in common, then just the same area. Next come
-    the titles, by how many of their three most telling terms agree, and then the design: phase,
-    size and sponsor class. `similarity` puts that order on a scale from 0 to 1. Among equals the
-    trial that ended last comes first. `comparable_stop_rate` is over a trial's listed matches.
+    the titles, by how many of their three most telling terms agree, and then the design: phase
+    and size. `similarity` puts that order on a scale from 0 to 1. Among equals the trial that
+    ended last comes first. `comparable_stop_rate` is over a trial's listed matches.
     """
-    profiles = as_nodes(
-        trials.where(is_closed() | F.col("overall_status").isin(*ONGOING_STATUSES)).select(
-            "nct_id",
-            AREA,
-            "overall_status",
-            "terminated_flag",
-            "completion_date_parsed",
-            "duration_months",
-            "phase_clean",
-            "lead_sponsor_class",
-            enrollment_bucket().alias("enrollment_bucket"),
-            is_closed().alias("is_closed"),
-            F.when(is_stopped(), stop_reason_category()).alias("stop_reason"),
-            F.sort_array(F.coalesce(condition_names(), F.array())).alias("condition_list"),
-            F.array_except(_terms("brief_title"), _terms("conditions")).alias("terms"),
-        )
+    ending = {
+        "comparable_status": F.col("overall_status"),
+        "comparable_terminated_flag": F.col("terminated_flag"),
+        "comparable_stop_reason": F.when(is_stopped(), stop_reason_category()),
+        "comparable_duration_months": F.col("duration_months"),
+    }
+    profiles = trials.where(is_closed() | F.col("overall_status").isin(*ONGOING_STATUSES)).select(
+        "nct_id",
+        is_closed().alias("is_closed"),
+        F.col("completion_date_parsed").alias("ended"),
+        F.struct(AREA, F.sort_array(condition_names()).alias("names")).alias("conditions"),
+        F.array_except(_terms("brief_title"), _terms("conditions")).alias("terms"),
+        F.struct("phase_clean", enrollment_bucket().alias("size")).alias("design"),
+        *[value.alias(name) for name, value in ending.items()],
     )
-    keyed = profiles.drop("terms").join(_key_terms(profiles), "node", "left")
-    keyed = materialize(keyed, "profiles")
-    facets = {"conditions": _condition_keys(), "title": _title_keys(), "design": _design_keys()}
-    faceted = keyed.withColumns(facets)
+    profiles = materialize(profiles.where(F.col("nct_id").isNotNull()), "profiles")
+    facets = _facets()
+    keyed = profiles.join(_key_terms(profiles), "nct_id", "left")
+    keyed = materialize(keyed.select("nct_id", "is_closed", "ended", *facets), "facets")
     matches = best_matches(
-        faceted.where("NOT is_closed").selectExpr("node AS seeker", *facets),
-        faceted.where("is_closed").selectExpr("nct_id AS offer", "completion_date_parsed", *facets),
-        list(facets),
-        [F.desc_nulls_last("completion_date_parsed"), "offer"],
+        keyed.where("NOT is_closed").selectExpr("nct_id AS seeker", *facets),
+        keyed.where("is_closed").select("nct_id", "ended", *facets),
+        facets,
+        [F.desc_nulls_last("ended"), "nct_id"],
         limit,
     )
-    endings = keyed.where("is_closed").selectExpr(
-        "nct_id AS offer",
-        "overall_status AS comparable_status",
-        "terminated_flag AS comparable_terminated_flag",
-        "stop_reason AS comparable_stop_reason",
-        "duration_months AS comparable_duration_months",
-    )
-    ongoing = keyed.where("NOT is_closed").selectExpr("node AS seeker", "nct_id")
-    best = _points(len(_CONDITION_LEVELS) - 1, _N_KEY_TERMS, len(_DESIGN))
+    best = _points(len(_CONDITION_LEVELS) - 1, _N_KEY_TERMS, len(_DESIGN_LEVELS) - 1)
     stop_rate = F.avg("comparable_terminated_flag").over(Window.partitionBy("seeker"))
-    return (
-        lookup(matches, endings, ["offer"])
-        .join(ongoing, "seeker")
-        .select(
-            "nct_id",
-            "match_rank",
-            F.col("offer").alias("comparable_nct_id"),
-            (_points(*map(F.col, facets)) / best).alias("similarity"),
-            F.lit(_CONDITION_LEVELS)[F.col("conditions")].alias("condition_match"),
-            F.col("title").alias("shared_title_terms"),
-            F.col("design").alias("shared_design_traits"),
-            *endings.columns[1:],
-            stop_rate.alias("comparable_stop_rate"),
-        )
+    endings = profiles.where("is_closed").select("nct_id", *ending)
+    return lookup(matches, endings, ["nct_id"]).select(
+        F.col("seeker").alias("nct_id"),
+        "match_rank",
+        F.col("nct_id").alias("comparable_nct_id"),
+        (_points(*map(F.col, facets)) / best).alias("similarity"),
+        F.get(F.lit(_CONDITION_LEVELS), "conditions").alias("condition_match"),
+        F.col("title").alias("shared_title_terms"),
+        F.get(F.lit(_DESIGN_LEVELS), "design").alias("design_match"),
+        *ending,
+        stop_rate.alias("comparable_stop_rate"),
     )
 
 
+def _facets() -> dict[str, Column]:
+    names = F.coalesce("conditions.names", F.array())
+    whole_set = F.when(F.array_size(names) > 0, facet_key(2, names))
+    each_name = F.transform(names, lambda name: facet_key(1, name))
+    return {
+        "conditions": F.concat(F.array(facet_key(0, f"conditions.{AREA}"), whole_set), each_name),
+        "title": subset_keys("title", _N_KEY_TERMS),
+        "design": F.array(facet_key(0), facet_key(1, "design.phase_clean"), facet_key(2, "design")),
+    }
+
+
 def _points(conditions, title, design):
     """A score in which one level of a facet outweighs all later facets together."""
-    return (conditions * (_N_KEY_TERMS + 1) + title) * (len(_DESIGN) + 1) + design
+    return (conditions * (_N_KEY_TERMS + 1) + title) * len(_DESIGN_LEVELS) + design
 
 
 def _terms(column: str) -> Column:
@@ -116,8 +112,8 @@ def _terms(column: str) -> Column:
 
 
 def _key_terms(profiles: DataFrame) -> DataFrame:
-    """Each title's rarest terms among those that both ongoing and closed trials use, sorted."""
-    uses = profiles.select("node", "is_closed", F.explode("terms").alias("term"))
+    """As `title`, each trial's rarest terms among those used by ongoing and by closed trials."""
+    uses = profiles.select("nct_id", "is_closed", F.explode("terms").alias("term"))
     shared = (
         uses.groupBy("term")
         .agg(F.count("*").alias("n_titles"), F.count_if("is_closed").alias("n_closed"))
@@ -125,27 +121,5 @@ def _key_terms(profiles: DataFrame) -> DataFrame:
     )
     by_rarity = F.sort_array(F.collect_list(F.struct("n_titles", "term")))
     rarest = F.sort_array(F.slice(by_rarity["term"], 1, _N_KEY_TERMS))
-    return lookup(uses, shared, ["term"]).groupBy("node").agg(rarest.alias("key_terms"))
-
-
-def _condition_keys() -> Column:
-    whole_set = F.when(F.array_size("condition_list") > 0, facet_key(2, "condition_list"))
-    each = F.transform("condition_list", lambda name: facet_key(1, name))
-    return F.concat(F.array_compact(F.array(facet_key(0, AREA), whole_set)), each)
-
-
-def _title_keys() -> Column:
-    return _subset_keys([F.get("key_terms", n) for n in range(_N_KEY_TERMS)])
-
-
-def _design_keys() -> Column:
-    return _subset_keys([F.concat(F.lit(f"{name}="), name) for name in _DESIGN])
-
-
-def _subset_keys(traits: list[Column]) -> Column:
-    """A key for every subset of the traits that are present, so the level counts shared traits."""
-    keys = [facet_key(0)]
-    for size in range(1, len(traits) + 1):
-        for subset in combinations(traits, size):
-            keys.append(F.when(F.concat(*subset).isNotNull(), facet_key(size, *subset)))
-    return F.array_compact(F.array(*keys))
+    rated = lookup(uses, materialize(shared, "shared-terms"), ["term"])
+    return rated.groupBy("nct_id").agg(rarest.alias("title"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trialmill.domain import AREA, OTHER_REASON, STOP_REASON_RULES
 from trialmill.functions.labels import year_label
-from trialmill.functions.text import WORD_CHARACTER, contains_any, phrases, wording
+from trialmill.functions.text import WORD_CHARACTER, contains_any, phrases, wording, words
 from trialmill.functions.trials import is_phased, is_stopped, stop_reason_category
 from trialmill.operators.components import as_nodes, name_groups
 from trialmill.operators.edits import one_word_links
@@ -73,12 +73,13 @@ def reason_mix(trials: DataFrame) -> DataFrame:
 def unclassified_phrases(trials: DataFrame, max_words: int = 3, min_trials: int = 3) -> DataFrame:
     """Phrases that recur in unclassified reasons, and how specific they are to those reasons."""
     unclassified = F.col(CATEGORY) == OTHER_REASON
-    counters = ("n_unclassified", "n_classified")
-    every_phrase = F.concat(*[phrases(F.col("wording"), n + 1) for n in range(max_words)])
+    counters = {"n_unclassified": unclassified, "n_classified": ~unclassified}
+    every_phrase = F.concat(*[phrases(F.col("words"), n + 1) for n in range(max_words)])
     return (
         classified_stops(trials)
-        .groupBy(wording(F.col("why_stopped")).alias("wording"))
-        .agg(F.count_if(unclassified).alias(counters[0]), F.count_if(~unclassified).alias(counters[1]))
+        .groupBy("why_stopped")
+        .agg(*[F.count_if(test).alias(name) for name, test in counters.items()])
+        .withColumn("words", words(F.col("why_stopped")))
         .select(F.explode(F.array_distinct(every_phrase)).alias("phrase"), *counters)
         .groupBy("phrase")
         .agg(*[F.sum(name).alias(name) for name in counters])

@@ -5,6 +5,7 @@ more than once, so store it first.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,15 +118,14 @@ def collected_studies(
 
 def ingest_audit(decoded: DataFrame, accepted: DataFrame, areas: Sequence[str] = AREAS) -> DataFrame:
     """Per area, the accepted pages and their studies before and after deduplication."""
-    hits = study_hits(pages_of(decoded, accepted).drop("response_id"), ["nct_id"])
-    anonymous = hits.where(F.isnull("nct_id")).groupBy("area").agg(F.count("*").alias("n_without_id"))
-    unique = first_hits(hits, areas).groupBy("area").agg(F.count("*").alias("n_unique"))
-    counts = (
-        accepted.groupBy("area")
-        .agg(F.count("*").alias("n_pages"), F.sum("n_studies").alias("n_collected"))
-        .join(anonymous, "area", "left")
-        .join(unique, "area", "left")
-    )
+    hits = study_hits(pages_of(decoded, accepted).drop("response_id"), ["nct_id"], drop_copies=False)
+    tallies = [
+        accepted.selectExpr("area", "1 AS n_pages", "n_studies AS n_collected"),
+        hits.where(F.isnull("nct_id")).distinct().selectExpr("area", "1 AS n_without_id"),
+        first_hits(hits, areas).selectExpr("area", "1 AS n_unique"),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
+    counts = stacked.groupBy("area").agg(*[F.sum(name).alias(name) for name in stacked.columns[1:]])
     duplicates = F.col("n_collected") - F.col("n_unique")
     return with_all_labels(counts, "area", areas).fillna(0).withColumn("n_duplicates", duplicates)
 

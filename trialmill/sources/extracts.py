@@ -12,6 +12,8 @@ from trialmill.sources import files
 from trialmill.sources.exchange import CSV_DIALECT
 from trialmill.sources.scratch import materialize
 
+_TASK_BYTES = 64 << 20
+
 
 class Extracts(NamedTuple):
     """Accepted `records` (file_id and the raw columns), and `rejects` with file, reason and text."""
@@ -54,16 +56,18 @@ def read_extracts(spark: SparkSession, folder: str) -> Extracts:
     file's name, or the one that `land_extracts` put into its path.
     """
     files.require(spark, folder, "folder of CSV extracts")
-    parsed = materialize(_parse_records(spark, folder), "extract-records")
-    first_line = F.min("line_no")
+    # Spark would start a task for every 32 files, however small they are.
+    n_tasks = files.size_in_bytes(spark, folder) // _TASK_BYTES
+    n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
+    parsed = materialize(_parse_records(spark, folder).coalesce(n_tasks), "extract-records")
     headers = parsed.groupBy("file").agg(
-        first_line.alias("header_no"), F.min_by("is_header", "line_no").alias("accepted")
+        F.min("line_no").alias("header_no"), F.min_by("is_header", "line_no").alias("accepted")
     )
     body = lookup(parsed, headers.where("accepted"), ["file"])
     body = body.where(F.col("line_no") > F.col("header_no"))
 
     listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    listed = listed.select(F.col("_metadata.file_path").alias("file"))
+    listed = listed.select(F.col("_metadata.file_path").alias("file")).coalesce(n_tasks)
     file_reason = F.when(F.col("accepted").isNull(), "empty_file").otherwise("wrong_header")
     bad_files = (
         listed.join(headers, "file", "left")
@@ -91,7 +95,7 @@ def _parse_records(spark: SparkSession, folder: str) -> DataFrame:
     Spark would guess one line ending per file and rewrite those inside quotes. Splitting at LF
     keeps them and allows a mix, and leaves the CR of a CRLF to be cut from the last field.
     """
-    lines = spark.read.csv(
+    lines = spark.read.option("inputBufferSize", 1 << 16).csv(
         folder,
         ddl({**RAW_TRIALS, "misfit": "STRING"}),
         multiLine=True,

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,8 +52,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes don't change the returned DataFrame."""
-        commit = self._current()
-        return self._scan(commit["parts"], commit)
+        return self._scan_parts(self._current())
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
@@ -62,13 +61,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
-        part = self._write_part(rows)
+        part = self._write_folder(self._writer(rows))
         self._publish(schema=rows.schema.jsonValue(), parts=[part], changes=[], notes=notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add rows without touching the stored files."""
         commit = self._current()
-        parts = [*commit["parts"], self._write_part(rows)]
+        parts = [*commit["parts"], self._write_folder(self._writer(rows))]
         self._publish(parts=parts, notes=commit["notes"] | notes)
 
     def unused_folders(self) -> list[str]:
@@ -78,16 +77,20 @@ class StoredTable:
         names = files.list_names(self.spark, self._data_path())
         return [self._data_path(name) for name in sorted(names) if name not in in_use]
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """How a part is laid out; a subclass that partitions it also overrides `_scan_parts`."""
+        return rows.write
+
+    def _scan_parts(self, commit: dict) -> DataFrame:
+        return self._scan(commit["parts"], commit)
 
-    def _scan(self, parts: Sequence[str], commit: dict) -> DataFrame:
+    def _scan(self, folders: Sequence[str], commit: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*map(self._data_path, parts))
+        return reader.parquet(*map(self._data_path, folders))
 
-    def _write_part(self, rows: DataFrame) -> str:
-        folder = files.OwnFolder(self.spark, self._data_path(), "part")
-        self._save(rows, folder.path)
+    def _write_folder(self, writer: DataFrameWriter) -> str:
+        folder = files.OwnFolder(self.spark, self._data_path(), "rows")
+        writer.parquet(folder.path)
         self._last_used[folder] = self._version()
         return folder.name
 
@@ -143,7 +146,7 @@ class KeyedTable(StoredTable):
 
     def read(self) -> DataFrame:
         commit = self._current()
-        settled = self._scan(commit["parts"], commit)
+        settled = self._scan_parts(commit)
         if not commit["changes"]:
             return settled
         changed = self._changed_rows(commit)
@@ -155,7 +158,7 @@ class KeyedTable(StoredTable):
     def put(self, rows: DataFrame, **notes) -> None:
         """Insert or overwrite rows, of which there must be at most one per key."""
         commit = self._current()
-        changes = [*commit["changes"], self._write_part(rows)]
+        changes = [*commit["changes"], self._write_folder(rows.write)]
         self._publish(changes=changes, notes=commit["notes"] | notes)
         if len(changes) > self.max_change_sets:
             self._fold_changes()
@@ -204,4 +207,4 @@ class KeyedTable(StoredTable):
         if size(commit["changes"]) >= self.max_change_share * size(commit["parts"]):
             self.compact()
         else:
-            self._publish(changes=[self._write_part(self._changed_rows(commit))])
+            self._publish(changes=[self._write_folder(self._changed_rows(commit).write)])

@@ -1,9 +1,8 @@
 """The stored `trials` table, laid out for selective reads by id, area and phase."""
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA
@@ -61,19 +60,17 @@ class TrialsTable(KeyedTable):
         )
         self.spark.catalog.recoverPartitions(name)
 
-    def _save(self, rows: DataFrame, path: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = ["is_trial", AREA, "phase_clean"]
         # Rebalancing fills small folders from one task and splits large ones over many.
         arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, "nct_id")
-        writer = arranged.write.option("parquet.bloom.filter.enabled#nct_id", True)
-        writer.partitionBy(*folders).parquet(path)
+        writer = arranged.write.partitionBy(*folders)
+        return writer.option("parquet.bloom.filter.enabled#nct_id", True)
 
-    def _scan(self, parts: Sequence[str], commit: dict) -> DataFrame:
+    def _scan_parts(self, commit: dict) -> DataFrame:
         # Partition folders are only recognized below a single root.
-        scan = super()._scan
-        if len(parts) <= 1:
-            return scan(parts, commit)
-        return reduce(DataFrame.unionByName, [scan([part], commit) for part in parts])
+        scans = [self._scan([part], commit) for part in commit["parts"]]
+        return reduce(DataFrame.unionByName, scans)
 
 
 def as_first_versions(trials: DataFrame) -> DataFrame:
