@@ -22,14 +22,15 @@ _POOLS = {
     "completion_date": "2010-01-01|2012-02-29|2016-07-03|2016-07-04|2020|2024-11|2026-01-01"
     "|2026-01-02|2027-3-1|1583|2023-13|2020-01-01\n|May 2023|~",
     "why_stopped": "Slow accrual|slow  ACCRUAL!|very slow accrual|very very slow accrual|slow"
-    "|COVID-19, not funding|Business reasons, no safety concern|Not safety\nfutility|nothing adverse"
+    "|COVID-19, not funding|Business reasons, no safety concern|Not safety\nfutility"
     "|no|no-funds; funds|without efficacy|sponsor  decision|Sponsor Decision|the PI left|PI left"
-    "|the PI left.|The P.I. left (lot_7) 100%|équipe ÉQUIPE 𝔸𝔹|  |?!|N/A|~",
+    "|nothing adverse|the PI left.|The P.I. left (lot_7) 100%|équipe ÉQUIPE 𝔸𝔹|  |?!|N/A|~",
     "enrollment_count": "1|49|49.5|50|199|200|499.99|500|120.0| 45 |1e3|+75|007|.5|5.|0|-5|1e999"
     "|1,200|12d|0x1F|inf|NaN|~",
     "study_type": "|".join(["INTERVENTIONAL"] * 9) + "|OBSERVATIONAL|INTERVENTIONAL |~",
-    "lead_sponsor": "Northern Institute|Northern Institute|Northern Institute|The Northern Institute"
-    "|NORTHERN-INSTITUTE|Northern Institut|Northern Instituto|Nothern Instituto|Short Lab|Short Lob"
+    "lead_sponsor": "Northern Institute|Northern Institute|Northern Institute|Short Lab|Short Lob"
+    "|The Northern Institute|NORTHERN-INSTITUTE|Northern Institut|Northern Instituto"
+    "|Nothern Instituto"
     "|abcdefghijkl|abcdefghijk|Theodor Clinic Two|odor Clinic Two|The|!!|Hôpital 𝔸 Central|None|~",
     "lead_sponsor_class": "OTHER|INDUSTRY|industry|NIH|UNKNOWN|NULL|~",
 }
@@ -37,6 +38,7 @@ _TITLE_ENDINGS = '|| in adults|, "Part B"\nIn Adults| \\ 50 µg |\r\nagain and a
 _CONDITIONS = "Asthma|ASTHMA| asthma |Flu|Flu, Severe|Ödem|ödem|Unspecified||𝔸 pox|ﬀ pox|Gout"
 _LABELS = "Safety concern|Funding issue|Investigator or staff|Other/unspecified|~"
 _KEYWORDS = "left|LEFT| pi |P.I.|(lot_|100%|ÉQUIPE|équipe|%|_|l|𝔸𝔹||~"
+_UNREAD_VALUES = [True, 1.5, None, [], [[1], ["a", None]], {"a": [{"b": {}}]}]
 
 
 def tables(seed):
@@ -72,7 +74,8 @@ class _Maker(random.Random):
         return "NCT7" if self.chance(0.2) else f"NCT{self.randrange(820, 940)}"
 
     def moment(self):
-        return NEW_YEAR + timedelta(self.choice([0, 31, 59, 66, 67, 90, 120, 150, 181]), hours=self.choice([0, 0, 2.5, 6, 23.99]))
+        day = self.choice([0, 31, 59, 66, 67, 90, 120, 150, 181])
+        return NEW_YEAR + timedelta(day, hours=self.choice([0, 0, 2.5, 6, 23.99]))
 
     def with_copies(self, rows):
         rows = rows + self.choices(rows, k=len(rows) // 5)
@@ -164,7 +167,7 @@ class _Maker(random.Random):
     def response(self, response_id, pull_id, area, page_no):
         page = self.page(pull_id, area, page_no)
         for study in filter(None, page["studies"] or []):
-            study["Extra"] = self.choice([True, 1.5, None, [], [[1], ["a", None]], {"a": [{"b": {}}]}])
+            study["Extra"] = self.choice(_UNREAD_VALUES)
         content = {"studies": page["studies"], "nextPageToken": page["next_page_token"]}
         body = json.dumps(content, indent=self.choice([None, 1]), ensure_ascii=self.chance(0.5))
         body = body.replace('"count": "500"', '"count": 500')

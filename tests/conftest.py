@@ -27,7 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_folder():
-    """The provided tables at a size that is large enough to train and judge models."""
+    """The provided tables at a size that is large enough to train and evaluate models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

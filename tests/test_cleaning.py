@@ -18,7 +18,8 @@ def test_clean_trials_have_the_declared_columns_and_types(spark):
 def test_codes_match_exactly(spark):
     phases = ["EARLY_PHASE1", "PHASE4", "phase1", "PHASE2 ", "NA", None]
     statuses = ["TERMINATED", "WITHDRAWN", "SUSPENDED", "terminated", "COMPLETED", None]
-    trials = trials_of(spark, [raw_row(phase=p, overall_status=s) for p, s in zip(phases, statuses)])
+    rows = [raw_row(phase=phase, overall_status=status) for phase, status in zip(phases, statuses)]
+    trials = trials_of(spark, rows)
     assert column(trials, "phase_clean") == ["Early Phase 1", "Phase 4"] + ["Not Applicable"] * 4
     assert column(trials, "terminated_flag") == [1, 1, 1, 0, 0, 0]
 

@@ -1,5 +1,7 @@
 """The command line, from raw responses to exports and on through the upkeep jobs."""
 
+import shlex
+
 import pytest
 
 from tests.support import assert_same_rows, stated_result
@@ -14,10 +16,11 @@ def run(spark, awkward_folder, tmp_path):
     """Run a command line in which `@name` is an input table and `~` the test's folder."""
 
     def expand(word):
-        is_table = word.startswith("@")
-        return f"{awkward_folder}/{word[1:]}.parquet" if is_table else word.replace("~", str(tmp_path))
+        if word.startswith("@"):
+            return f"{awkward_folder}/{word[1:]}.parquet"
+        return word.replace("~", str(tmp_path))
 
-    return lambda line: main([expand(word) for word in line.split()], spark)
+    return lambda line: main([expand(word) for word in shlex.split(line)], spark)
 
 
 def test_the_four_jobs_over_csv_give_what_a_refresh_gives(spark, run, awkward_folder, tmp_path):
@@ -81,3 +84,17 @@ def test_a_named_query_is_shown_or_saved(run, awkward_folder, tmp_path, capsys):
     assert run(f"query --query stop_reasons --data {awkward_folder} --save ~") == 0
     (saved,) = (tmp_path / "stop_reasons").glob("*.csv")
     assert saved.read_text().startswith("stop_reason_category,n_trials,row_no\n")
+
+
+def test_a_loaded_table_serves_sql_and_models(spark, run, tmp_path, capsys):
+    assert run("clean --input @trials_raw --input-format parquet --output ~") == 0
+    assert run("load --input ~/clean --table ~/trials") == 0
+    both = "SELECT max(n_trials) < (SELECT count(*) FROM trials) FROM stop_reasons"
+    main(["sql", "--table", f"{tmp_path}/trials", "--statement", both], spark.newSession())
+    assert "true" in capsys.readouterr().out
+
+    model = "--model reason --table ~/trials --model-folder ~/model"
+    assert run(f"score {model} --output ~") == run(f"train {model}") == 1
+    assert run(f"train {model} --labels @reason_labels") == 0
+    assert run(f"score {model} --output ~ --format parquet") == 0
+    assert "predicted_category" in spark.read.parquet(str(tmp_path / "reason_scores")).columns

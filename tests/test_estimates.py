@@ -1,13 +1,12 @@
 """Sketches against exact counts, and statistical fits against row-by-row definitions."""
 
-import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, by_key, column, frame, raw_row, trials_of, update_row
+from tests.support import assert_same_rows, column, frame, raw_row, trials_of, update_row
 from trialmill.domain import ALL, AREA
 from trialmill.functions.trials import enrollment_bucket, is_phased
 from trialmill.models import absorption, bootstrap, effects

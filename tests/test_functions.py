@@ -81,7 +81,8 @@ def test_keywords_are_literal_and_fold_only_ascii_case(check):
 
 
 def test_years_have_four_characters(check):
-    check(labels.year_label, [(date(2020, 12, 31), "2020"), (date(999, 1, 1), "0999"), (None, None)])
+    cases = [(date(2020, 12, 31), "2020"), (date(999, 1, 1), "0999"), (None, None)]
+    check(labels.year_label, cases)
 
 
 def test_wording_keeps_letters_and_digits_of_any_script(check):
@@ -99,8 +100,9 @@ def test_list_items_lose_only_outer_spaces(check):
 
 def test_lists_fall_back_only_when_null_or_empty(check):
     lists = [["A", None, "A"], [None], [], None]
-    check(lambda items: arrays.join_or_default(items, "; ", "-"), zip(lists, ["A; A", "", "-", "-"]))
-    check(lambda items: arrays.first_or_default(items, "-"), zip(lists, ["A", None, "-", "-"]))
+    joined, first = ["A; A", "", "-", "-"], ["A", None, "-", "-"]
+    check(lambda items: arrays.join_or_default(items, "; ", "-"), zip(lists, joined))
+    check(lambda items: arrays.first_or_default(items, "-"), zip(lists, first))
 
 
 def test_percentages_agree_with_integer_arithmetic(spark):

@@ -62,6 +62,16 @@ def test_collection_reports_quarantines_and_refuses_to_publish_nothing(spark, re
     assert (audit.n_collected, audit.n_unique) == (3, 2)
 
 
+def test_a_folder_of_json_pages_is_collected_by_the_same_rules(spark, tmp_path):
+    for page_no, nct_id in ((1, "A"), (2, "B"), (4, "beyond a gap")):
+        folder = tmp_path / "in" / "area=oncology" / "pull_id=1" / f"page_no={page_no}"
+        folder.mkdir(parents=True)
+        (folder / "page.json").write_text(response_row(1, 1, [nested_study(nct_id)], "t")["body"])
+    collect.collect_studies(spark, str(tmp_path / "in"), str(tmp_path), from_page_files=True)
+    raw = read_table(spark, str(tmp_path / collect.RAW), RAW_TRIALS, "csv")
+    assert sorted(column(raw, "nct_id")) == ["A", "B"]
+
+
 def test_cleaning_replaces_its_output_and_writes_the_summary(spark, tmp_path):
     for ids in ("ABC", "D"):
         rows = [*map(raw_row, ids), raw_row("X", study_type="OBSERVATIONAL")]
@@ -83,6 +93,7 @@ def test_loading_stores_the_rows_unchanged_and_replaces_them_whole(spark, data,
         load.load_trials(spark, str(source), location)
     assert_same_rows(spark.table("trials").select(*TRIALS).collect(), data.trials().collect())
 
+    (source / "made-up-damage.csv").unlink()
     for rows in ([raw_row("A", area="new")], []):
         write_table(trials_of(spark, rows), str(source), "csv")
         load.load_trials(spark, str(source), location)

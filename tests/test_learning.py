@@ -29,8 +29,8 @@ def splits(scores, trials, *columns):
 
 
 def roc_auc(scores, flags):
-    stops = flags.sum()
-    return (scores.rank()[flags == 1].sum() - stops * (stops + 1) / 2) / (stops * (flags == 0).sum())
+    stops, others = flags.sum(), (flags == 0).sum()
+    return (scores.rank()[flags == 1].sum() - stops * (stops + 1) / 2) / (stops * others)
 
 
 def test_the_risk_model_is_calibrated_and_beats_size_alone(spark, data, tmp_path):
@@ -54,7 +54,9 @@ def test_the_duration_model_beats_the_group_median(spark, data, tmp_path):
     scores = forecasts.train_duration_model(data.trials(), str(tmp_path))
     train, test = splits(scores, data.trials(), F.concat(AREA, "phase_clean").alias("group"))
     medians = test.group.map(train.groupby("group").duration_months.median())
-    error, baseline = ((x - test.duration_months).abs().mean() for x in (test.predicted_months, medians))
+    error, baseline = (
+        (guess - test.duration_months).abs().mean() for guess in (test.predicted_months, medians)
+    )
     assert error < baseline
     report = load_report(spark, str(tmp_path))
     assert list(report.values()) == pytest.approx([len(test), error, baseline])
@@ -74,7 +76,8 @@ def test_the_area_classifier_beats_looking_up_the_conditions(spark, data, tmp_pa
 
     titles = ["Novelcarditis", "NOVELCARDITIS", None]
     rows = [raw_row(str(n), brief_title=title) for n, title in enumerate(titles)]
-    lower, upper, blank = sorted(classifiers.classify_areas(trials_of(spark, rows), str(tmp_path)).collect())
+    predictions = classifiers.classify_areas(trials_of(spark, rows), str(tmp_path))
+    lower, upper, blank = sorted(predictions.collect())
     assert lower[1:] == upper[1:] and blank.predicted_area == "oncology"
 
 
@@ -111,6 +114,7 @@ def test_topics_cover_the_unclassified_stops_and_agree_with_unseen_labels(data):
     labelled = found.join(reasons.reviewed_categories(data.table("reason_labels")), "nct_id")
     counts = labelled.toPandas().groupby(["topic_id", "reviewer_category"]).size()
     assert counts.groupby("topic_id").max().sum() / counts.sum() > 0.7
+    assert_same_rows(topics.reason_topics(data.trials().repartition(5)).collect(), found.collect())
 
 
 @pytest.mark.parametrize("n_themes", [0, 1, 2, 5])
@@ -128,8 +132,8 @@ def test_comparable_trials_equal_a_ranking_of_all_pairs(spark, awkward_folder):
     closed = [row for row in rows if row.terminated_flag or row.overall_status == "COMPLETED"]
 
     def terms(row):
-        title, listed = (re.findall(r"\w[\w-]*", (t or "").lower()) for t in (row.brief_title, row.conditions))
-        return set(title) - set(listed)
+        title, listed = ((text or "").lower() for text in (row.brief_title, row.conditions))
+        return set(re.findall(r"\w[\w-]*", title)) - set(re.findall(r"\w[\w-]*", listed))
 
     uses = [Counter(term for row in side for term in terms(row)) for side in (ongoing, closed)]
     rarity = {term: (uses[0][term] + uses[1][term], term) for term in uses[0] & uses[1]}

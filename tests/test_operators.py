@@ -99,7 +99,8 @@ def test_quantiles_interpolate_like_numpy(spark, dice):
     groups = {size: [float(dice.randrange(12)) for _ in range(size)] for size in (1, 2, 11, 100)}
     fractions = {"low": 0, "third": 0.3, "half": 0.5, "most": 0.9, "high": 1}
     rows = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "key INT, v DOUBLE")
-    expected = [(k, k, *np.quantile(v, list(fractions.values())).tolist()) for k, v in groups.items()]
+    at = list(fractions.values())
+    expected = [(size, size, *np.quantile(values, at).tolist()) for size, values in groups.items()]
     assert_same_rows(exact_quantiles(rows, ["key"], "v", fractions).collect(), expected)
 
 
@@ -155,7 +156,7 @@ def test_word_links_are_exactly_the_one_word_removals(spark, dice):
     texts = {tuple(dice.choices(["a", "b", "ab"], k=dice.randint(1, 7))) for _ in range(300)}
     node = {words: n for n, words in enumerate([*sorted(texts), long, long[:2900] + long[2901:]])}
     expected = {(node[a], node[b]) for a in node for b in deletions(a) if b in node and len(b) > 1}
-    table = spark.createDataFrame([(n, " ".join(w)) for w, n in node.items()], "node BIGINT, t STRING")
+    table = spark.createDataFrame(enumerate(map(" ".join, node)), "node BIGINT, t STRING")
     assert set(one_word_links(table, "t", min_words=2).collect()) == expected
 
 
@@ -173,6 +174,14 @@ def test_the_similarity_join_finds_every_qualifying_pair(spark, dice, threshold)
     assert_same_rows(pairs.collect(), expected)
 
 
+def test_many_fillings_of_one_template_are_not_compared(spark):
+    # Ten of twelve tokens in common is just too few. Comparing all pairs would not finish.
+    fillings = spark.range(1, 200_000).selectExpr(
+        "id", "concat(sequence(1L, 10L), array(-2 * id, -2 * id - 1)) AS items"
+    )
+    assert similar_pairs(fillings, "id", "items", 0.8).isEmpty()
+
+
 @pytest.mark.parametrize("long_list", [3, 200])
 def test_frequent_pairs_count_long_lists_in_full(spark, dice, long_list):
     lists = [tuple(sorted(dice.sample(range(25), dice.randrange(7)))) for _ in range(80)]

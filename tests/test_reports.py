@@ -49,7 +49,8 @@ def test_listing_ids_reads_no_other_nested_field(data, settings):
 
 
 def test_top_sponsors_are_cut_down_before_they_are_gathered(data):
-    assert re.search("WindowGroupLimit .*Partial", physical_plan(sponsors.top_by_area(data.trials())))
+    plan = physical_plan(sponsors.top_by_area(data.trials()))
+    assert re.search("WindowGroupLimit .*Partial", plan)
 
 
 def test_rates_take_halves_up_and_ties_go_by_name(spark):

@@ -18,8 +18,9 @@ def collected_titles(spark, rows, page_cap=None):
 
 def test_a_good_body_is_exactly_one_json_object(spark):
     good = ["{}", ' {\n"studies" : null }\r\n', '{"new": [{"x": 1e9}]}', '{"studies": "retyped"}']
-    corrupt = [None, "", " ", "null", "7", '""', "[]", "[{}]", "{}{}", "{},{}", "{} x", "{}]", "{}]}"]
-    corrupt += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\n"}', '{"studies": [{}']
+    corrupt = [None, "", " ", "null", "7", '""', "[]", "[{}]", '{"studies": [{}']
+    corrupt += ["{}{}", "{},{}", "{} x", "{}]", "{}]}"]
+    corrupt += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\n"}']
     verdicts = decode(spark, [response_row(1, body=body) for body in good + corrupt])
     expected = dict.fromkeys(good, "good") | dict.fromkeys(corrupt, "corrupt_body")
     assert by_key(verdicts, "body", "verdict") == expected
@@ -32,8 +33,9 @@ def test_the_status_is_judged_before_the_body(spark):
 
 
 def test_area_priority_beats_arrival_and_null_ids_are_one_study(spark):
+    found_earlier = [nested_study("A", "heart"), nested_study(None, "x")]
     rows = [
-        response_row(1, 1, [nested_study("A", "heart"), nested_study(None, "x")], area="cardiology"),
+        response_row(1, 1, found_earlier, area="cardiology"),
         response_row(2, 1, [], "next"),
         response_row(3, 2, [nested_study("A", "first"), nested_study("A", "second")], "next"),
         response_row(4, 3, [nested_study(None, "y"), {}]),

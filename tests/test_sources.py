@@ -18,7 +18,12 @@ from tests.support import (
     raw_row,
     trials_of,
 )
-from trialmill.errors import InvalidInputError, MissingInputError, TrialmillError
+from trialmill.errors import (
+    InvalidInputError,
+    MissingInputError,
+    OccupiedOutputError,
+    TrialmillError,
+)
 from trialmill.plans.studies import study_listing
 from trialmill.schemas import RAW_TRIALS
 from trialmill.sources import files, page_files, scratch
@@ -58,6 +63,23 @@ def test_missing_and_misshapen_inputs_are_named(spark, tmp_path, file_format):
         read_table(spark, str(tmp_path), PAIR, file_format)
 
 
+def test_a_write_never_replaces_somebody_elses_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(OccupiedOutputError):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_registering_never_drops_a_managed_table(spark, tmp_path):
+    spark.range(3).write.saveAsTable("precious")
+    table = TrialsTable(spark, str(tmp_path))
+    table.load(trials_of(spark, [raw_row()]))
+    with pytest.raises(OccupiedOutputError):
+        table.register("precious")
+    assert spark.table("precious").count() == 3
+
+
 def test_extracts_are_judged_file_by_file_and_record_by_record(spark, tmp_path):
     contents = {
         "raw_1.csv": f'\n{HEADER}\r\nA,"x\r\n""y"""\r\n\r\nB{"," * 13}\nC{"," * 12} z ',
@@ -74,10 +96,9 @@ def test_extracts_are_judged_file_by_file_and_record_by_record(spark, tmp_path):
         records.select("file_id", "nct_id", "brief_title", "lead_sponsor_class").collect(),
         [(1, "A", 'x\r\n"y"', None), (1, "C", None, " z "), (4, "E", None, None)],
     )
-    assert_same_rows(
-        rejects.drop("file").collect(),
-        [(1, "too_many_fields", "B" + "," * 13), (2, "wrong_header", None), (3, "empty_file", None)],
-    )
+    reasons = {1: "too_many_fields", 2: "wrong_header", 3: "empty_file"}
+    assert by_key(rejects, "file_id", "reason") == reasons and rejects.count() == 3
+    assert by_key(rejects, "file_id", "record")[1] == "B" + "," * 13
 
 
 def test_page_files_are_read_whole_or_not_at_all(spark, tmp_path):
@@ -104,7 +125,7 @@ def test_a_damaged_page_in_a_bundle_fails_the_scan(spark, tmp_path):
         study_listing(page_files.read_page_bundles(spark, landing)).collect()
 
 
-def test_scratch_space_lies_in_the_shared_folder_and_a_scope_frees_its_own(spark, settings, tmp_path):
+def test_scratch_space_is_shared_and_a_scope_frees_only_its_own(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     settings({"spark.checkpoint.dir": str(tmp_path)})
     kept = Path(scratch.scratch_folder(spark, "kept"))

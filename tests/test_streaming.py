@@ -26,7 +26,8 @@ def start_upsert(feed, data, output):
 
 
 def start_alerts(feed, data, output):
-    return alerts.raise_stop_alerts(feed, data.table("watchlists"), data.table("trials_raw"), output)
+    watchlists, raw = data.table("watchlists"), data.table("trials_raw")
+    return alerts.raise_stop_alerts(feed, watchlists, raw, output)
 
 
 def from_feed_alone(start):
@@ -60,7 +61,7 @@ READ_RESPONSES = {"stream_collect_studies", "stream_request_health"}
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_restarts_and_replays_do_not_change_the_result(spark, awkward_folder, tmp_path, name):
+def test_batches_restarts_and_replays_change_nothing(spark, awkward_folder, tmp_path, name):
     start, read = STREAMS[name]
     data, landing, output = Dataset(spark, awkward_folder), tmp_path / "in", tmp_path / "out"
     rows = pq.read_table(data.path("api_responses" if name in READ_RESPONSES else "study_updates"))

@@ -9,8 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmill import domain, schemas
-from trialmill.errors import TrialmillError
-from trialmill.jobs import clean, collect, export, load, refresh, summary
+from trialmill.errors import MissingInputError, TrialmillError
+from trialmill.jobs import clean, collect, export, load, refresh, summary, views
+from trialmill.models import classifiers, forecasts
 from trialmill.queries.catalog import named_queries
 from trialmill.session import build_session
 from trialmill.sources import files
@@ -20,6 +21,15 @@ from trialmill.streaming import alerts, collection, monitors, suspensions, trial
 from trialmill.streaming.feed import Feed
 
 _FORMAT = {"choices": ["csv", "parquet"], "default": "csv"}
+_SHOWN_ROWS = 200
+
+# How each model is trained and applied.
+_MODELS = {
+    "risk": (forecasts.train_risk_model, forecasts.score_risk),
+    "duration": (forecasts.train_duration_model, forecasts.forecast_duration),
+    "area": (classifiers.train_area_classifier, classifiers.classify_areas),
+    "reason": (classifiers.train_reason_classifier, classifiers.classify_reasons),
+}
 
 _OPTIONS = {
     "input": {"required": True, "help": "the file or folder to read"},
@@ -34,6 +44,11 @@ _OPTIONS = {
     "areas": {"nargs": "+", "default": domain.AREAS, "help": "search terms in priority order"},
     "new-areas": {"nargs": "+", "default": domain.FURTHER_AREAS, "help": "search terms to add"},
     "page-cap": {"type": int, "help": "the most pages per search (default: no cap)"},
+    "page-files": {"action": "store_true", "help": "the input is a folder of JSON pages"},
+    "model": {"required": True, "choices": list(_MODELS)},
+    "model-folder": {"required": True, "help": "where the model and its report are kept"},
+    "labels": {"help": "labelled stop reasons as Parquet, for the reason model"},
+    "statement": {"required": True, "help": "a query in Spark SQL"},
     "name": {"default": "trials", "help": "the table's name in SQL (default: trials)"},
     "stage": {"choices": refresh.STAGES, "help": "run only this stage"},
     "interval": {"help": 'keep running, a batch every "5 minutes" or so (default: drain and end)'},
@@ -62,6 +77,39 @@ def _updates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_table(spark, args.input, schemas.STUDY_UPDATES)
 
 
+def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
+    collect.collect_studies(
+        spark, args.input, args.output, args.areas, args.page_cap, args.format, args.page_files
+    )
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    refresh.full_refresh(
+        spark, args.input, args.output, args.stage, args.areas, args.page_cap, args.name
+    )
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    views.create_views(_stored(spark, args))
+    spark.sql(args.statement).show(_SHOWN_ROWS, truncate=60)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = [_stored(spark, args)]
+    if args.model == "reason":
+        if not args.labels:
+            raise MissingInputError("the reason model needs --labels")
+        inputs.append(read_table(spark, args.labels, schemas.REASON_LABELS))
+    train, _ = _MODELS[args.model]
+    train(*inputs, args.model_folder)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    _, score = _MODELS[args.model]
+    scores = score(_stored(spark, args), args.model_folder)
+    write_table(scores, files.join(args.output, f"{args.model}_scores"), args.format)
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     load.upsert_updates(TrialsTable(spark, args.table), _updates(spark, args))
 
@@ -85,7 +133,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.save:
         write_table(result, files.join(args.save, args.query), args.format)
     else:
-        result.show(50, truncate=60)
+        result.show(_SHOWN_ROWS, truncate=60)
 
 
 def _stream(purpose: str, options: Sequence[str], start: Callable) -> _Command:
@@ -103,8 +151,8 @@ def _start_alerts(feed: Feed, args: argparse.Namespace):
 _COMMANDS = {
     "collect": _Command(
         "turn landed API responses into the raw table",
-        ("input", "output", "areas", "page-cap", "format"),
-        lambda s, a: collect.collect_studies(s, a.input, a.output, a.areas, a.page_cap, a.format),
+        ("input", "output", "areas", "page-cap", "format", "page-files"),
+        _collect,
     ),
     "validate": _Command(
         "store good responses as typed pages and quarantine the others",
@@ -149,7 +197,7 @@ _COMMANDS = {
     "refresh": _Command(
         "collect, clean, load and export as one restartable job",
         ("input", "output", "stage", "areas", "page-cap", "name"),
-        lambda s, a: refresh.full_refresh(s, a.input, a.output, a.stage, a.areas, a.page_cap, a.name),
+        _refresh,
     ),
     "upsert": _Command("merge study updates into the stored table", ("input", "table"), _upsert),
     "add-areas": _Command(
@@ -168,6 +216,16 @@ _COMMANDS = {
         ("input", "table", "output"),
         _summarize,
     ),
+    "history": _Command(
+        "store every study's past statuses, from the raw table and study updates",
+        ("input", "raw", "input-format", "output"),
+        lambda s, a: export.write_status_history(_raw(s, a), _updates(s, a), a.output),
+    ),
+    "train": _Command("train a model", ("model", "table", "model-folder", "labels"), _train),
+    "score": _Command(
+        "apply a saved model", ("model", "table", "model-folder", "output", "format"), _score
+    ),
+    "sql": _Command("run SQL on trials and the standard reports", ("table", "statement"), _sql),
     "query": _Command("run any named query", ("query", "data", "save", "format"), _query),
     "stream-collect": _stream(
         "keep the raw table current as responses land",

@@ -55,7 +55,9 @@ NO_PHASE = PHASE_LABELS[NO_PHASE_CODE]
 # Study types and statuses. Only interventional studies count as trials.
 INTERVENTIONAL = "INTERVENTIONAL"
 COMPLETED = "COMPLETED"
+WITHDRAWN = "WITHDRAWN"
 SUSPENDED = "SUSPENDED"
+UNKNOWN_STATUS = "UNKNOWN"
 STOPPED_STATUSES = ("TERMINATED", "WITHDRAWN", "SUSPENDED")
 FINAL_STOP_STATUSES = ("TERMINATED", "WITHDRAWN")
 RUNNING_STATUSES = ("RECRUITING", "ENROLLING_BY_INVITATION", "ACTIVE_NOT_RECRUITING")

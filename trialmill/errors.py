@@ -13,5 +13,9 @@ class InvalidInputError(TrialmillError):
     """An input exists but does not have the shape that the job needs."""
 
 
+class OccupiedOutputError(TrialmillError):
+    """An output would replace something that is not the job's own earlier output."""
+
+
 class EmptyCollectionError(TrialmillError):
     """No study was collected, so publishing would wipe out the earlier data."""

@@ -33,7 +33,7 @@ def is_one_object(text: Column, decoded: Column) -> Column:
     """Whether the text is exactly one complete JSON object; never null.
 
     A failed decode may be due to a retyped field only, so just those texts are parsed again
-    without a schema to judge their syntax.
+    without a schema to check their syntax.
     """
     return _is_intact(decoded) | _is_intact(decode_framed(text, {}))
 

@@ -21,6 +21,11 @@ def is_closed() -> Column:
     return is_stopped() | F.col("overall_status").eqNullSafe(domain.COMPLETED)
 
 
+def is_ongoing() -> Column:
+    """Preparing, recruiting or running."""
+    return F.col("overall_status").isin(*domain.ONGOING_STATUSES)
+
+
 def is_phased() -> Column:
     """On the path from Early Phase 1 to Phase 4, as trials of devices or behaviour are not."""
     return F.col("phase_clean") != domain.NO_PHASE

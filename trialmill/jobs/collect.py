@@ -13,6 +13,7 @@ from trialmill.plans import responses
 from trialmill.schemas import API_RESPONSES, STUDIES, STUDY_IDS
 from trialmill.sources import files
 from trialmill.sources.exchange import FileFormat, read_table, write_and_scan, write_table
+from trialmill.sources.page_files import read_page_files
 from trialmill.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -32,13 +33,19 @@ def collect_studies(
     areas: Sequence[str] = AREAS,
     page_cap: int | None = None,
     file_format: FileFormat = "csv",
+    from_page_files: bool = False,
 ) -> None:
     """Write one raw row per study, the counts before and after deduplication, and bad responses.
 
-    If no study was collected the job fails before it has written anything.
+    `source` is the collector's log of responses, or with `from_page_files` a landing folder with
+    one JSON file per page. If no study was collected the job fails before it writes anything.
     """
     with scratch_scope():
-        decoded = _decode(spark, source, STUDIES)
+        if from_page_files:
+            pages = responses.as_good_responses(read_page_files(spark, source))
+            decoded = materialize(pages, "decoded")
+        else:
+            decoded = _decode(spark, source, STUDIES)
         accepted = materialize(responses.accepted_pages(decoded, areas, page_cap), "accepted")
         audit = require_studies(responses.ingest_audit(decoded, accepted, areas))
         studies = responses.collected_studies(decoded, accepted, areas)

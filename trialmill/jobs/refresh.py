@@ -39,7 +39,9 @@ def full_refresh(
     """
     raw, cleaned, table = (files.join(output, part) for part in (collect.RAW, clean.CLEAN, TABLE))
     actions = {
-        "collect": lambda: collect.collect_studies(spark, source, output, areas, page_cap, "parquet"),
+        "collect": lambda: collect.collect_studies(
+            spark, source, output, areas, page_cap, "parquet"
+        ),
         "clean": lambda: clean.clean_raw_table(spark, raw, output, "parquet", "parquet"),
         "load": lambda: load.load_trials(spark, cleaned, table, name, "parquet"),
         "export": lambda: export.export_reports(

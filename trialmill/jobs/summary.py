@@ -84,11 +84,12 @@ class RunningSummary:
         touched = versions.select("nct_id").distinct()
         stored = lookup(self._studies.read(), touched, ["nct_id"], "left_semi")
         version, before = F.struct(*self._contribution), F.col("before")
-        earlier = Window.partitionBy("nct_id").orderBy("batch")
+        by_batch = Window.partitionBy("nct_id").orderBy("batch")
+        earlier = by_batch.rowsBetween(Window.unboundedPreceding, -1)
         return (
             last_per_key(versions, ["nct_id", "batch"], VERSION_ORDER)
             .unionByName(stored.withColumn("batch", F.lit(_START)))
-            .withColumn("before", F.max(version).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("before", F.max(version).over(earlier))
             .where((F.col("batch") != _START) & (before.isNull() | (version > before)))
         )
 

@@ -14,21 +14,25 @@ from trialmill.sources.scratch import materialize
 FINAL_STATES = (*FINAL_STOP_STATUSES, COMPLETED, REMOVED)
 
 
-def stop_probabilities(raw: DataFrame, updates: DataFrame, max_solved_moves: int = 2_000) -> DataFrame:
+def stop_probabilities(
+    raw: DataFrame, updates: DataFrame, max_solved_moves: int = 2_000
+) -> DataFrame:
     """Per state, its current studies and their chance of ending terminated or withdrawn.
 
     This is an absorbing Markov chain over the states. Statuses are free text, so their number is
     checked: up to `max_solved_moves` kinds of move are solved as one linear system, and a larger
     chain is iterated in Spark.
     """
-    periods = materialize(status_runs(raw, updates).groupBy("state", "next_state").count(), "periods")
+    periods = status_runs(raw, updates).groupBy("state", "next_state").count()
+    periods = materialize(periods, "periods")
     is_current = F.isnull("next_state")
     states = periods.groupBy("state").agg(
         F.sum(F.when(is_current, F.col("count")).otherwise(0)).alias("n_current"),
         F.sum(F.when(~is_current, F.col("count"))).alias("n_moves"),
     )
-    moves = lookup(periods.where(~is_current & ~F.col("state").isin(*FINAL_STATES)), states, ["state"])
-    moves = moves.selectExpr("state", "next_state", "count / n_moves AS share")
+    moves = periods.where(~is_current & ~F.col("state").isin(*FINAL_STATES))
+    share = (F.col("count") / F.col("n_moves")).alias("share")
+    moves = lookup(moves, states, ["state"]).select("state", "next_state", share)
 
     few = moves.take(max_solved_moves + 1)
     if len(few) <= max_solved_moves:
@@ -63,9 +67,9 @@ def _iterate(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """The same chances by adding, pass by pass, that of stopping after exactly one more move."""
     stopping = moves.where(F.col("next_state").isin(*FINAL_STOP_STATUSES))
     chances = stopping.selectExpr("state", "share AS chance", "share AS gain")
+    totals = [F.sum(name).alias(name) for name in ("chance", "gain")]
     while True:
-        chances = chances.groupBy("state").agg(*[F.sum(name).alias(name) for name in ("chance", "gain")])
-        chances = materialize(chances, "chances")
+        chances = materialize(chances.groupBy("state").agg(*totals), "chances")
         if chances.where(F.col("gain") > F.col("chance") * tolerance).isEmpty():
             return chances.drop("gain")
         ahead = lookup(moves, chances.selectExpr("state AS next_state", "gain"), ["next_state"])

@@ -17,14 +17,15 @@ def area_rate_intervals(
     weight per replicate. Draws are seeded by the shape, which makes the result repeatable.
     """
     unsponsored = F.isnull("lead_sponsor")
+    own_flag = F.when(unsponsored, F.col("terminated_flag")).alias("own_flag")
     size, stops = F.col("total_trials"), F.col("terminated_trials")
     shapes = (
-        trials.groupBy(AREA, "lead_sponsor", F.when(unsponsored, F.col("terminated_flag")).alias("own"))
+        trials.groupBy(AREA, "lead_sponsor", own_flag)
         .agg(*trial_counts())
         .groupBy(
             AREA,
             F.when(unsponsored, 1).otherwise(size).alias("size"),
-            F.coalesce("own", stops).alias("stops"),
+            F.coalesce("own_flag", stops).alias("stops"),
         )
         .agg(F.sum(F.when(unsponsored, size).otherwise(1)).alias("n_clusters"))
         .withColumn("seed", F.xxhash64(F.lit(seed), AREA, "size", "stops"))
@@ -57,7 +58,7 @@ def area_rate_intervals(
     return (
         shapes.mapInArrow(weigh, schema)
         .groupBy(AREA, "replicate")
-        .agg(F.sum("trials").alias("trials"), F.sum("clusters").alias("clusters"), rate.alias("rate"))
+        .agg(*[F.sum(name).alias(name) for name in ("trials", "clusters")], rate.alias("rate"))
         .groupBy(AREA)
         .agg(
             F.min_by("trials", "replicate").alias("total_trials"),

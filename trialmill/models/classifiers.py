@@ -24,7 +24,8 @@ def train_reason_classifier(
     labeled_on = F.col("labeled_at").cast("date")
     split = F.when(labeled_on < test_from, "train").when(labeled_on >= test_from, "test")
     stops = (
-        _with_reason_terms(classified_stops(trials).join(reviewed_categories(labels), "nct_id", "left"))
+        _with_reason_terms(classified_stops(trials))
+        .join(reviewed_categories(labels), "nct_id", "left")
         .withColumn("data_split", split.otherwise("unlabelled"))
         .select("nct_id", "data_split", "reviewer_category", CATEGORY, "terms")
     )
@@ -36,7 +37,7 @@ def train_reason_classifier(
 
 
 def classify_reasons(trials: DataFrame, folder: str) -> DataFrame:
-    """A saved model's `predicted_category` and `confidence` for each stopped trial with a reason."""
+    """A saved model's `predicted_category` and `confidence` for each stop that has a reason."""
     model = NaiveBayes.load(trials.sparkSession, model_path(folder))
     stops = _with_reason_terms(classified_stops(trials))
     return model.predict(stops.select("nct_id", "terms"), "predicted_category")

@@ -41,7 +41,7 @@ def odds_ratios(trials: DataFrame) -> DataFrame:
     """
     cells = _count_patterns(trials.where(is_phased()), is_stopped())
     n, stops = cells["n"], cells["stops"]
-    design = np.column_stack([_indicators(cells["pattern"]), np.ones(len(n))])
+    design = np.column_stack([_indicators(cells["pattern"]), np.ones_like(n)])
 
     def likelihood(coefficients):
         margin = design @ coefficients
@@ -53,7 +53,7 @@ def odds_ratios(trials: DataFrame) -> DataFrame:
     ratios = pa.nulls(len(TERMS) + 1, pa.float64())
     if 0 < stops.sum() < n.sum():
         ratios = np.exp(_maximize(likelihood, penalty=np.append(np.ones(len(TERMS)), 0)))
-    columns = {"term": [*TERMS, "intercept"], "n_trials": n @ design.astype(int), "odds_ratio": ratios}
+    columns = {"term": [*TERMS, "intercept"], "n_trials": n @ design, "odds_ratio": ratios}
     return trials.sparkSession.createDataFrame(pa.table(columns))
 
 

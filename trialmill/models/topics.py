@@ -10,7 +10,7 @@ from pyspark.ml.feature import (
     StopWordsRemover,
 )
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.domain import OTHER_REASON
@@ -24,7 +24,7 @@ NO_THEME = "(no recurring words)"
 
 
 def reason_topics(
-    trials: DataFrame, n_topics: int = 30, max_terms: int = 20_000, seed: int = 0
+    trials: DataFrame, n_topics: int = 40, max_terms: int = 20_000, seed: int = 0
 ) -> DataFrame:
     """Each unclassified trial with its topic, and that topic's terms, size and commonest reason.
 
@@ -57,7 +57,7 @@ def reason_topics(
 
 
 def _term_weights(texts: DataFrame, max_terms: int) -> dict[str, float]:
-    """The commonest words of unclassified reasons, weighted by how far they are confined to them."""
+    """The commonest words of unclassified reasons, weighted by how confined to those they are."""
     stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
     says_nothing = F.col("word").rlike(rf"\A(?:\d+|.|{stop_words})\z")
     inside = F.sum(F.when(F.col("unclassified"), F.col("count")).otherwise(0))
@@ -77,32 +77,39 @@ def _term_weights(texts: DataFrame, max_terms: int) -> dict[str, float]:
 
 def _cluster(texts: DataFrame, weights: dict[str, float], n_topics: int, seed: int) -> DataFrame:
     """The texts and their counts, with the `topic_terms` that describe their cluster."""
-    described = F.lit(NO_THEME)
-    if weights:
-        terms, scale = list(weights), Vectors.dense(list(weights.values()))
-        stages = [
-            CountVectorizerModel.from_vocabulary(terms, "words", "present"),
-            ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-        texts = PipelineModel(stages).transform(texts)
-        has_term = F.array_size(F.unwrap_udt("present")["values"]) > 0
-        points = texts.where(has_term).groupBy("features").agg(F.sum("count").alias("count"))
-        points = materialize(points, "points")
-        few = points.take(n_topics + 1)
-        if len(few) == 1:
-            label = F.lit(_describe(few[0].features.toArray(), terms))
-        else:
-            # Spark's usual start fails unless it finds as many distinct points as clusters.
-            start = "k-means||" if len(few) > n_topics else "random"
-            means = KMeans(k=n_topics, weightCol="count", seed=seed, initMode=start, initSteps=4)
-            model = means.setTol(1e-3).fit(points)
-            labels = [_describe(centre, terms) for centre in model.clusterCenters()]
-            texts, label = model.transform(texts), F.get(F.lit(labels), "prediction")
-        described = F.when(has_term, label).otherwise(described)
+    if not weights:
+        return texts.select("why_stopped", "count", F.lit(NO_THEME).alias("topic_terms"))
+    terms, scale = list(weights), Vectors.dense(list(weights.values()))
+    stages = [
+        CountVectorizerModel.from_vocabulary(terms, "words", "present"),
+        ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+    ]
+    texts = PipelineModel(stages).transform(texts)
+    with_terms = texts.where(F.array_size(_term_numbers()) > 0)
+    points = materialize(with_terms.groupBy("features").agg(F.sum("count").alias("n")), "points")
+
+    # Unlike the default solver, this one copes with fewer distinct points than clusters.
+    means = KMeans(k=n_topics, weightCol="n", seed=seed, initSteps=4, tol=1e-3, solver="row")
+    model = means.fit(_in_repeatable_order(points))
+    texts, centres = model.transform(texts), model.clusterCenters()
+
+    # K-means also puts the texts that resemble nothing into some cluster. They have no theme.
+    label = F.get(F.lit([_describe(centre, terms) for centre in centres]), "prediction")
+    described = F.when(F.arrays_overlap("words", F.split(label, ", ")), label).otherwise(NO_THEME)
     return texts.select("why_stopped", "count", described.alias("topic_terms"))
 
 
+def _term_numbers() -> Column:
+    return F.unwrap_udt("features")["indices"]
+
+
+def _in_repeatable_order(points: DataFrame) -> DataFrame:
+    """The seeded start draws by position, so positions must follow from the points alone."""
+    n_tasks = points.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(n_tasks, _term_numbers()).sortWithinPartitions(_term_numbers())
+
+
 def _describe(centre: np.ndarray, terms: list[str], n_shown: int = 5) -> str:
-    heaviest = (-centre).argsort(kind="stable")[:n_shown]
+    heaviest = (-centre.round(9)).argsort(kind="stable")[:n_shown]
     return ", ".join(terms[n] for n in heaviest if centre[n] >= centre[heaviest[0]] / 5)

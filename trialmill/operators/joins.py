@@ -46,7 +46,7 @@ def keyword_join(rows: DataFrame, text: str, keywords: DataFrame, keyword: str)
     runs = [F.regexp_extract_all("_text", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in (1, 2, 3)]
     anchors = F.array_distinct(F.concat(F.lit([""]), *runs))
     texts = rows.withColumn("_text", ascii_lower(F.coalesce(text, F.lit(""))))
-    needles = keywords.where(F.col(keyword) != "").withColumn("_needle", ascii_lower(F.col(keyword)))
+    needles = keywords.withColumn("_needle", ascii_lower(F.col(keyword))).where("_needle != ''")
     return (
         lookup(
             texts.withColumn("_anchor", F.explode(anchors)),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
+
 
 def count_paths(documents: DataFrame, text: str, records_key: str, seen_at: str) -> DataFrame:
     """Per `path` and `json_type`: `n_records` that have it, `first_seen` and `last_seen`.
@@ -17,8 +19,6 @@ def count_paths(documents: DataFrame, text: str, records_key: str, seen_at: str)
 
         import pyarrow as pa
 
-        type_names = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
-
         def shape(record):
             found, pending = set(), [(None, record)]
             for path, value in pending:
@@ -37,7 +37,7 @@ def count_paths(documents: DataFrame, text: str, records_key: str, seen_at: str)
                     n, first, last = shapes.get(key := shape(record), (0, time, time))
                     shapes[key] = (n + 1, min(first, time), max(last, time))
             rows = [
-                {"path": path, "json_type": type_names.get(kind, "null"), "n": n, "span": span}
+                {"path": path, "json_type": _TYPE_NAMES.get(kind, "null"), "n": n, "span": span}
                 for found, (n, *span) in shapes.items()
                 for path, kind in found
                 if path is not None

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 Order = Sequence[str | Column]
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column
+) -> DataFrame:
     """Each key's whole row with the lowest `order`, and any `totals` over all of its rows.
 
     Unlike `dropDuplicates` the choice doesn't depend on partitioning. Each task reduces its own

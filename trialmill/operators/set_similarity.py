@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from trialmill.operators.joins import lookup, tiled_join
 from trialmill.sources.scratch import materialize
 
-# Keeps rounding in the bounds from ruling out a pair that sits exactly on the threshold.
+# Keeps floating-point error in the bounds from ruling out a pair exactly on the threshold.
 _SLACK = 1e-9
 
 
 def similar_pairs(rows: DataFrame, key: str, tokens: str, threshold: float) -> DataFrame:
-    """Every pair of rows whose sets of long `tokens` have a Jaccard similarity of `threshold`.
+    """Every pair of rows whose sets of long `tokens` reach a Jaccard similarity of `threshold`.
 
     Returns the two rows as structs `a` and `b`, `a` having the lower `key`, and `similarity`.
     Rows with equal sets are searched for once. Two sets are compared only if they share one of
@@ -75,15 +75,31 @@ def _shared_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of sets that meet on a token early enough to still reach the overlap they need."""
-    holders = prefixes.groupBy("token").count().where(F.col("count") > 1)
-    sized = lookup(prefixes, holders, ["token"])
-    left = sized.toDF("token", "set_a", "size_a", "n_from_a", "count")
-    right = sized.toDF("token", "set_b", "size_b", "n_from_b", "count")
-    needed = (F.col("size_a") + F.col("size_b")) * (threshold / (1 + threshold)) - _SLACK
+    """Pairs of sets that meet on a token early enough to still reach the overlap they need.
+
+    That overlap depends on both sizes, so each set announces the sizes of partner that it could
+    satisfy, and they are part of the join key. Sets that share a token but could never qualify,
+    as the fillings of one template do, are thus not paired even for a moment.
+    """
+    size = F.col("size")
+    largest = F.floor(F.col("n_from") * ((1 + threshold) / threshold) - size + _SLACK).cast("int")
+    smallest = F.ceil(size * threshold - _SLACK).cast("int")
+
+    def announce(own: str, other: str, low: Column, high: Column) -> DataFrame:
+        return prefixes.where(low <= high).select(
+            "token",
+            F.col("set_id").alias(f"set_{own}"),
+            size.alias(f"size_{own}"),
+            F.explode(F.sequence(low, high)).alias(f"size_{other}"),
+        )
+
+    keys = ["token", "size_a", "size_b"]
+    smaller = announce("a", "b", size, largest)
+    larger = announce("b", "a", smallest, F.least(size, largest))
+    counts = smaller.groupBy(*keys).count()
     return (
-        tiled_join(left, right, ["token"], "count")
-        .where((F.col("set_a") < F.col("set_b")) & (F.least("n_from_a", "n_from_b") >= needed))
+        tiled_join(lookup(smaller, counts, keys), lookup(larger, counts, keys), keys, "count")
+        .where("(size_a, set_a) < (size_b, set_b)")
         .select("set_a", "set_b")
         .distinct()
     )

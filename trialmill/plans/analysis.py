@@ -88,7 +88,7 @@ def starts_by_year(trials: DataFrame) -> DataFrame:
 
 
 class Report(NamedTuple):
-    """A standard report and its columns: labels are text, the count a long, the measure a double."""
+    """A standard report and its columns: labels are text, counts long, and a measure double."""
 
     run: Callable[[DataFrame], DataFrame]
     schema: Schema

@@ -123,12 +123,13 @@ def termination_by_area_as_of(
     spans = spans.unionByName(trials.selectExpr(*counted, "true AS is_trial", "-1 AS since"))
     until = F.lead("since", default=len(dates)).over(Window.partitionBy("nct_id").orderBy("since"))
     since = F.greatest("since", F.lit(0))
+    standing_on = F.slice(F.lit(dates), since + 1, F.col("until") - since)
     return (
         spans.withColumn("until", until)
         .where("is_trial")
         .groupBy(AREA, "since", "until")
         .agg(*trial_counts())
-        .withColumn("as_of_date", F.explode(F.slice(F.lit(dates), since + 1, F.col("until") - since)))
+        .withColumn("as_of_date", F.explode(standing_on))
         .groupBy("as_of_date", AREA)
         .agg(*summed_counts())
         .select("*", termination_rate())

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmill.domain import AREA, ONGOING_STATUSES
+from trialmill.domain import AREA
 from trialmill.functions.arrays import sliding
 from trialmill.functions.text import WORD_CHARACTER, words
 from trialmill.functions.trials import (
     condition_names,
     enrollment_bucket,
     is_closed,
+    is_ongoing,
     is_stopped,
     stop_reason_category,
 )
@@ -53,7 +54,7 @@ def comparable_closed_trials(trials: DataFrame, limit: int = 5) -> DataFrame:
         "comparable_stop_reason": F.when(is_stopped(), stop_reason_category()),
         "comparable_duration_months": F.col("duration_months"),
     }
-    profiles = trials.where(is_closed() | F.col("overall_status").isin(*ONGOING_STATUSES)).select(
+    profiles = trials.where(is_closed() | is_ongoing()).select(
         "nct_id",
         is_closed().alias("is_closed"),
         F.col("completion_date_parsed").alias("ended"),

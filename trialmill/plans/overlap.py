@@ -115,7 +115,9 @@ def termination_by_any_area(pages: DataFrame, areas: Sequence[str] = AREAS) -> D
 def termination_by_phase_combination(pages: DataFrame, areas: Sequence[str] = AREAS) -> DataFrame:
     """Termination rates by a trial's whole set of phases, such as `Phase 1/Phase 2`."""
     trials = first_hits(_outcomes(pages, areas, "phase_list"), areas).where("is_trial")
-    labels = F.transform("phase_list", lambda code: recode(code, domain.PHASE_LABELS, domain.NO_PHASE))
+    labels = F.transform(
+        "phase_list", lambda code: recode(code, domain.PHASE_LABELS, domain.NO_PHASE)
+    )
     phases = F.sort_array(F.array_except(labels, F.lit([domain.NO_PHASE])))
     return (
         trials.groupBy("phase_list")

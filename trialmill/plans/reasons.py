@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA, OTHER_REASON, STOP_REASON_RULES
-from trialmill.functions.labels import year_label
+from trialmill.functions.labels import recode, year_label
 from trialmill.functions.text import WORD_CHARACTER, contains_any, phrases, wording, words
 from trialmill.functions.trials import is_phased, is_stopped, stop_reason_category
 from trialmill.operators.components import as_nodes, name_groups
@@ -65,9 +65,8 @@ def reason_mix(trials: DataFrame) -> DataFrame:
     def total(*keys: str):
         return F.sum("n_trials").over(Window.partitionBy("factor", *keys))
 
-    usual = counts.withColumn("usual_share", total(CATEGORY) / total())
-    share = F.col("n_trials") / total("factor_value")
-    return usual.withColumns({"share": share, "lift": share / F.col("usual_share")}).drop("usual_share")
+    share, usual_share = F.col("n_trials") / total("factor_value"), total(CATEGORY) / total()
+    return counts.withColumns({"share": share, "lift": share / usual_share})
 
 
 def unclassified_phrases(trials: DataFrame, max_words: int = 3, min_trials: int = 3) -> DataFrame:
@@ -110,7 +109,7 @@ def keyword_audit(trials: DataFrame) -> DataFrame:
             "matched",
         )
     )
-    rule = F.create_map(*[F.lit(text) for pair in rule_of.items() for text in pair])[F.col("keyword")]
+    rule = recode(F.col("keyword"), rule_of, OTHER_REASON)
 
     def trials_where(condition):
         return F.sum(F.when(condition, F.col("count")))
@@ -175,6 +174,29 @@ def rules_against_labels(trials: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def label_agreement(labels: DataFrame) -> DataFrame:
+    """Per category, how often somebody else who labelled the same trial chose it too.
+
+    That is the ceiling for any classifier. Everyone's newest label of a trial counts, and
+    agreement follows from the votes per trial, without pairing the labels.
+    """
+    given = labels.where(F.col("category").isNotNull())
+    opinions = last_per_key(given, ["nct_id", "reviewer"], ["labeled_at", "label_id"])
+    votes = F.col("count")
+    return (
+        opinions.groupBy("nct_id", "category")
+        .count()
+        .withColumn("all_votes", F.sum(votes).over(Window.partitionBy("nct_id")))
+        .groupBy("category")
+        .agg(
+            F.sum(votes).alias("n_labels"),
+            F.sum(votes * (F.col("all_votes") - 1)).alias("n_second_opinions"),
+            F.sum(votes * (votes - 1)).alias("n_agreeing"),
+        )
+        .withColumn("agreement", F.try_divide("n_agreeing", "n_second_opinions"))
+    )
+
+
 def review_sample(trials: DataFrame, labels: DataFrame, per_stratum: int = 20) -> DataFrame:
     """A repeatable sample of unlabelled reasons from each area and category, with weights.
 

@@ -63,6 +63,21 @@ def decode_responses(responses: DataFrame, studies: str = STUDIES) -> DataFrame:
     )
 
 
+def as_good_responses(pages: DataFrame) -> DataFrame:
+    """Pages that were decoded elsewhere, each once, in the shape of decoded responses.
+
+    The ids are arbitrary, so store the result before using it.
+    """
+    return pages.withColumns(
+        {
+            "response_id": F.monotonically_increasing_id(),
+            "verdict": F.lit("good"),
+            "n_studies": size_or_zero(F.col("studies")),
+            "next_page_token": null_if_empty(F.col("next_page_token")),
+        }
+    )
+
+
 def without_good_bodies(decoded: DataFrame) -> DataFrame:
     """Decoded responses fit for storing: only a bad one, bound for quarantine, keeps its body."""
     return decoded.withColumn("body", F.when(~is_good(), F.col("body")))
@@ -113,12 +128,15 @@ def collected_studies(
     decoded: DataFrame, accepted: DataFrame, areas: Sequence[str] = AREAS
 ) -> DataFrame:
     """The raw table: each study's first hit on the accepted pages."""
-    return as_raw_rows(first_hits(study_hits(pages_of(decoded, accepted), drop_copies=False), areas))
+    hits = study_hits(pages_of(decoded, accepted), drop_copies=False)
+    return as_raw_rows(first_hits(hits, areas))
 
 
-def ingest_audit(decoded: DataFrame, accepted: DataFrame, areas: Sequence[str] = AREAS) -> DataFrame:
+def ingest_audit(
+    decoded: DataFrame, accepted: DataFrame, areas: Sequence[str] = AREAS
+) -> DataFrame:
     """Per area, the accepted pages and their studies before and after deduplication."""
-    hits = study_hits(pages_of(decoded, accepted).drop("response_id"), ["nct_id"], drop_copies=False)
+    hits = study_hits(pages_of(decoded, accepted), ["nct_id"], drop_copies=False)
     tallies = [
         accepted.selectExpr("area", "1 AS n_pages", "n_studies AS n_collected"),
         hits.where(F.isnull("nct_id")).distinct().selectExpr("area", "1 AS n_without_id"),

@@ -13,7 +13,9 @@ from trialmill.functions.labels import year_label
 from trialmill.functions.rates import wilson_limits
 from trialmill.functions.trials import (
     enrollment_bucket,
+    is_closed,
     is_phased,
+    is_stopped,
     summed_counts,
     termination_rate,
     trial_counts,
@@ -30,8 +32,8 @@ def risk_cube(trials: DataFrame) -> DataFrame:
     """
     dimensions = [AREA, "phase_clean", "lead_sponsor_class", BUCKET]
     shown = [
-        F.when(F.bit_get("rolled_up", F.lit(bit)) == 1, domain.ALL).otherwise(F.col(name)).alias(name)
-        for bit, name in zip((3, 2, 1, 0), dimensions)
+        F.expr(f"if(rolled_up & {bit} = 0, {name}, '{domain.ALL}') AS {name}")
+        for bit, name in zip((8, 4, 2, 1), dimensions)
     ]
     return (
         trials.withColumn(BUCKET, F.coalesce(enrollment_bucket(), F.lit("Unknown")))
@@ -162,5 +164,39 @@ def outcomes_by_start_year(trials: DataFrame) -> DataFrame:
     )
 
 
+def rate_sensitivity(trials: DataFrame) -> DataFrame:
+    """Each area's rate and rank under other readings of who has stopped, and out of whom.
+
+    A silent trial is one whose status the registry gives as unknown, because its sponsor has
+    ceased to report. Counting those as stops gives an upper limit.
+    """
+    status, everyone = F.col("overall_status"), F.lit(True)
+    silent = status == domain.UNKNOWN_STATUS
+    definitions = {
+        "headline": (everyone, is_stopped()),
+        "suspensions are not stops": (everyone, status.isin(*domain.FINAL_STOP_STATUSES)),
+        "withdrawn trials left out": (~status.eqNullSafe(domain.WITHDRAWN), is_stopped()),
+        "closed trials only": (is_closed(), is_stopped()),
+        "closed trials, silent ones as stops": (is_closed() | silent, is_stopped() | silent),
+    }
+    readings = [
+        F.struct(F.lit(name).alias("definition"), counts.alias("counts"), stop.alias("is_stop"))
+        for name, (counts, stop) in definitions.items()
+    ]
+    riskiest_first = Window.partitionBy("definition").orderBy(F.desc("termination_rate_pct"))
+    return (
+        trials.groupBy(AREA, "overall_status", "terminated_flag")
+        .agg(F.count("*").alias("total_trials"))
+        .select(AREA, "total_trials", F.inline(F.array(*readings)))
+        .where("counts")
+        .withColumn("terminated_trials", F.expr("if(is_stop, total_trials, 0)"))
+        .groupBy("definition", AREA)
+        .agg(*summed_counts())
+        .select("*", termination_rate())
+        .withColumn("risk_rank", F.rank().over(riskiest_first))
+    )
+
+
 def _cells(trials: DataFrame) -> DataFrame:
-    return trials.groupBy(AREA, "phase_clean", enrollment_bucket().alias(BUCKET)).agg(*trial_counts())
+    cells = trials.groupBy(AREA, "phase_clean", enrollment_bucket().alias(BUCKET))
+    return cells.agg(*trial_counts())

@@ -32,11 +32,12 @@ def distinct_sponsors(sketches: DataFrame) -> DataFrame:
     """Estimated sponsors per area and year, per area, per year and in all, from sketches alone."""
     keys = [AREA, "start_year"]
     grain = F.lit(["area_year", "area", "year", "total"])[F.grouping_id()]
+    shown = [F.expr(f"if(grouping({key}) = 0, {key}, '{ALL}') AS _{key}") for key in keys]
     return (
         sketches.cube(*keys)
         .agg(
             grain.alias("grain"),
-            *[F.when(F.grouping(key) == 1, ALL).otherwise(F.col(key)).alias(f"_{key}") for key in keys],
+            *shown,
             F.sum("n_trials").alias("n_trials"),
             F.hll_sketch_estimate(F.hll_union_agg("sponsors")).alias("approx_sponsors"),
         )
@@ -50,15 +51,16 @@ def enrollment_quantiles(
     rank_error: float = 0.0005,
 ) -> DataFrame:
     """Enrollment percentiles per area and phase: real values, within `rank_error` of their rank."""
+    group = [AREA, "phase_clean"]
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx("enrollment_count", fractions, math.ceil(1 / rank_error))
     return (
         keep_present(trials, "enrollment_count")
-        .groupBy(AREA, "phase_clean")
+        .groupBy(*group)
         .agg(F.count("*").alias("n_trials"), estimates.alias("approx_enrollment"))
         .withColumn("percentile", F.lit(list(percentiles)))
-        .select(AREA, "phase_clean", "n_trials", F.inline(F.arrays_zip("percentile", "approx_enrollment")))
-        .select(AREA, "phase_clean", "percentile", "n_trials", "approx_enrollment")
+        .select(*group, "n_trials", F.inline(F.arrays_zip("percentile", "approx_enrollment")))
+        .select(*group, "percentile", "n_trials", "approx_enrollment")
     )
 
 

@@ -22,9 +22,12 @@ from trialmill.plans.analysis import termination_rates
 
 SPONSOR = "lead_sponsor"
 
+# In a shorter name, one differing character may well mean another organisation.
+MIN_TYPO_LENGTH = 12
+
 
 def scorecard(trials: DataFrame) -> DataFrame:
-    """Per exact sponsor name: portfolio size, termination rate, median duration and usual traits."""
+    """Per exact sponsor name: trials, termination rate, median duration and usual traits."""
     sponsored = _sponsored(trials)
     reason = F.when(is_stopped(), stop_reason_category()).alias("reason")
 
@@ -104,14 +107,30 @@ def track_record(trials: DataFrame) -> DataFrame:
     return lookup(own, records, [SPONSOR, "start_date_parsed"]).withColumn("prior_stop_rate", rate)
 
 
-def resolve_names(trials: DataFrame, min_typo_length: int = 12) -> DataFrame:
+def resolve_names(trials: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> DataFrame:
     """Map each spelling of a sponsor to its organisation's most used one.
 
     Names are the same if they agree apart from case, punctuation, spacing and a leading "the",
     or if they are long enough for one differing character to be a typo. Links chain.
     """
+    spellings = _spellings(trials, min_typo_length).drop("terminated_trials")
+    return spellings.withColumnsRenamed(
+        {"total_trials": "n_trials", "group_weight": "organisation_trials"}
+    )
+
+
+def termination_by_organisation(
+    trials: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH
+) -> DataFrame:
+    """Termination rate per sponsor, counting the spellings that `resolve_names` links as one."""
+    organisations = _spellings(trials, min_typo_length).groupBy("canonical_sponsor", "n_spellings")
+    return organisations.agg(*summed_counts()).select("*", termination_rate())
+
+
+def _spellings(trials: DataFrame, min_typo_length: int) -> DataFrame:
+    """Each sponsor name with its counts and its organisation."""
     plain = F.regexp_replace(wording(F.col(SPONSOR)), r"\Athe(?![^ ])| ", "")
-    counts = _sponsored(trials).groupBy(SPONSOR).agg(F.count("*").alias("n_trials"))
+    counts = _sponsored(trials).groupBy(SPONSOR).agg(*trial_counts())
     names = as_nodes(counts.withColumn("plain", plain))
 
     spelled = names.where(F.col("plain") != "").select("plain", "node")
@@ -120,13 +139,9 @@ def resolve_names(trials: DataFrame, min_typo_length: int = 12) -> DataFrame:
     variants = variants.where(F.col("node") != F.col("other")).select("node", "other")
     typos = one_character_links(forms.where(F.length("plain") >= min_typo_length), "plain")
 
-    grouped = name_groups(names.drop("plain"), variants.unionByName(typos), SPONSOR, "n_trials")
-    return grouped.withColumnsRenamed(
-        {
-            "group_name": "canonical_sponsor",
-            "group_size": "n_spellings",
-            "group_weight": "organisation_trials",
-        }
+    links = variants.unionByName(typos)
+    return name_groups(names.drop("plain"), links, SPONSOR, "total_trials").withColumnsRenamed(
+        {"group_name": "canonical_sponsor", "group_size": "n_spellings"}
     )
 
 

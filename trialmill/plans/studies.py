@@ -65,7 +65,9 @@ def study_hits(
     return hits.selectExpr(*carried, "index + 1 AS pos", "study.*")
 
 
-def as_raw_rows(hits: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+def as_raw_rows(
+    hits: DataFrame, before: Sequence[str] = (), after: Sequence[str] = ()
+) -> DataFrame:
     """The 13 raw columns of full `study_hits`. Of several phases only the first is kept."""
     derived = {
         AREA: F.col("area"),

@@ -13,8 +13,8 @@ _SHOWN = ["brief_title", AREA, "phase_clean", "overall_status", "terminated_flag
 def watched_ids(watchlists: DataFrame) -> DataFrame:
     """Each list's distinct ids. They are typed by hand, so case and outer spaces are put right."""
     typed = F.trim("nct_id")
-    wanted = watchlists.where(typed != "").select("watchlist_id", ascii_upper(typed).alias("nct_id"))
-    return wanted.distinct()
+    wanted = ascii_upper(typed).alias("nct_id")
+    return watchlists.where(typed != "").select("watchlist_id", wanted).distinct()
 
 
 def look_up_watched(trials: DataFrame, watchlists: DataFrame) -> DataFrame:

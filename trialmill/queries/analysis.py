@@ -101,3 +101,8 @@ def active_trials_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def approx_enrollment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated enrollment percentiles per area and phase, to review the bucket limits."""
     return sketches.enrollment_quantiles(Dataset(spark, folder).trials())
+
+
+def termination_rate_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the ranking of the areas survives other definitions of the termination rate."""
+    return risk.rate_sensitivity(Dataset(spark, folder).trials())

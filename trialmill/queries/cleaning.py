@@ -40,7 +40,11 @@ def normalize_missing_values(spark: SparkSession, folder: str) -> DataFrame:
 def parse_dates_and_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     """Each study's dates, duration in days and enrollment as read, before any range check."""
     return cleaning.parse_values(Dataset(spark, folder).table("trials_raw")).select(
-        "nct_id", "start_date_parsed", "completion_date_parsed", "duration_days", "enrollment_number"
+        "nct_id",
+        "start_date_parsed",
+        "completion_date_parsed",
+        "duration_days",
+        "enrollment_number",
     )
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialmill.jobs.export import write_sponsor_sketches
 from trialmill.plans import conditions, lookalikes, sketches, sponsors
 from trialmill.queries.dataset import Dataset
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import scratch_folder
 
 
 def sponsor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +30,8 @@ def resolve_sponsor_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_sponsors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct sponsors per area and start year, from stored sketches."""
-    summaries = sketches.sponsor_sketches(Dataset(spark, folder).trials())
-    return sketches.distinct_sponsors(materialize(summaries, "sponsor-sketches"))
+    stored = write_sponsor_sketches(Dataset(spark, folder).trials(), scratch_folder(spark, "hll"))
+    return sketches.distinct_sponsors(stored)
 
 
 def termination_by_condition(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +67,8 @@ def near_duplicate_registrations(spark: SparkSession, folder: str) -> DataFrame:
 def comparable_closed_trials(spark: SparkSession, folder: str) -> DataFrame:
     """Each ongoing trial's five most similar closed trials, and how they ended."""
     return lookalikes.comparable_closed_trials(Dataset(spark, folder).trials())
+
+
+def termination_by_organisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Termination rate per sponsor, with variant spellings and typos merged."""
+    return sponsors.termination_by_organisation(Dataset(spark, folder).trials())

@@ -53,3 +53,8 @@ def sample_reasons_for_review(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable stratified sample of the reasons that have no label yet."""
     data = Dataset(spark, folder)
     return reasons.review_sample(data.trials(), data.table("reason_labels"))
+
+
+def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How far people agree on each category when they label the same trial."""
+    return reasons.label_agreement(Dataset(spark, folder).table("reason_labels"))

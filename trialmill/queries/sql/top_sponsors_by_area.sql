@@ -2,7 +2,8 @@
 WITH sponsors AS (
     SELECT area, lead_sponsor,
         count(*) AS total_trials, sum(terminated_flag)::BIGINT AS terminated_trials,
-        (2000 * terminated_trials + total_trials) // (2 * total_trials) / 10 AS termination_rate_pct,
+        (2000 * terminated_trials + total_trials) // (2 * total_trials) / 10
+            AS termination_rate_pct,
         terminated_trials / sum(sum(terminated_flag)) OVER (PARTITION BY area)
             AS share_of_area_stops
     FROM described_trials GROUP BY 1, 2

@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmill.errors import InvalidInputError, MissingInputError
+from trialmill.errors import InvalidInputError, MissingInputError, OccupiedOutputError
 from trialmill.schemas import Schema, ddl
 from trialmill.sources import files, parquet
 
@@ -17,12 +17,21 @@ FileFormat = Literal["parquet", "csv"]
 # RFC 4180: quotes are doubled, a backslash means nothing, and outer spaces belong to the field.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Spark skips names that start with an underscore or a dot: markers and leftovers.
+_DATA_FILES = "[^_.]*"
+
 # With a null marker that no text equals, an empty field reads as null and `""` as empty text.
 _NEVER_WRITTEN = f"{chr(0xFFFF)}null"
 
 
 def write_table(rows: DataFrame, path: str, file_format: FileFormat = "parquet") -> None:
-    """Write the rows as a folder of files, in place of earlier output. CSV files have a header."""
+    """Write the rows as a folder of files, in place of earlier output. CSV files have a header.
+
+    A path that holds anything but Spark's part files is refused, so a slip can't wipe other data.
+    """
+    spark = rows.sparkSession
+    if files.count_entries(spark, path, _DATA_FILES) > files.count_entries(spark, path, "part-*"):
+        raise OccupiedOutputError(f"{path} holds files that are not earlier output")
     options = {"header": True, **CSV_DIALECT} if file_format == "csv" else {}
     rows.write.save(path, file_format, mode="overwrite", **options)
 
@@ -39,7 +48,7 @@ def read_table(
     """Read a job's input, refusing one that is missing or lacks a column."""
     files.require(spark, path, f"{file_format} input")
     rows = scan_table(spark, path, schema, file_format)
-    if not files.has_data_files(spark, path):
+    if not files.count_entries(spark, path, _DATA_FILES):
         raise MissingInputError(f"no {file_format} files at {path}")
     options = {"header": True, "multiLine": True, **CSV_DIALECT} if file_format == "csv" else {}
     present = spark.read.load(path, file_format, **options).columns

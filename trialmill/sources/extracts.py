@@ -16,7 +16,7 @@ _TASK_BYTES = 64 << 20
 
 
 class Extracts(NamedTuple):
-    """Accepted `records` (file_id and the raw columns), and `rejects` with file, reason and text."""
+    """Accepted `records` with their file_id, and `rejects` with their file, reason and text."""
 
     records: DataFrame
     rejects: DataFrame

@@ -49,14 +49,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether the path holds anything beyond the markers and leftovers that Spark skips."""
+def count_entries(spark: SparkSession, path: str, pattern: str) -> int:
+    """How many names in a folder, or the name of a file, match a glob pattern."""
     system, target = _locate(spark, path)
-    entries = system.listStatusIterator(target)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return len(system.listStatus(target, matching)) if system.exists(target) else 0
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA
+from trialmill.errors import OccupiedOutputError
 from trialmill.schemas import TRIALS, ddl
 from trialmill.sources import files
 from trialmill.sources.stored import KeyedTable
@@ -47,7 +48,14 @@ class TrialsTable(KeyedTable):
         return self.trials().where(F.col("nct_id").isin(*nct_ids))
 
     def register(self, name: str = "trials") -> None:
-        """Point the catalog table `name` at the current trials, for SQL and BI tools."""
+        """Point the catalog table `name` at the current trials, for SQL and BI tools.
+
+        It shows this version until it is registered again. Replacing it deletes no data, so the
+        name must not belong to a managed table.
+        """
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise OccupiedOutputError(f"{name} is a managed table; choose another name")
         self.compact()
         (part,) = self._current()["parts"]
         folder = files.qualified(self.spark, self._data_path(part, "is_trial=true"))
@@ -58,7 +66,7 @@ class TrialsTable(KeyedTable):
             f" PARTITIONED BY ({AREA}, phase_clean) LOCATION :folder",
             args={"name": name, "folder": folder},
         )
-        self.spark.catalog.recoverPartitions(name)
+        catalog.recoverPartitions(name)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = ["is_trial", AREA, "phase_clean"]

@@ -1,6 +1,7 @@
 """What the streaming jobs share: their source, their pace, and their kinds of sink."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,8 @@ class Feed:
     def start(self, writer: DataStreamWriter, progress: str) -> StreamingQuery:
         """Start a query at this feed's pace, with its checkpoint in the folder `progress`."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**pace).option("checkpointLocation", progress).start()
+        with _state_partition_per_core(self.spark):
+            return writer.trigger(**pace).option("checkpointLocation", progress).start()
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None], progress: str
@@ -54,8 +56,8 @@ class Feed:
         """After each batch, replace `published(output)` with a small streaming aggregate."""
         table = StoredTable(self.spark, result_path(output))
         table.create_if_absent(totals.schema)
-        writer = totals.writeStream.outputMode("complete")
-        return self.start(writer.foreachBatch(lambda rows, _: table.replace(rows)), progress_path(output))
+        writer = totals.writeStream.foreachBatch(lambda rows, _: table.replace(rows))
+        return self.start(writer.outputMode("complete"), progress_path(output))
 
 
 def result_path(output: str) -> str:
@@ -81,3 +83,20 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], spread: int = 64) -
     """
     salted = stream.withColumn("_salt", F.spark_partition_id() % spread)
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
+@contextmanager
+def _state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless the session has chosen, fit a starting query's partitions to the cluster.
+
+    A query copies the setting when it starts, and adaptive execution can't correct it for state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -32,7 +32,8 @@ def upsert_continuously(feed: Feed, location: str, progress: str) -> StreamingQu
     """Merge each batch into the loaded trials table at `location`. A replay changes nothing."""
     table = TrialsTable(feed.spark, location)
     table.require()
-    return feed.for_each_batch(feed.updates(), lambda rows, _: upsert_updates(table, rows), progress)
+    updates = feed.updates()
+    return feed.for_each_batch(updates, lambda batch, _: upsert_updates(table, batch), progress)
 
 
 def track_headline(feed: Feed, trials: DataFrame, output: str) -> StreamingQuery:
