@@ -78,6 +78,12 @@ def test_a_missing_input_is_named_and_fails_the_command(run, capsys, line):
     assert "/absent" in capsys.readouterr().err
 
 
+def test_the_audit_fails_when_no_area_collected_a_study(run, capsys):
+    assert run("audit --input @api_responses") == 0
+    assert run("audit --input @api_responses --areas podiatry") == 1
+    assert "no area collected a study" in capsys.readouterr().err
+
+
 def test_a_named_query_is_shown_or_saved(run, awkward_folder, tmp_path, capsys):
     assert run(f"query --query stop_reasons --data {awkward_folder}") == 0
     assert "Safety concern" in capsys.readouterr().out

@@ -135,6 +135,11 @@ def test_other_settings_or_a_finished_run_start_the_refresh_afresh(spark, respon
         assert refresh.full_refresh(spark, responses, output) == list(refresh.STAGES)
         assert headline(spark, output) == [("oncology", 2, 1, 50.0, 1)]
 
+    with pytest.raises(EmptyCollectionError):
+        refresh.full_refresh(spark, responses, output, areas=["cardiology"])
+    refresh.full_refresh(spark, responses, output, stage="export")
+    assert headline(spark, output) == [("oncology", 2, 1, 50.0, 1)]
+
 
 def test_late_versions_neither_overwrite_nor_revive(spark, tmp_path):
     table = TrialsTable(spark, str(tmp_path))

@@ -38,7 +38,7 @@ PAIR = {"a": "STRING", "b": "STRING"}
 
 def test_csv_keeps_any_text_and_other_tools_can_read_it(spark, tmp_path):
     dice = random.Random(3)
-    texts = ["".join(dice.choices('a,"\\\r\n #\té𝔸', k=dice.randrange(6))) for _ in range(2000)]
+    texts = ["".join(dice.choices('a,"\\\r\n #\t\0é𝔸', k=dice.randrange(6))) for _ in range(2000)]
     rows = [*zip(texts, texts[1:]), (None, None), ("", None), ("x" * 200_000, "null")]
     write_table(spark.createDataFrame(rows, list(PAIR)), str(tmp_path), "csv")
     assert_same_rows(read_table(spark, str(tmp_path), PAIR, "csv").collect(), rows)

@@ -154,6 +154,13 @@ _COMMANDS = {
         ("input", "output", "areas", "page-cap", "format", "page-files"),
         _collect,
     ),
+    "audit": _Command(
+        "count what a collection would hold, and fail if that is nothing",
+        ("input", "areas", "page-cap"),
+        lambda s, a: collect.require_studies(
+            collect.audit_collection(s, a.input, a.areas, a.page_cap)
+        ),
+    ),
     "validate": _Command(
         "store good responses as typed pages and quarantine the others",
         ("input", "output"),

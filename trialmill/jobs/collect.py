@@ -61,7 +61,7 @@ def collect_studies(
 def audit_collection(
     spark: SparkSession, source: str, areas: Sequence[str] = AREAS, page_cap: int | None = None
 ) -> DataFrame:
-    """What `collect_studies` would collect per area, without publishing anything."""
+    """What `collect_studies` would collect per area, and hand to `require_studies`."""
     decoded = _decode(spark, source, STUDY_IDS)
     accepted = materialize(responses.accepted_pages(decoded, areas, page_cap), "accepted")
     return responses.ingest_audit(decoded, accepted, areas)

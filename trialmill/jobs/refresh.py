@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from trialmill.domain import AREAS
-from trialmill.errors import MissingInputError
+from trialmill.errors import EmptyCollectionError, MissingInputError
 from trialmill.jobs import clean, collect, export, load
 from trialmill.sources import files
 from trialmill.sources.trials_table import TrialsTable
@@ -49,22 +49,25 @@ def full_refresh(
         ),
     }
     settings = {"source": source, "areas": list(areas), "page_cap": page_cap}
-    progress = _read_progress(spark, output)
-    pending = _pending_stages(progress, settings, stage)
-    if "collect" in pending:
-        progress["settings"] = settings
+    earlier = _read_progress(spark, output)
+    pending = _pending_stages(earlier, settings, stage)
+    collected_with = settings if "collect" in pending else earlier["settings"]
     if pending == ["export"] and not spark.catalog.tableExists(name):
+        # Loading finished in another session, whose catalog may have ended with it.
         TrialsTable(spark, table).register(name)
 
-    def record(n_finished: int) -> None:
-        state = progress | {"finished": STAGES[:n_finished]}
-        files.write_text(spark, files.join(output, PROGRESS), json.dumps(state))
+    def record(progress: dict) -> None:
+        files.write_text(spark, files.join(output, PROGRESS), json.dumps(progress))
 
-    for current in pending:
-        log.info("running the stage %s", current)
-        record(STAGES.index(current))
-        actions[current]()
-    record(STAGES.index(pending[-1]) + 1)
+    try:
+        for current in pending:
+            log.info("running the stage %s", current)
+            record({"settings": collected_with, "finished": STAGES[: STAGES.index(current)]})
+            actions[current]()
+    except EmptyCollectionError:
+        record(earlier)
+        raise
+    record({"settings": collected_with, "finished": STAGES[: STAGES.index(pending[-1]) + 1]})
     return pending
 
 

@@ -9,7 +9,7 @@ from trialmill.domain import COMPLETED, FINAL_STOP_STATUSES
 from trialmill.functions.labels import flag_in
 from trialmill.operators.joins import lookup
 from trialmill.plans.history import REMOVED, status_runs
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize, materialize_steps
 
 FINAL_STATES = (*FINAL_STOP_STATUSES, COMPLETED, REMOVED)
 
@@ -38,7 +38,7 @@ def stop_probabilities(
     if len(few) <= max_solved_moves:
         chances = raw.sparkSession.createDataFrame(_solve(few))
     else:
-        chances = _iterate(materialize(moves, "moves"))
+        chances = materialize_steps(raw.sparkSession, "chances", lambda: _iterate(moves))
     certain = flag_in(F.col("state"), FINAL_STOP_STATUSES).cast("double")
     return (
         states.join(chances, "state", "left")
@@ -65,6 +65,7 @@ def _solve(moves: list[tuple[str, str, float]]) -> pa.Table:
 
 def _iterate(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     """The same chances by adding, pass by pass, that of stopping after exactly one more move."""
+    moves = materialize(moves, "moves")
     stopping = moves.where(F.col("next_state").isin(*FINAL_STOP_STATUSES))
     chances = stopping.selectExpr("state", "share AS chance", "share AS gain")
     totals = [F.sum(name).alias(name) for name in ("chance", "gain")]

@@ -5,10 +5,9 @@ long tail of condition names does. Spark ML's version must hold it in one proces
 """
 
 import json
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.errors import InvalidInputError
@@ -22,6 +21,9 @@ MAX_LABELS = 200
 # Every text has the empty term once, so its counts are the class sizes and its weights the priors.
 _PRIOR = ""
 
+# Weights are whole millionths, so that a text's score doesn't depend on the order of adding up.
+_UNITS = 1e6
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
@@ -38,48 +40,32 @@ class NaiveBayes:
 
         Without any labelled example, the model predicts `default` for every text.
         """
-        spark, count = examples.sparkSession, F.col("count")
-        uses = examples.where(F.col(label).isNotNull()).select(
-            F.col(label).alias("label"), _each_term()
-        )
-        is_prior = F.col("term") == _PRIOR
+        labelled = examples.where(F.col(label).isNotNull())
+        uses = labelled.select(F.col(label).alias("label"), _each_term())
         with scratch_scope():
             counts = materialize(uses.groupBy("term", "label").count(), "term-counts")
-            classes = (
-                counts.groupBy("label")
-                .agg(F.sum(F.when(is_prior, count)).alias("n"), F.sum(count).alias("uses"))
-                .withColumn("vocabulary", counts.agg(F.count_distinct("term")).scalar())
-                .sort(F.desc("n"), "label")
-                .take(MAX_LABELS + 1)
-            ) or [(default, 1, 1, 1)]
-            if len(classes) > MAX_LABELS:
-                raise InvalidInputError(f"{label} has more than {MAX_LABELS} different values")
-            weights = [
-                F.log(F.sum(F.when(F.col("label") == name, count).otherwise(0)) + smoothing)
-                - F.when(is_prior, 0.0).otherwise(math.log(n_uses - n + smoothing * vocabulary))
-                for name, n, n_uses, vocabulary in classes
-            ]
+            totals = _smoothed_totals(counts, smoothing) or {default: 1.0}
+            weights = [_weight(name, total, smoothing) for name, total in totals.items()]
             terms = counts.groupBy("term").agg(F.array(*weights).alias("weights"))
             write_table(terms, files.join(folder, "terms"))
-        labels = [name for name, *_ in classes]
-        files.write_text(spark, files.join(folder, "labels.json"), json.dumps(labels))
+        spark = examples.sparkSession
+        files.write_text(spark, files.join(folder, "labels.json"), json.dumps(list(totals)))
         return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NaiveBayes":
         """The model that `train` saved in `folder`."""
-        schema = {"term": "STRING", "weights": "ARRAY<DOUBLE>"}
+        schema = {"term": "STRING", "weights": "ARRAY<BIGINT>"}
         terms = scan_table(spark, files.join(folder, "terms"), schema)
         return cls(json.loads(files.read_text(spark, files.join(folder, "labels.json"))), terms)
 
     def predict(self, texts: DataFrame, predicted: str) -> DataFrame:
         """Replace the `terms` of distinct rows by the likeliest label and its `confidence`."""
         kept = [name for name in texts.columns if name != "terms"]
-        totals = [F.sum(F.zeroifnull(F.get("weights", n))) for n in range(len(self.labels))]
-        # Rounding keeps the order in which a sum was added up from deciding a tie.
-        scores = F.array(*[F.rint(total * 1e6) / 1e6 for total in totals])
+        classes = range(len(self.labels))
+        scores = F.array(*[F.zeroifnull(F.sum(F.get("weights", n))) for n in classes])
         best = F.array_max("scores")
-        rivals = sum(F.exp(F.get("scores", n) - best) for n in range(len(self.labels)))
+        rivals = sum(F.exp((F.get("scores", n) - best) / _UNITS) for n in classes)
         winner = F.get(F.lit(self.labels), F.array_position("scores", best).cast("int") - 1)
         return (
             lookup(texts.select(*kept, _each_term()), self.terms, ["term"], "left")
@@ -89,5 +75,27 @@ class NaiveBayes:
         )
 
 
-def _each_term():
+def _each_term() -> Column:
     return F.explode(F.concat(F.lit([_PRIOR]), "terms")).alias("term")
+
+
+def _smoothed_totals(counts: DataFrame, smoothing: float) -> dict[str, float]:
+    """Each label's uses of terms, with one pseudo-count per known term; commonest label first."""
+    n_texts = F.sum(F.when(F.col("term") == _PRIOR, F.col("count")))
+    vocabulary = counts.agg(F.count_distinct("term")).scalar()
+    totals = (
+        counts.groupBy("label")
+        .agg(n_texts.alias("n_texts"), (F.sum("count") - n_texts).alias("n_uses"))
+        .sort(F.desc("n_texts"), "label")
+        .select("label", F.col("n_uses") + vocabulary * smoothing)
+        .take(MAX_LABELS + 1)
+    )
+    if len(totals) > MAX_LABELS:
+        raise InvalidInputError(f"the examples have more than {MAX_LABELS} different labels")
+    return dict(totals)
+
+
+def _weight(label: str, total: float, smoothing: float) -> Column:
+    uses = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) + smoothing
+    share = F.when(F.col("term") == _PRIOR, uses).otherwise(uses / total)
+    return F.floor(F.log(share) * _UNITS)

@@ -1,6 +1,7 @@
 """Distances along chains of links, such as the cursors that lead from one page to the next."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from trialmill.operators.joins import lookup
 from trialmill.operators.rows import first_per_key
 from trialmill.operators.sequences import MAX_KEY_ROWS, split_by_key_size
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize, materialize_steps
 
 
 def with_chain_position(
@@ -69,7 +70,8 @@ def _jump(links: DataFrame, keys: Sequence[str], expected: str) -> DataFrame:
     edges = materialize(edges, "chain-edges")
     parents = first_per_key(edges, token, [F.col("parent").isNotNull(), "guess", "parent"])
     while True:
-        depths = _forest_depths(parents.select(*token, "parent"), keys)
+        measure = partial(_forest_depths, parents.select(*token, "parent"), keys)
+        depths = materialize_steps(links.sparkSession, "chain-depths", measure)
         above = depths.selectExpr(*keys, "token AS parent", "depth AS above")
         offers = lookup(edges, above, [*keys, "parent"], "left").withColumn(
             "offer", F.when(F.col("parent").isNull(), 1).otherwise(F.col("above") + 1)

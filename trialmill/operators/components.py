@@ -1,10 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.operators.joins import lookup
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize, materialize_steps
 
 # Contraction goes on until this many edges are left, 8 MB, which one task then finishes.
 MAX_TASK_EDGES = 500_000
@@ -21,19 +23,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
     In each pass every node joins the neighbour with the lowest random priority. That shrinks any
     graph by a constant factor on average, so a long chain takes logarithmically many passes.
     """
-    edges = materialize(edges.select("node", "other"), "edges")
-    passes = []
-    while edges.count() > max_task_edges:
-        leaders = materialize(_elect_leaders(edges, seed=len(passes)), "leaders")
-        edges = materialize(_contract(edges, leaders), "edges")
-        passes.append(leaders)
-
-    labels = materialize(_label_remainder(edges), "components")
-    for leaders in reversed(passes):
-        followed = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(followed.select("node", component), "components")
-    return labels
+    steps = partial(_contract_and_label, edges.select("node", "other"), max_task_edges)
+    return materialize_steps(edges.sparkSession, "components", steps)
 
 
 def name_groups(nodes: DataFrame, edges: DataFrame, name: str, weight: str) -> DataFrame:
@@ -60,8 +51,23 @@ def name_groups(nodes: DataFrame, edges: DataFrame, name: str, weight: str) -> D
     )
 
 
+def _contract_and_label(edges: DataFrame, max_task_edges: int) -> DataFrame:
+    edges, passes = materialize(edges, "edges"), []
+    while edges.count() > max_task_edges:
+        leaders = materialize(_elect_leaders(edges, seed=len(passes)), "leaders")
+        edges = materialize(_contract(edges, leaders), "edges")
+        passes.append(leaders)
+
+    labels = _label_remainder(edges)
+    for leaders in reversed(passes):
+        of_leaders = materialize(labels, "components").withColumnRenamed("node", "leader")
+        component = F.coalesce("component", "leader").alias("component")
+        labels = lookup(leaders, of_leaders, ["leader"], "left").select("node", component)
+    return labels
+
+
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     better_end = F.when(priority("node") < priority("other"), F.col("node"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.operators.joins import lookup, tiled_join
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize, materialize_steps
 
 # Keeps floating-point error in the bounds from ruling out a pair exactly on the threshold.
 _SLACK = 1e-9
@@ -25,15 +25,7 @@ def similar_pairs(rows: DataFrame, key: str, tokens: str, threshold: float) -> D
         ),
         "members",
     ).where(F.array_size("tokens") > 0)
-    sets = members.groupBy("set_id", "tokens").agg(F.count("*").alias("n_rows"))
-    sets = materialize(sets, "sets")
-
-    candidates = _candidates(materialize(_shared_prefixes(sets, threshold), "prefixes"), threshold)
-    candidates = lookup(candidates, sets.toDF("set_a", "tokens_a", "n_rows"), ["set_a"])
-    candidates = lookup(candidates, sets.drop("n_rows").toDF("set_b", "tokens_b"), ["set_b"])
-    close = candidates.where(_jaccard() >= threshold).select("set_a", "set_b", "n_rows")
-    repeated = sets.where(F.col("n_rows") > 1).select("set_id", "set_id", "n_rows")
-    links = materialize(close.union(repeated), "links")
+    links = materialize_steps(rows.sparkSession, "links", lambda: _linked_sets(members, threshold))
 
     def rows_of(side: str) -> DataFrame:
         named = members.toDF(f"set_{side}", f"tokens_{side}", side)
@@ -52,6 +44,17 @@ def similar_pairs(rows: DataFrame, key: str, tokens: str, threshold: float) -> D
     )
 
 
+def _linked_sets(members: DataFrame, threshold: float) -> DataFrame:
+    """Similar `set_a` and `set_b`, with the first one's `n_rows`. A repeated set links itself."""
+    sets = members.groupBy("set_id", "tokens").agg(F.count("*").alias("n_rows"))
+    sets = materialize(sets, "sets")
+    candidates = _candidates(materialize(_shared_prefixes(sets, threshold), "prefixes"), threshold)
+    candidates = lookup(candidates, sets.toDF("set_a", "tokens_a", "n_rows"), ["set_a"])
+    candidates = lookup(candidates, sets.drop("n_rows").toDF("set_b", "tokens_b"), ["set_b"])
+    close = candidates.where(_jaccard() >= threshold).select("set_a", "set_b", "n_rows")
+    return close.union(sets.where(F.col("n_rows") > 1).select("set_id", "set_id", "n_rows"))
+
+
 def _jaccard() -> Column:
     shared = F.array_size(F.array_intersect("tokens_a", "tokens_b"))
     return shared / (F.array_size("tokens_a") + F.array_size("tokens_b") - shared)

@@ -42,7 +42,7 @@ def duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each trial's area as its title and conditions suggest it, to spot misfiled trials."""
-    trials = Dataset(spark, folder).trials()
+    trials = Dataset(spark, folder).trials(spread=True)
     return classifiers.train_area_classifier(trials, scratch_folder(spark, "area-model"))
 
 

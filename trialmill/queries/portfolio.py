@@ -51,7 +51,7 @@ def condition_families(spark: SparkSession, folder: str) -> DataFrame:
 
 def competing_trials_at_start(spark: SparkSession, folder: str) -> DataFrame:
     """How many other trials on the same condition were running when each trial started."""
-    return conditions.competition_at_start(Dataset(spark, folder).trials())
+    return conditions.competition_at_start(Dataset(spark, folder).trials(spread=True))
 
 
 def approx_frequent_conditions(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,12 +61,12 @@ def approx_frequent_conditions(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Trials that were registered twice under different ids."""
-    return lookalikes.double_registrations(Dataset(spark, folder).trials())
+    return lookalikes.double_registrations(Dataset(spark, folder).trials(spread=True))
 
 
 def comparable_closed_trials(spark: SparkSession, folder: str) -> DataFrame:
     """Each ongoing trial's five most similar closed trials, and how they ended."""
-    return lookalikes.comparable_closed_trials(Dataset(spark, folder).trials())
+    return lookalikes.comparable_closed_trials(Dataset(spark, folder).trials(spread=True))
 
 
 def termination_by_organisation(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,12 @@ from trialmill.sources import files, parquet
 FileFormat = Literal["parquet", "csv"]
 
 # RFC 4180: quotes are doubled, a backslash means nothing, and outer spaces belong to the field.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Spark skips names that start with an underscore or a dot: markers and leftovers.
 _DATA_FILES = "[^_.]*"
@@ -47,14 +52,15 @@ def read_table(
 ) -> DataFrame:
     """Read a job's input, refusing one that is missing or lacks a column."""
     files.require(spark, path, f"{file_format} input")
-    rows = scan_table(spark, path, schema, file_format)
     if not files.count_entries(spark, path, _DATA_FILES):
         raise MissingInputError(f"no {file_format} files at {path}")
     options = {"header": True, "multiLine": True, **CSV_DIALECT} if file_format == "csv" else {}
     present = spark.read.load(path, file_format, **options).columns
     if lacking := [name for name in schema if name not in present]:
         raise InvalidInputError(f"{path} lacks the columns: {', '.join(lacking)}")
-    return rows
+    if file_format == "parquet":
+        return parquet.read_spread(spark, path, schema)
+    return scan_table(spark, path, schema, file_format)
 
 
 def scan_table(

@@ -106,12 +106,14 @@ def _parse_records(spark: SparkSession, folder: str) -> DataFrame:
     )
     commas = F.length(F.regexp_replace("misfit", '"[^"]*+"|[^,"]++', ""))
     n_fields, width = F.col("n_fields"), len(RAW_TRIALS)
+    ends_unquoted = ~F.col("misfit").endswith('"').eqNullSafe(True)
 
     def field(place: int, name: str) -> Column:
         trimmed = null_if_empty(F.regexp_replace(name, r"\r\z", ""))
-        return F.when(n_fields == place, trimmed).otherwise(F.col(name)).alias(name)
+        ends_line = (n_fields == place) & ends_unquoted
+        return F.when(ends_line, trimmed).otherwise(F.col(name)).alias(name)
 
-    is_blank_line = (n_fields == 1) & F.col(next(iter(RAW_TRIALS))).eqNullSafe("\r")
+    is_blank_line = (n_fields == 1) & ends_unquoted & F.col("nct_id").eqNullSafe("\r")
     return (
         lines.withColumns(
             {

@@ -1,7 +1,7 @@
 """Working space in the folder that the cluster shares, so that losing an executor loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,7 +53,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Like `checkpoint()` this cuts the lineage. Being Parquet, it also lets each later reader
     take just its columns, and tells the join planner the real size.
     """
-    spark = rows.sparkSession
+    return materialize_steps(rows.sparkSession, label, lambda: rows)
+
+
+def materialize_steps(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `steps`, and free the scratch tables that they used."""
     path = scratch_folder(spark, label)
-    rows.write.parquet(path, mode="append")
+    with scratch_scope():
+        rows = steps()
+        rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)

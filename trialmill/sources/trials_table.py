@@ -54,6 +54,7 @@ class TrialsTable(KeyedTable):
         name must not belong to a managed table.
         """
         catalog = self.spark.catalog
+        catalog.dropTempView(name)
         if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
             raise OccupiedOutputError(f"{name} is a managed table; choose another name")
         self.compact()

@@ -11,6 +11,7 @@ from trialmill.operators.rows import first_per_key
 from trialmill.plans.cleaning import clean_trials
 from trialmill.plans.history import VERSION_ORDER
 from trialmill.plans.watchlists import watched_ids
+from trialmill.sources.scratch import materialize
 from trialmill.sources.stored import KeyedTable
 from trialmill.streaming.feed import Feed, progress_path, result_path
 
@@ -26,10 +27,12 @@ def raise_stop_alerts(
     """Write an alert with each watched trial's earliest stop report, even if it later resumed.
 
     Studies that had already stopped in the snapshot `raw` are no news. An earlier report that
-    arrives late corrects its alert, and a later one changes nothing.
+    arrives late corrects its alert, and a later one changes nothing. The watchlists are read
+    when the job starts.
     """
     stopped_before = raw.where(F.col("overall_status").isin(*STOPPED_STATUSES)).select("nct_id")
-    watched = watched_ids(watchlists)
+    watched = lookup(watched_ids(watchlists), stopped_before, ["nct_id"], "left_anti")
+    watched = materialize(watched, "watched")
     versions = clean_trials(feed.updates().where(~F.col("is_removed")), VERSION_ORDER)
     reports = versions.where(is_stopped()).select(
         "nct_id",
@@ -43,7 +46,6 @@ def raise_stop_alerts(
 
     def apply(batch: DataFrame, _: int) -> None:
         earliest = first_per_key(batch, ["nct_id"], VERSION_ORDER)
-        news = earliest.join(stopped_before, "nct_id", "left_anti")
-        table.merge_earliest(lookup(watched, news, ["nct_id"]), VERSION_ORDER)
+        table.merge_earliest(lookup(watched, earliest, ["nct_id"]), VERSION_ORDER)
 
     return feed.for_each_batch(reports, apply, progress_path(output))

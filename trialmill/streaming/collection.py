@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trialmill.concurrency import run_together
 from trialmill.domain import AREA, AREAS
 from trialmill.operators.joins import lookup
 from trialmill.operators.rows import first_per_key
@@ -15,7 +16,7 @@ from trialmill.schemas import RAW_TRIALS
 from trialmill.sources import files
 from trialmill.sources.scratch import materialize
 from trialmill.sources.stored import KeyedTable
-from trialmill.streaming.feed import Feed, progress_path, result_path
+from trialmill.streaming.feed import BatchLog, Feed, progress_path, result_path
 
 
 def collect_continuously(feed: Feed, output: str, areas: Sequence[str] = AREAS) -> StreamingQuery:
@@ -26,20 +27,20 @@ def collect_continuously(feed: Feed, output: str, areas: Sequence[str] = AREAS)
     and rewrites only the studies on the pages that were gained or lost.
     """
     decoded = responses.without_good_bodies(responses.decode_responses(feed.responses()))
+    log = BatchLog(feed.spark, files.join(output, "responses"), decoded.schema)
     table = _table(feed.spark, output)
     table.create_if_absent(_hits(decoded).schema)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        # A replay logs its rows twice, which is harmless: they are copies like any others.
-        numbered = batch.withColumn("batch", F.lit(batch_no).cast("long"))
-        numbered.write.parquet(_log_path(output), mode="append")
-        log = feed.spark.read.schema(numbered.schema).parquet(_log_path(output))
-        arrived = log.where(F.col("batch") == batch_no)
-        responses.bad_responses(arrived).write.parquet(_quarantine_path(output), mode="append")
-
-        touched = lookup(log, arrived.select(*SEARCH).distinct(), SEARCH, "left_semi")
-        moves = materialize(_page_moves(touched, batch_no, areas), "page-moves")
-        table.put(_new_winners(table.read(), log, moves, areas))
+        arrived, landed = log.write(batch, batch_no), log.read()
+        bad = responses.bad_responses(arrived)
+        touched = lookup(landed, arrived.select(*SEARCH).distinct(), SEARCH, "left_semi")
+        moves, _ = run_together(
+            feed.spark,
+            lambda: materialize(_page_moves(touched, batch_no, areas), "page-moves"),
+            lambda: bad.write.parquet(_quarantine_path(output), mode="append"),
+        )
+        table.put(_new_winners(table.read(), landed, moves, areas))
 
     return feed.for_each_batch(decoded, apply, progress_path(output))
 
@@ -59,10 +60,6 @@ def _table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, result_path(output), ["nct_id"])
 
 
-def _log_path(output: str) -> str:
-    return files.join(output, "responses")
-
-
 def _quarantine_path(output: str) -> str:
     return files.join(output, "bad_responses")
 
@@ -72,15 +69,17 @@ def _hits(pages: DataFrame) -> DataFrame:
 
 
 def _page_moves(log: DataFrame, batch_no: int, areas: Sequence[str]) -> DataFrame:
-    """The responses that this batch made count (`gained` true) or stop counting (false)."""
-    now = responses.accepted_pages(log, areas).selectExpr("response_id", "1 AS change")
+    """The responses that began (`gained`) or ceased to count, and the `batch` that holds each."""
+    now = responses.accepted_pages(log, areas)
     before = responses.accepted_pages(log.where(F.col("batch") < batch_no), areas)
     return (
-        now.unionByName(before.selectExpr("response_id", "-1 AS change"))
+        log.selectExpr("response_id", "batch", "0 AS change")
+        .union(now.selectExpr("response_id", "NULL", "1"))
+        .union(before.selectExpr("response_id", "NULL", "-1"))
         .groupBy("response_id")
-        .agg(F.sum("change").alias("change"))
+        .agg(F.max("batch").alias("batch"), F.sum("change").alias("change"))
         .where(F.col("change") != 0)
-        .selectExpr("response_id", "change > 0 AS gained")
+        .selectExpr("response_id", "batch", "change > 0 AS gained")
     )
 
 
@@ -88,10 +87,12 @@ def _new_winners(
     stored: DataFrame, log: DataFrame, moves: DataFrame, areas: Sequence[str]
 ) -> DataFrame:
     """The rows to overwrite. One without a `response_id` marks a study that has no hit left."""
-    contenders = _hits(responses.pages_of(log, moves.where("gained")))
-    lost = moves.where("NOT gained")
-    if not lost.isEmpty():
+    moved_in = moves.select("batch", "gained").distinct().collect()
+    holding = log.where(F.col("batch").isin([move.batch for move in moved_in if move.gained]))
+    contenders = _hits(responses.pages_of(holding, moves.where("gained")))
+    if not all(move.gained for move in moved_in):
         # A replaced page is rare. Only then are all pages searched for its studies' next hits.
+        lost = moves.where("NOT gained")
         orphans = lookup(stored, lost, ["response_id"], "left_semi").select("nct_id")
         every_hit = _hits(responses.pages_of(log, responses.accepted_pages(log, areas)))
         contenders = contenders.unionByName(lookup(every_hit, orphans, ["nct_id"], "left_semi"))

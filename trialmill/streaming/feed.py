@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from trialmill.schemas import API_RESPONSES, STUDY_UPDATES
 from trialmill.sources import files
+from trialmill.sources.exchange import write_and_scan
 from trialmill.sources.parquet import read_stream
 from trialmill.sources.scratch import scratch_scope
 from trialmill.sources.stored import StoredTable
@@ -60,6 +62,24 @@ class Feed:
         return self.start(writer.outputMode("complete"), progress_path(output))
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """Rows kept in a folder per batch: a replay replaces its own, and a read can skip others."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch and return it as stored."""
+        return write_and_scan(rows, files.join(self.folder, f"batch={batch_no}"))
+
+    def read(self) -> DataFrame:
+        """All batches so far, with the column `batch`."""
+        numbered = StructType(list(self.schema)).add("batch", "long")
+        return self.spark.read.schema(numbered).parquet(self.folder)
+
+
 def result_path(output: str) -> str:
     """Where a job keeps its result below its output folder."""
     return files.join(output, "result")

@@ -12,7 +12,7 @@ from trialmill.operators.sequences import runs_of
 from trialmill.plans.history import VERSION_ORDER
 from trialmill.sources import files
 from trialmill.sources.stored import KeyedTable
-from trialmill.streaming.feed import Feed, progress_path, result_path
+from trialmill.streaming.feed import BatchLog, Feed, progress_path, result_path
 
 _SCHEMA = (
     "update_id BIGINT, nct_id STRING, suspended_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,"
@@ -27,23 +27,18 @@ def follow_suspensions(feed: Feed, output: str, overdue_hours: int = 720) -> Str
     `overdue_hours`. A late version can split, extend or end a run, so the job logs a few columns
     of every version and works out afresh the runs of the studies that a batch touches.
     """
-    spark, log_path = feed.spark, files.join(output, "versions")
-    table = _table(spark, output)
+    versions = feed.updates().select("nct_id", *VERSION_ORDER, _meaning().alias("meaning"))
+    log = BatchLog(feed.spark, files.join(output, "versions"), versions.schema)
+    table = _table(feed.spark, output)
     table.create_if_absent(StructType.fromDDL(_SCHEMA))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        # A replay logs its rows twice, which is harmless: they are copies like any others.
-        numbered = batch.withColumn("batch", F.lit(batch_no).cast("long"))
-        numbered.write.parquet(log_path, mode="append")
-        log = spark.read.schema(numbered.schema).parquet(log_path)
-        arrived = log.where(F.col("batch") == batch_no)
-
+        arrived = log.write(batch, batch_no)
         latest = F.greatest(F.max("changed_at"), _timestamp(table.notes.get("clock")))
         clock = arrived.agg(latest.cast("string")).first()[0]
         due = _timestamp(clock) - F.make_dt_interval(hours=F.lit(overdue_hours))
-        table.put(_corrections(table.read(), log.drop("batch"), arrived, due), clock=clock)
+        table.put(_corrections(table.read(), log.read().drop("batch"), arrived, due), clock=clock)
 
-    versions = feed.updates().select("nct_id", *VERSION_ORDER, _meaning().alias("meaning"))
     return feed.for_each_batch(versions, apply, progress_path(output))
 
 
