@@ -163,7 +163,7 @@ def test_word_links_are_exactly_the_one_word_removals(spark, dice):
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_the_similarity_join_finds_every_qualifying_pair(spark, dice, threshold):
     sets = [dice.choices(range(14), k=dice.randrange(16)) for _ in range(150)] + [[90, 91]] * 5
-    sets += [list(range(100, 135)), list(range(100, 128))]
+    sets += [list(range(100, 100 + size)) for size in (28, 35, 4000, 5000, 6250, 6251)]
     expected = [
         (i, j, similarity)
         for (i, a), (j, b) in combinations(enumerate(map(set, sets)), 2)

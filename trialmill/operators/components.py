@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from trialmill.operators.joins import lookup
 from trialmill.sources.scratch import materialize, materialize_steps
 
-# Contraction goes on until this many edges are left, 8 MB, which one task then finishes.
-MAX_TASK_EDGES = 500_000
+# Contraction goes on until this many edges are left, under 2 MB, which one task then finishes.
+MAX_TASK_EDGES = 100_000
 
 
 def as_nodes(rows: DataFrame) -> DataFrame:

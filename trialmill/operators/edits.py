@@ -66,6 +66,8 @@ def one_word_links(texts: DataFrame, text: str, min_words: int) -> DataFrame:
     removals = (
         printed.where(n_words > min_words)
         .withColumn("place", F.explode(F.sequence(F.lit(1), n_words)))
+        # Removing any one of several equal neighbours leaves the same text.
+        .where(F.get("padded", place) != F.get("padded", place - 1))
         .select("node", "place", (n_words - 1).alias("n_words"), without_word.alias("fingerprint"))
     )
     shorter = printed.select(

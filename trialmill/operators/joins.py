@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.functions.text import ascii_lower
+from trialmill.operators.rows import keep_where
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -14,8 +15,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits an oversized partition only if the join has shuffled both sides
     itself and nothing downstream relies on its partitioning, which rules out the usual join of
     rows to their own aggregate. Null-safe keys hash differently from plain ones, so this join
-    always qualifies. Spark still broadcasts a `table` that it finds to be small.
+    always qualifies. Spark still broadcasts a `table` that it finds to be small, but never `rows`.
     """
+    if how == "inner":
+        # Spark may broadcast either side of an inner join, and underestimates exploded rows.
+        found = lookup(rows, table.withColumn("_found", F.lit(True)), keys, "left")
+        return keep_where(found, F.col("_found")).drop("_found")
     renamed = {key: f"_their_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -33,7 +38,8 @@ def tiled_join(
     n_tiles = F.ceil(F.col(left_size) / tile_rows)
     dealt = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), n_tiles))
     copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    return dealt.drop(left_size).join(copied.drop(left_size), [*keys, "_tile"]).drop("_tile")
+    # A broadcast would leave all tiles of a key in the task that happens to hold its rows.
+    return dealt.join(copied.hint("merge"), [*keys, left_size, "_tile"]).drop(left_size, "_tile")
 
 
 def keyword_join(rows: DataFrame, text: str, keywords: DataFrame, keyword: str) -> DataFrame:

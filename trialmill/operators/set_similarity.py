@@ -85,24 +85,29 @@ def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     as the fillings of one template do, are thus not paired even for a moment.
     """
     size = F.col("size")
-    largest = F.floor(F.col("n_from") * ((1 + threshold) / threshold) - size + _SLACK).cast("int")
-    smallest = F.ceil(size * threshold - _SLACK).cast("int")
+    smallest = F.ceil(size * threshold - _SLACK)
+    largest = F.floor(F.col("n_from") * ((1 + threshold) / threshold) - size + _SLACK)
 
     def announce(own: str, other: str, low: Column, high: Column) -> DataFrame:
         return prefixes.where(low <= high).select(
             "token",
-            F.col("set_id").alias(f"set_{own}"),
-            size.alias(f"size_{own}"),
-            F.explode(F.sequence(low, high)).alias(f"size_{other}"),
+            F.struct("size", "set_id").alias(own),
+            _size_class(size).alias(f"class_{own}"),
+            F.explode(F.sequence(_size_class(low), _size_class(high))).alias(f"class_{other}"),
         )
 
-    keys = ["token", "size_a", "size_b"]
+    keys = ["token", "class_a", "class_b"]
     smaller = announce("a", "b", size, largest)
     larger = announce("b", "a", smallest, F.least(size, largest))
     counts = smaller.groupBy(*keys).count()
     return (
         tiled_join(lookup(smaller, counts, keys), lookup(larger, counts, keys), keys, "count")
-        .where("(size_a, set_a) < (size_b, set_b)")
-        .select("set_a", "set_b")
+        .where(F.col("a") < F.col("b"))
+        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
         .distinct()
     )
+
+
+def _size_class(size: Column) -> Column:
+    """Each size up to 32, then steps of 3%, so that even a huge set announces only a few."""
+    return F.when(size <= 32, size).otherwise(F.floor(32 * (1 + F.log(size / 32))))

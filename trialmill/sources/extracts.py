@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmill.functions.parsing import null_if_empty
 from trialmill.operators.joins import lookup
 from trialmill.schemas import RAW_TRIALS, ddl
 from trialmill.sources import files
@@ -63,7 +62,7 @@ def read_extracts(spark: SparkSession, folder: str) -> Extracts:
     headers = parsed.groupBy("file").agg(
         F.min("line_no").alias("header_no"), F.min_by("is_header", "line_no").alias("accepted")
     )
-    body = lookup(parsed, headers.where("accepted"), ["file"])
+    body = lookup(parsed, headers.where("accepted").select("*", _file_id()), ["file"])
     body = body.where(F.col("line_no") > F.col("header_no"))
 
     listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
@@ -104,16 +103,18 @@ def _parse_records(spark: SparkSession, folder: str) -> DataFrame:
         recursiveFileLookup=True,
         **CSV_DIALECT,
     )
+    # Only a record with the wrong number of fields comes with its text, in `misfit`.
     commas = F.length(F.regexp_replace("misfit", '"[^"]*+"|[^,"]++', ""))
+    ends_quoted = F.col("misfit").endswith('"').eqNullSafe(True)
     n_fields, width = F.col("n_fields"), len(RAW_TRIALS)
-    ends_unquoted = ~F.col("misfit").endswith('"').eqNullSafe(True)
-
-    def field(place: int, name: str) -> Column:
-        trimmed = null_if_empty(F.regexp_replace(name, r"\r\z", ""))
-        ends_line = (n_fields == place) & ends_unquoted
-        return F.when(ends_line, trimmed).otherwise(F.col(name)).alias(name)
-
-    is_blank_line = (n_fields == 1) & ends_unquoted & F.col("nct_id").eqNullSafe("\r")
+    last = F.get(F.array(*RAW_TRIALS), n_fields - 1)
+    ends_in_cr = last.endswith("\r") & ~ends_quoted
+    fields = [
+        F.expr(f"if(cr_field = {place}, without_cr, {name}) AS {name}")
+        for place, name in enumerate(RAW_TRIALS, start=1)
+    ]
+    overlong = F.when(n_fields > width, F.col("misfit")).alias("overlong")
+    is_header = F.isnull("overlong") & (F.array(*RAW_TRIALS) == F.lit(list(RAW_TRIALS)))
     return (
         lines.withColumns(
             {
@@ -122,15 +123,14 @@ def _parse_records(spark: SparkSession, folder: str) -> DataFrame:
                 "n_fields": F.coalesce(commas + 1, F.lit(width)),
             }
         )
-        .where(~is_blank_line)
-        .select(
-            "file",
-            _file_id(),
-            "line_no",
-            F.when(n_fields > width, F.col("misfit")).alias("overlong"),
-            *[field(place, name) for place, name in enumerate(RAW_TRIALS, start=1)],
-        )
-        .withColumn(
-            "is_header", F.isnull("overlong") & (F.array(*RAW_TRIALS) == F.lit(list(RAW_TRIALS)))
+        .withColumns(
+            {
+                "cr_field": F.when(ends_in_cr, n_fields).otherwise(0),
+                "without_cr": F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")),
+            }
         )
+        # An empty line that ends in CRLF looks like a record of one field.
+        .where("cr_field != 1 OR without_cr IS NOT NULL")
+        .select("file", "line_no", overlong, *fields)
+        .withColumn("is_header", is_header)
     )
