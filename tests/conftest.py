@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -35,9 +35,9 @@ def long_tailed(spark):
     )
 
 
-@pytest.fixture(params=["real", "long-tailed"])
+@pytest.fixture(params=["awkward", "long-tailed"])
 def sketched(request, spark, awkward_folder, long_tailed):
-    return Dataset(spark, awkward_folder).trials() if request.param == "real" else long_tailed
+    return Dataset(spark, awkward_folder).trials() if request.param == "awkward" else long_tailed
 
 
 def test_distinct_sponsors_are_within_five_percent(sketched):

@@ -26,7 +26,7 @@ def test_a_good_body_is_exactly_one_json_object(spark):
     assert by_key(verdicts, "body", "verdict") == expected
 
 
-def test_the_status_is_judged_before_the_body(spark):
+def test_the_status_counts_before_the_body(spark):
     rows = [response_row(1, studies=[{}], http_status=status) for status in (None, 204, 200)]
     assert column(decode(spark, rows), "verdict") == ["network_error", "http_error", "good"]
     assert column(decode(spark, rows), "n_studies") == [None, None, 1]

@@ -16,6 +16,7 @@ from tests.support import (
     nested_study,
     physical_plan,
     raw_row,
+    stated_result,
     trials_of,
 )
 from trialmill.errors import (
@@ -25,6 +26,7 @@ from trialmill.errors import (
     TrialmillError,
 )
 from trialmill.plans.studies import study_listing
+from trialmill.queries.catalog import named_queries
 from trialmill.schemas import RAW_TRIALS
 from trialmill.sources import files, page_files, scratch
 from trialmill.sources.exchange import read_table, write_table
@@ -55,9 +57,11 @@ def test_csv_keeps_any_text_and_other_tools_can_read_it(spark, tmp_path):
 def test_missing_and_misshapen_inputs_are_named(spark, tmp_path, file_format):
     with pytest.raises(MissingInputError, match="not found at .*absent"):
         read_table(spark, str(tmp_path / "absent"), PAIR, file_format)
-    (tmp_path / "_temporary").mkdir()
     with pytest.raises(MissingInputError, match="no .* files"):
         read_table(spark, str(tmp_path), PAIR, file_format)
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(MissingInputError, match="has not finished"):
+        read_table(spark, str(tmp_path), PAIR, file_format)
     write_table(spark.range(1).selectExpr("'x' AS a"), str(tmp_path), file_format)
     with pytest.raises(InvalidInputError, match="lacks the columns: b"):
         read_table(spark, str(tmp_path), PAIR, file_format)
@@ -80,7 +84,7 @@ def test_registering_never_drops_a_managed_table(spark, tmp_path):
     assert spark.table("precious").count() == 3
 
 
-def test_extracts_are_judged_file_by_file_and_record_by_record(spark, tmp_path):
+def test_extracts_are_checked_file_by_file_and_record_by_record(spark, tmp_path):
     contents = {
         "raw_1.csv": f'\n{HEADER}\r\nA,"x\r\n""y"""\r\n\r\nB{"," * 13}\nC{"," * 12} z ',
         "raw_2.csv": f"id,title\n{HEADER}\nD,x\n",
@@ -135,6 +139,18 @@ def test_scratch_space_is_shared_and_a_scope_frees_only_its_own(spark, settings,
     assert list(tmp_path.iterdir()) == [kept]
 
 
+@pytest.mark.parametrize("name", ["read_raw_csv", "load_trials_table", "stream_stop_alerts"])
+def test_jobs_work_when_the_shared_folder_is_not_a_local_path(
+    spark, settings, awkward_folder, tmp_path, name
+):
+    mount = name.replace("_", "")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./a", tmp_path.as_uri())
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": f"viewfs://{mount}/a"})
+    result = named_queries()[name](spark, awkward_folder)
+    assert_same_rows(result.collect(), stated_result(awkward_folder, name)[1])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TrialmillError, match="spark.checkpoint.dir"):

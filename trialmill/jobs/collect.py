@@ -86,8 +86,8 @@ def validate_responses(spark: SparkSession, source: str, output: str) -> DataFra
             lambda: write_and_scan(responses.good_pages(decoded), files.join(output, PAGES)),
             lambda: _quarantine(decoded, output),
         )
-    judged = good.unionByName(bad, allowMissingColumns=True)
-    return judged.select("response_id", "verdict", "n_studies", "next_page_token")
+    verdicts = good.unionByName(bad, allowMissingColumns=True)
+    return verdicts.select("response_id", "verdict", "n_studies", "next_page_token")
 
 
 def write_restart_points(spark: SparkSession, source: str, output: str) -> DataFrame:

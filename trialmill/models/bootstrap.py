@@ -1,6 +1,8 @@
 """Confidence limits for the headline rates that allow for one sponsor's trials behaving alike."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA
@@ -32,9 +34,6 @@ def area_rate_intervals(
     )
 
     def weigh(batches):
-        import numpy as np
-        import pyarrow as pa
-
         totals = {}
         for batch in batches:
             for shape in batch.to_pylist():
@@ -51,7 +50,7 @@ def area_rate_intervals(
     schema = f"{AREA} STRING, replicate BIGINT, clusters BIGINT, trials BIGINT, stops BIGINT"
     rate = F.try_divide(F.sum("stops") * 100.0, F.sum("trials"))
 
-    def limit(fraction: float):
+    def limit(fraction: float) -> Column:
         drawn = "if(replicate > 0, rate, NULL)"
         return F.expr(f"percentile_disc({fraction}D) WITHIN GROUP (ORDER BY {drawn})")
 

@@ -4,9 +4,7 @@ Both models regress on a trial's design: area, phase, sponsor class and size. Tr
 per design in one pass, so the iterations of a fit touch a few thousand rows at any scale.
 """
 
-from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -23,7 +21,7 @@ from trialmill.models.saving import model_path, save_report, save_scores
 from trialmill.operators.joins import lookup
 from trialmill.operators.quantiles import exact_quantiles
 from trialmill.sources import files
-from trialmill.sources.exchange import write_and_scan
+from trialmill.sources.exchange import require_replaceable, write_and_scan
 from trialmill.sources.scratch import materialize, scratch_scope
 
 _DESIGN = [AREA, "phase_clean", "lead_sponsor_class", "size_known", "log_size"]
@@ -44,6 +42,7 @@ def train_risk_model(
     longer that record is. The model is saved with its ROC AUC on the later closed trials, beside
     that of scoring by enrollment bucket alone.
     """
+    spark = trials.sparkSession
     rows = _with_design(trials).withColumn("bucket", enrollment_bucket())
     split = _split(is_closed(), test_from)
     rows = rows.select("nct_id", split, "terminated_flag", "bucket", "lead_sponsor", *_DESIGN)
@@ -60,13 +59,14 @@ def train_risk_model(
             save_report(_risk_report(scores), folder)
             return scores.drop("bucket")
 
-        return _while_saving(model, folder, score)
+        return run_together(spark, score, lambda: _save(spark, model, folder))[0]
 
 
 def score_risk(trials: DataFrame, folder: str) -> DataFrame:
     """The trials with a saved model's `risk_score`. Missing and unseen values count as typical."""
-    margins = _with_output(_load(folder), _with_design(trials), _margin())
-    sponsors = trials.sparkSession.read.parquet(files.join(folder, _SPONSORS))
+    spark = trials.sparkSession
+    margins = _with_output(_load(spark, folder), _with_design(trials), _margin())
+    sponsors = spark.read.parquet(files.join(folder, _SPONSORS))
     return _risks(margins, sponsors).select(*trials.columns, "risk_score")
 
 
@@ -79,6 +79,7 @@ def train_duration_model(
     tail. The model is saved with its mean absolute error on the later completed trials, beside
     that of the median by area and phase.
     """
+    spark = trials.sparkSession
     timed = (F.col("overall_status") == COMPLETED) & F.col("duration_months").isNotNull()
     split = _split(timed, test_from)
     rows = _with_design(trials).select("nct_id", split, "duration_months", *_DESIGN)
@@ -93,12 +94,12 @@ def train_duration_model(
             save_report(_duration_report(scores), folder)
             return scores.drop(*_DESIGN)
 
-        return _while_saving(model, folder, score)
+        return run_together(spark, score, lambda: _save(spark, model, folder))[0]
 
 
 def forecast_duration(trials: DataFrame, folder: str) -> DataFrame:
     """The trials with a saved model's `predicted_months`."""
-    forecasts = _with_output(_load(folder), _with_design(trials), _months())
+    forecasts = _with_output(_load(trials.sparkSession, folder), _with_design(trials), _months())
     return forecasts.select(*trials.columns, "predicted_months")
 
 
@@ -127,13 +128,13 @@ def _fit(cells: DataFrame, regression: Estimator, neutral_labels: list[int]) ->
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
-def _while_saving(model: PipelineModel, folder: str, score: Callable[[], DataFrame]) -> DataFrame:
-    save = partial(model.write().overwrite().save, model_path(folder))
-    return run_together(SparkSession.active(), score, save)[0]
+def _save(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    require_replaceable(spark, model_path(folder), "{metadata,stages}")
+    model.write().overwrite().save(model_path(folder))
 
 
-def _load(folder: str) -> PipelineModel:
-    files.require(SparkSession.active(), model_path(folder), "saved model")
+def _load(spark: SparkSession, folder: str) -> PipelineModel:
+    files.require(spark, model_path(folder), "saved model")
     return PipelineModel.load(model_path(folder))
 
 
@@ -204,14 +205,10 @@ def _roc_auc(counts: DataFrame) -> DataFrame:
     """`n_test` and `roc_auc`, ties counting half, from trial counts at a bounded set of scores."""
     stopped = F.col("terminated_trials").cast("double")
     others = F.col("total_trials") - stopped
+    auc = F.try_divide(F.sum(stopped * F.col("outscored")), F.sum(stopped) * F.sum(others))
     return (
         counts.groupBy("score")
         .agg(*summed_counts())
         .withColumn("outscored", F.sum(others).over(Window.orderBy("score")) - others / 2)
-        .agg(
-            F.zeroifnull(F.sum("total_trials")).alias("n_test"),
-            F.try_divide(F.sum(stopped * F.col("outscored")), F.sum(stopped) * F.sum(others)).alias(
-                "roc_auc"
-            ),
-        )
+        .agg(F.zeroifnull(F.sum("total_trials")).alias("n_test"), auc.alias("roc_auc"))
     )

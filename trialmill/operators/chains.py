@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +43,7 @@ def _walk_in_tasks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         return [position.get(source) for source in sources]
 
     @F.pandas_udf("ARRAY<INT>")
-    def positions(sources, targets):
-        import pandas as pd
-
+    def positions(sources: pd.Series, targets: pd.Series) -> pd.Series:
         return pd.Series(list(map(breadth_first, sources, targets)), dtype=object)
 
     link = F.struct(*[name for name in links.columns if name not in keys])

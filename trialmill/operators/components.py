@@ -2,6 +2,8 @@
 
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +92,6 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _label_remainder(edges: DataFrame) -> DataFrame:
     def union_find(batches):
-        import numpy as np
-        import pyarrow as pa
-
         blocks = [np.stack([batch["node"], batch["other"]]) for batch in batches if len(batch)]
         if not blocks:
             return

@@ -1,5 +1,8 @@
 """The key paths and types that occur in JSON documents of unknown depth."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,6 @@ def count_paths(documents: DataFrame, text: str, records_key: str, seen_at: str)
     """
 
     def count_batches(batches):
-        import json
-
-        import pyarrow as pa
-
         def shape(record):
             found, pending = set(), [(None, record)]
             for path, value in pending:

@@ -42,7 +42,7 @@ def parse_values(raw: DataFrame) -> DataFrame:
 
 
 def read_values(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Null the missing-value tokens, then parse: the state in which issues are judged."""
+    """Null the missing-value tokens, then parse: the state in which issues are tested."""
     return parse_values(normalize_missing(raw, tokens))
 
 

@@ -1,6 +1,6 @@
 """Medical conditions: a finer cut than the area, and the families that they form."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA
@@ -98,7 +98,7 @@ def competition_at_start(trials: DataFrame) -> DataFrame:
     )
     moment = [CONDITION, "phase_clean", day]
 
-    def others_running(*keys: str):
+    def others_running(*keys: str) -> Column:
         return F.sum("change").over(Window.partitionBy(*keys).orderBy(day)) - 1
 
     load = (

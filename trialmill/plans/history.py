@@ -18,6 +18,7 @@ from trialmill.operators.rows import last_per_key
 from trialmill.operators.sequences import runs_of
 from trialmill.plans.cleaning import is_interventional, standardize
 from trialmill.schemas import TRIALS
+from trialmill.sources.scratch import materialize
 
 VERSION_ORDER = ["changed_at", "update_id"]
 
@@ -40,7 +41,7 @@ def change_report(trials: DataFrame, updates: DataFrame) -> DataFrame:
     compared = [name for name in TRIALS if name != "nct_id"]
     newest = last_per_key(clean_versions(updates), ["nct_id"], VERSION_ORDER)
     # An outer join can't broadcast its kept side; this semi-join can, and spares the big shuffle.
-    touched = trials.join(updates.select("nct_id").distinct(), "nct_id", "left_semi")
+    touched = trials.join(_updated_ids(updates), "nct_id", "left_semi")
     row = F.struct(*compared)
     sides = newest.select("nct_id", F.when(F.col("is_trial"), row).alias("after")).join(
         touched.select("nct_id", row.alias("before")), "nct_id", "left"
@@ -48,15 +49,14 @@ def change_report(trials: DataFrame, updates: DataFrame) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     differing = [F.expr(f"if(before.{name} <=> after.{name}, NULL, '{name}')") for name in compared]
     kind = F.when(before.isNull(), "added").when(after.isNull(), "dropped").otherwise("modified")
+    flag_change = F.zeroifnull(after["terminated_flag"]) - F.zeroifnull(before["terminated_flag"])
     return sides.where(~before.eqNullSafe(after)).select(
         "nct_id",
         kind.alias("change_type"),
         F.when(kind == "modified", F.concat_ws(",", *differing)).alias("changed_columns"),
         before["overall_status"].alias("status_before"),
         after["overall_status"].alias("status_after"),
-        (F.zeroifnull(after["terminated_flag"]) - F.zeroifnull(before["terminated_flag"])).alias(
-            "flag_change"
-        ),
+        flag_change.alias("flag_change"),
     )
 
 
@@ -64,10 +64,12 @@ def status_runs(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The `status_history`, with each period's `next_state`."""
     status = F.coalesce(null_if_in(F.col("overall_status"), MISSING_TOKENS), F.lit(MISSING))
     state = F.when(F.col("is_removed"), REMOVED).otherwise(status)
+    snapshot, updated = raw.select("nct_id", status.alias("state")), _updated_ids(updates)
     versions = updates.select("nct_id", *VERSION_ORDER, state.alias("state")).unionByName(
-        raw.select("nct_id", status.alias("state")), allowMissingColumns=True
+        snapshot.join(updated, "nct_id", "left_semi"), allowMissingColumns=True
     )
-    return runs_of(versions, ["nct_id"], VERSION_ORDER, "state").selectExpr(
+    versions = materialize(versions, "versions")
+    periods = runs_of(versions, ["nct_id"], VERSION_ORDER, "state").selectExpr(
         "nct_id",
         "CAST(run_no AS INT) AS period_no",
         "first.state",
@@ -76,6 +78,10 @@ def status_runs(raw: DataFrame, updates: DataFrame) -> DataFrame:
         "n_rows AS n_versions",
         "next.state AS next_state",
     )
+    # Most studies have no update, and their single period needs no sorting.
+    unchanged = snapshot.join(updated, "nct_id", "left_anti")
+    unchanged = unchanged.selectExpr("*", "1 AS period_no", "1L AS n_versions")
+    return periods.unionByName(unchanged, allowMissingColumns=True)
 
 
 def status_history(raw: DataFrame, updates: DataFrame) -> DataFrame:
@@ -87,9 +93,8 @@ def status_transitions(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """How often studies move from one state to another, and after how many days."""
     days = (F.col("valid_to") - F.col("valid_from")).cast("decimal(20, 6)").cast("double") / 86_400
     share = F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_state"))
-    updated = raw.join(updates.select("nct_id").distinct(), "nct_id", "left_semi")
     return (
-        status_runs(updated, updates)
+        status_runs(raw, updates)
         .where(F.col("next_state").isNotNull())
         .groupBy(F.col("state").alias("from_state"), F.col("next_state").alias("to_state"))
         .agg(
@@ -134,3 +139,7 @@ def termination_by_area_as_of(
         .agg(*summed_counts())
         .select("*", termination_rate())
     )
+
+
+def _updated_ids(updates: DataFrame) -> DataFrame:
+    return updates.select("nct_id").distinct()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill import domain
@@ -96,7 +96,7 @@ def termination_by_any_area(pages: DataFrame, areas: Sequence[str] = AREAS) -> D
     hits = _outcomes(pages, areas).where(F.col("nct_id").isNotNull())
     trials = first_hits(hits, areas, **found).where("is_trial")
 
-    def figures(prefix: str, member):
+    def figures(prefix: str, member: Column) -> tuple[Column, Column]:
         total = F.count_if(member)
         rate = percent(F.count_if(member & (F.col("terminated_flag") == 1)), total)
         return total.alias(f"{prefix}_trials"), rate.alias(f"{prefix}_rate_pct")

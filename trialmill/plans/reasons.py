@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA, OTHER_REASON, STOP_REASON_RULES
@@ -62,7 +62,7 @@ def reason_mix(trials: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n_trials"))
     )
 
-    def total(*keys: str):
+    def total(*keys: str) -> Column:
         return F.sum("n_trials").over(Window.partitionBy("factor", *keys))
 
     share, usual_share = F.col("n_trials") / total("factor_value"), total(CATEGORY) / total()
@@ -111,7 +111,7 @@ def keyword_audit(trials: DataFrame) -> DataFrame:
     )
     rule = recode(F.col("keyword"), rule_of, OTHER_REASON)
 
-    def trials_where(condition):
+    def trials_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")))
 
     counts = (

@@ -4,7 +4,7 @@ Each plan first counts trials in cells of a few categories. Its windows and cube
 those cells, whose number doesn't grow with the trials.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill import domain
@@ -91,7 +91,7 @@ def enrollment_risk_ratios(trials: DataFrame) -> DataFrame:
 def standardized_area_rates(trials: DataFrame) -> DataFrame:
     """Each area's stops against those expected from its mix of phases and sizes."""
 
-    def risk_within(*keys: str):
+    def risk_within(*keys: str) -> Column:
         cells = Window.partitionBy(*keys)
         return F.sum("terminated_trials").over(cells) / F.sum("total_trials").over(cells)
 

@@ -1,6 +1,6 @@
 """Who runs the trials. One sponsor may hold a large part of them, so all plans count first."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA
@@ -31,10 +31,10 @@ def scorecard(trials: DataFrame) -> DataFrame:
     sponsored = _sponsored(trials)
     reason = F.when(is_stopped(), stop_reason_category()).alias("reason")
 
-    def trials_with_same(column: str):
+    def trials_with_same(column: str) -> Column:
         return F.sum("total_trials").over(Window.partitionBy(SPONSOR, column))
 
-    def commonest(column: str, count: str):
+    def commonest(column: str, count: str) -> Column:
         return F.min_by(column, F.when(F.col(column).isNotNull(), F.struct(-F.col(count), column)))
 
     profiles = (
@@ -84,7 +84,7 @@ def track_record(trials: DataFrame) -> DataFrame:
     closes = (is_closed() & F.col("duration_months").isNotNull()).cast("int")
     day_after = F.when(closes == 1, F.date_add("completion_date_parsed", 1))
 
-    def event(day, closed):
+    def event(day: Column, closed: Column) -> Column:
         stopped = closed * F.col("terminated_flag")
         return F.struct(day.alias("day"), closed.alias("closed"), stopped.alias("stopped"))
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA, SNAPSHOT_DATE
@@ -90,25 +90,29 @@ def active_by_month(trials: DataFrame) -> DataFrame:
     """
     n = F.col("total_trials")
 
-    def total_in(month: str, value):
-        return F.sum(F.when(F.col("month_start") == F.col(month), value).otherwise(0))
+    def month_no(day: str) -> Column:
+        return F.year(day) * 12 + F.month(day) - 1
 
-    months = F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))
+    def total_in(month: str, value: Column) -> Column:
+        return F.sum(F.when(F.col("month") == F.col(month), value).otherwise(0))
+
+    figures = {
+        "n_active": F.sum(n),
+        "n_started": total_in("first_month", n),
+        "n_ended": total_in("last_month", n),
+        "n_stopped": total_in("last_month", F.col("terminated_trials")),
+        "active_enrollment": F.zeroifnull(F.sum("enrollment")),
+    }
     return (
         keep_present(trials, "duration_months")
         .groupBy(
             AREA,
-            F.trunc("start_date_parsed", "month").alias("first_month"),
-            F.trunc("completion_date_parsed", "month").alias("last_month"),
-        )
-        .agg(*trial_counts(), F.sum(F.coalesce("enrollment_count", F.lit(0.0))).alias("enrollment"))
-        .withColumn("month_start", F.explode(months))
-        .groupBy(AREA, "month_start")
-        .agg(
-            F.sum(n).alias("n_active"),
-            total_in("first_month", n).alias("n_started"),
-            total_in("last_month", n).alias("n_ended"),
-            total_in("last_month", F.col("terminated_trials")).alias("n_stopped"),
-            F.sum("enrollment").alias("active_enrollment"),
+            month_no("start_date_parsed").alias("first_month"),
+            month_no("completion_date_parsed").alias("last_month"),
         )
+        .agg(*trial_counts(), F.sum("enrollment_count").alias("enrollment"))
+        .withColumn("month", F.explode(F.sequence("first_month", "last_month")))
+        .groupBy(AREA, "month")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .selectExpr(AREA, "make_date(month div 12, month % 12 + 1, 1) AS month_start", *figures)
     )

@@ -1,8 +1,8 @@
--- uses: judged_responses
+-- uses: checked_responses
 WITH RECURSIVE good AS (
     SELECT response_id, pull_id, area, page_no, page_token, next_page_token,
         count(*) OVER (PARTITION BY pull_id, area) AS longest
-    FROM judged_responses WHERE verdict = 'good'
+    FROM checked_responses WHERE verdict = 'good'
 ),
 walk AS (
     SELECT response_id, pull_id, area, next_page_token, 1 AS steps

@@ -1,7 +1,7 @@
 -- Each page's good response with the lowest id, and whether its search accepts it.
--- uses: judged_responses
+-- uses: checked_responses
 WITH chosen AS (
-    SELECT * FROM judged_responses WHERE verdict = 'good'
+    SELECT * FROM checked_responses WHERE verdict = 'good'
     QUALIFY response_id = min(response_id) OVER (PARTITION BY pull_id, area, page_no)
 )
 SELECT *, page_no - 1 = (

@@ -1,8 +1,8 @@
--- uses: judged_responses
+-- uses: checked_responses
 WITH RECURSIVE walk AS (
     SELECT response_id, requested_at, generate_subscripts(page -> '$.studies[*]', 1) AS pos,
         NULL::VARCHAR AS path, unnest(page -> '$.studies[*]') AS value
-    FROM judged_responses
+    FROM checked_responses
     UNION ALL
     SELECT response_id, requested_at, pos,
         CASE WHEN key IS NULL THEN concat(path, '[]') ELSE concat(path || '.', key) END, child

@@ -1,5 +1,5 @@
 -- uses: clean_trials
-WITH judged AS (
+WITH marked AS (
     SELECT *, terminated_flag = 1 AS stopped, stopped OR overall_status = 'COMPLETED' AS closed,
         overall_status = 'UNKNOWN' AS silent
     FROM clean_trials
@@ -8,7 +8,7 @@ SELECT definition, therapeutic_area_search_term,
     count(*) AS total_trials, count(*) FILTER (is_stop) AS terminated_trials,
     (2000 * terminated_trials + total_trials) // (2 * total_trials) / 10 AS termination_rate_pct,
     rank() OVER (PARTITION BY definition ORDER BY termination_rate_pct DESC)::INT AS risk_rank
-FROM judged,
+FROM marked,
 LATERAL (VALUES
     ('headline', true, stopped),
     ('suspensions are not stops', true, overall_status IN ('TERMINATED', 'WITHDRAWN')),

@@ -1,2 +1,2 @@
--- uses: judged_responses
-SELECT response_id, verdict, n_studies, next_page_token FROM judged_responses
+-- uses: checked_responses
+SELECT response_id, verdict, n_studies, next_page_token FROM checked_responses

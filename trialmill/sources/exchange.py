@@ -29,14 +29,15 @@ _DATA_FILES = "[^_.]*"
 _NEVER_WRITTEN = f"{chr(0xFFFF)}null"
 
 
-def write_table(rows: DataFrame, path: str, file_format: FileFormat = "parquet") -> None:
-    """Write the rows as a folder of files, in place of earlier output. CSV files have a header.
-
-    A path that holds anything but Spark's part files is refused, so a slip can't wipe other data.
-    """
-    spark = rows.sparkSession
-    if files.count_entries(spark, path, _DATA_FILES) > files.count_entries(spark, path, "part-*"):
+def require_replaceable(spark: SparkSession, path: str, own_names: str) -> None:
+    """Refuse a path that holds more than the glob `own_names`, so a slip can't wipe other data."""
+    if files.count_entries(spark, path, _DATA_FILES) > files.count_entries(spark, path, own_names):
         raise OccupiedOutputError(f"{path} holds files that are not earlier output")
+
+
+def write_table(rows: DataFrame, path: str, file_format: FileFormat = "parquet") -> None:
+    """Write the rows as a folder of files, in place of earlier output. CSV files have a header."""
+    require_replaceable(rows.sparkSession, path, "part-*")
     options = {"header": True, **CSV_DIALECT} if file_format == "csv" else {}
     rows.write.save(path, file_format, mode="overwrite", **options)
 
@@ -52,6 +53,8 @@ def read_table(
 ) -> DataFrame:
     """Read a job's input, refusing one that is missing or lacks a column."""
     files.require(spark, path, f"{file_format} input")
+    if files.count_entries(spark, path, "_temporary"):
+        raise MissingInputError(f"the job that writes {path} has not finished")
     if not files.count_entries(spark, path, _DATA_FILES):
         raise MissingInputError(f"no {file_format} files at {path}")
     options = {"header": True, "multiLine": True, **CSV_DIALECT} if file_format == "csv" else {}

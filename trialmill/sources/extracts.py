@@ -1,5 +1,7 @@
 """Raw CSV extracts from other collection runs, whose files and records can't be trusted."""
 
+import uuid
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,12 +36,9 @@ def land_extracts(extracts: DataFrame, folder: str) -> None:
     # Spark can only name a file by giving it a folder of its own. On a mounted share, writing
     # the files directly is many times faster, and a repeated task just writes the same bytes.
     def write_files(batches):
-        import pathlib
-        import uuid
-
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                draft = pathlib.Path(mounted_path, f"_draft-{uuid.uuid4().hex}")
+                draft = Path(mounted_path, f"_draft-{uuid.uuid4().hex}")
                 draft.write_bytes(content.as_buffer().to_pybytes() or b"\n")
                 draft.replace(draft.with_name(f"file_id={file_id}.csv"))
             yield batch.select(["file_id"])

@@ -6,11 +6,12 @@ small commit file names the folders that make up the table. There is one writer
 """
 
 import json
+import operator
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -169,13 +170,13 @@ class KeyedTable(StoredTable):
         A stored row with nulls in `order` is older than any version. Repeating a merge, or
         merging in another sequence, gives the same table.
         """
-        beaten = F.col("_stored") >= F.struct(*order)
-        self._merge(versions, last_per_key(versions, self.keys, order), order, beaten, notes)
+        best = last_per_key(versions, self.keys, order)
+        self.put(self._unbeaten(best, versions, order, operator.ge), **notes)
 
     def merge_earliest(self, versions: DataFrame, order: Sequence[str], **notes) -> None:
         """Like `merge_latest`, keeping each key's lowest version."""
-        beaten = F.col("_stored") <= F.struct(*order)
-        self._merge(versions, first_per_key(versions, self.keys, order), order, beaten, notes)
+        best = first_per_key(versions, self.keys, order)
+        self.put(self._unbeaten(best, versions, order, operator.le), **notes)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, unless it is one."""
@@ -183,13 +184,20 @@ class KeyedTable(StoredTable):
         if commit["changes"] or len(commit["parts"]) != 1:
             self.replace(self.read(), **commit["notes"])
 
-    def _merge(self, versions, best, order, beaten, notes) -> None:
+    def _unbeaten(
+        self,
+        best: DataFrame,
+        versions: DataFrame,
+        order: Sequence[str],
+        beats: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        """Those of the `best` among `versions` that their key's stored row doesn't beat."""
         stored = self.read().where(F.col(order[0]).isNotNull())
         stored = stored.select(*self.keys, F.struct(*order).alias("_stored"))
         # A semi-join can broadcast a small batch, which spares the stored side its shuffle.
         rivals = lookup(stored, versions.select(*self.keys).distinct(), self.keys, "left_semi")
-        winners = lookup(best, rivals, self.keys, "left").where(~beaten.eqNullSafe(True))
-        self.put(winners.drop("_stored"), **notes)
+        beaten = beats(F.col("_stored"), F.struct(*order)).eqNullSafe(True)
+        return lookup(best, rivals, self.keys, "left").where(~beaten).drop("_stored")
 
     def _changed_rows(self, commit: dict) -> DataFrame:
         change_sets = [self._scan([part], commit) for part in commit["changes"]]

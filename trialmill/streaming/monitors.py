@@ -62,7 +62,7 @@ def request_health(
 ) -> StreamingQuery:
     """Per sliding window and area: the collector's responses, failures and studies fetched."""
 
-    def judged(verdict: str) -> Column:
+    def with_verdict(verdict: str) -> Column:
         return F.count_if(F.col("verdict") == verdict)
 
     responses = summarize_responses(feed.responses()).select(
@@ -73,9 +73,9 @@ def request_health(
         .groupBy(F.window("requested_at", length, slide)["start"].alias("window_start"), "area")
         .agg(
             F.count("*").alias("n_responses"),
-            judged("network_error").alias("n_network_errors"),
-            judged("http_error").alias("n_http_errors"),
-            judged("corrupt_body").alias("n_corrupt"),
+            with_verdict("network_error").alias("n_network_errors"),
+            with_verdict("http_error").alias("n_http_errors"),
+            with_verdict("corrupt_body").alias("n_corrupt"),
             F.sum(F.zeroifnull("n_studies")).alias("n_studies"),
         )
     )
