@@ -144,7 +144,7 @@ def test_comparable_trials_equal_a_ranking_of_all_pairs(spark, awkward_folder):
         conditions = (1 + (ours == theirs)) if ours & theirs else 0 if a[AREA] == b[AREA] else -1
         design = (a.phase_clean == b.phase_clean) * (1 + (a.size == b.size))
         ended = b.completion_date_parsed.toordinal() if b.completion_date_parsed else 0
-        return conditions, len(key_terms[a.nct_id] & key_terms[b.nct_id]), design, ended
+        return conditions, design, len(key_terms[a.nct_id] & key_terms[b.nct_id]), ended
 
     closed.sort(key=lambda row: row.nct_id)
     expected = [

@@ -42,14 +42,15 @@ def termination_by_slippage(trials: DataFrame, updates: DataFrame) -> DataFrame:
     """The share of trials now stopped, by how far they had moved their planned completion.
 
     The move is measured to a trial's last version that was still ongoing, since the date on a
-    stopped version is the stop itself.
+    stopped version is the stop itself. A trial that closed without such a version had no
+    occasion to move its date, and is left out.
     """
     is_plan = F.col("is_trial") & is_ongoing() & F.col("completion_date_parsed").isNotNull()
     last_plan = F.max_by("completion_date_parsed", F.when(is_plan, F.struct(*VERSION_ORDER)))
     newest = _newest_versions(updates, "completion_date_parsed", last_plan=last_plan)
     first = trials.where(is_ongoing()).selectExpr("nct_id", "completion_date_parsed AS first_plan")
-    days = F.datediff(F.coalesce("last_plan", "first_plan"), "first_plan")
-    followed = keep_present(first, "first_plan").join(newest, "nct_id")
+    days = F.datediff("last_plan", "first_plan")
+    followed = keep_present(first, "first_plan").join(newest.dropna(subset="last_plan"), "nct_id")
     return termination_rates(followed, bucketize(days, _SLIP_BOUNDS, _SLIPS).alias("slippage"))
 
 

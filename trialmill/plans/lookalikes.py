@@ -43,10 +43,10 @@ def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> Data
 def comparable_closed_trials(trials: DataFrame, limit: int = 5) -> DataFrame:
     """For each ongoing trial, the most similar closed trials and how they ended.
 
-    Conditions matter most: the same set, then any in common, then just the same area. Next come
-    the titles, by how many of their three most telling terms agree, and then the design: phase
-    and size. `similarity` puts that order on a scale from 0 to 1. Among equals the trial that
-    ended last comes first. `comparable_stop_rate` is over a trial's listed matches.
+    Conditions matter most: the same set, then any in common, then just the same area. Next comes
+    the design, by phase and then size, and then how many of the titles' three most telling terms
+    agree. `similarity` puts that order on a scale from 0 to 1. Among equals the trial that ended
+    last comes first. `comparable_stop_rate` is over a trial's listed matches.
     """
     ending = {
         "comparable_status": F.col("overall_status"),
@@ -74,7 +74,7 @@ def comparable_closed_trials(trials: DataFrame, limit: int = 5) -> DataFrame:
         [F.desc_nulls_last("ended"), "nct_id"],
         limit,
     )
-    best = _points(len(_CONDITION_LEVELS) - 1, _N_KEY_TERMS, len(_DESIGN_LEVELS) - 1)
+    best = _points(len(_CONDITION_LEVELS) - 1, len(_DESIGN_LEVELS) - 1, _N_KEY_TERMS)
     stop_rate = F.avg("comparable_terminated_flag").over(Window.partitionBy("seeker"))
     endings = profiles.where("is_closed").select("nct_id", *ending)
     return lookup(matches, endings, ["nct_id"]).select(
@@ -83,8 +83,8 @@ def comparable_closed_trials(trials: DataFrame, limit: int = 5) -> DataFrame:
         F.col("nct_id").alias("comparable_nct_id"),
         (_points(*map(F.col, facets)) / best).alias("similarity"),
         F.get(F.lit(_CONDITION_LEVELS), "conditions").alias("condition_match"),
-        F.col("title").alias("shared_title_terms"),
         F.get(F.lit(_DESIGN_LEVELS), "design").alias("design_match"),
+        F.col("title").alias("shared_title_terms"),
         *ending,
         stop_rate.alias("comparable_stop_rate"),
     )
@@ -96,14 +96,14 @@ def _facets() -> dict[str, Column]:
     each_name = F.transform(names, lambda name: facet_key(1, name))
     return {
         "conditions": F.concat(F.array(facet_key(0, f"conditions.{AREA}"), whole_set), each_name),
-        "title": subset_keys("title", _N_KEY_TERMS),
         "design": F.array(facet_key(0), facet_key(1, "design.phase_clean"), facet_key(2, "design")),
+        "title": subset_keys("title", _N_KEY_TERMS),
     }
 
 
-def _points(conditions, title, design):
+def _points(conditions: Column | int, design: Column | int, title: Column | int) -> Column | int:
     """A score in which one level of a facet outweighs all later facets together."""
-    return (conditions * (_N_KEY_TERMS + 1) + title) * len(_DESIGN_LEVELS) + design
+    return (conditions * len(_DESIGN_LEVELS) + design) * (_N_KEY_TERMS + 1) + title
 
 
 def _terms(column: str) -> Column:
