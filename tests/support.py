@@ -21,6 +21,8 @@ from trialmill.schemas import RAW_TRIALS, ddl
 
 NEW_YEAR = datetime(2026, 1, 1)
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+
 
 def raw_row(nct_id="NCT1", area="oncology", **values):
     usual = {"overall_status": "COMPLETED", "phase": "PHASE2", "study_type": "INTERVENTIONAL"}
@@ -87,12 +89,13 @@ def write_dataset(folder, **tables):
 
 
 def stated_result(folder, name):
-    """The columns and rows that DuckDB computes from the query's SQL statement."""
+    """The typed columns and the rows that DuckDB computes from the query's SQL statement."""
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         result = database.sql(statement(name))
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def column(rows, name):

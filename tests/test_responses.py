@@ -26,6 +26,13 @@ def test_a_good_body_is_exactly_one_json_object(spark):
     assert by_key(verdicts, "body", "verdict") == expected
 
 
+def test_a_retyped_field_loses_only_itself(spark):
+    odd = nested_study("B", "retyped")
+    odd["protocolSection"] |= {"designModule": {"phases": "PHASE1"}, "statusModule": [1]}
+    rows = [response_row(1, studies=[nested_study("A", "before"), odd, nested_study("C", "after")])]
+    assert collected_titles(spark, rows) == {"A": "before", "B": "retyped", "C": "after"}
+
+
 def test_the_status_counts_before_the_body(spark):
     rows = [response_row(1, studies=[{}], http_status=status) for status in (None, 204, 200)]
     assert column(decode(spark, rows), "verdict") == ["network_error", "http_error", "good"]

@@ -30,7 +30,7 @@ def results(spark, request):
     def run(name, folder):
         with turn if name in _REGISTERING else nullcontext():
             result = QUERIES[name](spark, folder)
-            return result.columns, result.collect()
+            return result.dtypes, result.collect()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [item.callspec.params for item in selected]

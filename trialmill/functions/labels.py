@@ -18,12 +18,13 @@ def first_match(cases: Iterable[tuple[Column, object]], default: object = None)
 
 def recode(code: Column, labels: Mapping[str, str], default: str) -> Column:
     """The label of an exactly matching code; null and unknown codes get the default."""
-    return first_match(((code == known, label) for known, label in labels.items()), default)
+    table = F.create_map(*[F.lit(text) for entry in labels.items() for text in entry])
+    return F.coalesce(F.try_element_at(table, code), F.lit(default))
 
 
 def rank_in(value: Column, ordered: Iterable[str]) -> Column:
-    """The value's place in a declared order, from 1; null if it isn't listed."""
-    return first_match((value == item, rank) for rank, item in enumerate(ordered, start=1))
+    """The value's place in a declared order, from 1; 0 if it isn't listed."""
+    return F.array_position(F.lit(list(ordered)), value)
 
 
 def flag_in(value: Column, values: Sequence[str]) -> Column:

@@ -12,7 +12,11 @@ _DECIMAL_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 def null_if_in(text: Column, tokens: Sequence[str]) -> Column:
     """Null where the whole text equals one of the tokens."""
-    return F.when(~text.isin(*tokens), text) if tokens else text
+    if not tokens:
+        return text
+    # The length test spares hashing titles and other long texts.
+    too_long = F.octet_length(text) > max(len(token.encode()) for token in tokens)
+    return F.when(too_long | ~text.isin(*tokens), text)
 
 
 def null_if_empty(text: Column) -> Column:

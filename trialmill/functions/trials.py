@@ -1,65 +1,72 @@
 """Attributes and measures of clean trials that many reports share."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trialmill import domain
 from trialmill.functions.labels import bucketize, classify_keywords
 from trialmill.functions.rates import percent
+from trialmill.functions.reuse import built_once
 from trialmill.functions.text import list_items
 
 
+@built_once
 def is_stopped() -> Column:
     """Terminated, withdrawn or suspended."""
     return F.col("terminated_flag") == 1
 
 
+@built_once
 def is_closed() -> Column:
     """Stopped or completed; never null."""
     return is_stopped() | F.col("overall_status").eqNullSafe(domain.COMPLETED)
 
 
+@built_once
 def is_ongoing() -> Column:
     """Preparing, recruiting or running."""
     return F.col("overall_status").isin(*domain.ONGOING_STATUSES)
 
 
+@built_once
 def is_phased() -> Column:
     """On the path from Early Phase 1 to Phase 4, as trials of devices or behaviour are not."""
     return F.col("phase_clean") != domain.NO_PHASE
 
 
-@cache
+@built_once
 def enrollment_bucket() -> Column:
     """The trial's size class; null without an enrollment."""
     count = F.col("enrollment_count")
     return bucketize(count, domain.ENROLLMENT_BOUNDS, domain.ENROLLMENT_BUCKETS)
 
 
-@cache
+@built_once
 def stop_reason_category(reason: str = "why_stopped") -> Column:
     """The keyword category of the text in the column `reason`; null without a text."""
     return classify_keywords(F.col(reason), domain.STOP_REASON_RULES, domain.OTHER_REASON)
 
 
+@built_once
 def condition_names() -> Column:
     """The trial's distinct conditions in lower case; null without a conditions text."""
     listed = list_items(F.lower("conditions"))
     return F.array_except(listed, F.lit([domain.NO_CONDITIONS.lower()]))
 
 
-def trial_counts() -> list[Column]:
+@built_once
+def trial_counts() -> tuple[Column, ...]:
     """The aggregates `total_trials` and `terminated_trials` over trials."""
-    return [F.count("*").alias("total_trials"), F.sum("terminated_flag").alias("terminated_trials")]
+    return F.count("*").alias("total_trials"), F.sum("terminated_flag").alias("terminated_trials")
 
 
-def summed_counts() -> list[Column]:
+@built_once
+def summed_counts() -> tuple[Column, ...]:
     """The same two aggregates over rows that already hold them."""
-    return [F.sum(name).alias(name) for name in ("total_trials", "terminated_trials")]
+    return tuple(F.sum(name).alias(name) for name in ("total_trials", "terminated_trials"))
 
 
+@built_once
 def termination_rate() -> Column:
     """`termination_rate_pct` from the two counts. Ongoing trials stay in the denominator."""
     return percent(F.col("terminated_trials"), F.col("total_trials")).alias("termination_rate_pct")

@@ -5,7 +5,6 @@ value becomes null and never drops its row.
 """
 
 from collections.abc import Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from trialmill import domain
 from trialmill.domain import MISSING_TOKENS
 from trialmill.functions.labels import flag_in, recode
 from trialmill.functions.parsing import null_if_in, parse_number, parse_partial_date
+from trialmill.functions.reuse import built_once
 from trialmill.schemas import RAW_TRIALS, TRIALS
 
 
@@ -25,6 +25,7 @@ class Issue(NamedTuple):
     applies: Column
 
 
+@built_once
 def is_interventional() -> Column:
     """Whether a raw row is a trial; never null."""
     return F.col("study_type").eqNullSafe(domain.INTERVENTIONAL)
@@ -65,7 +66,7 @@ def clean_trials(
     return standardize(raw.where(is_interventional()), carry, tokens)
 
 
-@cache
+@built_once
 def issues() -> dict[str, Issue]:
     """The issues that the audit counts, by counter name. A row can have several."""
     months = _elapsed_months()
@@ -139,16 +140,12 @@ def _elapsed_months() -> Column:
     return F.col("duration_days") / domain.DAYS_PER_MONTH
 
 
-# Columns are immutable and each node costs a call into the JVM, so the expressions that every
-# plan starts with are built once.
-
-
-@cache
+@built_once
 def _without_tokens(tokens: tuple[str, ...]) -> dict[str, Column]:
     return {name: null_if_in(F.col(name), tokens) for name in RAW_TRIALS}
 
 
-@cache
+@built_once
 def _parsed_columns() -> dict[str, Column]:
     return {
         "start_date_parsed": parse_partial_date(F.col("start_date")),
@@ -157,7 +154,7 @@ def _parsed_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _clean_columns() -> tuple[Column, ...]:
     months, enrollment = _elapsed_months(), F.col("enrollment_number")
     derived = {
