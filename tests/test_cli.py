@@ -42,7 +42,10 @@ def test_a_loaded_table_can_be_kept_up(spark, run, awkward_folder, tmp_path, cap
     assert_same_rows(stored, stated_result(awkward_folder, "upsert_trials")[1])
     assert spark.table("kept_up").count() == len(stored)
 
+    # The two sets of changes are free at once, and the loaded rows when no name shows them.
     assert run("unused --table ~/trials") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert run("register --table ~/trials") == run("unused --table ~/trials") == 0
     assert len(capsys.readouterr().out.splitlines()) == 3
 
 

@@ -20,6 +20,7 @@ from tests.support import (
     trials_of,
 )
 from trialmill.errors import (
+    ConcurrentWriteError,
     InvalidInputError,
     MissingInputError,
     OccupiedOutputError,
@@ -178,6 +179,28 @@ def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp
     assert len(table.unused_folders()) == 2 and str(from_earlier_run) in table.unused_folders()
 
 
+def test_a_write_that_was_overtaken_fails_instead_of_undoing_the_other(spark, tmp_path):
+    class Overtaken(StoredTable):
+        def _writer(self, rows):
+            StoredTable(spark, self.location).append(spark.range(10))
+            return rows.write
+
+    StoredTable(spark, str(tmp_path)).replace(spark.range(1))
+    with pytest.raises(ConcurrentWriteError):
+        Overtaken(spark, str(tmp_path)).append(spark.range(100))
+    assert StoredTable(spark, str(tmp_path)).read().count() == 11
+
+
+def test_the_registered_version_outlives_later_ones(spark, tmp_path):
+    table = TrialsTable(spark, str(tmp_path))
+    table.commits_of_grace = 0
+    table.load(trials_of(spark, [raw_row("A")]))
+    table.register("as_registered")
+    table.load(trials_of(spark, [raw_row("B")]))
+    assert column(spark.table("as_registered"), "nct_id") == ["A"]
+    assert not table.unused_folders()
+
+
 @pytest.mark.parametrize("max_change_share", [0, 1000])
 def test_upserts_survive_folding_and_compaction(spark, tmp_path, max_change_share):
     def versions(*rows):

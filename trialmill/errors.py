@@ -17,5 +17,9 @@ class OccupiedOutputError(TrialmillError):
     """An output would replace something that is not the job's own earlier output."""
 
 
+class ConcurrentWriteError(TrialmillError):
+    """Another job committed to the same table first. Nothing was changed; run the job again."""
+
+
 class EmptyCollectionError(TrialmillError):
     """No study was collected, so publishing would wipe out the earlier data."""

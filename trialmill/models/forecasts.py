@@ -20,6 +20,7 @@ from trialmill.functions.trials import enrollment_bucket, is_closed, summed_coun
 from trialmill.models.saving import model_path, save_report, save_scores
 from trialmill.operators.joins import lookup
 from trialmill.operators.quantiles import exact_quantiles
+from trialmill.operators.rows import in_report_order
 from trialmill.sources import files
 from trialmill.sources.exchange import require_replaceable, write_and_scan
 from trialmill.sources.scratch import materialize, scratch_scope
@@ -85,7 +86,7 @@ def train_duration_model(
     rows = _with_design(trials).select("nct_id", split, "duration_months", *_DESIGN)
     with scratch_scope():
         rows = materialize(rows, "designs")
-        label = F.avg(F.log1p("duration_months")).alias("label")
+        label = F.round(F.avg(F.log1p("duration_months")), 6).alias("label")
         cells = rows.where(_IS_TRAIN).groupBy(*_DESIGN).agg(label, F.count("*").alias("count"))
         model = _fit(cells, LinearRegression(solver="l-bfgs"), neutral_labels=[0])
 
@@ -122,7 +123,9 @@ def _fit(cells: DataFrame, regression: Estimator, neutral_labels: list[int]) ->
     neutral = cells.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(neutral_labels)).alias("label"), F.lit(1e-6).alias("count")
     )
-    cells = materialize(cells.unionByName(neutral, allowMissingColumns=True), "cells")
+    cells = cells.unionByName(neutral, allowMissingColumns=True)
+    # In a fixed order, the same trials give the same model however they were partitioned.
+    cells = materialize(in_report_order(cells, *_DESIGN, "label"), "cells")
     hasher = FeatureHasher(inputCols=_DESIGN, outputCol="features", numFeatures=1 << 13)
     regression.setParams(weightCol="count", regParam=1e-4, tol=1e-5)
     return Pipeline(stages=[hasher, regression]).fit(cells)

@@ -57,7 +57,8 @@ def _linked_sets(members: DataFrame, threshold: float) -> DataFrame:
 
 def _jaccard() -> Column:
     shared = F.array_size(F.array_intersect("tokens_a", "tokens_b"))
-    return shared / (F.array_size("tokens_a") + F.array_size("tokens_b") - shared)
+    either = F.array_size("tokens_a") + F.array_size("tokens_b") - shared
+    return F.when(F.col("tokens_a") == F.col("tokens_b"), 1.0).otherwise(shared / either)
 
 
 def _shared_prefixes(sets: DataFrame, threshold: float) -> DataFrame:

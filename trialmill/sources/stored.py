@@ -2,7 +2,8 @@
 
 Spark's own overwrite deletes first and writes afterwards, so a stopped job leaves nothing to
 read, and a table can't be rebuilt from itself. Here every write goes to a new folder, and then a
-small commit file names the folders that make up the table. There is one writer at a time.
+small commit file names the folders that make up the table. A table is meant for one writer at a
+time; a write that another one has overtaken fails.
 """
 
 import json
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialmill.errors import MissingInputError
+from trialmill.errors import ConcurrentWriteError, MissingInputError
 from trialmill.operators.joins import lookup
 from trialmill.operators.rows import first_per_key, last_per_key
 from trialmill.sources import files
@@ -39,7 +40,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether a write to this location has ever finished."""
-        return self._latest() is not None
+        return self._catch_up() is not None
 
     def require(self) -> None:
         """Raise `MissingInputError` unless the table exists."""
@@ -62,6 +63,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make these rows the whole table. They may be computed from the table itself."""
+        self._catch_up()
         part = self._write_folder(self._writer(rows))
         self._publish(schema=rows.schema.jsonValue(), parts=[part], changes=[], notes=notes)
 
@@ -72,11 +74,10 @@ class StoredTable:
         self._publish(parts=parts, notes=commit["notes"] | notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped writes, for a retention job to clear."""
-        commit = self._current()
-        in_use = {*commit["parts"], *commit["changes"]}
-        names = files.list_names(self.spark, self._data_path())
-        return [self._data_path(name) for name in sorted(names) if name not in in_use]
+        """Folders of earlier versions and stopped writes. Clear them while no job is writing."""
+        self.require()
+        unused = set(files.list_names(self.spark, self._data_path())) - self._in_use()
+        return [self._data_path(name) for name in sorted(unused)]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """How a part is laid out; a subclass that partitions it also overrides `_scan_parts`."""
@@ -104,7 +105,8 @@ class StoredTable:
     def _version(self) -> int:
         return self._commit["version"] if self._commit else 0
 
-    def _latest(self) -> dict | None:
+    def _catch_up(self) -> dict | None:
+        """Look at the newest commit, if there is one."""
         if files.exists(self.spark, self._commit_path(self._version() + 1)):
             names = files.list_names(self.spark, self._commit_path(""))
             newest = max(int(name) for name in names if name.isdigit())
@@ -115,16 +117,29 @@ class StoredTable:
         self.require()
         return self._commit
 
+    def _in_use(self) -> set[str]:
+        commit = self._commit
+        return {*commit["parts"], *commit["changes"], *commit.get("pinned", {}).values()}
+
+    def _pin(self, holder: str, part: str) -> None:
+        """Keep a part for a reader that knows it by path, in place of the holder's earlier one."""
+        self._publish(pinned=self._current().get("pinned", {}) | {holder: part})
+
     def _publish(self, **fields) -> None:
-        commit = (self._latest() or {}) | fields | {"version": self._version() + 1}
+        """Commit on top of the version that was last looked at."""
+        version = self._version() + 1
+        if files.exists(self.spark, self._commit_path(version)):
+            raise ConcurrentWriteError(f"another job changed {self.location} during this write")
+        commit = (self._commit or {}) | fields | {"version": version}
         draft = self._commit_path(f"draft-{uuid.uuid4().hex}")
         files.write_text(self.spark, draft, json.dumps(commit))
-        files.rename(self.spark, draft, self._commit_path(commit["version"]))
+        files.rename(self.spark, draft, self._commit_path(version))
         self._commit = commit
+        in_use = self._in_use()
         for folder, last_used in list(self._last_used.items()):
-            if folder.name in commit["parts"] or folder.name in commit["changes"]:
-                self._last_used[folder] = commit["version"]
-            elif commit["version"] - last_used > self.commits_of_grace:
+            if folder.name in in_use:
+                self._last_used[folder] = version
+            elif version - last_used > self.commits_of_grace:
                 folder.remove()
                 del self._last_used[folder]
 

@@ -68,6 +68,7 @@ class TrialsTable(KeyedTable):
             args={"name": name, "folder": folder},
         )
         catalog.recoverPartitions(name)
+        self._pin(name, part)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = ["is_trial", AREA, "phase_clean"]
