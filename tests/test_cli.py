@@ -98,8 +98,10 @@ def test_a_named_query_is_shown_or_saved(run, awkward_folder, tmp_path, capsys):
 def test_a_loaded_table_serves_sql_and_models(spark, run, tmp_path, capsys):
     assert run("clean --input @trials_raw --input-format parquet --output ~") == 0
     assert run("load --input ~/clean --table ~/trials") == 0
+    sql, session = ["sql", "--table", f"{tmp_path}/trials", "--statement"], spark.newSession()
+    assert main([*sql, "SELECT nope FROM trials"], session) == main([*sql, "SELEC"], session) == 1
     both = "SELECT max(n_trials) < (SELECT count(*) FROM trials) FROM stop_reasons"
-    main(["sql", "--table", f"{tmp_path}/trials", "--statement", both], spark.newSession())
+    assert main([*sql, both], session) == 0
     assert "true" in capsys.readouterr().out
 
     model = "--model reason --table ~/trials --model-folder ~/model"

@@ -58,11 +58,16 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark, settings):
     assert "skew=true" in physical_plan(result)
 
 
-def test_a_tiled_join_returns_every_pair_once(spark):
-    rows = [(key, n, size) for key, size in (("big", 23), ("small", 2)) for n in range(size)]
-    left = spark.createDataFrame(rows, "key STRING, a INT, size INT")
-    joined = tiled_join(left, left.toDF("key", "b", "size"), ["key"], "size", tile_rows=4)
-    assert_same_rows(joined.collect(), [(key, a, b) for key, a, size in rows for b in range(size)])
+def test_a_tiled_join_returns_every_pair_once_and_spreads_a_big_key(spark):
+    sizes = [("big", 40, 50), ("lopsided", 1, 30), ("small", 2, 2)]
+    keys = spark.createDataFrame(sizes, "key STRING, n_left INT, n_right INT")
+    left = keys.selectExpr("*", "explode(sequence(0, n_left - 1)) AS a")
+    right = keys.selectExpr("*", "explode(sequence(0, n_right - 1)) AS b")
+    joined = tiled_join(left, right, ["key"], tile_rows=4)
+    pairs = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(key, a, b) for key, n, m in sizes for a in range(n) for b in range(m)]
+    assert_same_rows([pair[:3] for pair in pairs], expected)
+    assert max(Counter(pair.task for pair in pairs).values()) < len(pairs) / 3
 
 
 def test_running_totals_carry_across_blocks(spark, dice):

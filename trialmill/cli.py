@@ -6,10 +6,12 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trialmill import domain, schemas
-from trialmill.errors import MissingInputError, TrialmillError
+from trialmill.errors import InvalidInputError, MissingInputError, TrialmillError
 from trialmill.jobs import clean, collect, export, load, refresh, summary, views
 from trialmill.models import classifiers, forecasts
 from trialmill.queries.catalog import named_queries
@@ -91,7 +93,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     views.create_views(_stored(spark, args))
-    spark.sql(args.statement).show(_SHOWN_ROWS, truncate=60)
+    try:
+        result = spark.sql(args.statement)
+    except AnalysisException as error:
+        raise InvalidInputError(str(error).strip().splitlines()[0]) from error
+    result.show(_SHOWN_ROWS, truncate=60)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +149,7 @@ def _stream(purpose: str, options: Sequence[str], start: Callable) -> _Command:
     return _Command(purpose, (*_FEED, *options), run)
 
 
-def _start_alerts(feed: Feed, args: argparse.Namespace):
+def _start_alerts(feed: Feed, args: argparse.Namespace) -> StreamingQuery:
     watchlists = read_table(feed.spark, args.watchlists, schemas.WATCHLISTS)
     return alerts.raise_stop_alerts(feed, watchlists, _raw(feed.spark, args), args.output)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trialmill.concurrency import run_together
 from trialmill.domain import AREA, COMPLETED, MAX_DURATION_MONTHS
-from trialmill.functions.trials import enrollment_bucket, is_closed, summed_counts, trial_counts
+from trialmill.functions.trials import enrollment_bucket, is_closed, trial_counts
 from trialmill.models.saving import model_path, save_report, save_scores
 from trialmill.operators.joins import lookup
 from trialmill.operators.quantiles import exact_quantiles
@@ -178,13 +178,29 @@ def _risks(margins: DataFrame, sponsors: DataFrame) -> DataFrame:
 
 
 def _risk_report(scores: DataFrame) -> DataFrame:
+    """ROC AUC, ties counting half, from the counts of test trials at each score."""
     train, test = scores.where(_IS_TRAIN), scores.where(_IS_TEST)
-    by_size = train.groupBy("bucket").agg(F.avg("terminated_flag").alias("score"))
-    by_size = lookup(test.groupBy("bucket").agg(*trial_counts()), by_size, ["bucket"], "left")
-    # Five decimals bound the number of scores that the curve is drawn over.
-    score = (F.rint(F.col("risk_score") * 1e5) / 1e5).alias("score")
-    figures = _roc_auc(test.groupBy(score).agg(*trial_counts()))
-    return figures.withColumn("baseline_roc_auc", _roc_auc(by_size).select("roc_auc").scalar())
+    by_size = train.groupBy("bucket").agg(F.avg("terminated_flag").alias("baseline"))
+    # Five decimals bound the number of scores that a curve is drawn over.
+    score = (F.rint(F.col("score") * 1e5) / 1e5).alias("score")
+    stopped = F.col("terminated_trials").cast("double")
+    others = F.col("total_trials") - stopped
+    outscored = F.sum(others).over(Window.partitionBy("scorer").orderBy("score")) - others / 2
+    auc = F.try_divide(F.sum(stopped * F.col("outscored")), F.sum(stopped) * F.sum(others))
+    return (
+        lookup(test, by_size, ["bucket"], "left")
+        .unpivot("terminated_flag", ["risk_score", "baseline"], "scorer", "score")
+        .groupBy("scorer", score)
+        .agg(*trial_counts())
+        .withColumn("outscored", outscored)
+        .groupBy("scorer")
+        .agg(F.sum("total_trials").alias("n"), auc.alias("auc"))
+        .selectExpr(
+            "coalesce(max(n), 0) AS n_test",
+            "max(auc) FILTER (WHERE scorer = 'risk_score') AS roc_auc",
+            "max(auc) FILTER (WHERE scorer = 'baseline') AS baseline_roc_auc",
+        )
+    )
 
 
 def _duration_report(scores: DataFrame) -> DataFrame:
@@ -197,21 +213,9 @@ def _duration_report(scores: DataFrame) -> DataFrame:
 
     group = [AREA, "phase_clean"]
     test = lookup(scores.where(_IS_TEST), medians(*group), group, "left")
-    return test.withColumn("median", F.coalesce("median", medians().scalar())).agg(
+    overall = medians("data_split").select("median").scalar()
+    return test.withColumn("median", F.coalesce("median", overall)).agg(
         F.count("*").alias("n_test"),
         mean_error("predicted_months").alias("mean_absolute_error"),
         mean_error("median").alias("baseline_mean_absolute_error"),
     )
-
-
-def _roc_auc(counts: DataFrame) -> DataFrame:
-    """`n_test` and `roc_auc`, ties counting half, from trial counts at a bounded set of scores."""
-    stopped = F.col("terminated_trials").cast("double")
-    others = F.col("total_trials") - stopped
-    auc = F.try_divide(F.sum(stopped * F.col("outscored")), F.sum(stopped) * F.sum(others))
-    return (
-        counts.groupBy("score")
-        .agg(*summed_counts())
-        .withColumn("outscored", F.sum(others).over(Window.orderBy("score")) - others / 2)
-        .agg(F.zeroifnull(F.sum("total_trials")).alias("n_test"), auc.alias("roc_auc"))
-    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.functions.text import ascii_lower
@@ -26,20 +26,37 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's partition count. Asking for it by number keeps Spark from merging them."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_size: str, tile_rows: int = 500
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1_000
 ) -> DataFrame:
     """An inner many-to-many join whose output for one key is spread over tasks.
 
-    Adaptive execution looks at a join's input, which here is small beside its output. Both sides
-    carry the key's number of left rows in the column `left_size`; those rows are dealt into
-    tiles of about `tile_rows`, and each right row is sent to every tile of its key.
+    Adaptive execution looks at a join's input, which here is small beside its output. So both
+    sides carry their key's row counts as `n_left` and `n_right`, and each key's pairs are cut
+    into square tiles: a row belongs to one band, and goes to every tile along it.
     """
-    n_tiles = F.ceil(F.col(left_size) / tile_rows)
-    dealt = left.withColumn("_tile", F.pmod(F.xxhash64(*left.columns), n_tiles))
-    copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    # A broadcast would leave all tiles of a key in the task that happens to hold its rows.
-    return dealt.join(copied.hint("merge"), [*keys, left_size, "_tile"]).drop(left_size, "_tile")
+
+    def n_bands(side: str) -> Column:
+        return F.ceil(F.col(f"n_{side}") / tile_rows)
+
+    tile = [*keys, "_left_band", "_right_band"]
+
+    def to_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.withColumn(f"_{own}_band", F.pmod(F.xxhash64(*rows.columns), n_bands(own)))
+            .withColumn(f"_{other}_band", F.explode(F.sequence(F.lit(0), n_bands(other) - 1)))
+            .drop("n_left", "n_right")
+            .repartition(shuffle_partitions(rows), *tile)
+            .hint("merge")
+        )
+
+    pairs = to_tiles(left, "left", "right").join(to_tiles(right, "right", "left"), tile)
+    return pairs.drop("_left_band", "_right_band")
 
 
 def keyword_join(rows: DataFrame, text: str, keywords: DataFrame, keyword: str) -> DataFrame:

@@ -50,10 +50,14 @@ def best_matches(
     for n_done, (facet, keys) in enumerate(facets.items()):
         if n_done:
             seekers = materialize(_promising_cells(seekers, offers, limit), "seekers")
-            offers = lookup(offers, seekers.select("cell").distinct(), ["cell"], "left_semi")
-        offers = _split_cells(offers, facet, keys).drop(facet)
+            offers = _sought_keys(offers, seekers, facet, keys)
+        else:
+            offers = _each_key(offers, facet, keys)
+        cell = F.xxhash64("cell", F.col(facet)["key"])
         levels = F.col("levels") * 10 + F.col(facet)["level"]
-        seekers = _split_cells(seekers, facet, keys).withColumn("levels", levels).drop(facet)
+        offers = offers.withColumn("cell", cell).drop(facet)
+        seekers = _each_key(seekers, facet, keys)
+        seekers = seekers.withColumns({"cell": cell, "levels": levels}).drop(facet)
 
     leading = top_per_key(offers, ["cell"], tie_break, limit, "place")
     pairs = (
@@ -70,9 +74,19 @@ def best_matches(
     return best.withColumns(digits).drop("levels")
 
 
-def _split_cells(rows: DataFrame, facet: str, keys: Column) -> DataFrame:
-    keyed = rows.withColumn(facet, F.explode(keys)).where(F.col(facet).isNotNull())
-    return keyed.withColumn("cell", F.xxhash64("cell", F.col(facet)["key"]))
+def _each_key(rows: DataFrame, facet: str, keys: Column) -> DataFrame:
+    return rows.withColumn(facet, F.explode(keys)).where(F.col(facet).isNotNull())
+
+
+def _sought_keys(offers: DataFrame, seekers: DataFrame, facet: str, keys: Column) -> DataFrame:
+    """`_each_key` of the offers, less most of those that no seeker in the same cell has.
+
+    Each cell sums up its seekers' keys in 64 bits, which rules keys out but never wrongly.
+    """
+    bit = F.expr(f"shiftleft(1L, CAST({facet}.key & 63 AS INT))")
+    sought = _each_key(seekers, facet, keys).groupBy("cell").agg(F.bit_or(bit).alias("sought"))
+    offered = _each_key(lookup(offers, materialize(sought, "sought"), ["cell"]), facet, keys)
+    return offered.where(F.col("sought").bitwiseAND(bit) != 0).drop("sought")
 
 
 def _promising_cells(seekers: DataFrame, offers: DataFrame, limit: int) -> DataFrame:

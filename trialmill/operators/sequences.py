@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmill.operators.joins import lookup
+from trialmill.operators.joins import lookup, shuffle_partitions
 from trialmill.sources.scratch import materialize
 
 # The most rows of one key that a single task is given to sort or walk.
@@ -69,8 +69,7 @@ def runs_of(
     runs = _runs_within(short.repartition(*keys).distinct(), keys, order, value)
     if long is None:
         return runs
-    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = long.distinct().repartitionByRange(n_ranges, *keys, *order)
+    ranged = long.distinct().repartitionByRange(shuffle_partitions(rows), *keys, *order)
     # Range bounds come from a sample, so they are fixed by writing before anything relies on them.
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
     pieces = materialize(_runs_within(ranged, [*keys, "_range"], order, value), "run-pieces")

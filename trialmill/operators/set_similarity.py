@@ -33,7 +33,7 @@ def similar_pairs(rows: DataFrame, key: str, tokens: str, threshold: float) -> D
 
     in_order = F.col("a")[key] < F.col("b")[key]
     return (
-        tiled_join(rows_of("a"), rows_of("b"), ["set_a", "set_b"], "n_rows")
+        tiled_join(rows_of("a"), rows_of("b"), ["set_a", "set_b"])
         .where(in_order | (F.col("set_a") != F.col("set_b")))
         .select(
             F.when(in_order, F.col("a")).otherwise(F.col("b")).alias("a"),
@@ -45,14 +45,13 @@ def similar_pairs(rows: DataFrame, key: str, tokens: str, threshold: float) -> D
 
 
 def _linked_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """Similar `set_a` and `set_b`, with the first one's `n_rows`. A repeated set links itself."""
-    sets = members.groupBy("set_id", "tokens").agg(F.count("*").alias("n_rows"))
-    sets = materialize(sets, "sets")
+    """Similar `set_a` and `set_b` with their numbers of rows. A repeated set links to itself."""
+    sets = materialize(members.groupBy("set_id", "tokens").count(), "sets")
     candidates = _candidates(materialize(_shared_prefixes(sets, threshold), "prefixes"), threshold)
-    candidates = lookup(candidates, sets.toDF("set_a", "tokens_a", "n_rows"), ["set_a"])
-    candidates = lookup(candidates, sets.drop("n_rows").toDF("set_b", "tokens_b"), ["set_b"])
-    close = candidates.where(_jaccard() >= threshold).select("set_a", "set_b", "n_rows")
-    return close.union(sets.where(F.col("n_rows") > 1).select("set_id", "set_id", "n_rows"))
+    candidates = lookup(candidates, sets.toDF("set_a", "tokens_a", "n_left"), ["set_a"])
+    candidates = lookup(candidates, sets.toDF("set_b", "tokens_b", "n_right"), ["set_b"])
+    close = candidates.where(_jaccard() >= threshold).select("set_a", "set_b", "n_left", "n_right")
+    return close.union(sets.where(F.col("count") > 1).select("set_id", "set_id", "count", "count"))
 
 
 def _jaccard() -> Column:
@@ -100,9 +99,14 @@ def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
     keys = ["token", "class_a", "class_b"]
     smaller = announce("a", "b", size, largest)
     larger = announce("b", "a", smallest, F.least(size, largest))
-    counts = smaller.groupBy(*keys).count()
+    counts = (
+        smaller.unionByName(larger, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.count("a").alias("n_left"), F.count("b").alias("n_right"))
+        .where("n_left > 0 AND n_right > 0")
+    )
     return (
-        tiled_join(lookup(smaller, counts, keys), lookup(larger, counts, keys), keys, "count")
+        tiled_join(lookup(smaller, counts, keys), lookup(larger, counts, keys), keys)
         .where(F.col("a") < F.col("b"))
         .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
         .distinct()

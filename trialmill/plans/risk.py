@@ -4,7 +4,7 @@ Each plan first counts trials in cells of a few categories. Its windows and cube
 those cells, whose number doesn't grow with the trials.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill import domain
@@ -62,52 +62,56 @@ def risk_cube(trials: DataFrame) -> DataFrame:
 
 def enrollment_risk_ratios(trials: DataFrame) -> DataFrame:
     """Each size's risk against the largest trials: crude, and Mantel-Haenszel by area and phase."""
-    is_large = F.col(BUCKET) == domain.ENROLLMENT_BUCKETS[-1]
-    n1, s1 = F.col("total_trials"), F.col("terminated_trials")
-    n0, s0 = F.col("large_trials"), F.col("large_stops")
-    large_trials, large_stops = F.sum(F.when(is_large, n1)), F.sum(F.when(is_large, s1))
-    stratum, every_cell = Window.partitionBy(AREA, "phase_clean"), Window.partitionBy()
+    *smaller, largest = domain.ENROLLMENT_BUCKETS
+    is_large = F.col(BUCKET) == largest
+    compared_for = F.when(is_large, F.lit(smaller)).otherwise(F.array(BUCKET))
+    n1, s1, n0, s0 = map(F.col, ("n1", "s1", "n0", "s0"))
+    crude = F.try_divide(F.sum(s1) / F.sum(n1), F.sum(s0) / F.sum(n0))
     adjusted = F.try_divide(F.sum(s1 * (n0 / (n1 + n0))), F.sum(s0 * (n1 / (n1 + n0))))
     return (
         _cells(keep_present(trials.where(is_phased()), "enrollment_count"))
-        .withColumns(
-            {
-                "large_risk": large_stops.over(every_cell) / large_trials.over(every_cell),
-                "large_trials": large_trials.over(stratum),
-                "large_stops": large_stops.over(stratum),
-            }
+        .withColumn("compared", F.explode(compared_for))
+        # One two-by-two table per size and stratum; a side without trials is null.
+        .groupBy("compared", AREA, "phase_clean")
+        .agg(
+            F.sum(F.when(~is_large, F.col("total_trials"))).alias("n1"),
+            F.sum(F.when(~is_large, F.col("terminated_trials"))).alias("s1"),
+            F.sum(F.when(is_large, F.col("total_trials"))).alias("n0"),
+            F.sum(F.when(is_large, F.col("terminated_trials"))).alias("s0"),
         )
-        .where(~is_large)
-        .groupBy(BUCKET)
+        .groupBy(F.col("compared").alias(BUCKET))
         .agg(
             F.sum(n1).alias("n_trials"),
-            F.count(n0).cast("int").alias("n_strata"),
-            F.try_divide(F.sum(s1) / F.sum(n1), F.max("large_risk")).alias("crude_risk_ratio"),
+            F.count(n1 + n0).cast("int").alias("n_strata"),
+            crude.alias("crude_risk_ratio"),
             adjusted.alias("adjusted_risk_ratio"),
         )
+        .where(F.col("n_trials").isNotNull())
     )
 
 
 def standardized_area_rates(trials: DataFrame) -> DataFrame:
     """Each area's stops against those expected from its mix of phases and sizes."""
-
-    def risk_within(*keys: str) -> Column:
-        cells = Window.partitionBy(*keys)
-        return F.sum("terminated_trials").over(cells) / F.sum("total_trials").over(cells)
-
-    ratio = F.try_divide("observed_stops", "expected_stops")
-    return (
+    alike = Window.partitionBy("phase_clean", BUCKET)
+    risk = F.sum("terminated_trials").over(alike) / F.sum("total_trials").over(alike)
+    areas = (
         _cells(trials)
-        .withColumns({"overall_risk": risk_within(), "risk": risk_within("phase_clean", BUCKET)})
-        .groupBy(AREA, "overall_risk")
+        .withColumn("risk", risk)
+        .groupBy(AREA)
         .agg(
             F.sum("total_trials").alias("total_trials"),
             F.sum("terminated_trials").alias("observed_stops"),
             F.sum(F.col("total_trials") * F.col("risk")).alias("expected_stops"),
         )
+    )
+    overall = (F.sum("observed_stops") * 100.0 / F.sum("total_trials")).alias("overall_pct")
+    ratio = F.try_divide("observed_stops", "expected_stops")
+    return (
+        areas.agg(overall, F.collect_list(F.struct("*")).alias("areas"))
+        .select("overall_pct", F.inline("areas"))
         .withColumn("observed_to_expected", ratio)
-        .withColumn("standardized_rate_pct", ratio * F.col("overall_risk") * 100)
-        .drop("overall_risk")
+        .withColumn("standardized_rate_pct", ratio * F.col("overall_pct"))
+        .drop("overall_pct")
     )
 
 
