@@ -1,0 +1,34 @@
+"""Running totals over groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from trialmill.operators.joins import lookup, shuffle_partitions
+from trialmill.sources.scratch import materialize
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: str | Column, values: Sequence[str]
+) -> DataFrame:
+    """Add `running_<value>`: its sum over the key's rows up to and including this one.
+
+    A plain window would sort a whole key in one task. Here the order is cut into ranges that are
+    summed apart, and each range then starts from the totals of those before it.
+    """
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, order)
+    # Range limits are sampled, so they are stored before anything depends on them.
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    part = [*keys, "_range"]
+    earlier = Window.partitionBy(*keys).orderBy("_range")
+    within = Window.partitionBy(*part).orderBy(order)
+
+    def start_of(value: str) -> Column:
+        return (F.sum(value).over(earlier) - F.col(value)).alias(f"_before_{value}")
+
+    totals = ranged.groupBy(*part).agg(*[F.sum(value).alias(value) for value in values])
+    local = ranged.withColumns({f"running_{value}": F.sum(value).over(within) for value in values})
+    joined = lookup(local, totals.select(*part, *map(start_of, values)), part, "left")
+    sums = {f"running_{v}": F.col(f"running_{v}") + F.col(f"_before_{v}") for v in values}
+    return joined.withColumns(sums).select(*rows.columns, *sums)
