@@ -15,6 +15,7 @@ from trialmill.operators.edits import one_character_links, one_word_links
 from trialmill.operators.itemsets import frequent_pairs
 from trialmill.operators.joins import lookup, tiled_join
 from trialmill.operators.matching import best_matches, subset_keys
+from trialmill.operators.ordering import running_totals
 from trialmill.operators.quantiles import exact_quantiles
 from trialmill.operators.rows import first_per_key, last_per_key
 from trialmill.operators.sequences import runs_of, with_running_total
@@ -219,3 +220,12 @@ def test_best_matches_equal_a_ranking_of_all_pairs(spark, dice):
     in_order = F.sort_array(F.collect_list(F.struct("match_rank", "offer")))["offer"]
     found = by_key(matches.groupBy("seeker").agg(in_order.alias("offers")), "seeker", "offers")
     assert found == {seeker[0]: ranked(seeker) for seeker in seekers}
+
+
+def test_running_totals_continue_across_ranges(spark):
+    rows = spark.range(500).selectExpr("if(id % 10 = 0, NULL, 'hot') AS key", "id", "id AS value")
+    expected = []
+    for key, is_own in ((None, True), ("hot", False)):
+        ids = [n for n in range(500) if (n % 10 == 0) == is_own]
+        expected += [(key, n, n, total) for n, total in zip(ids, accumulate(ids))]
+    assert_same_rows(running_totals(rows, ["key"], "id", ["value"]).collect(), expected)
