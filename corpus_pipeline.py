@@ -5,17 +5,16 @@ the last return the columns that they were given. Each result is stored as Parqu
 folder and read again, so a lost executor costs part of one stage. No documents give no rows.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.llm.language import keep_identified, train_language_model
 from trialmill.llm.mixing import cycling_weights, mix_sources
 from trialmill.llm.near_duplicates import drop_near_duplicates
+from trialmill.llm.packing import pack_sequences
 from trialmill.llm.pii import redact_personal_data, train_detector
 from trialmill.llm.pii_examples import planted_examples
-from trialmill.llm.queries import MIX, SOURCE_WEIGHTS, packing_manifest, read_table
+from trialmill.llm.queries import END_OF_DOCUMENT, MIX, PADDING, SOURCE_WEIGHTS, read_table
 from trialmill.llm.texts import word_count
 from trialmill.sources.scratch import materialize_steps
 
@@ -48,9 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences. `copy` tells a repeated document's pieces apart."""
-    same_piece = Window.partitionBy("doc_id", "start", "ids_crc32").orderBy("sequence_id", "offset")
-    return packing_manifest(docs).withColumn("copy", F.row_number().over(same_piece))
+    """Sequences of token ids that hold every row whole. A null text is just its closing id."""
+    return pack_sequences(docs, END_OF_DOCUMENT, PADDING)
 
 
 STAGES = [
@@ -70,7 +68,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             return read_table(spark, sf_dir, "documents")
         name, stage = stages[-1]
         # A stage's input is made within its own steps, and so is freed once its result is stored.
-        docs = partial(result_of, stages[:-1])
-        return materialize_steps(spark, name, lambda: stage(spark, docs(), sf_dir))
+        return materialize_steps(spark, name, lambda: stage(spark, result_of(stages[:-1]), sf_dir))
 
     return result_of(STAGES)

@@ -1,20 +1,20 @@
 """Pack tokenised documents into fixed windows by best-fit decreasing (Ding et al., 2024).
 
-Only documents longer than a window are cut. `cut_pieces` tokenises, `pack_pieces` places the pieces
-and `assemble_sequences` joins their ids into the rows that a trainer reads.
+Only documents longer than a window are cut. `cut_pieces` tokenises and `pack_pieces` says where
+each piece goes; `pack_sequences` does both and returns the rows that a trainer reads.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from trialmill.llm.arrays import pack, ranges, running_sums, unpack
-from trialmill.llm.columns import spare_name
+from trialmill.llm.arrays import pack, ranges, run_bounds, running_sums, unpack
 from trialmill.llm.texts import small_batches
 from trialmill.llm.tokens import Encoder, read_tokenizer
 from trialmill.operators.joins import shuffle_partitions
@@ -118,51 +118,82 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW, shard_pieces: int = 16_
     reruns agree. Repeated pieces are all placed. Sequence ids are not consecutive. The added
     columns replace those of the same names, others pass through, and no pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    n_shards = max(math.ceil(pieces.count() / shard_pieces), 1)
-    shard = spare_name(pieces)
+    whole = F.struct("*").alias("piece")
+    rows = pieces.drop("sequence_id", "offset").select("doc_id", "start", "length", whole)
+    rows = materialize(rows, "pieces")
+    schema = StructType([*rows.schema]).add("sequence_id", LongType()).add("offset", LongType())
+    placed = _by_shard(rows, rows.count() / shard_pieces, window, lambda shard: shard, schema)
+    return placed.select("piece.*", "sequence_id", "offset")
+
+
+def pack_sequences(
+    docs: DataFrame,
+    end_id: int,
+    pad_id: int,
+    window: int = WINDOW,
+    tokenizer_path: str | None = None,
+    shard_pieces: int = 8_192,
+    pad_powers_of_two: bool = False,
+) -> DataFrame:
+    """Cut and pack documents like `cut_pieces` and `pack_pieces`, and join each sequence's ids.
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        number = rows[shard][0].as_py()
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        rows = rows.drop_columns(shard).sort_by(order)
-        sequences, offsets = np.array(best_fit(rows["length"].to_pylist(), window)).T
-        placed = rows.append_column("sequence_id", pa.array(sequences * n_shards + number))
-        return placed.append_column("offset", pa.array(offsets))
-
-    schema = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
-    return (
-        pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_shards)))
-        .repartition(shuffle_partitions(pieces), shard)
-        .groupBy(shard)
-        .applyInArrow(pack_shard, schema)
+    A row has `sequence_id`, `input_ids`, `n_tokens` and, for its pieces in order, their `doc_ids`,
+    `starts` and `lengths`. The ids cross one shuffle and are never stored on the way. Sequences are
+    filled up to the window with `pad_id`. One whose length is a power of two is a batch shape of
+    its own and stays unpadded, unless `pad_powers_of_two` is set.
+    """
+
+    def assemble(placed: pa.Table) -> pa.Table:
+        placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        pieces = run_bounds(placed["sequence_id"].to_numpy())
+        ids, bounds = unpack(placed["ids"], np.dtype("<u4"))
+        used = np.diff(bounds[pieces])
+        slots = running_sums(np.where(pad_powers_of_two | (used & used - 1 > 0), window, used))
+        padded = np.insert(ids, np.repeat(bounds[pieces[1:]], np.diff(slots) - used), pad_id)
+        listed = {
+            f"{name}s": pa.ListArray.from_arrays(pieces, placed[name].combine_chunks())
+            for name in ("doc_id", "start", "length")
+        }
+        return pa.table(
+            {
+                "sequence_id": placed["sequence_id"].take(pieces[:-1]),
+                "input_ids": pa.ListArray.from_arrays(slots, padded.view(np.int32)),
+                "n_tokens": used,
+                **listed,
+            }
+        )
+
+    # No token is shorter than a byte, which bounds the pieces without tokenising twice.
+    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    most_pieces = n_docs + (n_bytes or 0) / window
+    schema = (
+        "sequence_id long, input_ids array<int>, n_tokens long,"
+        " doc_ids array<long>, starts array<long>, lengths array<long>"
     )
+    pieces = cut_pieces(docs, end_id, window, tokenizer_path)
+    return _by_shard(pieces, most_pieces / shard_pieces, window, assemble, schema)
 
 
-def assemble_sequences(
-    packed: DataFrame, pad_id: int, window: int = WINDOW, pad_powers_of_two: bool = False
+def _by_shard(
+    pieces: DataFrame,
+    shards: float,
+    window: int,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
-    """A row per sequence: `sequence_id`, `input_ids`, `n_tokens` and the `offsets` of its pieces.
+    """What `finish` makes of each shard's pieces, once they have `sequence_id` and `offset`."""
+    n_shards = max(math.ceil(shards), 1)
+    order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
 
-    Sequences are filled up to the window with `pad_id`. One whose length is a power of two is a
-    batch shape of its own and stays unpadded, unless `pad_powers_of_two` is set.
-    """
-
-    def padded_ids(packed_ids: pa.Array) -> pa.Array:
-        ids, bounds = unpack(packed_ids, np.dtype("<u4"))
-        used = np.diff(bounds)
-        lengths = np.where(pad_powers_of_two | (used & used - 1 > 0), window, used)
-        offsets = running_sums(lengths)
-        filled = np.full(offsets[-1], pad_id, np.int32)
-        filled[ranges(offsets[:-1], used)] = ids
-        return pa.ListArray.from_arrays(offsets, filled)
-
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
-    return (
-        packed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
-        .select("sequence_id", joined.alias("input_ids"), "n_tokens", "pieces.offset")
-        .withColumn("input_ids", F.arrow_udf(padded_ids, "array<int>")("input_ids"))
-        .withColumnRenamed("offset", "offsets")
-    )
+    def pack_shard(rows: pa.Table) -> pa.Table:
+        longest_first = pc.sort_indices(rows, order).to_numpy()
+        places = np.empty((len(rows), 2), np.int64)
+        places[longest_first] = best_fit(rows["length"].take(longest_first).to_pylist(), window)
+        numbers = places[:, 0] * n_shards + rows["shard"].to_numpy()
+        rows = rows.drop_columns("shard").append_column("sequence_id", [numbers])
+        result = finish(rows.append_column("offset", [places[:, 1]]))
+        return pa.Table.from_batches(result.to_batches(_PIECES_AT_ONCE))
+
+    shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_shards))
+    dealt = pieces.withColumn("shard", shard).repartition(shuffle_partitions(pieces), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack_shard, schema)

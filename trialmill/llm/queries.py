@@ -18,10 +18,11 @@ from trialmill.llm.top_products import top_products
 from trialmill.sources import files
 from trialmill.sources.scratch import materialize
 
-# The standard recipe: source weights in turn, the mix's size and repetition, and the closing id.
+# The standard recipe: source weights in turn, the mix's size and repetition, and the special ids.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = {"total_share": 1.5, "max_copies": 2}
 END_OF_DOCUMENT = 1
+PADDING = 0
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,13 +70,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return packing_manifest(read_table(spark, folder, "documents"))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of the documents, with a checksum in place of their ids."""
-    pieces = cut_pieces(docs, END_OF_DOCUMENT)
+    """Where every piece of every document lies in the training sequences, and its ids' checksum."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
