@@ -34,7 +34,7 @@ def fit_boosted_trees(
     examples: np.ndarray,
     labels: np.ndarray,
     n_trees: int = 60,
-    depth: int = 4,
+    depth: int = 6,
     rate: float = 0.3,
     ridge: float = 1.0,
 ) -> BoostedTrees:

@@ -156,7 +156,7 @@ def _tune(
 
 def _probes_to_find(probes: np.ndarray, asked: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """After how many probes per table each query meets the item with these keys, if ever."""
-    hits = np.array([(probes[query] == own[:, None]).any(axis=0) for query, own in zip(asked, keys)])
+    hits = np.array([(probes[nth] == own[:, None]).any(axis=0) for nth, own in zip(asked, keys)])
     return np.where(hits.any(axis=1), hits.argmax(axis=1), _MAX_PROBES) + 1
 
 

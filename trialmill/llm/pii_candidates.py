@@ -25,19 +25,21 @@ _REACH = 200
 
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT|@) |@)"
 _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) |\.)"
+_DOMAIN = rf"[\w-]{{1,63}}(?:{_DOT}\w{{2,63}}){{1,4}}"
+_AREA_CODE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
 _MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 # Generators favour recall: each kind of candidate, and a pattern whose first group is the span.
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in [
-        ("mailbox", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:{_DOT}\w{{2,63}}){{1,4}})"),
+        ("mailbox", rf"(?<![\w.%+-])([\w.%+-]{{1,64}}{_AT}{_DOMAIN})"),
         ("host", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("account", r"(?<![0-9A-Za-z])([0-9]{12,19})(?![0-9A-Za-z])"),
         ("account", r"(?<![0-9])([0-9]{4}(?:[ .-][0-9]{4}){3})(?![0-9])"),
         ("account", r"(?<![0-9])([0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9])"),
         ("account", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
         ("telephone", r"(?<![0-9A-Za-z])([+(]?[0-9][0-9 ()./-]{5,18}[0-9])(?![0-9A-Za-z])"),
-        ("telephone", r"(?<![0-9])((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])"),
+        ("telephone", rf"(?<![0-9])({_AREA_CODE}[0-9]{{3}}[ .-][0-9]{{4}})(?![0-9])"),
         ("ssn", r"(?<![0-9A-Za-z-])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9A-Za-z-])"),
         ("birthdate", r"(?<![0-9./-])([0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4})(?![0-9])"),
         ("birthdate", rf"\b((?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},) [0-9]{{4}})\b"),

@@ -44,7 +44,7 @@ _DOUBTFUL = {
 _HARMLESS = [
     *("1#:##:##", "19## - 20##", "19##-20##", "#.##.##", "#.######", "## ### ###", "#.#.#.#.#"),
     *("978-#-###-#####-#", "# ## # ## ##", "19## 19## 20## 20##", "0.################"),
-    *("~ at ~.com", "~/~/~#/~", "~_~_~_v#", "password is ~ed", "0" * 16, "3##.4##.###.###"),
+    *("~ at ~.com", "~/~/~#/~", "~_~_~_v#", "password is ~ed", "3##.4##.###.###"),
 ]
 _SIDE_WORDS = 8
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
