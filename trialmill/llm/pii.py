@@ -25,6 +25,7 @@ from trialmill.llm.pii_candidates import (
     certain_spans,
     span_features,
 )
+from trialmill.llm.sampling import draw
 from trialmill.llm.texts import text_udf
 from trialmill.operators.rows import with_computed_once
 
@@ -82,12 +83,12 @@ class Detector:
 
 
 def train_detector(
-    examples: DataFrame, max_candidates: int = 100_000, miss_cost: float = 3.0
+    examples: DataFrame, max_examples: int = 20_000, miss_cost: float = 3.0
 ) -> Detector:
     """Learn from rows of `text` and all of its personal `spans`, with `kind`, `start` and `end`.
 
-    A candidate is right if it equals one of the spans. At most `max_candidates`, chosen by hash,
-    are used: those of two texts in three fit the trees, and the others calibrate them. Each kind's
+    A candidate is right if it equals one of the spans. At most `max_examples` distinct rows, drawn
+    by hash, are used: two in three fit the trees, and the others calibrate them. Each kind's
     threshold is the one that does least harm there, if a miss is `miss_cost` times as bad as a
     needless redaction. Null texts and spans are empty; without examples, no candidate is accepted.
     """
@@ -105,12 +106,11 @@ def train_detector(
                 columns = [lots, list(np.array(features, np.float64)), labels]
                 yield pa.record_batch(columns, ["lot", "features", "label"])
 
+    drawn = draw(examples.select("text", "spans").distinct(), max_examples, "text", "spans")
     sample = (
-        examples.select("text", "spans", F.xxhash64("text"))
-        .toDF("text", "spans", "lot")
+        drawn.toDF("text", "spans")
+        .withColumn("lot", F.xxhash64("text"))
         .mapInArrow(label_candidates, "lot long, features array<double>, label boolean")
-        .orderBy("lot", "features", "label")
-        .limit(max_candidates)
         .toArrow()
     )
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, N_FEATURES)

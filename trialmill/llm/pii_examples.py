@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.llm.pii_candidates import HARMLESS_CUES, PERSONAL_CUES, passes_luhn
+from trialmill.llm.sampling import draw
 
 # In a format these signs stand for a random character of their alphabet, and ~ for a word.
 _ALPHABETS = {
@@ -56,14 +57,13 @@ def planted_examples(
     """Rows of `text` and `spans` for `train_detector`.
 
     Each text is one personal value or harmless lookalike, with or without a cue word, among words
-    from the middle of one of up to `max_documents` documents. Those are chosen by their hash, and
+    from the middle of one of up to `max_documents` documents. Those are drawn by their id, and
     cleared of digits and addresses first. Without documents the values stand alone.
     """
     middle = F.substring("text", (F.length("text") / 2).cast("int"), F.lit(24 * _SIDE_WORDS))
-    passages = docs.select(middle.alias("passage")).dropna()
-    drawn = passages.orderBy(F.xxhash64("passage")).limit(max_documents)
-    cleared = drawn.select(F.regexp_replace("passage", r"\S*[0-9@]\S*", "")).collect()
-    carriers = sorted(passage.split() for (passage,) in cleared) or [[]]
+    cleared = F.regexp_replace(middle, r"\S*[0-9@]\S*", "")
+    drawn = draw(docs.select("doc_id", cleared), max_documents, "doc_id").collect()
+    carriers = sorted(passage.split() for _, passage in drawn if passage) or [[]]
 
     random = Random(seed)
     texts, spans = zip(*(_example(random, random.choice(carriers)) for _ in range(n_examples)))
