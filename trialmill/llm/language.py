@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from trialmill.llm.columns import spare_name, with_fields
 from trialmill.llm.logistic import fit_logistic
+from trialmill.llm.sampling import uniform
 from trialmill.llm.texts import text_udf
 from trialmill.operators.joins import lookup
 from trialmill.operators.rows import top_per_key, with_computed_once
@@ -203,7 +204,7 @@ def _calibration_sample(
     sizes = F.broadcast(languages.select("lang", "docs"))
     drawn = (
         labelled.join(sizes, "lang")
-        .withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+        .withColumn("lot", uniform("text"))
         .where(F.col("lot") * F.col("docs") < limit)
         .select("lang", "lot", text_udf(weigh, "array<double>")("text").alias("evidence"))
         .dropDuplicates(["lang", "lot"])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.llm.columns import spare_name, with_fields, with_match
+from trialmill.llm.sampling import uniform
 from trialmill.operators.ordering import running_totals
 from trialmill.sources.scratch import materialize, materialize_steps
 
@@ -133,9 +134,8 @@ def _chance(liking: Column, quota: Column) -> Column:
 
 def _rank(unit: Column, quota: Column) -> Column:
     """Random odds divided by inclusion odds; null where there is nothing to sample."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(unit["lot"], unit["size"]), 12) + 0.5) / 2.0**52
-    chance = _chance(_liking(unit, quota), quota)
-    return F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
+    lot, chance = uniform(unit["lot"], unit["size"]), _chance(_liking(unit, quota), quota)
+    return F.try_divide(lot * (1 - chance), (1 - lot) * chance)
 
 
 def _with_cuts(units: DataFrame, quotas: DataFrame, tolerance: float) -> DataFrame:
