@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trialmill.llm.warc import Extent, split_records
 from trialmill.sources import files
-from trialmill.sources.scratch import materialize_steps, scratch_folder
+from trialmill.sources.scratch import materialize, materialize_steps, scratch_folder
 
 # A record belongs to the ranges of 64 KB, 2 MB and 64 MB in which it begins.
 _RANGE_BITS = (16, 21, 26)
@@ -58,7 +58,7 @@ def build_tree(archives: DataFrame, folder: str) -> DataFrame:
     contents = archives.select("file", "content").toDF("file", "content")
     contents.mapInArrow(hash_archives, _NODE_SCHEMA).write.partitionBy("level").parquet(folder)
     shelves = _fold(read_tree(spark, folder).where(F.col("level") == FILE_LEVEL), SHELF_LEVEL)
-    root = shelves.agg(_folded_digest()).withColumns({"node": F.lit(""), "level": F.lit(ROOT_LEVEL)})
+    root = shelves.agg(_folded_digest(), F.lit("").alias("node"), F.lit(ROOT_LEVEL).alias("level"))
     top = shelves.unionByName(root, allowMissingColumns=True)
     top.write.partitionBy("level").parquet(folder, mode="append")
     return read_tree(spark, folder)
@@ -90,7 +90,7 @@ def mismatching_nodes(primary: DataFrame, replica: DataFrame, level: int) -> Dat
         parents = differing.select(F.col("node").alias("parent"))
         children = both.where(F.col("level") == below).join(parents, "parent", "semi")
         compared = children.withColumn("agrees", _in_both("node", "digest"))
-        differing = compared.where(~F.col("agrees")).drop("agrees")
+        differing = materialize(compared.where(~F.col("agrees")).drop("agrees"), "mismatches")
     return differing
 
 
