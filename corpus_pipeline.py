@@ -3,8 +3,12 @@
 Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but
 the last return the columns that they were given. Each result is stored as Parquet in the shared
 folder and read again, so a lost executor costs part of one stage. No documents give no rows.
+
+    spark-submit corpus_pipeline.py --data tables/ --output out/
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,9 @@ from trialmill.llm.pii import redact_personal_data, train_detector
 from trialmill.llm.pii_examples import planted_examples
 from trialmill.llm.queries import END_OF_DOCUMENT, MIX, PADDING, SOURCE_WEIGHTS, read_table
 from trialmill.llm.texts import word_count
+from trialmill.session import build_session
+from trialmill.sources import files
+from trialmill.sources.exchange import write_table
 from trialmill.sources.scratch import materialize_steps
 
 
@@ -61,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the data folder's `documents`, and return the packed pieces."""
+    """Apply the stages to the data folder's `documents`, and return the packed sequences."""
 
     def result_of(stages: list) -> DataFrame:
         if not stages:
@@ -71,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize_steps(spark, name, lambda: stage(spark, result_of(stages[:-1]), sf_dir))
 
     return result_of(STAGES)
+
+
+def main() -> None:
+    """Run the pipeline and save its result in the subfolder `sequences`."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder to write below")
+    args = parser.parse_args()
+    sequences = run(build_session("corpus pipeline"), args.data)
+    write_table(sequences, files.join(args.output, "sequences"))
+
+
+if __name__ == "__main__":
+    main()
