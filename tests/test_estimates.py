@@ -1,6 +1,7 @@
 """Sketches against exact counts, and statistical fits against row-by-row definitions."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -133,11 +134,11 @@ def test_bootstrap_limits_match_resampling_each_cluster_and_repeat_exactly(trial
         assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
 
 
-def stop_chances(spark, paths, **options):
+def stop_chances(spark, paths):
     steps = [(str(study), state) for study, path in enumerate(paths) for state in path.split()]
     updates = [update_row(n, study, n, overall_status=s) for n, (study, s) in enumerate(steps)]
     tables = frame(spark, "trials_raw", []), frame(spark, "study_updates", updates)
-    return absorption.stop_probabilities(*tables, **options).collect()
+    return absorption.stop_probabilities(*tables).collect()
 
 
 def test_stop_chances_allow_for_loops_dead_ends_and_final_states(spark):
@@ -154,6 +155,22 @@ def test_stop_chances_allow_for_loops_dead_ends_and_final_states(spark):
     assert_same_rows(stop_chances(spark, paths), expected)
 
 
-def test_iterating_a_large_chain_agrees_with_solving_it(spark):
-    paths = ["A B A", "X Y X", "C A"] + ["A COMPLETED", "B TERMINATED", "B END"] * 100
-    assert_same_rows(stop_chances(spark, paths, max_solved_moves=0), stop_chances(spark, paths))
+def test_a_large_chain_with_a_slow_exit_is_solved_in_few_passes(spark, monkeypatch):
+    common, rare = ["A", "B", "C"], [f"misspelt {n}" for n in range(1_100)]
+    moves = [("A", "B", 99_000), ("B", "A", 99_000), ("A", "TERMINATED", 1_000), ("B", "C", 1_000)]
+    moves += [("C", "COMPLETED", 900), ("C", "A", 100), *zip(rare[:200], rare[1:], [5] * 200)]
+    for n, state in enumerate(rare):
+        moves += [(common[n % 3], state, 1 + n % 4), (state, common[n % 2], 1)]
+    passes = Mock(side_effect=absorption.materialize)
+    monkeypatch.setattr(absorption, "materialize", passes)
+    found = absorption.final_moves(spark.createDataFrame(moves, ["state", "next_state", "share"]))
+
+    index = {state: n for n, state in enumerate([*common, *rare, "TERMINATED", "COMPLETED"])}
+    shares = np.zeros((len(index) - 2, len(index)))
+    for state, following, count in moves:
+        shares[index[state], index[following]] += count
+    shares /= shares.sum(axis=1, keepdims=True)
+    chances = np.linalg.solve(np.eye(len(shares)) - shares[:, :-2], shares[:, -2])
+    stops = found.where("next_state = 'TERMINATED'").select("state", "share")
+    assert_same_rows(stops.collect(), zip(index, chances.tolist()))
+    assert len(moves) > 2_000 and passes.call_count < 24

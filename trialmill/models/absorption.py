@@ -1,8 +1,8 @@
 """Where studies end up, if they go on moving between states as they have been seen to."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import COMPLETED, FINAL_STOP_STATUSES
@@ -14,65 +14,71 @@ from trialmill.sources.scratch import materialize, materialize_steps
 FINAL_STATES = (*FINAL_STOP_STATUSES, COMPLETED, REMOVED)
 
 
-def stop_probabilities(
-    raw: DataFrame, updates: DataFrame, max_solved_moves: int = 2_000
-) -> DataFrame:
+def stop_probabilities(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Per state, its current studies and their chance of ending terminated or withdrawn.
 
-    This is an absorbing Markov chain over the states. Statuses are free text, so their number is
-    checked: up to `max_solved_moves` kinds of move are solved as one linear system, and a larger
-    chain is iterated in Spark.
+    This is an absorbing Markov chain. Statuses are free text, so it may have any number of states.
     """
     periods = status_runs(raw, updates).groupBy("state", "next_state").count()
     periods = materialize(periods, "periods")
     is_current = F.isnull("next_state")
-    states = periods.groupBy("state").agg(
-        F.sum(F.when(is_current, F.col("count")).otherwise(0)).alias("n_current"),
-        F.sum(F.when(~is_current, F.col("count"))).alias("n_moves"),
-    )
+    n_current = F.sum(F.when(is_current, F.col("count")).otherwise(0))
     moves = periods.where(~is_current & ~F.col("state").isin(*FINAL_STATES))
-    share = (F.col("count") / F.col("n_moves")).alias("share")
-    moves = lookup(moves, states, ["state"]).select("state", "next_state", share)
-
-    few = moves.take(max_solved_moves + 1)
-    if len(few) <= max_solved_moves:
-        chances = raw.sparkSession.createDataFrame(_solve(few))
-    else:
-        chances = materialize_steps(raw.sparkSession, "chances", lambda: _iterate(moves))
+
+    def chances() -> DataFrame:
+        endings = final_moves(moves.withColumnRenamed("count", "share"))
+        stops = endings.where(F.col("next_state").isin(*FINAL_STOP_STATUSES))
+        return stops.groupBy("state").agg(F.least(F.sum("share"), F.lit(1.0)).alias("chance"))
+
     certain = flag_in(F.col("state"), FINAL_STOP_STATUSES).cast("double")
     return (
-        states.join(chances, "state", "left")
+        periods.groupBy("state")
+        .agg(n_current.alias("n_current"))
+        .join(materialize_steps(raw.sparkSession, "chances", chances), "state", "left")
         .select("state", "n_current", F.coalesce("chance", certain).alias("stop_probability"))
         .withColumn("expected_stops", F.col("n_current") * F.col("stop_probability"))
     )
 
 
-def _solve(moves: list[tuple[str, str, float]]) -> pa.Table:
-    """The `chance` of each state from which a stop can be reached; for the rest it is exactly 0."""
-    reaching = set(FINAL_STOP_STATUSES)
-    while found := {state for state, following, _ in moves if following in reaching} - reaching:
-        reaching |= found
-    index = {state: n for n, state in enumerate(sorted(reaching.difference(FINAL_STOP_STATUSES)))}
-    system, direct = np.eye(len(index)), np.zeros(len(index))
-    for state, following, share in moves:
-        if following in FINAL_STOP_STATUSES:
-            direct[index[state]] += share
-        elif following in index:
-            system[index[state], index[following]] -= share
-    chances = np.linalg.solve(system, direct).clip(0, 1)
-    return pa.table({"state": pa.array(index, pa.string()), "chance": chances})
-
-
-def _iterate(moves: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """The same chances by adding, pass by pass, that of stopping after exactly one more move."""
-    moves = materialize(moves, "moves")
-    stopping = moves.where(F.col("next_state").isin(*FINAL_STOP_STATUSES))
-    chances = stopping.selectExpr("state", "share AS chance", "share AS gain")
-    totals = [F.sum(name).alias(name) for name in ("chance", "gain")]
-    while True:
-        chances = materialize(chances.groupBy("state").agg(*totals), "chances")
-        if chances.where(F.col("gain") > F.col("chance") * tolerance).isEmpty():
-            return chances.drop("gain")
-        ahead = lookup(moves, chances.selectExpr("state AS next_state", "gain"), ["next_state"])
-        gained = ahead.selectExpr("state", "share * gain AS chance", "share * gain AS gain")
-        chances = gained.unionByName(chances.withColumn("gain", F.lit(0.0)))
+def final_moves(moves: DataFrame) -> DataFrame:
+    """Rewrite rows of `state`, `next_state` and `share` until they all lead to a final state.
+
+    This is Gaussian elimination by joins. Each pass picks states of which no two are linked, and
+    routes the moves into them straight on. The result is exact however slowly a loop is left, and
+    all the rare spellings around a few common states go in one pass.
+    """
+    for seed in count():
+        moves = materialize(_without_loops(moves), "moves")
+        passing = moves.where(~F.col("next_state").isin(*FINAL_STATES))
+        if passing.isEmpty():
+            return moves
+        # A state without a way out stops no study, just as completion doesn't.
+        bypasses = _unlinked_states(passing, seed).join(moves, "state", "left").select(
+            F.col("state").alias("next_state"),
+            F.coalesce("next_state", F.lit(COMPLETED)).alias("beyond"),
+            F.col("share").alias("onward"),
+        )
+        moves = lookup(moves, bypasses, ["next_state"], "left").selectExpr(
+            "state", "coalesce(beyond, next_state) AS next_state", "share * nvl(onward, 1) AS share"
+        )
+
+
+def _without_loops(moves: DataFrame) -> DataFrame:
+    """Each state's shares of its moves to other states, since staying only delays those."""
+    return (
+        moves.where("state != next_state")
+        .repartition("state")
+        .groupBy("state", "next_state")
+        .agg(F.sum("share").alias("share"))
+        .withColumn("share", F.col("share") / F.sum("share").over(Window.partitionBy("state")))
+    )
+
+
+def _unlinked_states(passing: DataFrame, seed: int) -> DataFrame:
+    """The states that fewer moves enter than any of their entered neighbours; lots break ties."""
+    turn = F.struct(F.count("*"), F.xxhash64(F.lit(seed), "next_state"), "next_state")
+    turns = passing.groupBy("next_state").agg(turn.alias("turn"))
+    links = lookup(passing, turns, ["next_state"], "left")
+    links = lookup(links, turns.toDF("state", "own_turn"), ["state"])
+    waiting = links.select(F.greatest("turn", "own_turn")["next_state"].alias("state"))
+    return turns.select(F.col("next_state").alias("state")).join(waiting, "state", "anti")
