@@ -62,7 +62,8 @@ def train_area_classifier(
     seen = _only(scores, "train").where(F.col(AREA).isNotNull())
     seen = seen.groupBy("listed", F.col(AREA).alias("usual_area")).count()
     usual = first_per_key(seen, ["listed"], [-F.col("count"), "usual_area"])
-    compared = lookup(scores, usual, ["listed"], "left").fillna({"usual_area": model.labels[0]})
+    compared = lookup(scores, usual, ["listed"], "left")
+    compared = compared.fillna({"usual_area": model.commonest_label()})
     save_report(_accuracy(compared, AREA, "predicted_area", "usual_area"), folder)
     return scores.drop("listed")
 

@@ -1,36 +1,43 @@
-"""Multinomial naive Bayes as a table of term weights.
+"""Multinomial naive Bayes as a table of weights per term and label.
 
-Training is one aggregation and scoring one join, so the vocabulary can grow with the data, as the
-long tail of condition names does. Spark ML's version must hold it in one process, or hash it.
+Training is one aggregation and scoring one join, so both the vocabulary and the labels can grow
+with the data. Spark ML's version must hold them in one process, or hash the terms.
 """
 
-import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialmill.errors import InvalidInputError
 from trialmill.operators.joins import lookup
 from trialmill.sources import files
 from trialmill.sources.exchange import scan_table, write_table
 from trialmill.sources.scratch import materialize, scratch_scope
 
-MAX_LABELS = 200
-
 # Every text has the empty term once, so its counts are the class sizes and its weights the priors.
 _PRIOR = ""
 
 # Weights are whole millionths, so that a text's score doesn't depend on the order of adding up.
 _UNITS = 1e6
 
+_WEIGHTS = {
+    "term": "STRING",
+    "label": "STRING",
+    "weight": "BIGINT",
+    "unseen": "BIGINT",
+    "n_known": "BIGINT",
+}
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """`labels`, commonest first, and per `term` its log-probability under each as `weights`."""
+    """Log-probabilities, with a row only for a `term` and `label` that occurred together.
 
-    labels: list[str]
-    terms: DataFrame
+    A label's prior row has as `unseen` what a term costs that the label never showed, and a term's
+    `weight` is how much likelier it is than that. `n_known` sums to one over each term's rows.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def train(
@@ -40,38 +47,42 @@ class NaiveBayes:
 
         Without any labelled example, the model predicts `default` for every text.
         """
-        labelled = examples.where(F.col(label).isNotNull())
-        uses = labelled.select(F.col(label).alias("label"), _each_term())
+        spark, labelled = examples.sparkSession, examples.where(F.col(label).isNotNull())
+        uses = labelled.select(_each_term(), F.col(label).alias("label"))
         with scratch_scope():
             counts = materialize(uses.groupBy("term", "label").count(), "term-counts")
-            totals = _smoothed_totals(counts, smoothing) or {default: 1.0}
-            weights = [_weight(name, total, smoothing) for name, total in totals.items()]
-            terms = counts.groupBy("term").agg(F.array(*weights).alias("weights"))
-            write_table(terms, files.join(folder, "terms"))
-        spark = examples.sparkSession
-        files.write_text(spark, files.join(folder, "labels.json"), json.dumps(list(totals)))
+            if counts.isEmpty():
+                counts = spark.createDataFrame([(_PRIOR, default, 1)], counts.schema)
+            write_table(_weights(counts, smoothing), files.join(folder, "weights"))
         return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NaiveBayes":
         """The model that `train` saved in `folder`."""
-        schema = {"term": "STRING", "weights": "ARRAY<BIGINT>"}
-        terms = scan_table(spark, files.join(folder, "terms"), schema)
-        return cls(json.loads(files.read_text(spark, files.join(folder, "labels.json"))), terms)
+        return cls(scan_table(spark, files.join(folder, "weights"), _WEIGHTS))
+
+    def commonest_label(self) -> str:
+        """The label of most examples."""
+        priors = self.weights.where(F.col("term") == _PRIOR)
+        return priors.orderBy(F.desc("weight"), "label").first()["label"]
 
     def predict(self, texts: DataFrame, predicted: str) -> DataFrame:
         """Replace the `terms` of distinct rows by the likeliest label and its `confidence`."""
         kept = [name for name in texts.columns if name != "terms"]
-        classes = range(len(self.labels))
-        scores = F.array(*[F.zeroifnull(F.sum(F.get("weights", n))) for n in classes])
-        best = F.array_max("scores")
-        rivals = sum(F.exp((F.get("scores", n) - best) / _UNITS) for n in classes)
-        winner = F.get(F.lit(self.labels), F.array_position("scores", best).cast("int") - 1)
+        text = Window.partitionBy(*kept)
+        score = F.col("weight") + F.col("unseen") * F.sum("n_known").over(text)
+        odds = F.exp((F.col("score") - F.max("score").over(text)) / _UNITS)
         return (
-            lookup(texts.select(*kept, _each_term()), self.terms, ["term"], "left")
+            lookup(texts.select(*kept, _each_term()), self.weights, ["term"])
+            .groupBy(*kept, "label")
+            .agg(*[F.sum(name).alias(name) for name in ("weight", "unseen", "n_known")])
+            .withColumn("score", score)
+            .withColumn("odds", F.floor(odds * _UNITS**2))
             .groupBy(*kept)
-            .agg(scores.alias("scores"))
-            .select(*kept, winner.alias(predicted), (1 / rivals).alias("confidence"))
+            .agg(
+                F.min_by("label", F.struct(-F.col("score"), "label")).alias(predicted),
+                (_UNITS**2 / F.sum("odds")).alias("confidence"),
+            )
         )
 
 
@@ -79,23 +90,25 @@ def _each_term() -> Column:
     return F.explode(F.concat(F.lit([_PRIOR]), "terms")).alias("term")
 
 
-def _smoothed_totals(counts: DataFrame, smoothing: float) -> dict[str, float]:
-    """Each label's uses of terms, with one pseudo-count per known term; commonest label first."""
+def _weights(counts: DataFrame, smoothing: float) -> DataFrame:
+    def in_units(ratio: Column) -> Column:
+        return F.floor(F.log(ratio) * _UNITS)
+
     n_texts = F.sum(F.when(F.col("term") == _PRIOR, F.col("count")))
     vocabulary = counts.agg(F.count_distinct("term")).scalar()
-    totals = (
+    priors = (
         counts.groupBy("label")
         .agg(n_texts.alias("n_texts"), (F.sum("count") - n_texts).alias("n_uses"))
-        .sort(F.desc("n_texts"), "label")
-        .select("label", F.col("n_uses") + vocabulary * smoothing)
-        .take(MAX_LABELS + 1)
+        .select(
+            F.lit(_PRIOR),
+            "label",
+            in_units(F.col("n_texts") + smoothing),
+            in_units(smoothing / (F.col("n_uses") + vocabulary * smoothing)),
+            F.lit(0),
+        )
     )
-    if len(totals) > MAX_LABELS:
-        raise InvalidInputError(f"the examples have more than {MAX_LABELS} different labels")
-    return dict(totals)
-
-
-def _weight(label: str, total: float, smoothing: float) -> Column:
-    uses = F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) + smoothing
-    share = F.when(F.col("term") == _PRIOR, uses).otherwise(uses / total)
-    return F.floor(F.log(share) * _UNITS)
+    is_first = F.col("label") == F.min("label").over(Window.partitionBy("term"))
+    lift = in_units(1 + F.col("count") / smoothing)
+    terms = counts.where(F.col("term") != _PRIOR)
+    terms = terms.select("term", "label", lift, F.lit(0), is_first.cast("long"))
+    return priors.toDF(*_WEIGHTS).union(terms)

@@ -1,115 +1,139 @@
-"""Themes among the stop reasons that the keyword rules leave unclassified, found without labels."""
-
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    Normalizer,
-    StopWordsRemover,
-)
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+"""Themes among the stop reasons that the keyword rules leave unclassified, found without labels.
+
+Words and themes stay in tables, so neither is limited in number. All weights are whole numbers and
+nothing is drawn at random, so the result doesn't depend on partitioning or on the cluster's size.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import OTHER_REASON
 from trialmill.functions.text import words
+from trialmill.operators.components import connected_components
 from trialmill.operators.joins import lookup
-from trialmill.operators.rows import in_report_order
+from trialmill.operators.ordering import running_totals
+from trialmill.operators.rows import top_per_key
 from trialmill.plans.reasons import CATEGORY, classified_stops
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize, materialize_steps
 
 NO_THEME = "(no recurring words)"
+_UNITS = 1_000_000
+_SHOWN_WORDS = 5
 
 
 def reason_topics(
-    trials: DataFrame, n_topics: int = 40, max_terms: int = 20_000, seed: int = 0
+    trials: DataFrame, n_topics: int | None = None, min_overlap: float = 0.125
 ) -> DataFrame:
     """Each unclassified trial with its topic, and that topic's terms, size and commonest reason.
 
-    Distinct reasons are clustered by k-means on their words. A word weighs the more, the more it
-    is peculiar to unclassified reasons, so phrases that all reasons share, such as "stopped
-    early", make no theme. Topics are numbered from 1 by size; 0 is for reasons without a theme.
+    A word weighs the more, the more it is peculiar to unclassified reasons, so phrases that all
+    reasons share, such as "stopped early", make no theme. Every reason starts in the theme of its
+    heaviest word, and a word belongs to the theme that uses it most. A theme that has `min_overlap`
+    of its weight in another one's words is merged into it, until none is left that has.
+
+    Topics are numbered from 1 by size. 0 is for reasons without a theme and, if `n_topics` is
+    given, for the themes beyond that many.
     """
     stops = classified_stops(trials)
     texts = stops.groupBy("why_stopped", (F.col(CATEGORY) == OTHER_REASON).alias("unclassified"))
-    texts = texts.count().withColumn("words", F.array_distinct(words(F.col("why_stopped"))))
+    texts = texts.count().withColumn("text_id", F.monotonically_increasing_id())
     texts = materialize(texts, "reasons")
-    weights = _term_weights(texts, max_terms)
-    assigned = materialize(_cluster(texts.where("unclassified"), weights, n_topics, seed), "topics")
+    uses = materialize(_weighted_uses(texts), "uses")
+    themes = materialize_steps(trials.sparkSession, "themes", lambda: _themes(uses, min_overlap))
 
+    assigned = texts.where("unclassified").join(themes, "text_id", "left")
+    named = _numbered(assigned, n_topics).join(_described(uses, themes), "theme")
+    assigned = lookup(assigned, named, ["theme"], "left")
+    assigned = materialize(assigned.fillna({"topic_id": 0, "topic_terms": NO_THEME}), "topics")
     commonest = F.struct(-F.col("count"), F.length("why_stopped"), "why_stopped")
-    topics = assigned.groupBy("topic_terms").agg(
+    topics = assigned.groupBy("topic_id").agg(
         F.sum("count").alias("topic_trials"),
         F.min_by("why_stopped", commonest).alias("topic_example"),
     )
-    themeless = F.col("topic_terms") == NO_THEME
-    topics = in_report_order(topics, themeless, F.desc("topic_trials"), "topic_terms")
-    return lookup(lookup(stops, assigned, ["why_stopped"]), topics, ["topic_terms"]).select(
-        "nct_id",
-        "why_stopped",
-        F.when(themeless, 0).otherwise(F.col("row_no")).alias("topic_id"),
-        "topic_terms",
-        "topic_trials",
-        "topic_example",
+    return lookup(lookup(stops, assigned, ["why_stopped"]), topics, ["topic_id"]).select(
+        "nct_id", "why_stopped", "topic_id", "topic_terms", "topic_trials", "topic_example"
     )
 
 
-def _term_weights(texts: DataFrame, max_terms: int) -> dict[str, float]:
-    """The commonest words of unclassified reasons, weighted by how confined to those they are."""
+def _weighted_uses(texts: DataFrame) -> DataFrame:
+    """The recurring words of each unclassified text, which share its trials as their `mass`."""
     stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
     says_nothing = F.col("word").rlike(rf"\A(?:\d+|.|{stop_words})\z")
+    each_word = F.explode(F.array_distinct(words(F.col("why_stopped")))).alias("word")
+    uses = texts.select("text_id", "unclassified", "count", each_word)
+
     inside = F.sum(F.when(F.col("unclassified"), F.col("count")).otherwise(0))
     base_share = texts.agg(inside / (F.sum("count") + 1)).scalar()
-    terms = (
-        texts.select(F.explode("words").alias("word"), "unclassified", "count")
-        .groupBy("word")
+    weights = (
+        uses.groupBy("word")
         .agg(inside.alias("inside"), F.sum("count").alias("overall"))
         .withColumn("excess", (F.col("inside") / F.col("overall") - base_share) / (1 - base_share))
         .where((F.col("inside") >= 2) & (F.col("excess") > 0) & ~says_nothing)
-        .orderBy(F.desc("inside"), "word")
-        .limit(max_terms)
-        .select("word", F.pow("excess", 2) * F.log1p("inside"))
+        .select("word", F.ceil(F.pow("excess", 2) * F.log1p("inside") * _UNITS).alias("weight"))
+    )
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("text_id"))
+    mass = (F.ceil(share * _UNITS) * F.col("count")).alias("mass")
+    return lookup(uses.where("unclassified"), weights, ["word"]).select("text_id", "word", mass)
+
+
+def _themes(uses: DataFrame, min_overlap: float) -> DataFrame:
+    """The `theme` of each text. A theme's id is the lowest hash of the words that it grew from."""
+    themes = _heaviest(uses.withColumn("theme", F.xxhash64("word")), "text_id")
+    while True:
+        centres = materialize(_centres(uses, themes), "centres")
+        owners = materialize(_heaviest(centres, "word"), "owners")
+        merges = materialize(_merges(centres, owners, min_overlap), "merges")
+        if merges.isEmpty():
+            return _heaviest(lookup(uses, owners, ["word"], "left"), "text_id")
+        groups = connected_components(merges)
+        lowest = groups.groupBy("component").agg(F.min("node").alias("merged"))
+        renamed = lookup(groups, lowest, ["component"], "left").withColumnRenamed("node", "theme")
+        owners = lookup(owners, renamed, ["theme"], "left")
+        owners = owners.select("word", F.coalesce("merged", "theme").alias("theme"))
+        themes = _heaviest(lookup(uses, owners, ["word"], "left"), "text_id")
+
+
+def _centres(uses: DataFrame, themes: DataFrame) -> DataFrame:
+    return uses.join(themes, "text_id").groupBy("theme", "word").agg(_mass())
+
+
+def _merges(centres: DataFrame, owners: DataFrame, min_overlap: float) -> DataFrame:
+    """An edge from each theme to the other one whose words it uses most, if it uses them enough."""
+    flows = lookup(centres, owners.toDF("word", "other"), ["word"], "left")
+    borrowed = F.when(F.col("theme") != F.col("other"), F.struct("mass", "other"))
+    return (
+        flows.groupBy("theme", "other")
+        .agg(_mass())
+        .groupBy("theme")
+        .agg(_mass(), F.max(borrowed).alias("most"))
+        .where(F.col("most.mass") >= min_overlap * F.col("mass"))
+        .selectExpr("theme AS node", "most.other")
     )
-    return dict(terms.collect())
-
-
-def _cluster(texts: DataFrame, weights: dict[str, float], n_topics: int, seed: int) -> DataFrame:
-    """The texts and their counts, with the `topic_terms` that describe their cluster."""
-    if not weights:
-        return texts.select("why_stopped", "count", F.lit(NO_THEME).alias("topic_terms"))
-    terms, scale = list(weights), Vectors.dense(list(weights.values()))
-    stages = [
-        CountVectorizerModel.from_vocabulary(terms, "words", "present"),
-        ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ]
-    texts = PipelineModel(stages).transform(texts)
-    with_terms = texts.where(F.array_size(_term_numbers()) > 0)
-    points = materialize(with_terms.groupBy("features").agg(F.sum("count").alias("n")), "points")
 
-    # Unlike the default solver, this one copes with fewer distinct points than clusters.
-    means = KMeans(k=n_topics, weightCol="n", seed=seed, initSteps=4, tol=1e-3, solver="row")
-    model = means.fit(_in_repeatable_order(points))
-    texts, centres = model.transform(texts), model.clusterCenters()
 
-    # K-means also puts the texts that resemble nothing into some cluster. They have no theme.
-    label = F.get(F.lit([_describe(centre, terms) for centre in centres]), "prediction")
-    described = F.when(F.arrays_overlap("words", F.split(label, ", ")), label).otherwise(NO_THEME)
-    return texts.select("why_stopped", "count", described.alias("topic_terms"))
+def _heaviest(rows: DataFrame, key: str) -> DataFrame:
+    """For each key, the `theme` with the most of its mass."""
+    masses = rows.groupBy(key, "theme").agg(_mass())
+    return masses.groupBy(key).agg(F.max(F.struct("mass", "theme"))["theme"].alias("theme"))
 
 
-def _term_numbers() -> Column:
-    return F.unwrap_udt("features")["indices"]
+def _mass() -> Column:
+    return F.sum("mass").alias("mass")
 
 
-def _in_repeatable_order(points: DataFrame) -> DataFrame:
-    """The seeded start draws by position, so positions must follow from the points alone."""
-    n_tasks = points.sparkSession.sparkContext.defaultParallelism
-    return points.repartition(n_tasks, _term_numbers()).sortWithinPartitions(_term_numbers())
+def _numbered(assigned: DataFrame, n_topics: int | None) -> DataFrame:
+    sizes = assigned.dropna(subset="theme").groupBy("theme").agg(F.sum("count").alias("n"))
+    by_size = F.struct(-F.col("n"), "theme")
+    numbered = running_totals(sizes.withColumn("one", F.lit(1)), [], by_size, ["one"])
+    numbered = numbered.select("theme", F.col("running_one").cast("int").alias("topic_id"))
+    return numbered if n_topics is None else numbered.where(F.col("topic_id") <= n_topics)
 
 
-def _describe(centre: np.ndarray, terms: list[str], n_shown: int = 5) -> str:
-    heaviest = (-centre.round(9)).argsort(kind="stable")[:n_shown]
-    return ", ".join(terms[n] for n in heaviest if centre[n] >= centre[heaviest[0]] / 5)
+def _described(uses: DataFrame, themes: DataFrame) -> DataFrame:
+    order = [F.desc("mass"), "word"]
+    leading = top_per_key(_centres(uses, themes), ["theme"], order, _SHOWN_WORDS, "place")
+    is_telling = 5 * F.col("mass") >= F.max("mass").over(Window.partitionBy("theme"))
+    leading = leading.withColumn("is_telling", is_telling).where("is_telling")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("topic_terms"))

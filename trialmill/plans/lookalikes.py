@@ -1,8 +1,11 @@
 """Trials that resemble each other: double registrations, and precedents for ongoing trials."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmill.concurrency import run_together
 from trialmill.domain import AREA
 from trialmill.functions.arrays import sliding
 from trialmill.functions.text import WORD_CHARACTER, words
@@ -15,13 +18,17 @@ from trialmill.functions.trials import (
     stop_reason_category,
 )
 from trialmill.operators.joins import lookup
-from trialmill.operators.matching import best_matches, facet_key, subset_keys
+from trialmill.operators.matching import best_matches, facet_key
+from trialmill.operators.rows import top_per_key
 from trialmill.operators.set_similarity import similar_pairs
-from trialmill.sources.scratch import materialize
+from trialmill.sources.scratch import materialize, materialize_steps
 
-_CONDITION_LEVELS = ["same area", "shared condition", "same conditions"]
-_N_KEY_TERMS = 3
+_CONDITION_LEVELS = ["other area", "same area", "shared condition", "same conditions"]
 _DESIGN_LEVELS = ["other phase", "same phase", "same phase and size"]
+# What title, conditions and design count for in the similarity of two trials.
+_TITLE_WEIGHT, _CONDITION_WEIGHT, _DESIGN_WEIGHT = 0.45, 0.4, 0.15
+# Titles are searched by how far their terms agree when both are put in each of several orders.
+_SKETCH_ORDERS, _SKETCH_DEPTHS = 5, (1, 2, 3)
 
 
 def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -40,13 +47,14 @@ def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> Data
     )
 
 
-def comparable_closed_trials(trials: DataFrame, limit: int = 5) -> DataFrame:
-    """For each ongoing trial, the most similar closed trials and how they ended.
+def comparable_closed_trials(trials: DataFrame, limit: int = 5, shortlist: int = 15) -> DataFrame:
+    """For each ongoing trial, the most similar closed trials found, and how they ended.
 
-    Conditions matter most: the same set, then any in common, then just the same area. Next comes
-    the design, by phase and then size, and then how many of the titles' three most telling terms
-    agree. `similarity` puts that order on a scale from 0 to 1. Among equals the trial that ended
-    last comes first. `comparable_stop_rate` is over a trial's listed matches.
+    `similarity`, from 0 to 1, weighs together title, conditions and design. `title_similarity` is
+    the share of all terms in either title that both have, a term counting the more the rarer it
+    is. Two searches over all closed trials each put a `shortlist` forward for scoring: one for the
+    closest titles, equal ones first, and one for the closest conditions and design. Among equals
+    the trial that ended last comes first. `comparable_stop_rate` is over a trial's listed matches.
     """
     ending = {
         "comparable_status": F.col("overall_status"),
@@ -54,73 +62,136 @@ def comparable_closed_trials(trials: DataFrame, limit: int = 5) -> DataFrame:
         "comparable_stop_reason": F.when(is_stopped(), stop_reason_category()),
         "comparable_duration_months": F.col("duration_months"),
     }
-    profiles = trials.where(is_closed() | is_ongoing()).select(
+    names = F.sort_array(F.coalesce(condition_names(), F.array()))
+    profiles = trials.where((is_closed() | is_ongoing()) & F.col("nct_id").isNotNull()).select(
         "nct_id",
         is_closed().alias("is_closed"),
         F.col("completion_date_parsed").alias("ended"),
-        F.struct(AREA, F.sort_array(condition_names()).alias("names")).alias("conditions"),
-        F.array_except(_terms("brief_title"), _terms("conditions")).alias("terms"),
+        F.struct(AREA, names.alias("names")).alias("conditions"),
         F.struct("phase_clean", enrollment_bucket().alias("size")).alias("design"),
-        *[value.alias(name) for name, value in ending.items()],
-    )
-    profiles = materialize(profiles.where(F.col("nct_id").isNotNull()), "profiles")
-    facets = _facets()
-    keyed = profiles.join(_key_terms(profiles), "nct_id", "left")
-    keyed = materialize(keyed.select("nct_id", "is_closed", "ended", *facets), "facets")
-    matches = best_matches(
-        keyed.where("NOT is_closed").selectExpr("nct_id AS seeker", *facets),
-        keyed.where("is_closed").select("nct_id", "ended", *facets),
-        facets,
-        [F.desc_nulls_last("ended"), "nct_id"],
-        limit,
+        F.struct(*[value.alias(name) for name, value in ending.items()]).alias("ending"),
+        "brief_title",
     )
-    best = _points(len(_CONDITION_LEVELS) - 1, len(_DESIGN_LEVELS) - 1, _N_KEY_TERMS)
-    stop_rate = F.avg("comparable_terminated_flag").over(Window.partitionBy("seeker"))
-    endings = profiles.where("is_closed").select("nct_id", *ending)
-    return lookup(matches, endings, ["nct_id"]).select(
+    profiles = materialize_steps(trials.sparkSession, "profiles", lambda: _with_titles(profiles))
+    search = partial(_candidates, profiles, max(shortlist, limit))
+    pairs = materialize_steps(trials.sparkSession, "pairs", search)
+
+    described = profiles.withColumn("b", F.struct("conditions", "design", "title.weights"))
+    pairs = lookup(pairs, described.select("nct_id", "ended", "ending", "b"), ["nct_id"])
+    pairs = pairs.join(described.selectExpr("nct_id AS seeker", "b AS a"), "seeker")
+    order = [F.desc("similarity"), F.desc_nulls_last("ended"), "nct_id"]
+    closeness = _closeness(F.col("a"), F.col("b"))
+    scored = pairs.withColumns(closeness).drop("a", "b")
+    stop_rate = F.avg("ending.comparable_terminated_flag").over(Window.partitionBy("seeker"))
+    return top_per_key(scored, ["seeker"], order, limit, "match_rank").select(
         F.col("seeker").alias("nct_id"),
         "match_rank",
         F.col("nct_id").alias("comparable_nct_id"),
-        (_points(*map(F.col, facets)) / best).alias("similarity"),
-        F.get(F.lit(_CONDITION_LEVELS), "conditions").alias("condition_match"),
-        F.get(F.lit(_DESIGN_LEVELS), "design").alias("design_match"),
-        F.col("title").alias("shared_title_terms"),
-        *ending,
+        *closeness,
+        "ending.*",
         stop_rate.alias("comparable_stop_rate"),
     )
 
 
-def _facets() -> dict[str, Column]:
-    names = F.coalesce("conditions.names", F.array())
+def _with_titles(profiles: DataFrame) -> DataFrame:
+    """Turn `brief_title` into `title`: the `weights` of all of its terms, and its facet `keys`."""
+    profiles = materialize(profiles, "profiles")
+    # Hyphenated words, such as drug codes, stay whole.
+    pattern = F.lit(f"{WORD_CHARACTER}[{WORD_CHARACTER}-]*")
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("brief_title"), pattern, 0))
+    uses = profiles.select("nct_id", "is_closed", F.explode(terms).alias("term"))
+    uses = uses.withColumn("term", F.xxhash64("term"))
+    rarities = uses.groupBy("term").agg(
+        F.ceil(1_000 * F.log1p(profiles.count() / F.count("*"))).alias("weight"),
+        (F.bool_or("is_closed") & ~F.bool_and("is_closed")).alias("can_match"),
+    )
+    weighted = F.struct("term", "weight")
+    titles = (
+        lookup(uses, materialize(rarities, "rarities"), ["term"], "left")
+        .groupBy("nct_id")
+        .agg(
+            F.sort_array(F.collect_list(weighted)).alias("weights"),
+            F.sort_array(F.collect_list(F.when(F.col("can_match"), weighted))).alias("matchable"),
+        )
+    )
+    sketches = F.array(*[_sketch(F.col("matchable"), seed) for seed in range(_SKETCH_ORDERS)])
+    title = F.struct(F.coalesce("weights", F.array()).alias("weights"), _title_keys().alias("keys"))
+    titled = profiles.drop("brief_title").join(titles, "nct_id", "left")
+    titled = titled.withColumn("sketches", sketches).withColumn("title", title)
+    return titled.drop("weights", "matchable", "sketches")
+
+
+def _sketch(terms: Column, seed: int) -> Column:
+    """The terms in the order of a race that rare ones tend to win, and with seed 0 always do.
+
+    Two titles have the same winner about as often as their weighted terms overlap.
+    """
+
+    def finish(term: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), term["term"]), 12) + 0.5) / 2.0**52
+        luck = -F.log(uniform) if seed else F.lit(1.0)
+        return F.struct((luck / term["weight"]).alias("time"), term["term"].alias("term"))
+
+    return F.sort_array(F.transform(terms, finish))["term"]
+
+
+def _title_keys() -> Column:
+    """Titles agree on the first terms of a sketch, on all that could match, or on every one."""
+    partial_keys = [
+        facet_key(depth, F.lit(seed), F.slice(F.get("sketches", seed), 1, depth))
+        for seed in range(_SKETCH_ORDERS)
+        for depth in _SKETCH_DEPTHS
+    ]
+    keys = F.array(*partial_keys, facet_key(8, "matchable"), facet_key(9, "weights"))
+    return F.when(F.array_size("matchable") > 0, keys).otherwise(F.array())
+
+
+def _candidates(profiles: DataFrame, limit: int) -> DataFrame:
+    """Pairs of an ongoing `seeker` and a closed `nct_id` from both searches."""
+    names = F.col("conditions.names")
     whole_set = F.when(F.array_size(names) > 0, facet_key(2, names))
     each_name = F.transform(names, lambda name: facet_key(1, name))
-    return {
+    traits = {
         "conditions": F.concat(F.array(facet_key(0, f"conditions.{AREA}"), whole_set), each_name),
         "design": F.array(facet_key(0), facet_key(1, "design.phase_clean"), facet_key(2, "design")),
-        "title": subset_keys("title", _N_KEY_TERMS),
     }
+    keyed = profiles.withColumn("title", F.col("title.keys"))
+
+    def search(facets: dict[str, Column]) -> DataFrame:
+        seekers = keyed.where("NOT is_closed").selectExpr("nct_id AS seeker", *facets)
+        offers = keyed.where("is_closed").select("nct_id", "ended", *facets)
+        latest_first = [F.desc_nulls_last("ended"), "nct_id"]
+        matches = best_matches(seekers, offers, facets, latest_first, limit)
+        return matches.select("seeker", "nct_id")
+
+    by_title, by_traits = run_together(
+        profiles.sparkSession,
+        partial(search, {"title": F.col("title"), **traits}),
+        partial(search, {**traits, "title": F.array_append("title", facet_key(0))}),
+    )
+    return by_title.union(by_traits).distinct()
 
 
-def _points(conditions: Column | int, design: Column | int, title: Column | int) -> Column | int:
-    """A score in which one level of a facet outweighs all later facets together."""
-    return (conditions * len(_DESIGN_LEVELS) + design) * (_N_KEY_TERMS + 1) + title
-
-
-def _terms(column: str) -> Column:
-    """Lower-case words, with hyphenated ones such as drug codes kept whole."""
-    text = F.lower(F.coalesce(column, F.lit("")))
-    return F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}[{WORD_CHARACTER}-]*"), 0)
+def _closeness(a: Column, b: Column) -> dict[str, Column]:
+    def total(terms: Column) -> Column:
+        return F.aggregate(terms["weight"], F.lit(0).cast("long"), lambda sum_, one: sum_ + one)
 
+    def agree(trait: str, field: str) -> Column:
+        return a[trait][field].eqNullSafe(b[trait][field]).cast("int")
 
-def _key_terms(profiles: DataFrame) -> DataFrame:
-    """As `title`, each trial's rarest terms among those used by ongoing and by closed trials."""
-    uses = profiles.select("nct_id", "is_closed", F.explode("terms").alias("term"))
-    shared = (
-        uses.groupBy("term")
-        .agg(F.count("*").alias("n_titles"), F.count_if("is_closed").alias("n_closed"))
-        .where(F.col("n_closed").between(1, F.col("n_titles") - 1))
-    )
-    by_rarity = F.sort_array(F.collect_list(F.struct("n_titles", "term")))
-    rarest = F.sort_array(F.slice(by_rarity["term"], 1, _N_KEY_TERMS))
-    rated = lookup(uses, materialize(shared, "shared-terms"), ["term"])
-    return rated.groupBy("nct_id").agg(rarest.alias("title"))
+    shared = F.array_intersect(a["weights"], b["weights"])
+    either = total(a["weights"]) + total(b["weights"]) - total(shared)
+    title = F.zeroifnull(F.try_divide(total(shared), either))
+    overlap = F.arrays_overlap(a["conditions"]["names"], b["conditions"]["names"])
+    by_area = agree("conditions", AREA)
+    conditions = F.when(overlap, 2 + agree("conditions", "names")).otherwise(by_area)
+    design = agree("design", "phase_clean") * (1 + agree("design", "size"))
+    return {
+        "similarity": _TITLE_WEIGHT * title
+        + _CONDITION_WEIGHT * (conditions / (len(_CONDITION_LEVELS) - 1))
+        + _DESIGN_WEIGHT * (design / (len(_DESIGN_LEVELS) - 1)),
+        "title_similarity": title,
+        "shared_title_terms": F.array_size(shared),
+        "condition_match": F.get(F.lit(_CONDITION_LEVELS), conditions),
+        "design_match": F.get(F.lit(_DESIGN_LEVELS), design),
+    }
