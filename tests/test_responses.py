@@ -21,6 +21,8 @@ def test_a_good_body_is_exactly_one_json_object(spark):
     corrupt = [None, "", " ", "null", "7", '""', "[]", "[{}]", '{"studies": [{}']
     corrupt += ["{}{}", "{},{}", "{} x", "{}]", "{}]}"]
     corrupt += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 01}', '{"a": "\n"}']
+    corrupt += [f'{{}},{{"_closing_frame":{value}}}]}} junk' for value in ("true", '"0"')]
+    good += ['{"_closing_frame": [1]}']
     verdicts = decode(spark, [response_row(1, body=body) for body in good + corrupt])
     expected = dict.fromkeys(good, "good") | dict.fromkeys(corrupt, "corrupt_body")
     assert by_key(verdicts, "body", "verdict") == expected
@@ -78,3 +80,15 @@ def test_drift_tells_null_from_absent_and_counts_a_study_once(spark):
         ("", "object", 1),
         (".B", "boolean", 1),
     }
+
+
+def test_drift_has_no_depth_limit_and_is_not_fooled_by_text(spark):
+    deep = {"k1": -1.5e300}
+    for _ in range(11):
+        deep = [deep]
+    study = {"deep": deep, 'a": 1 \\': '{"b": [1]}\\', "t": "true", "long": '\\"' * 200_000}
+    body = json.dumps({"studies": [study]}, indent=1)
+    drift = responses.schema_drift(frame(spark, "api_responses", [response_row(1, body=body)]))
+    expected = {"deep" + "[]" * n: "array" for n in range(11)}
+    expected |= {"deep" + "[]" * 11: "object", "deep" + "[]" * 11 + ".k1": "number"}
+    assert by_key(drift, "path", "json_type") == expected | dict.fromkeys(list(study)[1:], "string")

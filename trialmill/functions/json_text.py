@@ -2,7 +2,7 @@
 
 Spark's `from_json` stops after the first value, so it takes `{} junk` for an empty object. Here
 the text is framed as the first of two array elements, and the closing frame is only reached in
-its place if the text was exactly one value.
+its place if the text was exactly one value. It holds a hash of the text, so no text can forge it.
 """
 
 from pyspark.sql import Column
@@ -19,8 +19,9 @@ _STRICT = {
 
 def decode_framed(text: Column, schema: Schema) -> Column:
     """Parse the text once. Keep the result as a column and read it with the functions below."""
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_closing_frame":true}]}'))
-    fields = ddl({**schema, "_closing_frame": "BOOLEAN"})
+    closing = F.concat(F.lit(',{"_closing_frame":"'), _seal(text), F.lit('"}]}'))
+    framed = F.concat(F.lit('{"items":['), text, closing)
+    fields = ddl({**schema, "_closing_frame": "STRING"})
     return F.from_json(framed, f"items ARRAY<STRUCT<{fields}>>, failure STRING", _STRICT)
 
 
@@ -35,15 +36,19 @@ def is_one_object(text: Column, decoded: Column) -> Column:
     A failed decode may be due to a retyped field only, so just those texts are parsed again
     without a schema to check their syntax.
     """
-    return _is_intact(decoded) | _is_intact(decode_framed(text, {}))
+    return _is_intact(text, decoded) | _is_intact(text, decode_framed(text, {}))
 
 
-def _is_intact(decoded: Column) -> Column:
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _is_intact(text: Column, decoded: Column) -> Column:
     items = decoded["items"]
     intact = (
         decoded["failure"].isNull()
         & (F.array_size(items) == 2)
         & F.get(items, 0).isNotNull()
-        & F.get(items, 1)["_closing_frame"]
+        & (F.get(items, 1)["_closing_frame"] == _seal(text))
     )
     return intact.eqNullSafe(True)

@@ -1,57 +1,88 @@
-"""The key paths and types that occur in JSON documents of unknown depth."""
+"""The key paths and types that occur in JSON documents of unknown depth.
 
-import json
+Records with different values mostly have the same skeleton: the record with every string emptied
+and every number zeroed. Records are counted by skeleton, and only the distinct skeletons are taken
+apart, one level at a time until nothing is left.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
+from trialmill.functions.labels import recode
+from trialmill.sources.scratch import materialize, materialize_steps
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRINGS_AND_BLANKS = rf'("{_STRING_BODY}")\s*+(:)|("){_STRING_BODY}(")|\s++'
+_UP_TO_A_NUMBER = rf'\G(?<before>(?:"{_STRING_BODY}"|[^"\d-]++)*+)[-\d][\d.eE+-]*+'
+
+# The JSON type that each first character of a skeleton stands for.
+_TYPE_NAMES = {
+    "{": "object",
+    "[": "array",
+    "": "string",
+    "0": "number",
+    "t": "boolean",
+    "f": "boolean",
+}
 
 
 def count_paths(documents: DataFrame, text: str, records_key: str, seen_at: str) -> DataFrame:
     """Per `path` and `json_type`: `n_records` that have it, `first_seen` and `last_seen`.
 
-    Each text is a JSON object that lists its records under `records_key`. A path joins the keys
-    from a record's root with dots and marks list elements with `[]`. Spark's functions can't
-    recurse, so tasks walk the documents and pass on one count per path and batch.
+    Each text is a JSON object that lists its records under `records_key`, and rows that agree in
+    all other columns are copies. A path joins the keys from a record's root with dots and marks
+    list elements with `[]`.
     """
+    others = [name for name in documents.columns if name != text]
+    listed = F.from_json(_skeleton(F.col(text)), f"{records_key} ARRAY<STRING>")[records_key]
+    shape = F.xxhash64("value").alias("shape")
+    span = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
 
-    def count_batches(batches):
-        def shape(record):
-            found, pending = set(), [(None, record)]
-            for path, value in pending:
-                found.add((path, type(value)))
-                if type(value) is dict:
-                    prefix = "" if path is None else f"{path}."
-                    pending += [(prefix + key, inner) for key, inner in value.items()]
-                elif type(value) is list:
-                    pending += [(f"{path or ''}[]", inner) for inner in value]
-            return frozenset(found)
-
-        for batch in batches:
-            shapes = {}
-            for document, time in zip(batch[text], batch[seen_at].to_pylist()):
-                for record in json.loads(document.as_py(), parse_int=float)[records_key]:
-                    n, first, last = shapes.get(key := shape(record), (0, time, time))
-                    shapes[key] = (n + 1, min(first, time), max(last, time))
-            rows = [
-                {"path": path, "json_type": _TYPE_NAMES.get(kind, "null"), "n": n, "span": span}
-                for found, (n, *span) in shapes.items()
-                for path, kind in found
-                if path is not None
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    schema = "path STRING, json_type STRING, n BIGINT, span ARRAY<TIMESTAMP_NTZ>"
-    return (
-        documents.select(text, seen_at)
-        .mapInArrow(count_batches, schema)
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("n").alias("n_records"),
-            F.min(F.array_min("span")).alias("first_seen"),
-            F.max(F.array_max("span")).alias("last_seen"),
+    def steps() -> DataFrame:
+        records = documents.select(*others, F.posexplode(listed).alias("pos", "value"))
+        records = materialize(records, "skeletons")
+        counts = (
+            records.select(*others, "pos", shape)
+            .distinct()
+            .withColumns({"first_seen": F.col(seen_at), "last_seen": F.col(seen_at)})
+            .groupBy("shape")
+            .agg(F.count("*").alias("n_records"), *span)
+        )
+        return (
+            _paths(records.select("value").distinct().select(shape, "value"))
+            .join(counts, "shape")
+            .groupBy("path", "json_type")
+            .agg(F.sum("n_records").alias("n_records"), *span)
         )
-    )
+
+    return materialize_steps(documents.sparkSession, "paths", steps)
+
+
+def _skeleton(text: Column) -> Column:
+    emptied = F.regexp_replace(text, _STRINGS_AND_BLANKS, "$1$2$3$4")
+    return F.regexp_replace(emptied, _UP_TO_A_NUMBER, "${before}0")
+
+
+def _paths(skeletons: DataFrame) -> DataFrame:
+    """The distinct `path` and `json_type` of all that lies within each `shape`."""
+    level, levels = skeletons.withColumn("path", F.lit(None).cast("string")), []
+    opening = F.left("value", F.lit(1))
+    while not levels or not level.where(opening.isin("{", "[")).isEmpty():
+        members = F.transform(
+            F.map_entries(F.from_json("value", "MAP<STRING, STRING>")),
+            lambda member: _child(F.concat_ws(".", "path", member["key"]), member["value"]),
+        )
+        elements = F.transform(
+            F.array_distinct(F.from_json("value", "ARRAY<STRING>")),
+            lambda element: _child(F.concat_ws("", "path", F.lit("[]")), element),
+        )
+        children = F.when(opening == "{", members).when(opening == "[", elements)
+        levels.append(level := materialize(level.select("shape", F.inline(children)), "level"))
+    json_type = recode(opening, _TYPE_NAMES, "null").alias("json_type")
+    return reduce(DataFrame.union, levels).select("shape", "path", json_type).distinct()
+
+
+def _child(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))

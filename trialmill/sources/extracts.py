@@ -1,7 +1,5 @@
 """Raw CSV extracts from other collection runs, whose files and records can't be trusted."""
 
-import uuid
-from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +7,10 @@ from pyspark.sql import functions as F
 
 from trialmill.operators.joins import lookup
 from trialmill.schemas import RAW_TRIALS, ddl
-from trialmill.sources import files
+from trialmill.sources import files, small_files
 from trialmill.sources.exchange import CSV_DIALECT
 from trialmill.sources.scratch import materialize
 
-_TASK_BYTES = 64 << 20
-
 
 class Extracts(NamedTuple):
     """Accepted `records` with their file_id, and `rejects` with their file, reason and text."""
@@ -24,26 +20,8 @@ class Extracts(NamedTuple):
 
 
 def land_extracts(extracts: DataFrame, folder: str) -> None:
-    """Have the executors write each row's `content` as a file whose path holds its `file_id`."""
-    spark = extracts.sparkSession
-    files.make_folder(spark, folder)
-    contents = extracts.select("file_id", "content")
-    scheme, _, mounted_path = files.qualified(spark, folder).partition(":")
-    if scheme != "file":
-        contents.write.partitionBy("file_id").mode("append").text(folder)
-        return
-
-    # Spark can only name a file by giving it a folder of its own. On a mounted share, writing
-    # the files directly is many times faster, and a repeated task just writes the same bytes.
-    def write_files(batches):
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                draft = Path(mounted_path, f"_draft-{uuid.uuid4().hex}")
-                draft.write_bytes(content.as_buffer().to_pybytes() or b"\n")
-                draft.replace(draft.with_name(f"file_id={file_id}.csv"))
-            yield batch.select(["file_id"])
-
-    contents.mapInArrow(write_files, "file_id BIGINT").write.save(format="noop", mode="append")
+    """Write each row's `content` as a file whose path holds its `file_id`."""
+    small_files.write_each(extracts.select("file_id", "content"), ["file_id"], folder)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> Extracts:
@@ -54,23 +32,21 @@ def read_extracts(spark: SparkSession, folder: str) -> Extracts:
     file's name, or the one that `land_extracts` put into its path.
     """
     files.require(spark, folder, "folder of CSV extracts")
-    # Spark would start a task for every 32 files, however small they are.
-    n_tasks = files.size_in_bytes(spark, folder) // _TASK_BYTES
-    n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
-    parsed = materialize(_parse_records(spark, folder).coalesce(n_tasks), "extract-records")
+    n_tasks = small_files.task_count(spark, folder)
+    lines = _read_lines(spark, folder)
+    parsed = materialize(_parse_records(lines).coalesce(n_tasks), "extract-records")
     headers = parsed.groupBy("file").agg(
         F.min("line_no").alias("header_no"), F.min_by("is_header", "line_no").alias("accepted")
     )
     body = lookup(parsed, headers.where("accepted").select("*", _file_id()), ["file"])
     body = body.where(F.col("line_no") > F.col("header_no"))
 
-    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    listed = listed.select(F.col("_metadata.file_path").alias("file")).coalesce(n_tasks)
-    file_reason = F.when(F.col("accepted").isNull(), "empty_file").otherwise("wrong_header")
+    empty = small_files.unread(lines, headers.selectExpr("file AS file_path"))
     bad_files = (
-        listed.join(headers, "file", "left")
-        .where(~F.col("accepted").eqNullSafe(True))
-        .select(_file_id(), "file", file_reason.alias("reason"))
+        headers.where(~F.col("accepted").eqNullSafe(True))
+        .selectExpr("file", "'wrong_header' AS reason")
+        .union(empty.selectExpr("file_path", "'empty_file'"))
+        .select(_file_id(), "file", "reason")
     )
     bad_records = body.where(F.col("overlong").isNotNull()).selectExpr(
         "file_id", "file", "'too_many_fields' AS reason", "overlong AS record"
@@ -87,24 +63,28 @@ def _file_id() -> Column:
     return F.coalesce(landed, named).alias("file_id")
 
 
-def _parse_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record with its `file`, a `line_no` that rises within it, and its text if overlong.
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record's fields and, in `misfit`, its text.
 
-    Spark would guess one line ending per file and rewrite those inside quotes. Splitting at LF
-    keeps them and allows a mix, and leaves the CR of a CRLF to be cut from the last field.
+    Spark gives the text only of a record with the wrong number of fields, so one too many are asked
+    for. It would also guess one line ending per file and rewrite those inside quotes. Splitting at
+    LF keeps them and allows a mix, and leaves the CR of a CRLF to be cut from the last field.
     """
-    lines = spark.read.option("inputBufferSize", 1 << 16).csv(
+    return spark.read.option("inputBufferSize", 1 << 16).csv(
         folder,
-        ddl({**RAW_TRIALS, "misfit": "STRING"}),
+        ddl({**RAW_TRIALS, "surplus": "STRING", "misfit": "STRING"}),
         multiLine=True,
         lineSep="\n",
         columnNameOfCorruptRecord="misfit",
         recursiveFileLookup=True,
         **CSV_DIALECT,
     )
-    # Only a record with the wrong number of fields comes with its text, in `misfit`.
+
+
+def _parse_records(lines: DataFrame) -> DataFrame:
+    """Every record with its `file`, a `line_no` that rises within it, and its text if overlong."""
     commas = F.length(F.regexp_replace("misfit", '"[^"]*+"|[^,"]++', ""))
-    ends_quoted = F.col("misfit").endswith('"').eqNullSafe(True)
+    ends_quoted = F.col("misfit").rlike(r'"\r?\z').eqNullSafe(True)
     n_fields, width = F.col("n_fields"), len(RAW_TRIALS)
     last = F.get(F.array(*RAW_TRIALS), n_fields - 1)
     ends_in_cr = last.endswith("\r") & ~ends_quoted
@@ -112,14 +92,15 @@ def _parse_records(spark: SparkSession, folder: str) -> DataFrame:
         F.expr(f"if(cr_field = {place}, without_cr, {name}) AS {name}")
         for place, name in enumerate(RAW_TRIALS, start=1)
     ]
-    overlong = F.when(n_fields > width, F.col("misfit")).alias("overlong")
+    text = F.coalesce("misfit", F.to_csv(F.struct(*RAW_TRIALS, "surplus"), CSV_DIALECT))
+    overlong = F.when(n_fields > width, text).alias("overlong")
     is_header = F.isnull("overlong") & (F.array(*RAW_TRIALS) == F.lit(list(RAW_TRIALS)))
     return (
         lines.withColumns(
             {
                 "file": F.col("_metadata.file_path"),
                 "line_no": F.monotonically_increasing_id(),
-                "n_fields": F.coalesce(commas + 1, F.lit(width)),
+                "n_fields": F.coalesce(commas, F.lit(width)) + 1,
             }
         )
         .withColumns(

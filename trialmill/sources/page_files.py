@@ -1,44 +1,47 @@
-"""The landing folder of JSON pages, with a subfolder per area.
-
-A collector lands one file per page. Spark lands bundles instead, because millions of small files
-cost more to list and open than to read. Both readers fail on a page that they can't decode
-rather than lose its studies, and return pull_id, area, page_no, studies and next_page_token.
-"""
+"""The landing folder of JSON pages: one file per page, in folders `area=…/pull_id=…/page_no=…`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialmill.errors import InvalidInputError
+from trialmill.functions.json_text import decode_framed, framed_object, is_one_object
+from trialmill.operators.rows import with_computed_once
 from trialmill.schemas import PAGE_BODY, ddl
-from trialmill.sources import files
-
-# Bodies may span lines, so bundles use the record separator of RFC 7464, which JSON can't contain.
-_RECORD_SEPARATOR = "\x1e"
-_PAGE_KEY = "pull_id BIGINT, area STRING, page_no INT"
+from trialmill.sources import files, small_files
+from trialmill.sources.scratch import materialize
 
+_FOLDERS = {"area": "STRING", "pull_id": "BIGINT", "page_no": "INT"}
 
-def write_page_bundles(pages: DataFrame, folder: str) -> None:
-    """Land each page's unchanged `body`, wrapped with its pull and number, in a new folder."""
-    record = F.format_string('{"pull_id":%s,"page_no":%s,"page":%s}', "pull_id", "page_no", "body")
-    writer = pages.select("area", record).write.partitionBy("area")
-    writer.text(folder, lineSep=_RECORD_SEPARATOR)
 
-
-def read_page_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what `write_page_bundles` landed. Large bundles are split over tasks."""
-    files.require(spark, folder, "landing folder")
-    schema = f"{_PAGE_KEY}, page STRUCT<{ddl(PAGE_BODY)}>"
-    records = spark.read.json(folder, schema, lineSep=_RECORD_SEPARATOR, mode="FAILFAST")
-    return _as_pages(records.select("pull_id", "area", "page_no", "page.*"))
+def write_page_files(pages: DataFrame, folder: str) -> None:
+    """Land each page's unchanged `body` in a new folder, as a collector does."""
+    small_files.write_each(pages.select(*_FOLDERS, "body"), list(_FOLDERS), folder)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read bodies saved one per file, in folders `area=…/pull_id=…/page_no=…`."""
-    files.require(spark, folder, "landing folder")
-    schema = f"{ddl(PAGE_BODY)}, {_PAGE_KEY}"
-    return _as_pages(spark.read.json(folder, schema, multiLine=True, mode="FAILFAST"))
-
+    """Each file's pull_id, area, page_no, studies and next_page_token.
 
-def _as_pages(bodies: DataFrame) -> DataFrame:
-    return bodies.selectExpr(
-        "pull_id", "area", "page_no", "studies", "nextPageToken AS next_page_token"
+    A file that is not exactly one JSON object in UTF-8, or that lies outside the folders, fails the
+    read by name, so that no page's studies are lost unnoticed.
+    """
+    files.require(spark, folder, "landing folder")
+    listed = spark.read.schema(ddl({"value": "STRING", **_FOLDERS})).text(folder, wholetext=True)
+    bodies = listed.select(*_FOLDERS, "value", "_metadata.file_path")
+    bodies = bodies.coalesce(small_files.task_count(spark, folder))
+
+    body, parsed = F.col("value"), F.col("parsed")
+    is_placed = F.array_size(F.array_compact(F.array(*map(F.length, _FOLDERS)))) == len(_FOLDERS)
+    pages = with_computed_once(bodies, "parsed", decode_framed(body, PAGE_BODY)).select(
+        "pull_id",
+        "area",
+        "page_no",
+        framed_object(parsed)["studies"].alias("studies"),
+        framed_object(parsed)["nextPageToken"].alias("next_page_token"),
+        "file_path",
+        (is_placed & F.is_valid_utf8(body) & is_one_object(body, parsed)).alias("is_page"),
     )
+    pages = materialize(pages, "pages")
+    undecoded = pages.where("NOT is_page").select("file_path")
+    if damaged := undecoded.union(small_files.unread(listed, pages.select("file_path"))).first():
+        raise InvalidInputError(f"{damaged.file_path} is not one JSON page in its page's folder")
+    return pages.drop("file_path", "is_page")
