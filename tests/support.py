@@ -4,6 +4,7 @@ import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -128,6 +129,23 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(spark, action):
+    """How many rows the action's tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def read_by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    newest, _ = next(read_by_stage(), (-1, 0))
+    action()
+    return sum(rows for _, rows in takewhile(lambda stage: stage[0] > newest, read_by_stage()))
+
+
 @contextmanager
 def failing_once(owner, step):
     """Expect the block to break off just after the named step has first done its work."""

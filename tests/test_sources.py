@@ -92,6 +92,8 @@ def test_extracts_are_checked_file_by_file_and_record_by_record(spark, tmp_path)
         "raw_3.csv": "\n",
         "file_id=4/part-77.txt": f"{HEADER}\nE\n",
         "raw_5.csv": HEADER,
+        "raw_6.csv": f'{HEADER}\nF{"," * 12}"x\r"\nG{"," * 12}"y\r"\r\nH{"," * 12}z\r\n',
+        "raw_7.csv": "",
     }
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -99,14 +101,15 @@ def test_extracts_are_checked_file_by_file_and_record_by_record(spark, tmp_path)
     records, rejects = read_extracts(spark, str(tmp_path))
     assert_same_rows(
         records.select("file_id", "nct_id", "brief_title", "lead_sponsor_class").collect(),
-        [(1, "A", 'x\r\n"y"', None), (1, "C", None, " z "), (4, "E", None, None)],
+        [(1, "A", 'x\r\n"y"', None), (1, "C", None, " z "), (4, "E", None, None)]
+        + [(6, "F", None, "x\r"), (6, "G", None, "y\r"), (6, "H", None, "z")],
     )
-    reasons = {1: "too_many_fields", 2: "wrong_header", 3: "empty_file"}
-    assert by_key(rejects, "file_id", "reason") == reasons and rejects.count() == 3
+    reasons = {1: "too_many_fields", 2: "wrong_header", 3: "empty_file", 7: "empty_file"}
+    assert by_key(rejects, "file_id", "reason") == reasons and rejects.count() == 4
     assert by_key(rejects, "file_id", "record")[1] == "B" + "," * 13
 
 
-def test_page_files_are_read_whole_or_not_at_all(spark, tmp_path):
+def test_page_files_are_read_whole(spark, tmp_path):
     page = tmp_path / "area=oncology" / "pull_id=7" / "page_no=2" / "page.json"
     page.parent.mkdir(parents=True)
     body = json.dumps({"studies": [{}, nested_study("A", "é")], "total": 2}, indent=2)
@@ -116,18 +119,18 @@ def test_page_files_are_read_whole_or_not_at_all(spark, tmp_path):
         (7, "oncology", 2, 1, None, None),
         (7, "oncology", 2, 2, "A", "é"),
     ]
-    page.write_text(body[:-20])
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        page_files.read_page_files(spark, str(tmp_path)).collect()
 
 
-def test_a_damaged_page_in_a_bundle_fails_the_scan(spark, tmp_path):
-    pages = [(1, "oncology", 1, "{}"), (1, "oncology", 2, '{"studies": [{}')]
-    landing = str(tmp_path / "pages")
-    columns = ["pull_id", "area", "page_no", "body"]
-    page_files.write_page_bundles(spark.createDataFrame(pages, columns), landing)
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        study_listing(page_files.read_page_bundles(spark, landing)).collect()
+@pytest.mark.parametrize(
+    "body", [b"", b" \n", b"[]", b"{}{}", b"{} junk", b'{"studies": [{}', b'{"a": "\xff"}']
+)
+def test_a_page_that_cannot_be_decoded_is_named(spark, tmp_path, body):
+    for page_no, content in enumerate([b"{}", body]):
+        folder = tmp_path / "area=rare disease" / "pull_id=7" / f"page_no={page_no}"
+        folder.mkdir(parents=True)
+        (folder / "page.json").write_bytes(content)
+    with pytest.raises(InvalidInputError, match="page_no=1/page.json"):
+        page_files.read_page_files(spark, str(tmp_path))
 
 
 def test_scratch_space_is_shared_and_a_scope_frees_only_its_own(spark, settings, tmp_path):
@@ -191,14 +194,15 @@ def test_a_write_that_was_overtaken_fails_instead_of_undoing_the_other(spark, tm
     assert StoredTable(spark, str(tmp_path)).read().count() == 11
 
 
-def test_the_registered_version_outlives_later_ones(spark, tmp_path):
-    table = TrialsTable(spark, str(tmp_path))
+def test_a_name_follows_its_table_until_another_table_takes_it(spark, tmp_path):
+    table, other = (TrialsTable(spark, str(tmp_path / name)) for name in ("it's", "other"))
     table.commits_of_grace = 0
-    table.load(trials_of(spark, [raw_row("A")]))
-    table.register("as_registered")
-    table.load(trials_of(spark, [raw_row("B")]))
-    assert column(spark.table("as_registered"), "nct_id") == ["A"]
-    assert not table.unused_folders()
+    table.load(trials_of(spark, [raw_row("A")]), "followed")
+    table.load(trials_of(spark, [raw_row("B", area="NA")]))
+    assert column(spark.table("followed"), "nct_id") == ["B"] and not table.unused_folders()
+    other.load(trials_of(spark, [raw_row("C")]), "followed")
+    table.add(trials_of(spark, [raw_row("D")]))
+    assert column(spark.table("followed"), "nct_id") == ["C"]
 
 
 @pytest.mark.parametrize("max_change_share", [0, 1000])

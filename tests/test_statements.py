@@ -15,8 +15,14 @@ QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 UNSTATED = [name for name in QUERIES if not has_statement(name)]
 
-# These both replace the SQL table `trials`, so they take turns.
-_REGISTERING = {"load_trials_table", "full_refresh"}
+# These all replace the SQL table `trials`, so they take turns.
+_REGISTERING = {
+    "load_trials_table",
+    "full_refresh",
+    "upsert_trials",
+    "stream_upsert_trials",
+    "add_therapeutic_areas",
+}
 
 # These refuse to publish an empty collection.
 _PUBLISHING = {"collect_studies", "full_refresh"}

@@ -1,5 +1,7 @@
 """Each stream, fed in shuffled batches and stopped on the way, ends where a batch query does."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,10 +10,13 @@ from tests.support import (
     by_key,
     nested_study,
     response_row,
+    rows_scanned,
     stated_result,
+    trials_of,
     update_row,
     write_file,
 )
+from trialmill.concurrency import run_together
 from trialmill.queries.dataset import Dataset
 from trialmill.sources.trials_table import TrialsTable
 from trialmill.streaming import alerts, collection, monitors, suspensions, trials
@@ -122,3 +127,36 @@ def test_suspensions_lapse_and_are_corrected_by_late_versions(spark, tmp_path, d
     assert outcomes_after(update_row(3, "B", 40.01)) == {1: "overdue"}
     assert outcomes_after(version(4, 5, "SUSPENDED")) == {4: "overdue"}
     assert outcomes_after(version(5, 7, "RECRUITING")) == {4: "resumed", 1: "overdue"}
+
+
+def versions_of(batch, n_studies):
+    ids = range(batch * 1_000, batch * 1_000 + n_studies)
+    return [update_row(n, f"NCT{n}", batch / 10, overall_status="SUSPENDED") for n in ids]
+
+
+def pages_of(batch, n_studies):
+    ids = range(batch * 1_000, batch * 1_000 + n_studies)
+    pages = [(n, n % 1_000 + 1, [nested_study(f"NCT{n}")], "next") for n in ids]
+    return [response_row(*page, pull_id=batch) for page in pages]
+
+
+def test_a_small_batch_leaves_unrelated_history_unread(spark, tmp_path):
+    def follow_headline(feed, output):
+        return trials.track_headline(feed, trials_of(spark, []), output)
+
+    streams = {
+        "collection": (collection.collect_continuously, "api_responses", pages_of),
+        "suspensions": (suspensions.follow_suspensions, "study_updates", versions_of),
+        "headline": (follow_headline, "study_updates", versions_of),
+    }
+
+    def catch_up(name, batches, n_studies):
+        start, table, rows_of = streams[name]
+        landing = tmp_path / name / "in"
+        for batch in batches:
+            write_file(landing / f"{batch}.parquet", table, rows_of(batch, n_studies))
+        start(Feed(spark, str(landing), files_per_batch=1), str(tmp_path / name)).awaitTermination()
+
+    run_together(spark, *[partial(catch_up, name, range(20), 100) for name in streams])
+    for name in streams:
+        assert rows_scanned(spark, partial(catch_up, name, [20], 1)) < 100, name

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA
 from trialmill.functions.trials import summed_counts, termination_rate, trial_counts
-from trialmill.operators.joins import lookup
 from trialmill.operators.rows import last_per_key
 from trialmill.plans.history import VERSION_ORDER, clean_versions
 from trialmill.sources import files
@@ -25,14 +24,16 @@ class RunningSummary:
     """Trials and stopped trials per group, brought up to date by numbered batches of updates.
 
     A narrow table remembers what each study adds to the counts, so that a newer version can take
-    that back. The counts are committed together with their batch number, and the studies after
-    them, so a batch counts exactly once wherever a run stops.
+    that back and a version seen before changes nothing. Each step first stores its changes, and
+    counts and studies both note the last step that they hold, so wherever a run stops the next one
+    finishes that step exactly once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], keep_history: bool):
         self.keys = list(keys)
         self._keep_history = keep_history
         self._counts = StoredTable(spark, files.join(folder, "counts"))
+        self._step = StoredTable(spark, files.join(folder, "step"))
         self._studies = KeyedTable(spark, files.join(folder, "studies"), ["nct_id"])
         self._contribution = [*VERSION_ORDER, "is_trial", *keys, "terminated_flag"]
 
@@ -41,54 +42,67 @@ class RunningSummary:
         if self._counts.exists():
             return
         first = as_first_versions(trials).select("nct_id", *self._contribution)
-        self._studies.replace(first, batch=_START)
+        self._studies.replace(first, step=0)
         counts = self._studies.read().groupBy(*self.keys).agg(*trial_counts())
         unchanged = [f"0L AS {name}" for name in _CHANGE_OF.values()]
-        self._counts.replace(counts.selectExpr(f"{_START} AS batch", "*", *unchanged), batch=_START)
+        counts = counts.selectExpr(f"{_START} AS batch", "*", *unchanged, "0 AS step")
+        self._counts.replace(counts, step=0, batch=_START)
 
     def history(self) -> DataFrame:
         """The counts after each kept `batch`, with `trials_change` and `terminated_change`."""
-        return self._counts.read().where(F.col("batch") != _START)
+        is_latest = F.col("step") == F.max("step").over(Window.partitionBy("batch"))
+        rows = self._counts.read().where(F.col("batch") != _START)
+        return rows.withColumn("is_latest", is_latest).where("is_latest").drop("step", "is_latest")
 
     def current(self) -> DataFrame:
         """The groups that have trials now, with their counts and rate."""
-        rows = self._counts.read().where(F.col("batch") == self._counts.notes["batch"])
-        rows = rows.where(F.col("total_trials") > 0)
+        rows = self._newest_counts().where(F.col("total_trials") > 0)
         return rows.select(*self.keys, "total_trials", "terminated_trials", termination_rate())
 
-    def apply(self, updates: DataFrame, batches: Sequence[int]) -> None:
-        """Apply those of the `batches` that are new, in order; `updates` has the column `batch`.
+    def apply(self, updates: DataFrame, batch: Column) -> None:
+        """Apply the updates in the order of their `batch`.
 
-        Catching up on several batches reads the updates and the studies only once.
+        The newest batch stays open, so its further rows count for it when they come, and so do
+        rows of earlier batches that weren't seen before. Catching up on several batches reads the
+        updates once, and only the studies that they touch.
         """
-        pending = sorted(batch for batch in batches if batch > self._studies.notes["batch"])
-        if not pending:
-            return
-        uncounted = [batch for batch in pending if batch > self._counts.notes["batch"]]
-        commit = self._counts.append if self._keep_history else self._counts.replace
+        self._finish_step()
+        opened = F.greatest(batch.cast("int"), F.lit(self._counts.notes["batch"]))
+        versions = clean_versions(updates.withColumn("batch", opened), ["batch"])
+        versions = versions.select("nct_id", "batch", *self._contribution)
+        versions = last_per_key(versions, ["nct_id", "batch"], VERSION_ORDER)
         with scratch_scope():
-            changes = self._changes(updates.where(F.col("batch").isin(pending)))
-            changes = materialize(changes, "changes")
-            if uncounted:
-                counts = self._counts_after(uncounted, changes)
-                counts = materialize(counts, "counts") if len(uncounted) > 1 else counts
-                for batch in uncounted:
-                    commit(counts.where(F.col("batch") == batch), batch=batch)
-            newest = changes.drop("before")
-            newest = last_per_key(newest, ["nct_id"], ["batch"]) if len(pending) > 1 else newest
-            self._studies.put(newest.drop("batch"), batch=pending[-1])
-
-    def _changes(self, updates: DataFrame) -> DataFrame:
+            versions = materialize(versions, "versions")
+            if batches := [number for (number,) in versions.select("batch").distinct().collect()]:
+                step = self._counts.notes["step"] + 1
+                self._step.replace(self._changes(versions), step=step, batches=batches)
+        self._finish_step()
+
+    def _finish_step(self) -> None:
+        if not self._step.exists():
+            return
+        step, batches = self._step.notes["step"], self._step.notes["batches"]
+        if self._counts.notes["step"] < step:
+            commit = self._counts.append if self._keep_history else self._counts.replace
+            counts = self._counts_after(batches, self._step.read())
+            commit(counts.withColumn("step", F.lit(step)), step=step, batch=max(batches))
+        if self._studies.notes["step"] < step:
+            newest = self._step.read().drop("before")
+            newest = last_per_key(newest, ["nct_id"], ["batch"]) if len(batches) > 1 else newest
+            self._studies.put(newest.drop("batch"), step=step)
+
+    def _newest_counts(self) -> DataFrame:
+        step, batch = self._counts.notes["step"], self._counts.notes["batch"]
+        return self._counts.read().where((F.col("step") == step) & (F.col("batch") == batch))
+
+    def _changes(self, versions: DataFrame) -> DataFrame:
         """Per study and batch, the version that takes over, if any, and the one `before` it."""
-        versions = clean_versions(updates, ["batch"]).select("nct_id", "batch", *self._contribution)
-        touched = versions.select("nct_id").distinct()
-        stored = lookup(self._studies.read(), touched, ["nct_id"], "left_semi")
         version, before = F.struct(*self._contribution), F.col("before")
         by_batch = Window.partitionBy("nct_id").orderBy("batch")
         earlier = by_batch.rowsBetween(Window.unboundedPreceding, -1)
+        stored = self._studies.read_keys(versions)
         return (
-            last_per_key(versions, ["nct_id", "batch"], VERSION_ORDER)
-            .unionByName(stored.withColumn("batch", F.lit(_START)))
+            versions.unionByName(stored.withColumn("batch", F.lit(_START)))
             .withColumn("before", F.max(version).over(earlier))
             .where((F.col("batch") != _START) & (before.isNull() | (version > before)))
         )
@@ -100,41 +114,41 @@ class RunningSummary:
             F.struct(F.lit(-1).alias("sign"), F.col("before").alias("version")),
         )
         deltas = (
-            changes.where(F.col("batch").isin(batches))
-            .select(F.col("batch").alias("since"), F.inline(signed))
-            .select("since", "sign", "version.*")
+            changes.select("batch", F.inline(signed))
+            .select("batch", "sign", "version.*")
             .where("is_trial")
-            .groupBy("since", *self.keys)
+            .groupBy("batch", *self.keys)
             .agg(
                 F.sum("sign").alias("total_trials"),
                 F.sum(F.col("sign") * F.col("terminated_flag")).alias("terminated_trials"),
             )
+            .withColumns({change: F.col(count) for count, change in _CHANGE_OF.items()})
         )
         own_changes = [
-            F.sum(F.when(F.col("since") == F.col("batch"), F.col(count)).otherwise(0)).alias(change)
-            for count, change in _CHANGE_OF.items()
+            F.sum(F.when(F.col("since") == F.col("batch"), F.col(name)).otherwise(0)).alias(name)
+            for name in _CHANGE_OF.values()
         ]
         return (
-            deltas.unionByName(self.current().selectExpr(f"{_START} AS since", *deltas.columns[1:]))
+            deltas.unionByName(self._newest_counts().drop("step"))
+            .withColumnRenamed("batch", "since")
             .withColumn("batch", F.explode(F.lit(batches)))
             .where(F.col("since") <= F.col("batch"))
             .groupBy("batch", *self.keys)
             .agg(*summed_counts(), *own_changes)
-            .where("total_trials > 0 OR trials_change != 0")
         )
 
 
 def update_monthly_summary(trials: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Bring the area-by-phase summary in `folder` up to date, one month of pulls at a time.
 
-    `trials` is the starting point of a new summary. Months that were applied are skipped, so run
-    the job once a month's pulls are complete. Returns the summary as it stood after each month.
+    `trials` is the starting point of a new summary. The job may run on any day, on the whole feed
+    or on just its new rows. Returns the summary as it stood after each month.
     """
     summary = RunningSummary(trials.sparkSession, folder, [AREA, "phase_clean"], keep_history=True)
     summary.start(trials)
-    batched = updates.withColumn("batch", F.year("pulled_at") * 100 + F.month("pulled_at"))
-    summary.apply(batched, [month for (month,) in batched.select("batch").distinct().collect()])
-    return summary.history().select(
+    summary.apply(updates, F.year("pulled_at") * 100 + F.month("pulled_at"))
+    had_trials = (F.col("total_trials") > 0) | (F.col("trials_change") != 0)
+    return summary.history().where(had_trials).select(
         F.expr("make_date(batch div 100, batch % 100, 1) AS batch_month"),
         *summary.keys,
         "total_trials",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmill import schemas
 from trialmill.plans.cleaning import clean_trials
 from trialmill.sources import files
-from trialmill.sources.parquet import read_declared, read_spread
+from trialmill.sources.parquet import read_declared
 from trialmill.sources.scratch import scratch_folder
 from trialmill.sources.trials_table import TrialsTable
 
@@ -38,13 +38,12 @@ class Dataset:
         """A table with its declared schema."""
         return read_declared(self.spark, self.path(name), TABLES[name])
 
-    def trials(self, spread: bool = False) -> DataFrame:
-        """The snapshot's clean trials, computed as they are read. See `read_spread`."""
-        read = read_spread if spread else read_declared
-        return clean_trials(read(self.spark, self.path("trials_raw"), schemas.RAW_TRIALS))
+    def trials(self) -> DataFrame:
+        """The snapshot's clean trials, computed as they are read."""
+        return clean_trials(self.table("trials_raw"))
 
-    def stored_trials(self) -> TrialsTable:
-        """The snapshot's clean trials, loaded into a new table in scratch space."""
+    def stored_trials(self, name: str | None = None) -> TrialsTable:
+        """The snapshot's clean trials, in a new table in scratch space, with any SQL `name`."""
         table = TrialsTable(self.spark, scratch_folder(self.spark, "trials"))
-        table.load(self.trials(spread=True))
+        table.load(self.trials(), name)
         return table

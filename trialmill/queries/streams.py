@@ -25,7 +25,7 @@ def stream_clean_updates(spark: SparkSession, folder: str) -> DataFrame:
 def stream_upsert_trials(spark: SparkSession, folder: str) -> DataFrame:
     """The stored trials table, kept current from the update stream."""
     feed, progress = _feed_and_output(spark, folder, "study_updates")
-    table = Dataset(spark, folder).stored_trials()
+    table = Dataset(spark, folder).stored_trials("trials")
     trials.upsert_continuously(feed, table.location, progress).awaitTermination()
     return table.trials_with_version()
 

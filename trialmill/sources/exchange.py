@@ -61,8 +61,6 @@ def read_table(
     present = spark.read.load(path, file_format, **options).columns
     if lacking := [name for name in schema if name not in present]:
         raise InvalidInputError(f"{path} lacks the columns: {', '.join(lacking)}")
-    if file_format == "parquet":
-        return parquet.read_spread(spark, path, schema)
     return scan_table(spark, path, schema, file_format)
 
 

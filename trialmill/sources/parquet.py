@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from trialmill.schemas import Schema, ddl
 from trialmill.sources import files
 
-_WORTH_SPREADING = range(1 << 20, 16 << 20)
-
 
 def read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Scan a file or folder that is trusted to have the schema. No Spark job runs for this."""
@@ -14,18 +12,6 @@ def read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
-def read_spread(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Like `read_declared`, for work that is costly per row.
-
-    A single file of a few megabytes is one split, so one task would do all of that work. Its rows
-    are dealt out to all cores first. Larger inputs are split by the scan and never shuffled here.
-    """
-    rows = read_declared(spark, path, schema)
-    if files.is_file(spark, path) and files.size_in_bytes(spark, path) in _WORTH_SPREADING:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
-
-
 def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int) -> DataFrame:
     """Follow the files that land in a folder, or replay a single file."""
     files.require(spark, path, "stream source")

@@ -20,6 +20,11 @@ from trialmill.errors import ConcurrentWriteError, MissingInputError
 from trialmill.operators.joins import lookup
 from trialmill.operators.rows import first_per_key, last_per_key
 from trialmill.sources import files
+from trialmill.sources.scratch import materialize, scratch_scope
+from trialmill.sources.slots import SLOT, in_slots_of, slot_writer
+
+# Reads some of the folders that a commit names.
+Scan = Callable[[Sequence[str], dict], DataFrame]
 
 
 class StoredTable:
@@ -54,7 +59,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now; later writes don't change the returned DataFrame."""
-        return self._scan_parts(self._current())
+        return self._rows(self._current())
 
     def create_if_absent(self, schema: StructType) -> None:
         """Start an empty table, unless there is one."""
@@ -80,10 +85,10 @@ class StoredTable:
         return [self._data_path(name) for name in sorted(unused)]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """How a part is laid out; a subclass that partitions it also overrides `_scan_parts`."""
+        """How a folder is laid out."""
         return rows.write
 
-    def _scan_parts(self, commit: dict) -> DataFrame:
+    def _rows(self, commit: dict) -> DataFrame:
         return self._scan(commit["parts"], commit)
 
     def _scan(self, folders: Sequence[str], commit: dict) -> DataFrame:
@@ -118,12 +123,7 @@ class StoredTable:
         return self._commit
 
     def _in_use(self) -> set[str]:
-        commit = self._commit
-        return {*commit["parts"], *commit["changes"], *commit.get("pinned", {}).values()}
-
-    def _pin(self, holder: str, part: str) -> None:
-        """Keep a part for a reader that knows it by path, in place of the holder's earlier one."""
-        self._publish(pinned=self._current().get("pinned", {}) | {holder: part})
+        return {*self._commit["parts"], *self._commit["changes"]}
 
     def _publish(self, **fields) -> None:
         """Commit on top of the version that was last looked at."""
@@ -147,37 +147,46 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A stored table with one row per key, which takes upserts without being rewritten.
 
-    An upsert stores only the changed rows, and reads lay them over the rest. `append` is for
-    rows whose keys are known to be new.
+    A small upsert stores only the changed rows, and reads lay them over the rest. Once changes are
+    many, the write that makes them so pays for merging them in. `append` is for rows whose keys are
+    known to be new.
     """
 
-    # Beyond this many sets of changes they are folded into one, and into the table itself if
-    # they have grown to this share of its size.
-    max_change_sets = 8
+    # Changes are merged into the table at this share of its rows, and into each other beyond this
+    # many sets.
     max_change_share = 0.25
+    max_change_sets = 8
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         super().__init__(spark, location)
         self.keys = list(keys)
 
-    def read(self) -> DataFrame:
-        commit = self._current()
-        settled = self._scan_parts(commit)
-        if not commit["changes"]:
-            return settled
-        changed = self._changed_rows(commit)
-        if not commit["parts"]:
-            return changed
-        superseded = self._scan(commit["changes"], commit).select(*self.keys)
-        return lookup(settled, superseded, self.keys, "left_anti").unionByName(changed)
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key occurs in `wanted`. For few keys, little else is read."""
+        key, commit = self.keys[0], self._current()
+        nearby = self._rows(commit, self._scan_for(wanted))
+        return lookup(nearby, wanted.select(key).distinct(), [key], "left_semi")
 
     def put(self, rows: DataFrame, **notes) -> None:
         """Insert or overwrite rows, of which there must be at most one per key."""
         commit = self._current()
-        changes = [*commit["changes"], self._write_folder(rows.write)]
-        self._publish(changes=changes, notes=commit["notes"] | notes)
-        if len(changes) > self.max_change_sets:
-            self._fold_changes()
+        sizes = dict(commit.get("sizes", {}))
+
+        def n_rows(*folders: str) -> int:
+            for uncounted in set(folders) - set(sizes):
+                sizes[uncounted] = self._scan([uncounted], commit).count()
+            return sum(sizes[folder] for folder in folders)
+
+        parts, changes = commit["parts"], [*commit["changes"], self._store(rows)]
+        draft = commit | {"changes": changes}
+        if not parts and len(changes) == 1:
+            parts, changes = changes, []
+        elif self._is_worth_merging(n_rows(*changes), n_rows(*parts)):
+            parts, changes = [self._store(self._rows(draft, few_changes=False))], []
+        elif len(changes) > self.max_change_sets:
+            changes = [self._store(self._changed_rows(draft, self._scan))]
+        counted = {folder: n_rows(folder) for folder in parts + changes}
+        self._publish(parts=parts, changes=changes, sizes=counted, notes=commit["notes"] | notes)
 
     def merge_latest(self, versions: DataFrame, order: Sequence[str], **notes) -> None:
         """Keep each key's highest version by `order`, whether it is stored or among `versions`.
@@ -185,49 +194,67 @@ class KeyedTable(StoredTable):
         A stored row with nulls in `order` is older than any version. Repeating a merge, or
         merging in another sequence, gives the same table.
         """
-        best = last_per_key(versions, self.keys, order)
-        self.put(self._unbeaten(best, versions, order, operator.ge), **notes)
+        self._put_unbeaten(last_per_key(versions, self.keys, order), order, operator.ge, notes)
 
     def merge_earliest(self, versions: DataFrame, order: Sequence[str], **notes) -> None:
         """Like `merge_latest`, keeping each key's lowest version."""
-        best = first_per_key(versions, self.keys, order)
-        self.put(self._unbeaten(best, versions, order, operator.le), **notes)
+        self._put_unbeaten(first_per_key(versions, self.keys, order), order, operator.le, notes)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, unless it is one."""
         commit = self._current()
         if commit["changes"] or len(commit["parts"]) != 1:
-            self.replace(self.read(), **commit["notes"])
+            self._publish(parts=[self._store(self._rows(commit))], changes=[])
 
-    def _unbeaten(
+    def _put_unbeaten(
         self,
         best: DataFrame,
-        versions: DataFrame,
         order: Sequence[str],
         beats: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Those of the `best` among `versions` that their key's stored row doesn't beat."""
-        stored = self.read().where(F.col(order[0]).isNotNull())
-        stored = stored.select(*self.keys, F.struct(*order).alias("_stored"))
-        # A semi-join can broadcast a small batch, which spares the stored side its shuffle.
-        rivals = lookup(stored, versions.select(*self.keys).distinct(), self.keys, "left_semi")
-        beaten = beats(F.col("_stored"), F.struct(*order)).eqNullSafe(True)
-        return lookup(best, rivals, self.keys, "left").where(~beaten).drop("_stored")
-
-    def _changed_rows(self, commit: dict) -> DataFrame:
-        change_sets = [self._scan([part], commit) for part in commit["changes"]]
+        notes: dict,
+    ) -> None:
+        """Put those of the `best` rows that their key's stored row doesn't beat."""
+        with scratch_scope():
+            best = materialize(best, "versions")
+            rivals = self.read_keys(best).where(F.col(order[0]).isNotNull())
+            rivals = rivals.select(*self.keys, F.struct(*order).alias("_stored"))
+            beaten = beats(F.col("_stored"), F.struct(*order)).eqNullSafe(True)
+            unbeaten = lookup(best, rivals, self.keys, "left").where(~beaten)
+            self.put(unbeaten.drop("_stored"), **notes)
+
+    def _is_worth_merging(self, n_changed: int, n_settled: int) -> bool:
+        return n_changed > self.max_change_share * n_settled
+
+    def _store(self, rows: DataFrame) -> str:
+        return self._write_folder(self._writer(rows))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return slot_writer(rows, self.keys[0])
+
+    def _scan_for(self, wanted: DataFrame) -> Scan:
+        """A scan that may leave out the rows whose first key isn't wanted."""
+        is_near = in_slots_of(wanted, self.keys[0])
+
+        def scan(folders: Sequence[str], commit: dict) -> DataFrame:
+            slotted = StructType.fromJson(commit["schema"]).add(SLOT, "integer").jsonValue()
+            return self._scan(folders, {"schema": slotted}).where(is_near).drop(SLOT)
+
+        return scan
+
+    def _rows(self, commit: dict, scan: Scan | None = None, few_changes: bool = False) -> DataFrame:
+        scan = scan or self._scan
+        settled = scan(commit["parts"], commit)
+        if not commit["changes"]:
+            return settled
+        superseded = scan(commit["changes"], commit).select(*self.keys)
+        superseded = F.broadcast(superseded) if few_changes else superseded
+        kept = lookup(settled, superseded, self.keys, "left_anti")
+        return kept.unionByName(self._changed_rows(commit, scan))
+
+    def _changed_rows(self, commit: dict, scan: Scan) -> DataFrame:
+        change_sets = [scan([part], commit) for part in commit["changes"]]
         if len(change_sets) == 1:
             return change_sets[0]
         numbered = [rows.withColumn("_set", F.lit(n)) for n, rows in enumerate(change_sets)]
         stacked = reduce(DataFrame.unionByName, numbered)
         return last_per_key(stacked, self.keys, ["_set"]).drop("_set")
-
-    def _fold_changes(self) -> None:
-        def size(parts: Sequence[str]) -> int:
-            return sum(files.size_in_bytes(self.spark, self._data_path(part)) for part in parts)
-
-        commit = self._current()
-        if size(commit["changes"]) >= self.max_change_share * size(commit["parts"]):
-            self.compact()
-        else:
-            self._publish(changes=[self._write_folder(self._changed_rows(commit).write)])

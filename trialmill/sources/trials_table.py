@@ -1,15 +1,17 @@
 """The stored `trials` table, laid out for selective reads by id, area and phase."""
 
+from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.domain import AREA
 from trialmill.errors import OccupiedOutputError
-from trialmill.schemas import TRIALS, ddl
+from trialmill.schemas import TRIALS
 from trialmill.sources import files
-from trialmill.sources.stored import KeyedTable
+from trialmill.sources.stored import KeyedTable, Scan
 
 
 class TrialsTable(KeyedTable):
@@ -20,12 +22,21 @@ class TrialsTable(KeyedTable):
     version arriving late can't bring it back.
     """
 
+    # Readers broadcast the ids of the unmerged changes, so these are few and in one set.
+    max_changed_rows = 2_000_000
+    max_change_sets = 1
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, ["nct_id"])
 
-    def load(self, trials: DataFrame) -> None:
-        """Replace everything with these clean trials. A failure leaves the old table in place."""
+    def load(self, trials: DataFrame, name: str | None = None) -> None:
+        """Replace everything with these clean trials, and `register` any `name`.
+
+        A failure leaves the old table in place.
+        """
         self.replace(as_first_versions(trials))
+        if name:
+            self.register(name)
 
     def add(self, trials: DataFrame) -> None:
         """Add clean trials whose ids the table doesn't have."""
@@ -48,39 +59,79 @@ class TrialsTable(KeyedTable):
         return self.trials().where(F.col("nct_id").isin(*nct_ids))
 
     def register(self, name: str = "trials") -> None:
-        """Point the catalog table `name` at the current trials, for SQL and BI tools.
+        """Make `name` a view of the current trials in the catalog, for SQL and BI tools.
 
-        It shows this version until it is registered again. Replacing it deletes no data, so the
-        name must not belong to a managed table.
+        Every later write moves the view along. Replacing the name deletes no data, so it must not
+        belong to a managed table.
         """
-        catalog = self.spark.catalog
+        catalog, names = self.spark.catalog, self._current().get("names", [])
         catalog.dropTempView(name)
-        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+        kind = catalog.getTable(name).tableType if catalog.tableExists(name) else "VIEW"
+        if kind == "MANAGED":
             raise OccupiedOutputError(f"{name} is a managed table; choose another name")
-        self.compact()
-        (part,) = self._current()["parts"]
-        folder = files.qualified(self.spark, self._data_path(part, "is_trial=true"))
-        files.make_folder(self.spark, folder)
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({ddl(TRIALS)}) USING parquet"
-            f" PARTITIONED BY ({AREA}, phase_clean) LOCATION :folder",
-            args={"name": name, "folder": folder},
-        )
-        catalog.recoverPartitions(name)
-        self._pin(name, part)
+        if kind != "VIEW":
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+        if name not in names:
+            super()._publish(names=[*names, name])
+        self._point(name)
+
+    def _publish(self, **fields) -> None:
+        super()._publish(**fields)
+        catalog = self.spark.catalog
+        for name in self._commit.get("names", []):
+            # The name may since have been given to another table.
+            if not catalog.tableExists(name) or catalog.getTable(name).description == self._mark():
+                self._point(name)
+
+    def _mark(self) -> str:
+        return f"The trials at {quote(files.qualified(self.spark, self.location), safe=':/')}"
+
+    def _point(self, name: str) -> None:
+        """Define the view by the folders of the current commit; `_rows` says the same."""
+
+        def selects(role: str, columns: str, condition: str = "true") -> list[str]:
+            data = files.qualified(self.spark, self._data_path())
+            return [
+                f"SELECT {columns} FROM parquet.{_quoted(path)} WHERE {condition}"
+                for path in (files.join(data, folder) for folder in self._commit[role])
+                if files.count_entries(self.spark, path, "is_trial=*")
+            ]
+
+        typed = ", ".join(f"CAST({field} AS {kind}) AS {field}" for field, kind in TRIALS.items())
+        layers = selects("parts", typed, "is_trial = 'true'")
+        for changed in selects("changes", "nct_id AS changed_id"):
+            layers = [
+                f"SELECT /*+ BROADCAST(changed) */ * FROM ({layer})"
+                f" LEFT ANTI JOIN ({changed}) changed ON nct_id <=> changed_id"
+                for layer in layers
+            ]
+        layers += selects("changes", typed, "is_trial = 'true'")
+        nulls = ", ".join(f"NULL AS {column}" for column in TRIALS)
+        query = " UNION ALL ".join(layers) or f"SELECT {typed} FROM (SELECT {nulls}) LIMIT 0"
+        view = ".".join(map(_quoted, name.split(".")))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{self._mark()}' AS {query}")
+
+    def _is_worth_merging(self, n_changed: int, n_settled: int) -> bool:
+        return n_changed > self.max_changed_rows or super()._is_worth_merging(n_changed, n_settled)
+
+    def _rows(self, commit: dict, scan: Scan | None = None, few_changes: bool = True) -> DataFrame:
+        return super()._rows(commit, scan, few_changes)
+
+    def _scan_for(self, wanted: DataFrame) -> Scan:
+        return self._scan
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         folders = ["is_trial", AREA, "phase_clean"]
         # Rebalancing fills small folders from one task and splits large ones over many.
         arranged = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, "nct_id")
         writer = arranged.write.partitionBy(*folders)
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
         return writer.option("parquet.bloom.filter.enabled#nct_id", True)
 
-    def _scan_parts(self, commit: dict) -> DataFrame:
+    def _scan(self, folders: Sequence[str], commit: dict) -> DataFrame:
         # Partition folders are only recognized below a single root.
-        scans = [self._scan([part], commit) for part in commit["parts"]]
-        return reduce(DataFrame.unionByName, scans)
+        scan = super()._scan
+        return reduce(DataFrame.unionByName, [scan([folder], commit) for folder in folders])
 
 
 def as_first_versions(trials: DataFrame) -> DataFrame:
@@ -91,3 +142,7 @@ def as_first_versions(trials: DataFrame) -> DataFrame:
         "true AS is_trial",
         *TRIALS,
     )
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

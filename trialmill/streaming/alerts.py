@@ -18,7 +18,7 @@ from trialmill.streaming.feed import Feed, progress_path, result_path
 
 def alerts_table(spark: SparkSession, output: str) -> KeyedTable:
     """The alerts that `raise_stop_alerts` has written, one per watchlist and trial."""
-    return KeyedTable(spark, result_path(output), ["watchlist_id", "nct_id"])
+    return KeyedTable(spark, result_path(output), ["nct_id", "watchlist_id"])
 
 
 def raise_stop_alerts(

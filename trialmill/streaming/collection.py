@@ -22,25 +22,36 @@ from trialmill.streaming.feed import BatchLog, Feed, progress_path, result_path
 def collect_continuously(feed: Feed, output: str, areas: Sequence[str] = AREAS) -> StreamingQuery:
     """After each batch, make the raw table what a batch collection of all responses would give.
 
-    Decoded responses are logged, since a page counts only once its predecessors have landed. For
-    the searches that a batch touches, the job compares the pages accepted before and after it,
-    and rewrites only the studies on the pages that were gained or lost.
+    Decoded responses are logged by pull, since a page counts only once its predecessors have
+    landed. For the searches that a batch touches, the job compares the pages accepted before and
+    after it, and rewrites only the studies on the pages that were gained or lost. A second log
+    tells which pulls have seen a study, for when the page that it was taken from is lost.
     """
     decoded = responses.without_good_bodies(responses.decode_responses(feed.responses()))
-    log = BatchLog(feed.spark, files.join(output, "responses"), decoded.schema)
+    log = BatchLog(feed.spark, files.join(output, "responses"), decoded.schema, "pull_id")
+    seen = BatchLog(feed.spark, files.join(output, "seen"), _sightings(decoded).schema, "nct_id")
     table = _table(feed.spark, output)
     table.create_if_absent(_hits(decoded).schema)
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived, landed = log.write(batch, batch_no), log.read()
-        bad = responses.bad_responses(arrived)
-        touched = lookup(landed, arrived.select(*SEARCH).distinct(), SEARCH, "left_semi")
-        moves, _ = run_together(
+        arrived = log.write(batch, batch_no)
+        bad, searches = responses.bad_responses(arrived), arrived.select(*SEARCH).distinct()
+        touched = lookup(log.read_keys(arrived), searches, SEARCH, "left_semi")
+        moves, *_ = run_together(
             feed.spark,
             lambda: materialize(_page_moves(touched, batch_no, areas), "page-moves"),
             lambda: bad.write.parquet(_quarantine_path(output), mode="append"),
+            lambda: seen.write(_sightings(arrived), batch_no),
         )
-        table.put(_new_winners(table.read(), landed, moves, areas))
+        contenders = _hits(responses.pages_of(touched, moves.where("gained")))
+        lost = moves.where("NOT gained")
+        if not lost.isEmpty():
+            orphans = _sightings(responses.pages_of(touched, lost)).select("nct_id").distinct()
+            heirs = _heirs(materialize(orphans, "orphans"), log, seen, areas)
+            contenders = contenders.unionByName(heirs)
+        contenders = materialize(_first(contenders, areas), "contenders")
+        holders = lookup(table.read_keys(contenders), lost, ["response_id"], "left_anti")
+        table.put(_new_winners(holders, contenders, areas))
 
     return feed.for_each_batch(decoded, apply, progress_path(output))
 
@@ -68,39 +79,38 @@ def _hits(pages: DataFrame) -> DataFrame:
     return as_raw_rows(study_hits(pages, drop_copies=False), after=["response_id", *ARRIVAL])
 
 
+def _sightings(pages: DataFrame) -> DataFrame:
+    return study_hits(pages, ["nct_id"], drop_copies=False).select("nct_id", "pull_id")
+
+
 def _page_moves(log: DataFrame, batch_no: int, areas: Sequence[str]) -> DataFrame:
-    """The responses that began (`gained`) or ceased to count, and the `batch` that holds each."""
+    """The responses that began (`gained`) or ceased to count."""
     now = responses.accepted_pages(log, areas)
     before = responses.accepted_pages(log.where(F.col("batch") < batch_no), areas)
     return (
-        log.selectExpr("response_id", "batch", "0 AS change")
-        .union(now.selectExpr("response_id", "NULL", "1"))
-        .union(before.selectExpr("response_id", "NULL", "-1"))
+        now.selectExpr("response_id", "1 AS change")
+        .union(before.selectExpr("response_id", "-1"))
         .groupBy("response_id")
-        .agg(F.max("batch").alias("batch"), F.sum("change").alias("change"))
+        .agg(F.sum("change").alias("change"))
         .where(F.col("change") != 0)
-        .selectExpr("response_id", "batch", "change > 0 AS gained")
+        .selectExpr("response_id", "change > 0 AS gained")
     )
 
 
-def _new_winners(
-    stored: DataFrame, log: DataFrame, moves: DataFrame, areas: Sequence[str]
-) -> DataFrame:
-    """The rows to overwrite. One without a `response_id` marks a study that has no hit left."""
-    moved_in = moves.select("batch", "gained").distinct().collect()
-    holding = log.where(F.col("batch").isin([move.batch for move in moved_in if move.gained]))
-    contenders = _hits(responses.pages_of(holding, moves.where("gained")))
-    if not all(move.gained for move in moved_in):
-        # A replaced page is rare. Only then are all pages searched for its studies' next hits.
-        lost = moves.where("NOT gained")
-        orphans = lookup(stored, lost, ["response_id"], "left_semi").select("nct_id")
-        every_hit = _hits(responses.pages_of(log, responses.accepted_pages(log, areas)))
-        contenders = contenders.unionByName(lookup(every_hit, orphans, ["nct_id"], "left_semi"))
-        contenders = contenders.unionByName(orphans, allowMissingColumns=True)
-        stored = lookup(stored, lost, ["response_id"], "left_anti")
+def _heirs(orphans: DataFrame, log: BatchLog, seen: BatchLog, areas: Sequence[str]) -> DataFrame:
+    """The studies' hits on accepted pages, and for each a row without one as the last resort."""
+    pulls = log.read_keys(materialize(seen.read_keys(orphans), "pulls"))
+    hits = _hits(responses.pages_of(pulls, responses.accepted_pages(pulls, areas)))
+    return lookup(hits, orphans, ["nct_id"], "left_semi").unionByName(orphans, True)
 
-    holders = lookup(stored, contenders.select("nct_id").distinct(), ["nct_id"], "left_semi")
+
+def _first(hits: DataFrame, areas: Sequence[str], *tie_break: str) -> DataFrame:
+    order = [F.isnull("response_id"), *hit_order(areas, AREA), *tie_break]
+    return first_per_key(hits, ["nct_id"], order)
+
+
+def _new_winners(holders: DataFrame, contenders: DataFrame, areas: Sequence[str]) -> DataFrame:
+    """The rows to overwrite. One without a `response_id` marks a study that has no hit left."""
     field = holders.withColumn("is_new", F.lit(False))
     field = field.unionByName(contenders.withColumn("is_new", F.lit(True)))
-    order = [F.isnull("response_id"), *hit_order(areas, AREA), "is_new"]
-    return first_per_key(field, ["nct_id"], order).where("is_new").drop("is_new")
+    return _first(field, areas, "is_new").where("is_new").drop("is_new")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from trialmill.operators.joins import lookup
 from trialmill.schemas import API_RESPONSES, STUDY_UPDATES
 from trialmill.sources import files
-from trialmill.sources.exchange import write_and_scan
+from trialmill.sources.exchange import require_replaceable
 from trialmill.sources.parquet import read_stream
 from trialmill.sources.scratch import scratch_scope
+from trialmill.sources.slots import SLOT, in_slots_of, slot_writer
 from trialmill.sources.stored import StoredTable
 
 
@@ -64,20 +66,30 @@ class Feed:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows kept in a folder per batch: a replay replaces its own, and a read can skip others."""
+    """Rows kept in a folder per batch, so that a replay replaces its own, and found by `key`."""
 
     spark: SparkSession
     folder: str
     schema: StructType
+    key: str
 
     def write(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store a batch and return it as stored."""
-        return write_and_scan(rows, files.join(self.folder, f"batch={batch_no}"))
+        path = files.join(self.folder, f"batch={batch_no}")
+        require_replaceable(self.spark, path, "part-*")
+        slot_writer(rows, self.key).parquet(path, mode="overwrite")
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read(self) -> DataFrame:
-        """All batches so far, with the column `batch`."""
-        numbered = StructType(list(self.schema)).add("batch", "long")
-        return self.spark.read.schema(numbered).parquet(self.folder)
+        """All batches so far."""
+        return self.spark.read.schema(self.schema).parquet(self.folder).drop("batch")
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows, with their `batch`, whose key occurs in `wanted`; little else is read."""
+        stored = StructType(list(self.schema)).add(SLOT, "integer").add("batch", "long")
+        rows = self.spark.read.schema(stored).parquet(self.folder)
+        nearby = rows.where(in_slots_of(wanted, self.key)).drop(SLOT)
+        return lookup(nearby, wanted.select(self.key).distinct(), [self.key], "left_semi")
 
 
 def result_path(output: str) -> str:

@@ -11,6 +11,7 @@ from trialmill.operators.rows import first_per_key
 from trialmill.operators.sequences import runs_of
 from trialmill.plans.history import VERSION_ORDER
 from trialmill.sources import files
+from trialmill.sources.scratch import materialize
 from trialmill.sources.stored import KeyedTable
 from trialmill.streaming.feed import BatchLog, Feed, progress_path, result_path
 
@@ -25,19 +26,27 @@ def follow_suspensions(feed: Feed, output: str, overdue_hours: int = 720) -> Str
 
     A run without a next version is `pending`, or `overdue` once the feed has moved on by more than
     `overdue_hours`. A late version can split, extend or end a run, so the job logs a few columns
-    of every version and works out afresh the runs of the studies that a batch touches.
+    of every version, reads back those of the studies that a batch touches, and works out their
+    runs afresh.
     """
     versions = feed.updates().select("nct_id", *VERSION_ORDER, _meaning().alias("meaning"))
-    log = BatchLog(feed.spark, files.join(output, "versions"), versions.schema)
+    versions = versions.withColumn("day", F.to_date("changed_at"))
+    log = BatchLog(feed.spark, files.join(output, "versions"), versions.schema, "nct_id")
     table = _table(feed.spark, output)
     table.create_if_absent(StructType.fromDDL(_SCHEMA))
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        arrived = log.write(batch, batch_no)
-        latest = F.greatest(F.max("changed_at"), _timestamp(table.notes.get("clock")))
+        arrived, earlier = log.write(batch, batch_no), table.notes.get("clock")
+        latest = F.greatest(F.max("changed_at"), _timestamp(earlier))
         clock = arrived.agg(latest.cast("string")).first()[0]
-        due = _timestamp(clock) - F.make_dt_interval(hours=F.lit(overdue_hours))
-        table.put(_corrections(table.read(), log.read().drop("batch"), arrived, due), clock=clock)
+        patience = F.make_dt_interval(hours=F.lit(overdue_hours))
+        was_due, due = _timestamp(earlier) - patience, _timestamp(clock) - patience
+        # The log is about in the order of days, so its statistics lead to the lapsing suspensions.
+        is_due = F.col("day").between(was_due.cast("date"), due.cast("date"))
+        lapsing = log.read().where(_is_suspended() & is_due)
+        touched = materialize(arrived.unionByName(lapsing).select("nct_id").distinct(), "touched")
+        history = materialize(log.read_keys(touched).drop("batch"), "versions")
+        table.put(_corrections(table.read_keys(touched), history, due), clock=clock)
 
     return feed.for_each_batch(versions, apply, progress_path(output))
 
@@ -48,7 +57,7 @@ def suspensions(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, result_path(output), ["update_id"])
+    return KeyedTable(spark, result_path(output), ["nct_id", "update_id"])
 
 
 def _timestamp(text: str | None) -> Column:
@@ -68,14 +77,17 @@ def _meaning() -> Column:
     )
 
 
-def _corrections(stored: DataFrame, log: DataFrame, arrived: DataFrame, due: Column) -> DataFrame:
+def _is_suspended() -> Column:
+    return F.col("meaning") == "suspended"
+
+
+def _corrections(stored: DataFrame, history: DataFrame, due: Column) -> DataFrame:
     """The rows to overwrite. A null outcome withdraws a row whose version no longer opens a run."""
-    ever_suspended = log.where(F.col("meaning") == "suspended").select("nct_id").distinct()
-    touched = ever_suspended.join(arrived.select("nct_id").distinct(), "nct_id", "left_semi")
-    is_overdue = F.col("suspended_at") < due
-    still_open = F.when(is_overdue, "overdue").otherwise("pending")
+    ever_suspended = history.where(_is_suspended()).select("nct_id").distinct()
+    history = lookup(history, ever_suspended, ["nct_id"], "left_semi")
+    still_open = F.when(F.col("suspended_at") < due, "overdue").otherwise("pending")
     current = (
-        runs_of(lookup(log, touched, ["nct_id"], "left_semi"), ["nct_id"], VERSION_ORDER, "meaning")
+        runs_of(history, ["nct_id"], VERSION_ORDER, "meaning")
         .where(F.col("first.meaning") == "suspended")
         .selectExpr(
             "first.update_id",
@@ -86,11 +98,6 @@ def _corrections(stored: DataFrame, log: DataFrame, arrived: DataFrame, due: Col
         )
         .withColumns({"outcome": F.coalesce("outcome", still_open), "precedence": F.lit(1)})
     )
-    withdrawn = lookup(stored, touched, ["nct_id"], "left_semi").withColumns(
-        {"outcome": F.lit(None), "precedence": F.lit(2)}
-    )
-    lapsed = stored.where((F.col("outcome") == "pending") & is_overdue).withColumns(
-        {"outcome": F.lit("overdue"), "precedence": F.lit(3)}
-    )
-    rows = current.unionByName(withdrawn).unionByName(lapsed)
+    withdrawn = stored.withColumns({"outcome": F.lit(None), "precedence": F.lit(2)})
+    rows = current.unionByName(withdrawn)
     return first_per_key(rows, ["update_id"], ["precedence"]).drop("precedence")

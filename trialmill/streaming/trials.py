@@ -42,7 +42,7 @@ def track_headline(feed: Feed, trials: DataFrame, output: str) -> StreamingQuery
     summary.start(trials)
 
     def apply(updates: DataFrame, batch_no: int) -> None:
-        summary.apply(updates.withColumn("batch", F.lit(batch_no)), [batch_no])
+        summary.apply(updates, F.lit(batch_no))
 
     return feed.for_each_batch(feed.updates(), apply, progress_path(output))
 
