@@ -40,19 +40,21 @@ def test_a_loaded_table_can_be_kept_up(spark, run, awkward_folder, tmp_path, cap
     assert run("register --table ~/trials --name kept_up") == 0
     stored = TrialsTable(spark, str(tmp_path / "trials")).trials_with_version().collect()
     assert_same_rows(stored, stated_result(awkward_folder, "upsert_trials")[1])
-    assert spark.table("kept_up").count() == len(stored)
+    assert spark.table("kept_up").count() == spark.table("trials").count() == len(stored)
 
-    # The two sets of changes are free at once, and the loaded rows when no name shows them.
-    assert run("unused --table ~/trials") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
-    assert run("register --table ~/trials") == run("unused --table ~/trials") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 3
+    assert run("compact --table ~/trials") == run("unused --table ~/trials") == 0
+    unused = set(capsys.readouterr().out.splitlines())
+    (in_use,) = set(map(str, (tmp_path / "trials" / "data").iterdir())) - unused
+    assert unused and all(in_use in path for path in spark.table("trials").inputFiles())
 
 
 @pytest.mark.parametrize(
     "line",
     [
         "collect --input ~/absent --output ~",
+        "capture-changes --input ~/absent --raw @trials_raw --input-format parquet --output ~",
+        "sql-file --input ~/absent --table ~ --output ~",
+        "rescore --table ~/absent --model-folder ~ --output ~",
         "validate --input ~/absent --output ~",
         "restart-points --input ~/absent --output ~",
         "clean --input ~/absent --output ~",

@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when they are stopped, repeated or misused."""
 
 import json
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from tests.support import (
     failing_once,
     frame,
     nested_study,
+    physical_plan,
     raw_row,
     response_row,
+    rows_scanned,
     stated_result,
     trials_of,
     update_row,
@@ -23,6 +26,8 @@ from trialmill.domain import AREA
 from trialmill.errors import EmptyCollectionError, MissingInputError
 from trialmill.jobs import clean, collect, export, load, refresh
 from trialmill.jobs.summary import update_monthly_summary
+from trialmill.plans.analysis import termination_by_area
+from trialmill.plans.cleaning import cleaning_audit
 from trialmill.queries.dataset import Dataset
 from trialmill.schemas import RAW_TRIALS, TRIALS
 from trialmill.sources.exchange import read_table, write_table
@@ -82,6 +87,18 @@ def test_cleaning_replaces_its_output_and_writes_the_summary(spark, tmp_path):
     assert "| Non interventional dropped | 1 |" in (tmp_path / clean.QUALITY_REPORT).read_text()
 
 
+def test_cleaning_and_exporting_read_their_input_once(spark, tmp_path):
+    rows = [raw_row(str(n), start_date="soon", enrollment_count=str(n % 3)) for n in range(5_000)]
+    source = write_file(tmp_path / "raw.parquet", "trials_raw", rows)
+    cleaning = partial(clean.clean_raw_table, spark, source, str(tmp_path), "parquet", "parquet")
+    assert rows_scanned(spark, cleaning) == 5_000
+    audit = json.loads((tmp_path / clean.CLEANING_AUDIT).read_text())
+    assert audit == cleaning_audit(spark.read.parquet(source)).first().asDict()
+    trials = spark.read.parquet(str(tmp_path / clean.CLEAN))
+    exporting = partial(export.export_reports, trials, str(tmp_path))
+    assert 5_000 < rows_scanned(spark, exporting) < 5_100
+
+
 def test_loading_stores_the_rows_unchanged_and_replaces_them_whole(spark, data, tmp_path):
     source, location = tmp_path / "clean", str(tmp_path / "my table")
     write_table(data.trials(), str(source), "csv")
@@ -110,7 +127,7 @@ def test_a_stopped_refresh_goes_on_at_the_unfinished_stage(
     output = str(tmp_path / "out")
     with failing_once(module, job):
         refresh.full_refresh(spark, responses, output)
-    spark.sql("DROP TABLE IF EXISTS trials")
+    spark.sql("DROP VIEW IF EXISTS trials")
     resumed = refresh.full_refresh(spark, responses, output)
     assert resumed == list(refresh.STAGES[refresh.STAGES.index(stage) :])
     assert headline(spark, output) == [("oncology", 2, 1, 50.0, 1)]
@@ -158,6 +175,51 @@ def test_late_versions_neither_overwrite_nor_revive(spark, tmp_path):
     assert_same_rows(stored.collect(), [("B", "neurology", 2), ("D", "oncology", None)])
 
 
+def test_the_sql_name_shows_every_write_without_shuffling_the_trials(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = TrialsTable(spark, str(tmp_path))
+    table.load(trials_of(spark, [raw_row(str(n)) for n in range(40)]), "live")
+
+    def totals_after(*updates):
+        in_another_job = TrialsTable(spark, str(tmp_path))
+        load.upsert_updates(in_another_job, frame(spark, "study_updates", updates))
+        assert_same_rows(spark.table("live").collect(), table.trials().collect())
+        for trials in (spark.table("live"), table.trials()):
+            assert physical_plan(termination_by_area(trials)).count("hashpartitioning") == 1
+        return by_key(termination_by_area(spark.table("live")), AREA, "total_trials")
+
+    assert totals_after(update_row(1, "0", 1, is_removed=True)) == {"oncology": 39}
+    table.add(trials_of(spark, [raw_row("added", "skin")]))
+    assert totals_after(update_row(2, "1", 1, area="skin")) == {"oncology": 38, "skin": 2}
+    many = [update_row(10 + n, str(n), 2, area="skin") for n in range(20)]
+    assert totals_after(*many) == {"oncology": 20, "skin": 21}
+
+    assert "Join" not in physical_plan(spark.table("live"))
+    for in_slice in (table.slice("skin", "Phase 2"), spark.table("live").where(f"{AREA} = 'skin'")):
+        assert rows_scanned(spark, in_slice.collect) == 21
+
+
+def test_captured_changes_can_be_merged_and_late_pulls_revise_them(spark, tmp_path):
+    def pull(pull_id, *studies):
+        return response_row(100 - pull_id, 1, [nested_study(*s) for s in studies], pull_id=pull_id)
+
+    def capture(name, *pulls):
+        write_file(tmp_path / "in" / f"{name}.parquet", "api_responses", pulls)
+        feed = collect.capture_changes(spark, str(tmp_path / "in"), raw, str(tmp_path))
+        return feed, sorted(map(tuple, feed.select("nct_id", "pull_id", "change_type").collect()))
+
+    raw = frame(spark, "trials_raw", [raw_row("A", conditions="UNSPECIFIED")])
+    _, changes = capture("first", pull(1, ("A", "N/A"), ("None", "x")), pull(3, ("A",), ("B", "x")))
+    assert changes == [("B", 3, "new")]
+    feed, changes = capture("late", pull(2, ("A", "edited"), ("B", "x"), ("B", "y")))
+    assert changes == [("A", 2, "changed"), ("A", 3, "changed"), ("B", 2, "new")]
+
+    table = TrialsTable(spark, str(tmp_path / "trials"))
+    table.load(trials_of(spark, []))
+    load.upsert_updates(table, feed)
+    assert by_key(table.trials(), "nct_id", "brief_title") == {"A": None, "B": "x"}
+
+
 def test_upserts_do_not_depend_on_how_the_feed_is_cut(data):
     table, updates = data.stored_trials(), data.table("study_updates")
     for part in (2, 0, 1, 0):
@@ -184,3 +246,11 @@ def test_each_month_counts_once_wherever_the_summary_stops(data, tmp_path, owner
     _, expected = stated_result(data.folder, "incremental_termination_summary")
     for _ in range(2):
         assert_same_rows(update_monthly_summary(trials, updates, folder).collect(), expected)
+
+
+def test_a_summary_that_ran_in_the_middle_of_a_month_loses_nothing(data, tmp_path):
+    trials, updates, folder = data.trials(), data.table("study_updates"), str(tmp_path)
+    for day in ("2026-01-10", "2026-01-20", "2026-03-15"):
+        update_monthly_summary(trials, updates.where(F.col("pulled_at").cast("date") < day), folder)
+    _, expected = stated_result(data.folder, "incremental_termination_summary")
+    assert_same_rows(update_monthly_summary(trials, updates, folder).collect(), expected)

@@ -1,15 +1,19 @@
 """Learned models on held-out trials, against baselines computed here independently."""
 
+import math
 import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, frame, raw_row, trials_of
+from tests.support import assert_same_rows, column, frame, raw_row, trials_of, update_row
 from trialmill.domain import AREA, ONGOING_STATUSES
+from trialmill.errors import MissingInputError
 from trialmill.functions.trials import condition_names, enrollment_bucket
+from trialmill.jobs.load import upsert_updates
 from trialmill.models import classifiers, forecasts, topics
+from trialmill.models.naive_bayes import NaiveBayes
 from trialmill.models.saving import load_report
 from trialmill.plans import lookalikes, reasons
 from trialmill.queries.dataset import Dataset
@@ -50,6 +54,24 @@ def test_the_risk_model_is_calibrated_and_beats_size_alone(spark, data, tmp_path
     assert [0 < score < 1 for score in column(unseen, "risk_score")] == [True, True]
 
 
+def test_updated_trials_are_scored_by_the_saved_model(spark, data, tmp_path):
+    model, output, table = str(tmp_path / "model"), str(tmp_path), data.stored_trials()
+    forecasts.train_risk_model(data.trials(), model)
+    raw = data.table("trials_raw").where("study_type = 'INTERVENTIONAL'")
+    first, second = (row.asDict() for row in raw.where("enrollment_count = '90'").take(2))
+    updates = [update_row(1, "", 1) | first | {"overall_status": "WITHDRAWN", "why_stopped": "x"}]
+    updates += [update_row(2, "", 1) | second | {"enrollment_count": "2"}, update_row(3, "NEW", 1)]
+    upsert_updates(table, frame(spark, "study_updates", updates))
+
+    scores = forecasts.rescore_updated(table.trials_with_version(), model, output)
+    with pytest.raises(MissingInputError, match="saved model"):
+        forecasts.rescore_updated(table.trials_with_version(), str(tmp_path / "absent"), output)
+    same_design, shrunk, new = scores.orderBy("last_update_id").collect()
+    assert same_design.risk_score == pytest.approx(same_design.previous_score)
+    assert shrunk.risk_score > shrunk.previous_score
+    assert new.previous_score is None and 0 < new.risk_score < 1
+
+
 def test_the_duration_model_beats_the_group_median(spark, data, tmp_path):
     scores = forecasts.train_duration_model(data.trials(), str(tmp_path))
     train, test = splits(scores, data.trials(), F.concat(AREA, "phase_clean").alias("group"))
@@ -107,51 +129,93 @@ def test_without_labels_every_reason_stays_unspecified(spark, tmp_path):
     assert column(scores, "predicted_category") == ["Other/unspecified"]
 
 
-def test_topics_cover_the_unclassified_stops_and_agree_with_unseen_labels(data):
+def test_naive_bayes_takes_any_number_of_labels(spark, tmp_path):
+    rows = [(f"label {n}", ["shared", f"own {n}"]) for n in range(300)]
+    examples = spark.createDataFrame(rows, ["truth", "terms"])
+    model = NaiveBayes.train(examples, "truth", str(tmp_path), default="none")
+    found = model.predict(examples, "guess").collect()
+    assert len(found) == 300 and all(row.guess == row.truth for row in found)
+    assert [row.confidence for row in found] == pytest.approx([1.2 / (1.2 + 299 * 0.2)] * 300, 1e-4)
+
+
+def stops_for(spark, texts):
+    rows = [raw_row(str(n), overall_status="WITHDRAWN", why_stopped=t) for n, t in enumerate(texts)]
+    return trials_of(spark, rows)
+
+
+def test_a_planted_theme_is_neither_split_nor_lost_among_many_words(spark):
+    people, events = ("nurse", "surgeon", "chemist"), ("retired", "moved abroad", "fell ill")
+    goods, faults = ("tablets", "syringes"), ("expired", "never arrived", "got recalled")
+    staff = [f"The {who} {what}" for who in people for what in events]
+    supply = [f"The {what} {how}" for what in goods for how in faults]
+    commoner = [" ".join(f"w{n}x{m}" for m in range(7_000)) for n in range(3)] * 3
+    found = topics.reason_topics(stops_for(spark, [*staff, *supply, "Flood"] * 2 + commoner))
+    themes = found.where("length(why_stopped) < 99").groupBy("topic_id", "topic_trials")
+    themes = themes.agg(F.collect_set("why_stopped")).collect()
+    reasons_of = {row[:2]: sorted(row[2]) for row in themes}
+    assert reasons_of == {(1, 18): sorted(staff), (2, 12): sorted(supply), (6, 2): ["Flood"]}
+
+
+def test_topics_cover_the_unclassified_stops_and_agree_with_unseen_labels(data, settings):
     found = topics.reason_topics(data.trials())
     unclassified = reasons.unclassified_stops(data.trials())
     assert sorted(column(found, "nct_id")) == sorted(column(unclassified, "nct_id"))
     labelled = found.join(reasons.reviewed_categories(data.table("reason_labels")), "nct_id")
     counts = labelled.toPandas().groupby(["topic_id", "reviewer_category"]).size()
     assert counts.groupby("topic_id").max().sum() / counts.sum() > 0.7
-    assert_same_rows(topics.reason_topics(data.trials().repartition(5)).collect(), found.collect())
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for n_tasks in (2, 4):
+        settings({"spark.sql.shuffle.partitions": str(n_tasks)})
+        again = topics.reason_topics(data.trials().repartition(5))
+        assert_same_rows(again.collect(), found.collect())
 
 
 @pytest.mark.parametrize("n_themes", [0, 1, 2, 5])
 def test_topics_of_very_few_different_reasons(spark, n_themes):
     texts = [f"theme{letter}" for letter in "abcde"[:n_themes]] * 3 + ["unique", "?"]
-    rows = [raw_row(str(n), overall_status="WITHDRAWN", why_stopped=t) for n, t in enumerate(texts)]
-    found = topics.reason_topics(trials_of(spark, rows), n_topics=4)
+    found = topics.reason_topics(stops_for(spark, texts), n_topics=4)
     assert set(column(found, "topic_id")) == set(range(min(n_themes, 4) + 1))
 
 
-def test_comparable_trials_equal_a_ranking_of_all_pairs(spark, awkward_folder):
-    trials = Dataset(spark, awkward_folder).trials()
-    rows = trials.withColumns({"names": condition_names(), "size": enrollment_bucket()}).collect()
-    ongoing = [row for row in rows if row.overall_status in ONGOING_STATUSES]
-    closed = [row for row in rows if row.terminated_flag or row.overall_status == "COMPLETED"]
+def test_the_same_title_beats_the_same_size_and_every_term_counts(spark):
+    def trial(nct_id, title, size="199", **more):
+        return raw_row(nct_id, brief_title=title, conditions="Gout", enrollment_count=size, **more)
 
-    def terms(row):
-        title, listed = ((text or "").lower() for text in (row.brief_title, row.conditions))
-        return set(re.findall(r"\w[\w-]*", title)) - set(re.findall(r"\w[\w-]*", listed))
+    rows = [trial("ongoing", "alpha beta gamma common", "50", overall_status="RECRUITING")]
+    rows += [trial("twin", "alpha beta gamma common", "49")]
+    rows += [trial("3 terms", "alpha beta gamma x"), trial("4 terms", "alpha beta gamma common y")]
+    rows += [trial(f"unrelated {n}", f"common other{n}") for n in range(20)]
+    found = lookalikes.comparable_closed_trials(trials_of(spark, rows), 3).orderBy("match_rank")
+    assert column(found, "comparable_nct_id") == ["twin", "4 terms", "3 terms"]
+    assert column(found, "shared_title_terms") == [4, 4, 3]
 
-    uses = [Counter(term for row in side for term in terms(row)) for side in (ongoing, closed)]
-    rarity = {term: (uses[0][term] + uses[1][term], term) for term in uses[0] & uses[1]}
-    key_terms = {r.nct_id: set(sorted(terms(r) & set(rarity), key=rarity.get)[:3]) for r in rows}
 
-    def closeness(a, b):
+def test_comparable_trials_are_scored_exactly_and_nearly_the_best_of_all_pairs(data):
+    trials = data.trials()
+    rows = trials.withColumns({"names": condition_names(), "size": enrollment_bucket()}).collect()
+    ongoing = [row for row in rows if row.overall_status in ONGOING_STATUSES]
+    closed = [row for row in rows if row.terminated_flag or row.overall_status == "COMPLETED"]
+    titles = {row.nct_id: (row.brief_title or "").lower() for row in ongoing + closed}
+    terms = {key: set(re.findall(r"[^\W_²](?:[^\W_²]|-)*", title)) for key, title in titles.items()}
+    uses = Counter(term for own in terms.values() for term in own)
+    weight = {term: math.ceil(1_000 * math.log1p(len(terms) / n)) for term, n in uses.items()}
+
+    def similarity(a, b):
+        ours, theirs = terms[a.nct_id], terms[b.nct_id]
+        title = sum(map(weight.get, ours & theirs)) / (sum(map(weight.get, ours | theirs)) or 1)
         ours, theirs = set(a.names or ()), set(b.names or ())
-        conditions = (1 + (ours == theirs)) if ours & theirs else 0 if a[AREA] == b[AREA] else -1
+        conditions = 2 + (ours == theirs) if ours & theirs else a[AREA] == b[AREA]
         design = (a.phase_clean == b.phase_clean) * (1 + (a.size == b.size))
-        ended = b.completion_date_parsed.toordinal() if b.completion_date_parsed else 0
-        return conditions, design, len(key_terms[a.nct_id] & key_terms[b.nct_id]), ended
-
-    closed.sort(key=lambda row: row.nct_id)
-    expected = [
-        (a.nct_id, rank + 1, b.nct_id, b.overall_status)
-        for a in ongoing
-        for rank, b in enumerate(sorted(closed, key=lambda b: closeness(a, b), reverse=True)[:5])
-    ]
-    found = lookalikes.comparable_closed_trials(trials)
-    shown = found.select("nct_id", "match_rank", "comparable_nct_id", "comparable_status")
-    assert_same_rows(shown.collect(), expected)
+        return 0.45 * title + 0.4 * conditions / 3 + 0.15 * design / 2
+
+    found = lookalikes.comparable_closed_trials(trials).toPandas().sort_values("match_rank")
+    assert Counter(found.nct_id) == dict.fromkeys((row.nct_id for row in ongoing), 5)
+    reached, possible = [], []
+    for a in ongoing[::20]:
+        scores = {b.nct_id: similarity(a, b) for b in closed}
+        matches = found[found.nct_id == a.nct_id]
+        assert (matches.similarity - matches.comparable_nct_id.map(scores)).abs().max() < 1e-9
+        reached += list(matches.similarity)
+        possible += sorted(scores.values(), reverse=True)[:5]
+    assert sum(reached) > 0.99 * sum(possible)
+    assert sum(map(math.isclose, reached[::5], possible[::5])) >= 0.9 * len(reached[::5])

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trialmill import domain, schemas
 from trialmill.errors import InvalidInputError, MissingInputError, TrialmillError
-from trialmill.jobs import clean, collect, export, load, refresh, summary, views
+from trialmill.jobs import clean, collect, export, load, refresh, scripts, summary, views
 from trialmill.models import classifiers, forecasts
 from trialmill.queries.catalog import named_queries
 from trialmill.session import build_session
@@ -92,12 +92,16 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    views.create_views(_stored(spark, args))
     try:
-        result = spark.sql(args.statement)
+        result = views.analyst_session(TrialsTable(spark, args.table)).sql(args.statement)
     except AnalysisException as error:
         raise InvalidInputError(str(error).strip().splitlines()[0]) from error
-    result.show(_SHOWN_ROWS, truncate=60)
+    _show_or_save(result, "statement", args)
+
+
+def _rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    updated = TrialsTable(spark, args.table).trials_with_version()
+    forecasts.rescore_updated(updated, args.model_folder, args.output)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,9 +139,12 @@ def _list_unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = named_queries()[args.query](spark, args.data)
+    _show_or_save(named_queries()[args.query](spark, args.data), args.query, args)
+
+
+def _show_or_save(result: DataFrame, name: str, args: argparse.Namespace) -> None:
     if args.save:
-        write_table(result, files.join(args.save, args.query), args.format)
+        write_table(result, files.join(args.save, name), args.format)
     else:
         result.show(_SHOWN_ROWS, truncate=60)
 
@@ -177,6 +184,11 @@ _COMMANDS = {
         ("input", "output"),
         lambda s, a: collect.write_restart_points(s, a.input, a.output),
     ),
+    "capture-changes": _Command(
+        "turn repeated pulls into a feed of new and changed studies",
+        ("input", "raw", "input-format", "output", "areas"),
+        lambda s, a: collect.capture_changes(s, a.input, _raw(s, a), a.output, a.areas),
+    ),
     "clean": _Command(
         "clean a raw table and summarize its quality",
         ("input", "output", "input-format", "format"),
@@ -219,10 +231,15 @@ _COMMANDS = {
         _add_areas,
     ),
     "register": _Command(
-        "compact the stored table and point its SQL name at it",
+        "give the stored table a name in SQL",
         ("table", "name"),
         lambda s, a: TrialsTable(s, a.table).register(a.name),
     ),
+    "compact": _Command(
+        "merge a table's pending changes into its files",
+        ("table",),
+        lambda s, a: TrialsTable(s, a.table).compact(),
+    ),
     "unused": _Command("list the folders that a table no longer needs", ("table",), _list_unused),
     "summary": _Command(
         "bring the monthly area-by-phase summary up to date from study updates",
@@ -238,7 +255,21 @@ _COMMANDS = {
     "score": _Command(
         "apply a saved model", ("model", "table", "model-folder", "output", "format"), _score
     ),
-    "sql": _Command("run SQL on trials and the standard reports", ("table", "statement"), _sql),
+    "rescore": _Command(
+        "apply the saved risk model to new and updated trials",
+        ("table", "model-folder", "output"),
+        _rescore,
+    ),
+    "sql": _Command(
+        "run a SQL statement on trials and the standard reports",
+        ("table", "statement", "save", "format"),
+        _sql,
+    ),
+    "sql-file": _Command(
+        "run a file of SQL statements and save every result",
+        ("input", "table", "output", "format"),
+        lambda s, a: scripts.run_script(s, a.input, a.table, a.output, a.format),
+    ),
     "query": _Command("run any named query", ("query", "data", "save", "format"), _query),
     "stream-collect": _stream(
         "keep the raw table current as responses land",

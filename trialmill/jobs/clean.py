@@ -3,9 +3,8 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from trialmill.concurrency import run_together
 from trialmill.plans import cleaning
 from trialmill.schemas import RAW_TRIALS
 from trialmill.sources import files
@@ -58,11 +57,9 @@ def write_issue_log(
 
 
 def _write_clean(raw: DataFrame, output: str, file_format: FileFormat) -> None:
-    audit, _ = run_together(
-        raw.sparkSession,
-        lambda: cleaning.cleaning_audit(raw).first().asDict(),
-        lambda: write_table(cleaning.clean_trials(raw), files.join(output, CLEAN), file_format),
-    )
+    observed = Observation()
+    write_table(cleaning.clean_and_audit(raw, observed), files.join(output, CLEAN), file_format)
+    audit = observed.get
 
     rows = [f"| {name.replace('_', ' ').capitalize()} | {value} |" for name, value in audit.items()]
     report = "\n".join(["# Data quality", "", "| Check | Result |", "| --- | ---: |", *rows, ""])

@@ -4,12 +4,13 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from trialmill.concurrency import run_together
-from trialmill.domain import AREAS
+from trialmill.domain import AREA, AREAS
 from trialmill.errors import EmptyCollectionError
-from trialmill.plans import responses
+from trialmill.plans import changes, responses
 from trialmill.schemas import API_RESPONSES, STUDIES, STUDY_IDS
 from trialmill.sources import files
 from trialmill.sources.exchange import FileFormat, read_table, write_and_scan, write_table
@@ -24,6 +25,7 @@ PAGES = "pages"
 BAD_RESPONSES = "bad_responses"
 INGEST_AUDIT = "ingest_audit.json"
 RESTART_POINTS = "restart_points"
+CHANGE_FEED = "feed"
 
 
 def collect_studies(
@@ -47,17 +49,43 @@ def collect_studies(
         else:
             decoded = _decode(spark, source, STUDIES)
         accepted = materialize(responses.accepted_pages(decoded, areas, page_cap), "accepted")
-        audit = require_studies(responses.ingest_audit(decoded, accepted, areas))
-        studies = responses.collected_studies(decoded, accepted, areas)
+        audit = require_studies(responses.collected_counts(accepted, areas))
+        kept = [F.count_if(F.col(AREA) == counts["area"]).alias(counts["area"]) for counts in audit]
+        written = Observation()
+        studies = responses.collected_studies(decoded, accepted, areas).observe(written, *kept)
         run_together(
             spark,
             lambda: write_table(studies, files.join(output, RAW), file_format),
             lambda: _quarantine(decoded, output),
         )
-    lines = "".join(json.dumps(area) + "\n" for area in audit)
+    for counts in audit:
+        counts["n_unique"] = written.get[counts["area"]]
+        counts["n_duplicates"] = counts["n_collected"] - counts["n_unique"]
+    log.info("%d studies left after deduplication", sum(written.get.values()))
+    lines = "".join(json.dumps(counts) + "\n" for counts in audit)
     files.write_text(spark, files.join(output, INGEST_AUDIT), lines)
 
 
+def capture_changes(
+    spark: SparkSession, source: str, raw: DataFrame, output: str, areas: Sequence[str] = AREAS
+) -> DataFrame:
+    """Store and return the new and changed studies in the responses, as a feed for upserts.
+
+    Each run replaces the feed with that of all responses, since a late page can alter what counts
+    as a change. Bad responses are quarantined.
+    """
+    with scratch_scope():
+        decoded = _decode(spark, source, STUDIES)
+        seen = changes.sightings(decoded, responses.accepted_pages(decoded, areas), areas)
+        feed = changes.change_feed(materialize(seen, "sightings"), raw)
+        stored, _ = run_together(
+            spark,
+            lambda: write_and_scan(feed, files.join(output, CHANGE_FEED)),
+            lambda: _quarantine(decoded, output),
+        )
+    return stored
+
+
 def audit_collection(
     spark: SparkSession, source: str, areas: Sequence[str] = AREAS, page_cap: int | None = None
 ) -> DataFrame:
@@ -70,10 +98,10 @@ def audit_collection(
 def require_studies(audit: DataFrame) -> list[dict]:
     """The gate before publication: refuse an audit without studies, or else log and return it."""
     areas = [row.asDict() for row in audit.collect()]
-    collected, unique = (sum(area[name] for area in areas) for name in ("n_collected", "n_unique"))
+    collected = sum(area["n_collected"] for area in areas)
     if not collected:
         raise EmptyCollectionError("no area collected a study; earlier output is left as it was")
-    log.info("%d studies collected, %d left after deduplication", collected, unique)
+    log.info("%d studies collected: %s", collected, areas)
     return areas
 
 

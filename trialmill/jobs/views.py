@@ -1,12 +1,22 @@
 """Ad hoc SQL on the trials and the standard reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from trialmill.plans.analysis import REPORTS
+from trialmill.sources.trials_table import TrialsTable
 
 
-def create_views(trials: DataFrame) -> None:
-    """Give this session the view `trials`, and a view for each standard report."""
+def analyst_session(table: TrialsTable) -> SparkSession:
+    """A new session with one version of the table as the view `trials`, and a view per report.
+
+    It has the settings of the table's session, whose own names it leaves alone.
+    """
+    session = table.spark.newSession()
+    for key, value in table.spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    trials = TrialsTable(session, table.location).trials()
     trials.createOrReplaceTempView("trials")
     for name, report in REPORTS.items():
         report.run(trials).createOrReplaceTempView(name)
+    return session

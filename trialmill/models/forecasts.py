@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trialmill.concurrency import run_together
 from trialmill.domain import AREA, COMPLETED, MAX_DURATION_MONTHS
 from trialmill.functions.trials import enrollment_bucket, is_closed, trial_counts
-from trialmill.models.saving import model_path, save_report, save_scores
+from trialmill.models.saving import load_scores, model_path, save_report, save_scores
 from trialmill.operators.joins import lookup
 from trialmill.operators.quantiles import exact_quantiles
 from trialmill.operators.rows import in_report_order
@@ -29,6 +29,7 @@ _DESIGN = [AREA, "phase_clean", "lead_sponsor_class", "size_known", "log_size"]
 _IS_TRAIN = "data_split = 'train'"
 _IS_TEST = "data_split = 'test'"
 _SPONSORS = "sponsor_effects"
+UPDATED_SCORES = "updated_scores"
 
 # The prior precision of a sponsor's effect on the log-odds: a standard deviation of about 0.3.
 _SPONSOR_PRECISION = 10.0
@@ -71,6 +72,21 @@ def score_risk(trials: DataFrame, folder: str) -> DataFrame:
     return _risks(margins, sponsors).select(*trials.columns, "risk_score")
 
 
+def rescore_updated(trials: DataFrame, folder: str, output: str) -> DataFrame:
+    """Store and return a saved model's `risk_score` of the trials that have a `last_update_id`.
+
+    `previous_score` is the one that the trial got when the model was trained. Without the model,
+    the job fails and leaves the earlier scores in place.
+    """
+    scores = score_risk(trials.where(F.col("last_update_id").isNotNull()), folder)
+    earlier = load_scores(trials.sparkSession, folder)
+    earlier = earlier.selectExpr("nct_id", "risk_score AS previous_score")
+    compared = scores.join(earlier, "nct_id", "left").select(
+        "nct_id", "last_update_id", "overall_status", "previous_score", "risk_score"
+    )
+    return write_and_scan(compared, files.join(output, UPDATED_SCORES))
+
+
 def train_duration_model(
     trials: DataFrame, folder: str, test_from: date = date(2015, 1, 1)
 ) -> DataFrame:
@@ -128,7 +144,10 @@ def _fit(cells: DataFrame, regression: Estimator, neutral_labels: list[int]) ->
     cells = materialize(in_report_order(cells, *_DESIGN, "label"), "cells")
     hasher = FeatureHasher(inputCols=_DESIGN, outputCol="features", numFeatures=1 << 13)
     regression.setParams(weightCol="count", regParam=1e-4, tol=1e-5)
-    return Pipeline(stages=[hasher, regression]).fit(cells)
+    model = Pipeline(stages=[hasher, regression]).fit(cells)
+    # The training summary holds the session, which can't be sent to tasks once it has observed.
+    model.stages[-1]._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def _save(spark: SparkSession, model: PipelineModel, folder: str) -> None:

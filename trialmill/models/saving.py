@@ -21,6 +21,12 @@ def save_scores(scores: DataFrame, folder: str) -> DataFrame:
     return write_and_scan(scores, files.join(folder, "scores"))
 
 
+def load_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores that `save_scores` stored."""
+    files.require(spark, files.join(folder, "scores"), "scores of the saved model")
+    return spark.read.parquet(files.join(folder, "scores"))
+
+
 def save_report(figures: DataFrame, folder: str) -> None:
     """Log a one-row evaluation and store it beside the model."""
     report = figures.first().asDict()

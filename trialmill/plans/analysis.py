@@ -1,11 +1,12 @@
 """The eight standard reports on early termination, and the key findings drawn from them.
 
 Each takes clean trials and is one scan with a partial aggregate, so only a few rows per task are
-shuffled. Terminated, withdrawn and suspended trials all count as stopped.
+shuffled. They are written over tallies, so that one scan into `summed_tallies` can feed them all.
+Terminated, withdrawn and suspended trials all count as stopped.
 """
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import reduce, wraps
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,18 +15,62 @@ from pyspark.sql import functions as F
 from trialmill import domain
 from trialmill.domain import AREA
 from trialmill.functions.labels import rank_in, year_label
+from trialmill.functions.reuse import built_once
 from trialmill.functions.trials import (
     enrollment_bucket,
     is_phased,
+    is_stopped,
+    stop_reason_category,
     summed_counts,
     termination_rate,
     trial_counts,
 )
 from trialmill.operators.rows import in_report_order, keep_present
-from trialmill.plans.reasons import classified_stops
 from trialmill.schemas import Schema
 
 RATE = "termination_rate_pct"
+_RATE_FIGURES = {"total_trials": "BIGINT", RATE: "DOUBLE"}
+
+Plan = Callable[[DataFrame], DataFrame]
+
+
+class Report(NamedTuple):
+    """A standard report as a plan over trials and over tallies, and its columns."""
+
+    run: Plan
+    of_tallies: Plan
+    schema: Schema
+
+
+REPORTS: dict[str, Report] = {}
+
+
+def tallies(trials: DataFrame, *labels: str) -> DataFrame:
+    """Each trial's `labels`, by default all of the standard reports, and what it adds to them."""
+    chosen = [_labels()[name] for name in labels or _labels()]
+    return trials.select(*chosen, *_measures())
+
+
+def summed_tallies(trials: DataFrame) -> DataFrame:
+    """The `tallies` added up as far as the reports allow. Untimed trials are kept apart."""
+    rows = tallies(trials).withColumn("is_timed", F.col("total_months").isNotNull())
+    total_months = F.sum("total_months").alias("total_months")
+    return rows.groupBy(*_labels(), "is_timed").agg(*summed_counts(), total_months)
+
+
+def _report(*labels: str, **figures: str) -> Callable[[Plan], Plan]:
+    """List a plan over tallies among the `REPORTS`, and let it be called with trials."""
+
+    def register(of_tallies: Plan) -> Plan:
+        @wraps(of_tallies)
+        def run(trials: DataFrame) -> DataFrame:
+            return of_tallies(tallies(trials, *labels))
+
+        schema = {**dict.fromkeys(labels, "STRING"), **figures, "row_no": "INT"}
+        REPORTS[of_tallies.__name__] = Report(run, of_tallies, schema)
+        return run
+
+    return register
 
 
 def termination_rates(trials: DataFrame, *keys: str | Column) -> DataFrame:
@@ -33,100 +78,65 @@ def termination_rates(trials: DataFrame, *keys: str | Column) -> DataFrame:
     return trials.groupBy(*keys).agg(*trial_counts()).select("*", termination_rate())
 
 
-def termination_by_area(trials: DataFrame) -> DataFrame:
+@_report(AREA, total_trials="BIGINT", terminated_trials="BIGINT", termination_rate_pct="DOUBLE")
+def termination_by_area(rows: DataFrame) -> DataFrame:
     """The headline: termination rate by therapeutic area, riskiest first."""
-    return in_report_order(termination_rates(trials, AREA), F.desc(RATE), AREA)
+    rates = rows.groupBy(AREA).agg(*summed_counts()).select("*", termination_rate())
+    return in_report_order(rates, F.desc(RATE), AREA)
 
 
-def termination_by_phase(trials: DataFrame) -> DataFrame:
+@_report("phase_clean", **_RATE_FIGURES)
+def termination_by_phase(rows: DataFrame) -> DataFrame:
     """Termination rate of phased trials, in phase order."""
-    rates = termination_rates(trials.where(is_phased()), "phase_clean")
-    return in_report_order(rates.drop("terminated_trials"), _phase_order())
+    return in_report_order(_rates(rows.where(is_phased()), "phase_clean"), _phase_order())
 
 
-def termination_by_area_phase(trials: DataFrame) -> DataFrame:
+@_report(AREA, "phase_clean", **_RATE_FIGURES)
+def termination_by_area_phase(rows: DataFrame) -> DataFrame:
     """Termination rate of phased trials for each area and phase."""
-    rates = termination_rates(trials.where(is_phased()), AREA, "phase_clean")
-    return in_report_order(rates.drop("terminated_trials"), AREA, _phase_order())
+    rates = _rates(rows.where(is_phased()), AREA, "phase_clean")
+    return in_report_order(rates, AREA, _phase_order())
 
 
-def duration_by_area_phase(trials: DataFrame) -> DataFrame:
+@_report(AREA, "phase_clean", avg_duration_months="DOUBLE", n_trials="BIGINT")
+def duration_by_area_phase(rows: DataFrame) -> DataFrame:
     """Mean duration of the phased trials that have one. Planned completion dates count too."""
-    mean = F.round(F.avg("duration_months"), 1).alias("avg_duration_months")
-    timed = keep_present(trials.where(is_phased()), "duration_months")
-    means = timed.groupBy(AREA, "phase_clean").agg(mean, F.count("*").alias("n_trials"))
+    mean = F.round(F.sum("total_months") / F.sum("total_trials"), 1).alias("avg_duration_months")
+    timed = keep_present(rows.where(is_phased()), "total_months")
+    means = timed.groupBy(AREA, "phase_clean").agg(mean, F.sum("total_trials").alias("n_trials"))
     return in_report_order(means, AREA, "phase_clean")
 
 
-def stop_reasons(trials: DataFrame) -> DataFrame:
+@_report("stop_reason_category", n_trials="BIGINT")
+def stop_reasons(rows: DataFrame) -> DataFrame:
     """Stopped trials that give a reason, counted by its category, commonest first."""
     category = "stop_reason_category"
-    counts = classified_stops(trials).groupBy(category).agg(F.count("*").alias("n_trials"))
+    explained = keep_present(rows.where("terminated_trials > 0"), category)
+    counts = explained.groupBy(category).agg(F.sum("total_trials").alias("n_trials"))
     return in_report_order(counts, F.desc("n_trials"), category)
 
 
-def termination_by_sponsor_class(trials: DataFrame) -> DataFrame:
+@_report("lead_sponsor_class", **_RATE_FIGURES)
+def termination_by_sponsor_class(rows: DataFrame) -> DataFrame:
     """Termination rate by class of lead sponsor, riskiest first, however small the class."""
-    rates = termination_rates(trials, "lead_sponsor_class").drop("terminated_trials")
-    return in_report_order(rates, F.desc(RATE), "lead_sponsor_class")
+    return in_report_order(_rates(rows, "lead_sponsor_class"), F.desc(RATE), "lead_sponsor_class")
 
 
-def termination_by_enrollment(trials: DataFrame) -> DataFrame:
+@_report("enrollment_bucket", **_RATE_FIGURES)
+def termination_by_enrollment(rows: DataFrame) -> DataFrame:
     """Termination rate by trial size. Trials that enrolled nobody have no size and are left out."""
-    sized = keep_present(trials, "enrollment_count")
-    rates = termination_rates(sized, enrollment_bucket().alias("enrollment_bucket"))
-    size_order = rank_in(F.col("enrollment_bucket"), domain.ENROLLMENT_BUCKETS)
-    return in_report_order(rates.drop("terminated_trials"), size_order)
+    rates = keep_present(_rates(rows, "enrollment_bucket"), "enrollment_bucket")
+    return in_report_order(rates, rank_in(F.col("enrollment_bucket"), domain.ENROLLMENT_BUCKETS))
 
 
-def starts_by_year(trials: DataFrame) -> DataFrame:
+@_report(AREA, "start_year", trials_started="BIGINT")
+def starts_by_year(rows: DataFrame) -> DataFrame:
     """Trials started per year and area; years without a start have no row."""
-    year = year_label(F.col("start_date_parsed")).alias("start_year")
-    started = keep_present(trials, "start_date_parsed")
-    counts = started.groupBy(AREA, year).agg(F.count("*").alias("trials_started"))
+    started = keep_present(rows, "start_year").groupBy(AREA, "start_year")
+    counts = started.agg(F.sum("total_trials").alias("trials_started"))
     return in_report_order(counts, "start_year", AREA)
 
 
-class Report(NamedTuple):
-    """A standard report and its columns: labels are text, counts long, and a measure double."""
-
-    run: Callable[[DataFrame], DataFrame]
-    schema: Schema
-
-
-def _report(run: Callable[[DataFrame], DataFrame], *labels: str, **figures: str) -> Report:
-    return Report(run, {**dict.fromkeys(labels, "STRING"), **figures, "row_no": "INT"})
-
-
-_RATE_FIGURES = {"total_trials": "BIGINT", RATE: "DOUBLE"}
-
-REPORTS = {
-    report.run.__name__: report
-    for report in (
-        _report(
-            termination_by_area,
-            AREA,
-            total_trials="BIGINT",
-            terminated_trials="BIGINT",
-            termination_rate_pct="DOUBLE",
-        ),
-        _report(termination_by_phase, "phase_clean", **_RATE_FIGURES),
-        _report(termination_by_area_phase, AREA, "phase_clean", **_RATE_FIGURES),
-        _report(
-            duration_by_area_phase,
-            AREA,
-            "phase_clean",
-            avg_duration_months="DOUBLE",
-            n_trials="BIGINT",
-        ),
-        _report(stop_reasons, "stop_reason_category", n_trials="BIGINT"),
-        _report(termination_by_sponsor_class, "lead_sponsor_class", **_RATE_FIGURES),
-        _report(termination_by_enrollment, "enrollment_bucket", **_RATE_FIGURES),
-        _report(starts_by_year, AREA, "start_year", trials_started="BIGINT"),
-    )
-}
-
-
 def stack_reports(results: Mapping[str, DataFrame]) -> DataFrame:
     """The results of standard reports in one long table, for a dashboard with a single source."""
 
@@ -199,5 +209,31 @@ def reconciliation(trials: DataFrame) -> DataFrame:
     )
 
 
+@built_once
+def _labels() -> dict[str, Column]:
+    derived = {
+        "enrollment_bucket": enrollment_bucket(),
+        "start_year": year_label(F.col("start_date_parsed")),
+        "stop_reason_category": F.when(is_stopped(), stop_reason_category()),
+    }
+    stored = {name: F.col(name) for name in (AREA, "phase_clean", "lead_sponsor_class")}
+    return stored | {name: value.alias(name) for name, value in derived.items()}
+
+
+@built_once
+def _measures() -> tuple[Column, ...]:
+    return (
+        F.lit(1).alias("total_trials"),
+        F.col("terminated_flag").alias("terminated_trials"),
+        F.col("duration_months").alias("total_months"),
+    )
+
+
+def _rates(rows: DataFrame, *keys: str) -> DataFrame:
+    counts = rows.groupBy(*keys).agg(*summed_counts())
+    return counts.select(*keys, "total_trials", termination_rate())
+
+
+@built_once
 def _phase_order() -> Column:
     return rank_in(F.col("phase_clean"), domain.PHASE_LABELS.values())

@@ -7,7 +7,7 @@ value becomes null and never drops its row.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trialmill import domain
@@ -101,10 +101,16 @@ def cleaning_audit(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> Da
     The phase code `NA` is also a missing-value token, so it counts as unmapped unless it is left
     out of `tokens`.
     """
-    counters = [F.count_if(test).alias(name) for name, test in audit_tests().items()]
-    retained = F.try_divide(F.col("clean_row_count") * 100.0, F.col("raw_row_count"))
-    counts = read_values(raw, tokens).agg(*counters)
-    return counts.withColumn("pct_rows_retained", F.bround(retained, 1))
+    return read_values(raw, tokens).agg(*_audit_figures(audit_tests()))
+
+
+def clean_and_audit(raw: DataFrame, audit: Observation) -> DataFrame:
+    """`clean_trials` that, while they are written, leave the `cleaning_audit` in `audit`."""
+    tests = audit_tests()
+    flags = [test.alias(name) for name, test in tests.items()]
+    figures = _audit_figures({name: F.col(name) for name in tests})
+    flagged = standardize(raw, flags).observe(audit, *figures)
+    return flagged.where("clean_row_count").select(*TRIALS)
 
 
 def issue_log(raw: DataFrame) -> DataFrame:
@@ -136,6 +142,13 @@ def null_profile(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> Data
     return one_row.select(F.inline("profiles")).toDF("column_name", "n_missing", "n_tokens")
 
 
+def _audit_figures(tests: dict[str, Column]) -> list[Column]:
+    counts = {name: F.count_if(test) for name, test in tests.items()}
+    retained = F.try_divide(counts["clean_row_count"] * 100.0, counts["raw_row_count"])
+    figures = counts | {"pct_rows_retained": F.bround(retained, 1)}
+    return [figure.alias(name) for name, figure in figures.items()]
+
+
 def _elapsed_months() -> Column:
     return F.col("duration_days") / domain.DAYS_PER_MONTH
 

@@ -5,7 +5,6 @@ more than once, so store it first.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from trialmill.operators.joins import lookup
 from trialmill.operators.json_paths import count_paths
 from trialmill.operators.rows import first_per_key, with_all_labels, with_computed_once
 from trialmill.plans.studies import (
+    FIELD_PATHS,
     PAGE,
     SEARCH,
     as_raw_rows,
@@ -108,14 +108,16 @@ def page_bodies(responses: DataFrame) -> DataFrame:
 def accepted_pages(
     decoded: DataFrame, areas: Sequence[str] = AREAS, page_cap: int | None = None
 ) -> DataFrame:
-    """The pages that count, each with its `response_id` and `n_studies`.
+    """The pages that count, each with its `response_id`, `n_studies` and `n_without_id`.
 
     A page is its good response with the lowest id. A search accepts pages 1, 2 and so on, until
     one is lacking or names no next page. So a failure keeps what came before it and only that.
     """
-    slots = _page_slots(within_page_cap(in_areas(decoded, areas), page_cap))
+    ids = F.col(f"studies.protocolSection.{FIELD_PATHS['nct_id']}")
+    counted = decoded.withColumn("n_without_id", size_or_zero(F.filter(ids, F.isnull)))
+    slots = _page_slots(within_page_cap(in_areas(counted, areas), page_cap), "n_without_id")
     accepted = slots.where(F.col("page_no") <= F.col("pages_accepted"))
-    return accepted.select(*PAGE, "page.response_id", "page.n_studies")
+    return accepted.select(*PAGE, "page.response_id", "page.n_studies", "page.n_without_id")
 
 
 def pages_of(decoded: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -137,15 +139,19 @@ def ingest_audit(
 ) -> DataFrame:
     """Per area, the accepted pages and their studies before and after deduplication."""
     hits = study_hits(pages_of(decoded, accepted), ["nct_id"], drop_copies=False)
-    tallies = [
-        accepted.selectExpr("area", "1 AS n_pages", "n_studies AS n_collected"),
-        hits.where(F.isnull("nct_id")).distinct().selectExpr("area", "1 AS n_without_id"),
-        first_hits(hits, areas).selectExpr("area", "1 AS n_unique"),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tallies)
-    counts = stacked.groupBy("area").agg(*[F.sum(name).alias(name) for name in stacked.columns[1:]])
-    duplicates = F.col("n_collected") - F.col("n_unique")
-    return with_all_labels(counts, "area", areas).fillna(0).withColumn("n_duplicates", duplicates)
+    unique = first_hits(hits, areas).groupBy("area").agg(F.count("*").alias("n_unique"))
+    counts = collected_counts(accepted, areas).join(unique, "area", "left").fillna(0)
+    return counts.withColumn("n_duplicates", F.col("n_collected") - F.col("n_unique"))
+
+
+def collected_counts(accepted: DataFrame, areas: Sequence[str] = AREAS) -> DataFrame:
+    """The part of the `ingest_audit` that the accepted pages tell without being opened again."""
+    counts = accepted.groupBy("area").agg(
+        F.count("*").alias("n_pages"),
+        F.sum("n_studies").alias("n_collected"),
+        F.sum("n_without_id").alias("n_without_id"),
+    )
+    return with_all_labels(counts, "area", areas).fillna(0)
 
 
 def restart_points(decoded: DataFrame) -> DataFrame:
@@ -191,12 +197,12 @@ def cursor_chains(decoded: DataFrame) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Every key path and JSON type inside the studies, how many have it, and when it was seen."""
     good = decode_responses(responses, STUDY_IDS).where(F.col("n_studies") > 0)
-    bodies = good.select("response_id", "requested_at", "body").dropDuplicates(["response_id"])
+    bodies = good.select("response_id", "requested_at", "body")
     paths = count_paths(bodies, "body", "studies", seen_at="requested_at")
     return paths.withColumnRenamed("n_records", "n_studies")
 
 
-def _page_slots(decoded: DataFrame) -> DataFrame:
+def _page_slots(decoded: DataFrame, *more: str) -> DataFrame:
     """A search's page numbers with their `page`, if any, and the search's `pages_accepted`.
 
     Each response also opens a slot for page 1 and for its successor. The first gap is then the
@@ -204,7 +210,8 @@ def _page_slots(decoded: DataFrame) -> DataFrame:
     """
     own = F.col("page_no").cast("long")
     asked = F.col("slot") == own
-    page = F.when(asked & is_good(), F.struct("response_id", "n_studies", "next_page_token"))
+    facts = F.struct("response_id", "n_studies", "next_page_token", *more)
+    page = F.when(asked & is_good(), facts)
     slots = (
         decoded.withColumn("slot", F.explode(F.array(F.lit(1), own, own + 1)))
         .where(F.col("slot") >= 1)

@@ -21,6 +21,7 @@ from trialmill.functions.trials import (
     trial_counts,
 )
 from trialmill.operators.rows import keep_present, with_all_labels
+from trialmill.sources.scratch import materialize
 
 BUCKET = "enrollment_bucket"
 
@@ -94,24 +95,18 @@ def standardized_area_rates(trials: DataFrame) -> DataFrame:
     """Each area's stops against those expected from its mix of phases and sizes."""
     alike = Window.partitionBy("phase_clean", BUCKET)
     risk = F.sum("terminated_trials").over(alike) / F.sum("total_trials").over(alike)
-    areas = (
-        _cells(trials)
-        .withColumn("risk", risk)
+    cells = materialize(_cells(trials), "cells")
+    overall_pct = cells.agg(F.sum("terminated_trials") * 100.0 / F.sum("total_trials")).scalar()
+    ratio = F.try_divide("observed_stops", "expected_stops")
+    return (
+        cells.withColumn("risk", risk)
         .groupBy(AREA)
         .agg(
             F.sum("total_trials").alias("total_trials"),
             F.sum("terminated_trials").alias("observed_stops"),
             F.sum(F.col("total_trials") * F.col("risk")).alias("expected_stops"),
         )
-    )
-    overall = (F.sum("observed_stops") * 100.0 / F.sum("total_trials")).alias("overall_pct")
-    ratio = F.try_divide("observed_stops", "expected_stops")
-    return (
-        areas.agg(overall, F.collect_list(F.struct("*")).alias("areas"))
-        .select("overall_pct", F.inline("areas"))
-        .withColumn("observed_to_expected", ratio)
-        .withColumn("standardized_rate_pct", ratio * F.col("overall_pct"))
-        .drop("overall_pct")
+        .withColumns({"observed_to_expected": ratio, "standardized_rate_pct": ratio * overall_pct})
     )
 
 

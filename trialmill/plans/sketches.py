@@ -31,17 +31,17 @@ def sponsor_sketches(trials: DataFrame, precision: int = 14) -> DataFrame:
 def distinct_sponsors(sketches: DataFrame) -> DataFrame:
     """Estimated sponsors per area and year, per area, per year and in all, from sketches alone."""
     keys = [AREA, "start_year"]
-    grain = F.lit(["area_year", "area", "year", "total"])[F.grouping_id()]
+    grain = F.lit(["area_year", "area", "year"])[F.grouping_id()]
     shown = [F.expr(f"if(grouping({key}) = 0, {key}, '{ALL}') AS _{key}") for key in keys]
+    figures = (
+        F.zeroifnull(F.sum("n_trials")).alias("n_trials"),
+        F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("sponsors"))).alias("approx_sponsors"),
+    )
     return (
-        sketches.cube(*keys)
-        .agg(
-            grain.alias("grain"),
-            *shown,
-            F.sum("n_trials").alias("n_trials"),
-            F.hll_sketch_estimate(F.hll_union_agg("sponsors")).alias("approx_sponsors"),
-        )
+        sketches.groupingSets([keys, keys[:1], keys[1:]], *keys)
+        .agg(grain.alias("grain"), *shown, *figures)
         .selectExpr("grain", *[f"_{key} AS {key}" for key in keys], "n_trials", "approx_sponsors")
+        .union(sketches.agg(F.lit("total"), F.lit(ALL), F.lit(ALL), *figures))
     )
 
 

@@ -18,6 +18,14 @@ def collect_studies(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, files.join(output, collect.RAW), RAW_TRIALS, "csv")
 
 
+def capture_study_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feed of the studies that each pull found new or changed."""
+    data, output = Dataset(spark, folder), scratch_folder(spark, "changes")
+    source, raw = data.path("api_responses"), data.table("trials_raw")
+    feed = collect.capture_changes(spark, source, raw, output)
+    return feed.select("pull_id", "pulled_at", "change_type", *RAW_TRIALS)
+
+
 def validate_api_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Each response's verdict, after storing the good ones as pages and quarantining the rest."""
     source = Dataset(spark, folder).path("api_responses")
@@ -39,8 +47,8 @@ def scan_study_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The studies in a landing folder of JSON pages, each at its position."""
     landing = files.join(scratch_folder(spark, "landing"), "pages")
     bodies = responses.page_bodies(Dataset(spark, folder).table("api_responses"))
-    page_files.write_page_bundles(bodies, landing)
-    return studies.study_listing(page_files.read_page_bundles(spark, landing))
+    page_files.write_page_files(bodies, landing)
+    return studies.study_listing(page_files.read_page_files(spark, landing))
 
 
 def follow_page_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialmill.concurrency import run_together
+from trialmill.jobs.load import upsert_updates
 from trialmill.models import absorption, bootstrap, classifiers, effects, forecasts, topics
 from trialmill.queries.dataset import Dataset
 from trialmill.sources.scratch import scratch_folder
@@ -34,6 +36,19 @@ def termination_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return forecasts.train_risk_model(trials, scratch_folder(spark, "risk-model"))
 
 
+def score_updated_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved risk model's score of each new and updated trial, beside its earlier score."""
+    data, model = Dataset(spark, folder), scratch_folder(spark, "risk-model")
+    table = data.stored_trials()
+    run_together(
+        spark,
+        lambda: forecasts.train_risk_model(data.trials(), model),
+        lambda: upsert_updates(table, data.table("study_updates")),
+    )
+    output = scratch_folder(spark, "scores")
+    return forecasts.rescore_updated(table.trials_with_version(), model, output)
+
+
 def duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """How long each trial will run if it completes."""
     trials = Dataset(spark, folder).trials()
@@ -42,7 +57,7 @@ def duration_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each trial's area as its title and conditions suggest it, to spot misfiled trials."""
-    trials = Dataset(spark, folder).trials(spread=True)
+    trials = Dataset(spark, folder).trials()
     return classifiers.train_area_classifier(trials, scratch_folder(spark, "area-model"))
 
 
