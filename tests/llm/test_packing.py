@@ -38,13 +38,14 @@ def encoders(request):
     return tokenizer, Encoder(tokenizer.to_str())
 
 
-@given(texts=st.lists(st.none() | TEXTS, min_size=1, max_size=5))
+@given(parts=st.lists(st.lists(st.none() | TEXTS, min_size=1, max_size=3), min_size=1, max_size=3))
 @settings(max_examples=1_000, deadline=None, database=None)
-def test_ids_equal_those_of_the_tokenizer(encoders, texts):
+def test_ids_equal_those_of_the_tokenizer(encoders, parts):
     tokenizer, encoder = encoders
-    ids, bounds = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
-    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+    found = encoder.encode([pa.array(["skipped", *texts], pa.string())[1:] for texts in parts])
+    for texts, (ids, bounds) in zip(parts, found, strict=True):
+        expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
 @given(st.integers(1, 40).flatmap(lambda w: st.tuples(st.just(w), st.lists(st.integers(1, w)))))

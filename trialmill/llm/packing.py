@@ -23,7 +23,7 @@ from trialmill.sources.scratch import materialize
 WINDOW = 2_048
 # The more text is encoded at once, the more of its words repeat.
 _BYTES_AT_ONCE = 32 << 20
-_PIECES_AT_ONCE = 1_024
+_ROWS_AT_ONCE = 256
 
 
 class OpenWindows:
@@ -88,22 +88,10 @@ def cut_pieces(
     def tokenise(batches):
         encoder = None
         for batch in small_batches(batches, _BYTES_AT_ONCE):
-            encoder = encoder or Encoder(definition)
-            ids, bounds = encoder.encode(batch["text"])
-            ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
-            totals = np.diff(bounds) + 1
-            n_pieces = -(-totals // window)
-            owners = np.repeat(np.arange(len(batch)), n_pieces)
-            starts = ranges(0, n_pieces) * window
-            lengths = np.minimum(totals[owners] - starts, window)
-            pieces = {
-                "doc_id": batch["doc_id"].take(owners),
-                "start": starts,
-                "length": lengths,
-                "doc_tokens": totals[owners],
-                "ids": pack(ids, running_sums(lengths)),
-            }
-            yield from pa.table(pieces).to_batches(_PIECES_AT_ONCE)
+            encoder, parts = encoder or Encoder(definition), list(small_batches([batch]))
+            for part, (ids, bounds) in zip(parts, encoder.encode([own["text"] for own in parts])):
+                closed = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
+                yield _cut(part["doc_id"], closed, np.diff(bounds) + 1, window)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text")
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -174,6 +162,22 @@ def pack_sequences(
     return _by_shard(pieces, most_pieces / shard_pieces, window, assemble, schema)
 
 
+def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, window: int) -> pa.RecordBatch:
+    n_pieces = -(-totals // window)
+    owners = np.repeat(np.arange(len(totals)), n_pieces)
+    starts = ranges(0, n_pieces) * window
+    lengths = np.minimum(totals[owners] - starts, window)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(owners),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": totals[owners],
+            "ids": pack(ids, running_sums(lengths)),
+        }
+    )
+
+
 def _by_shard(
     pieces: DataFrame,
     shards: float,
@@ -192,7 +196,7 @@ def _by_shard(
         numbers = places[:, 0] * n_shards + rows["shard"].to_numpy()
         rows = rows.drop_columns("shard").append_column("sequence_id", [numbers])
         result = finish(rows.append_column("offset", [places[:, 1]]))
-        return pa.Table.from_batches(result.to_batches(_PIECES_AT_ONCE))
+        return pa.Table.from_batches(result.to_batches(_ROWS_AT_ONCE))
 
     shard = F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(n_shards))
     dealt = pieces.withColumn("shard", shard).repartition(shuffle_partitions(pieces), "shard")

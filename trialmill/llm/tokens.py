@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -12,9 +12,9 @@ from tokenizers import Tokenizer
 
 from trialmill.errors import MissingInputError
 from trialmill.llm.arrays import pack, running_sums, unpack
-from trialmill.llm.texts import slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+_WORDS_AT_ONCE = 512
 _CLOSING_MARKS = b".,!?;:"
 _BLANKS = b" \t\n\r"
 
@@ -40,37 +40,50 @@ class Encoder:
         self._tokenizer.no_padding()
         self._token_bytes = _token_lengths(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and the bounds of each text's. Null is an empty text."""
-        texts = texts.fill_null("")
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each array of texts, all ids and the bounds of each text's. Null is an empty text.
+
+        The parts share their distinct words, but only one part's ids are held at a time.
+        """
         if self._token_bytes is None:
-            each = [np.array(ids, np.uint32) for ids in self._encode_whole(texts)]
-            return np.concatenate(each), running_sums(np.array([len(ids) for ids in each]))
-        data, offsets = unpack(texts, np.uint8)
-        is_cut = np.append(_is_word_end(data), True)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pack(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.view(pa.string()))
-        ids, bounds = unpack(encoded.take(words.indices), np.uint32)
-        return ids, bounds[np.searchsorted(cuts, offsets)]
+            for texts in parts:
+                each = [np.array(ids, np.uint32) for ids in self._encode_whole(texts.fill_null(""))]
+                yield np.concatenate(each), running_sums(np.array([len(ids) for ids in each]))
+            return
+        words, firsts = zip(*(_split_words(texts.fill_null("")) for texts in parts))
+        numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        encoded, done = self._encode_words(numbered.dictionary), 0
+        for first in firsts:
+            ids, bounds = unpack(encoded.take(numbered.indices.slice(done, first[-1])), np.uint32)
+            done += first[-1]
+            yield ids, bounds[first]
 
     def _encode_whole(self, texts: pa.Array) -> Iterator[list[int]]:
-        for rows in slices(texts):
-            found = self._tokenizer.encode_batch(texts[rows].to_pylist(), add_special_tokens=False)
-            yield from (encoding.ids for encoding in found)
+        # Batches of one skip the bookkeeping of offsets, and stay on the task's own core.
+        for text in texts.to_pylist():
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Each word's packed ids. Tokens spell a word's bytes, which tells where its ids end."""
-        encodings = (
-            self._tokenizer.encode_batch_fast(
-                [words[rows].to_pylist()], is_pretokenized=True, add_special_tokens=False
-            )[0].ids
-            for rows in slices(words)
-        )
-        ids = np.fromiter(chain.from_iterable(encodings), np.uint32)
-        spelled = running_sums(self._token_bytes[ids])
-        return pack(ids, np.searchsorted(spelled, unpack(words, np.uint8)[1]))
+        """Each word's packed ids.
+
+        Words are encoded in runs wherever one still ends before the next. Tokens spell the bytes,
+        which tells where each word's ids end.
+        """
+        data, bounds = unpack(words, np.uint8)
+        is_break = ~np.append(_is_word_end(data), False)[bounds]
+        is_break[::_WORDS_AT_ONCE] = True
+        runs = pack(data, bounds[is_break]).view(pa.string())
+        ids = np.fromiter(chain.from_iterable(self._encode_whole(runs)), np.uint32)
+        return pack(ids, np.searchsorted(running_sums(self._token_bytes[ids]), bounds))
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, each with the blanks before it, and the bounds of each text's."""
+    data, offsets = unpack(texts, np.uint8)
+    is_cut = np.append(_is_word_end(data), True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack(data, cuts), np.searchsorted(cuts, offsets)
 
 
 def _token_lengths(definition: dict) -> np.ndarray | None:
@@ -86,7 +99,7 @@ def _token_lengths(definition: dict) -> np.ndarray | None:
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         or sum(len(token) == 1 for token in model["vocab"]) < 256
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        or any(_is_word_end(spelling).any() for spelling in spellings)
+        or any(_is_word_end(np.insert(spelling, 0, 0)).any() for spelling in spellings)
     ):
         return None
     lengths = {number: len(token) for token, number in model["vocab"].items()}
