@@ -23,6 +23,7 @@ from trialmill.llm.collisions import Entries, followers, shared_buckets
 from trialmill.llm.columns import spare_name, with_fields, with_match
 from trialmill.llm.linking import similar_groups
 from trialmill.llm.shingles import FINGERPRINT, SETS_SCHEMA, ShingleSets
+from trialmill.llm.sieve import sifted
 from trialmill.llm.texts import Phrases, Words, slices, small_batches
 from trialmill.operators.joins import lookup
 from trialmill.sources.scratch import materialize, materialize_steps
@@ -199,7 +200,9 @@ def _cluster(texts: DataFrame, outlines: DataFrame, rules: PassageRules) -> Data
     colliding = materialize(colliding, "bands")
     wanted = distinct.join(colliding.select("key").distinct(), "key", "semi")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    sets = texts.join(materialize(wanted, "wanted"), "doc_id").mapInArrow(wanted_sets, SETS_SCHEMA)
+    wanted = materialize(wanted, "wanted")
+    holders = sifted(texts, wanted, "doc_id").join(wanted, "doc_id")
+    sets = holders.mapInArrow(wanted_sets, SETS_SCHEMA)
     groups = similar_groups(colliding, sets, rules.threshold)
 
     lowest = distinct.join(groups, FINGERPRINT).groupBy("component").agg(F.min("doc_id"))
