@@ -103,7 +103,8 @@ def test_the_planned_trees_reach_their_recall(threshold, depth):
     def nodes_of(tokens):
         signatures = pack(tokens, np.arange(n_pairs + 1) * SIGNATURE_TOKENS)
         columns = {"key": np.arange(n_pairs), "signature": signatures, "nodes": list(roots)}
-        return set(zip(*next(_descend([pa.record_batch(columns)], depth, threshold))))
+        entries = _descend([pa.record_batch(columns)], depth, threshold)
+        return {entry for nodes, keys in entries for entry in zip(nodes, keys)}
 
     assert 0.88 < len({pair for _, pair in nodes_of(left) & nodes_of(right)}) / n_pairs < 0.97
 

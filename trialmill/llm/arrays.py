@@ -77,3 +77,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
             held.append(batch.slice(start, end - start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A reused worker would keep every allocator's peak."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()

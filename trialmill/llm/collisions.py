@@ -21,7 +21,7 @@ from trialmill.operators.joins import shuffle_partitions
 Entries = Iterator[tuple[np.ndarray, np.ndarray]]
 
 # What a task sorts at once, on either side of the shuffle.
-ENTRIES_AT_ONCE = 1_000_000
+ENTRIES_AT_ONCE = 500_000
 
 
 def followers(

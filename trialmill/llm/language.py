@@ -164,8 +164,8 @@ def _count_ngrams(labelled: DataFrame) -> DataFrame:
                 rows_of[language].append(row)
             for language, rows in rows_of.items():
                 counts = np.zeros(1 << _HASH_BITS, np.int64)
-                for text in batch["text"].take(rows):
-                    for buckets in _ngrams(text.as_py()):
+                for row in rows:
+                    for buckets in _ngrams(batch["text"][row].as_py()):
                         np.add.at(counts, buckets, 1)
                 seen = np.flatnonzero(counts)
                 columns = [pa.repeat(language, len(seen)), seen, counts[seen]]

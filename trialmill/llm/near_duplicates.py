@@ -26,6 +26,7 @@ from trialmill.operators.joins import lookup
 from trialmill.sources.scratch import materialize, materialize_steps
 
 SIGNATURE_TOKENS = 256
+_SETS_AT_ONCE = 512
 
 
 def near_duplicate_groups(
@@ -188,7 +189,7 @@ def _leaves(
 def _descend(batches, levels: int, threshold: float) -> Entries:
     """Follow each set from its `nodes` down all chosen paths of the given length."""
     whole, extra = divmod(1 / threshold, 1)
-    for batch in batches:
+    for batch in (part for big in batches for part in pa.table(big).to_batches(_SETS_AT_ONCE)):
         tokens = unpack(batch["signature"], np.uint16)[0]
         nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
         rows = pc.list_parent_indices(batch["nodes"]).to_numpy()

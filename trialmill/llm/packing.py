@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from trialmill.llm.arrays import pack, ranges, run_bounds, running_sums, unpack
+from trialmill.llm.arrays import pack, ranges, release_memory, run_bounds, running_sums, unpack
 from trialmill.llm.texts import small_batches
 from trialmill.llm.tokens import Encoder, read_tokenizer
 from trialmill.operators.joins import shuffle_partitions
 from trialmill.sources.scratch import materialize
 
 WINDOW = 2_048
-# The more text is encoded at once, the more of its words repeat.
-_BYTES_AT_ONCE = 32 << 20
+# The more text is encoded at once, the more of its words repeat, and the more memory it takes.
+_BYTES_AT_ONCE = 12 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
 
 
@@ -82,12 +83,16 @@ def cut_pieces(
     A row per piece: `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and
     `ids`, as little-endian unsigned 32-bit integers. A null or empty text is `end_id` alone. Every
     row is cut on its own, be its id null or repeated. Other columns are ignored.
+
+    Unless the session has chosen a size for its Arrow batches, it is given one of 12 MB.
     """
-    definition = read_tokenizer(tokenizer_path)
+    definition, settings = read_tokenizer(tokenizer_path), docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BYTES_AT_ONCE)
 
     def tokenise(batches):
         encoder = None
-        for batch in small_batches(batches, _BYTES_AT_ONCE):
+        for batch in small_batches(batches, 2 * _BYTES_AT_ONCE):
             encoder, parts = encoder or Encoder(definition), list(small_batches([batch]))
             for part, (ids, bounds) in zip(parts, encoder.encode([own["text"] for own in parts])):
                 closed = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
@@ -120,7 +125,7 @@ def pack_sequences(
     pad_id: int,
     window: int = WINDOW,
     tokenizer_path: str | None = None,
-    shard_pieces: int = 8_192,
+    shard_pieces: int = 4_096,
     pad_powers_of_two: bool = False,
 ) -> DataFrame:
     """Cut and pack documents like `cut_pieces` and `pack_pieces`, and join each sequence's ids.
@@ -190,6 +195,7 @@ def _by_shard(
     order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
 
     def pack_shard(rows: pa.Table) -> pa.Table:
+        release_memory()
         longest_first = pc.sort_indices(rows, order).to_numpy()
         places = np.empty((len(rows), 2), np.int64)
         places[longest_first] = best_fit(rows["length"].take(longest_first).to_pylist(), window)

@@ -12,7 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trialmill.llm.arrays import GOLDEN, mix, ranges, run_bounds, running_sums, unpack
+from trialmill.llm.arrays import (
+    GOLDEN,
+    mix,
+    ranges,
+    release_memory,
+    run_bounds,
+    running_sums,
+    unpack,
+)
 
 # Small enough for a slice's working arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -33,6 +41,7 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose `text` column holds about `limit` bytes."""
     for batch in batches:
+        release_memory()
         yield from (batch[rows] for rows in slices(batch["text"], limit))
 
 
@@ -40,6 +49,7 @@ def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable
     """A column function that hands `function` one small slice of texts at a time."""
 
     def by_slice(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
 
     by_slice.__name__ = function.__name__

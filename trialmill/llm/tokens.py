@@ -51,11 +51,12 @@ class Encoder:
                 yield np.concatenate(each), running_sums(np.array([len(ids) for ids in each]))
             return
         words, firsts = zip(*(_split_words(texts.fill_null("")) for texts in parts))
-        numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        encoded, done = self._encode_words(numbered.dictionary), 0
+        words = pa.chunked_array(words).dictionary_encode()
+        encoded = self._encode_words(words.chunks[0].dictionary if len(words) else parts[0][:0])
+        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
         for first in firsts:
-            ids, bounds = unpack(encoded.take(numbered.indices.slice(done, first[-1])), np.uint32)
-            done += first[-1]
+            own, numbers = numbers[: first[-1]], numbers[first[-1] :]
+            ids, bounds = unpack(encoded.take(own.combine_chunks()), np.uint32)
             yield ids, bounds[first]
 
     def _encode_whole(self, texts: pa.Array) -> Iterator[list[int]]:
