@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trialmill.llm.arrays import GOLDEN, mix, run_bounds
 from trialmill.llm.columns import with_fields
 from trialmill.llm.logistic import sigmoid
+from trialmill.llm.sampling import draw
 from trialmill.llm.texts import Phrases, Words, slices, text_udf
 from trialmill.operators.joins import shuffle_partitions
 from trialmill.sources.scratch import materialize, scratch_scope
@@ -95,11 +96,9 @@ def train_quality_model(
         .groupBy("doc_id")
         .agg(F.avg(F.col(label).cast("double")).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
-        .withColumn("lot", F.xxhash64("doc_id"))
-        .orderBy("lot")
-        .limit(max_rows)
     )
-    # The limit above bounds this broadcast, which spares the corpus a shuffle.
+    targets = draw(targets, max_rows, "doc_id").withColumn("lot", F.xxhash64("doc_id"))
+    # The draw bounds this broadcast, which spares the corpus a shuffle.
     examples = (
         docs.select("doc_id", "text")
         .join(F.broadcast(targets), "doc_id")
@@ -111,8 +110,13 @@ def train_quality_model(
         examples = materialize(examples, "examples")
         n_rows, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
         n_shards = math.ceil(max(n_rows / shard_rows, (n_bytes or 0) / _SHARD_BYTES))
-        for _ in range(epochs if n_rows else 0):
-            z, n = _epoch(examples, n_shards, ftrl, z, n)
+        shards = examples.withColumn("shard", F.pmod("lot", F.lit(max(n_shards, 1))))
+        shards = shards.repartition(shuffle_partitions(shards), "shard").cache()
+        try:
+            for _ in range(epochs if n_rows else 0):
+                z, n = _epoch(shards, n_shards, ftrl, z, n)
+        finally:
+            shards.unpersist()
     weights = ftrl.weights(z, n)
     return QualityModel(np.flatnonzero(weights), weights[weights != 0])
 
@@ -176,7 +180,7 @@ def _shapes(words: Words, phrases: Phrases, owners: np.ndarray) -> np.ndarray:
 
 
 def _epoch(
-    examples: DataFrame, n_shards: int, ftrl: Ftrl, z: np.ndarray, n: np.ndarray
+    shards: DataFrame, n_shards: int, ftrl: Ftrl, z: np.ndarray, n: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Let every shard go on from the shared state, and return the mean of their states."""
 
@@ -190,15 +194,11 @@ def _epoch(
             for label, (start, end) in zip(labels[part], pairwise(run_bounds(rows[order]))):
                 cells = order[start:end]
                 ftrl.learn(own_z, own_n, features[cells], values[cells], label)
-        moved = np.flatnonzero(own_z != z)
-        return pa.table({"feature": moved, "z": (own_z - z)[moved], "n": (own_n - n)[moved]})
-
-    steps = (
-        examples.withColumn("shard", F.pmod("lot", F.lit(n_shards)))
-        .repartition(shuffle_partitions(examples), "shard")
-        .groupBy("shard")
-        .applyInArrow(learn_shard, "feature long, z double, n double")
-    )
+        moved = np.flatnonzero(own_z != z).astype(np.int32)
+        z_step, n_step = np.float32([own_z - z, own_n - n])[:, moved]
+        return pa.table({"feature": moved, "z": z_step, "n": n_step})
+
+    steps = shards.groupBy("shard").applyInArrow(learn_shard, "feature int, z float, n float")
     sums = steps.groupBy("feature").agg(F.sum("z"), F.sum("n")).toArrow()
     moved, *totals = (column.to_numpy() for column in sums.columns)
     z_step, n_step = (np.bincount(moved, total, N_FEATURES) / n_shards for total in totals)
