@@ -121,6 +121,14 @@ def test_page_files_are_read_whole(spark, tmp_path):
     ]
 
 
+def test_landed_pages_keep_any_area_name(spark, tmp_path):
+    pages = [("HER2+ 5%/é", -7, 1, "{}"), ("2020", 1, 2, "{}")]
+    columns = ["area", "pull_id", "page_no", "body"]
+    page_files.write_page_files(spark.createDataFrame(pages, columns), str(tmp_path))
+    found = page_files.read_page_files(spark, str(tmp_path)).select(*columns[:3])
+    assert_same_rows(found.collect(), [page[:3] for page in pages])
+
+
 @pytest.mark.parametrize(
     "body", [b"", b" \n", b"[]", b"{}{}", b"{} junk", b'{"studies": [{}', b'{"a": "\xff"}']
 )

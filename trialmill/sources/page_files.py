@@ -1,12 +1,12 @@
 """The landing folder of JSON pages: one file per page, in folders `area=…/pull_id=…/page_no=…`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmill.errors import InvalidInputError
 from trialmill.functions.json_text import decode_framed, framed_object, is_one_object
 from trialmill.operators.rows import with_computed_once
-from trialmill.schemas import PAGE_BODY, ddl
+from trialmill.schemas import PAGE_BODY
 from trialmill.sources import files, small_files
 from trialmill.sources.scratch import materialize
 
@@ -25,8 +25,8 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     read by name, so that no page's studies are lost unnoticed.
     """
     files.require(spark, folder, "landing folder")
-    listed = spark.read.schema(ddl({"value": "STRING", **_FOLDERS})).text(folder, wholetext=True)
-    bodies = listed.select(*_FOLDERS, "value", "_metadata.file_path")
+    listed = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    bodies = listed.select(*map(_folder_value, _FOLDERS), "value", "_metadata.file_path")
     bodies = bodies.coalesce(small_files.task_count(spark, folder))
 
     body, parsed = F.col("value"), F.col("parsed")
@@ -45,3 +45,11 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     if damaged := undecoded.union(small_files.unread(listed, pages.select("file_path"))).first():
         raise InvalidInputError(f"{damaged.file_path} is not one JSON page in its page's folder")
     return pages.drop("file_path", "is_page")
+
+
+def _folder_value(name: str) -> Column:
+    """What follows `name=` in the file's path, which is escaped as a URI and as a folder name."""
+    value = F.nullif(F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1), F.lit(""))
+    for _ in range(2):
+        value = F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return value.try_cast(_FOLDERS[name]).alias(name)
