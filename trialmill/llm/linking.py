@@ -1,10 +1,11 @@
 """Turn buckets of candidate sets into the connected groups of truly similar sets.
 
-Candidate pairs are never listed. The sets of related buckets meet once, in tiles of bounded size,
-where one matrix product gives every intersection exactly and only a spanning forest leaves the
-task. A bucket too large for one tile is first compared block by block, which is enough to join a
-flood of near copies in linear time. Only the sets that this leaves outside the bucket's main group
-are then compared with all the others, so no link between two groups is lost.
+Candidate pairs are never listed. Buckets with the same lowest set, their pivot, make one home,
+whose sets meet in tiles of bounded size. There one matrix product gives every intersection exactly,
+and only a spanning forest leaves the task. A home too large for one tile is first compared block by
+block, each with the pivot, which joins a flood of near copies in linear time. Only the sets that
+this leaves outside the home's main group are then compared with all the others, so no link between
+two groups is lost.
 """
 
 from fractions import Fraction
@@ -48,34 +49,33 @@ def _link(members: DataFrame, sets: DataFrame, threshold: Fraction, block_sets:
     nodes = sets.drop("shingles")
 
     homes = members.groupBy("bucket").agg(F.min("key").alias("home"))
-    members = materialize(lookup(members, homes, ["bucket"], "left"), "members")
-    around_pivots = lookup(members.select("home", "key").distinct(), nodes, ["key"])
+    housed = lookup(members, homes, ["bucket"], "left").select("home", "key").distinct()
+    around_pivots = lookup(housed, nodes, ["key"])
     blocks = _in_blocks(around_pivots.withColumn("is_outer", F.col("key") == F.col("home")))
     edges = materialize(_compare(blocks, sets, threshold), "links")
     components = connected_components(edges)
 
-    split_homes = blocks.where("is_outer AND n_inner > 1").select("home")
-    if not split_homes.isEmpty():
-        merged = nodes.join(components, "node", "left")
+    unfinished = blocks.where("n_inner > 1").select("home", *nodes.columns)
+    if not unfinished.isEmpty():
+        merged = lookup(unfinished, components, ["node"], "left")
         merged = merged.withColumn("node", F.coalesce("component", "node")).drop("component")
-        unfinished = members.join(split_homes, "home", "semi").drop("home")
-        blocks = _in_blocks(_around_main_groups(lookup(unfinished, merged, ["key"])))
+        blocks = _in_blocks(_around_main_groups(merged))
         bridges = materialize(_compare(blocks, sets, threshold), "links")
         if not bridges.isEmpty():
             components = connected_components(edges.union(bridges))
     return nodes.join(components, "node").select(*FINGERPRINT, "component")
 
 
-def _around_main_groups(members: DataFrame) -> DataFrame:
-    """Gather the buckets that span several groups, which `node` names, under their largest one."""
-    members = materialize(members, "members")
-    sizes = members.groupBy("bucket", "node").count()
+def _around_main_groups(residents: DataFrame) -> DataFrame:
+    """Gather the homes that span several groups, which `node` names, under their largest one."""
+    sizes = residents.groupBy("home", "node").count()
     mixed = (
-        sizes.groupBy("bucket")
-        .agg(F.max_by("node", F.struct("count", "node")).alias("home"), F.count("*").alias("n"))
+        sizes.groupBy("home")
+        .agg(F.max_by("node", F.struct("count", "node")).alias("main"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    gathered = lookup(members, mixed.drop("n"), ["bucket"]).drop("bucket").distinct()
+    moved = lookup(residents, mixed, ["home"]).withColumn("home", F.col("main"))
+    gathered = moved.select(*residents.columns).distinct()
     return gathered.withColumn("is_outer", F.col("node") != F.col("home"))
 
 
