@@ -21,6 +21,7 @@ from trialmill.llm.collisions import Entries, shared_buckets
 from trialmill.llm.columns import spare_name
 from trialmill.llm.linking import similar_groups
 from trialmill.llm.shingles import FINGERPRINT, SETS_SCHEMA, ShingleSets
+from trialmill.llm.sieve import sifted
 from trialmill.llm.texts import Phrases, Words, small_batches
 from trialmill.operators.joins import lookup
 from trialmill.sources.scratch import materialize, materialize_steps
@@ -60,7 +61,7 @@ def near_duplicate_groups(
         trees = trees_for_recall(threshold, recall, depths[-1])
         leaves = _leaves(distinct, threshold, trees, leaf_size, depths)
         wanted = distinct.join(leaves.select("key").distinct(), "key", "semi").select("row_key")
-        sets = _full_sets(_keyed(docs).join(wanted, "row_key", "semi"), shingle_words)
+        sets = _full_sets(_keyed(docs), materialize(wanted, "wanted"), shingle_words)
         return _label(sketches, distinct, similar_groups(leaves, sets, threshold, leaf_size))
 
     return materialize_steps(docs.sparkSession, "near-duplicates", steps)
@@ -154,12 +155,13 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _full_sets(docs: DataFrame, width: int) -> DataFrame:
+def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     def full_sets(batches):
         for batch in small_batches(batches):
             yield _shingle_sets(batch["text"], width).as_batch()
 
-    return docs.select("text").mapInArrow(full_sets, SETS_SCHEMA)
+    holders = sifted(docs, wanted, "row_key").join(wanted, "row_key", "semi")
+    return holders.select("text").mapInArrow(full_sets, SETS_SCHEMA)
 
 
 def _leaves(
