@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmill.llm.multiprobe import HashFamily, HashSettings, HashTables
+from trialmill.llm.sampling import draw
 from trialmill.llm.top_products import search_exactly
 from trialmill.llm.vectors import (
     BLOCK_ROWS,
@@ -73,7 +74,7 @@ def nearest_neighbours(
         n_items, radius, width = indexed.agg(*extent).first()
         sphere = _Sphere(radius or 1.0, width or 1)
         n_shards = max(math.ceil(n_items / shard_rows), 1)
-        sample = _by_lot(asked, sample_queries)
+        sample = draw(asked, sample_queries, "vec_id")
         chosen = settings or _tune(indexed, sample, sphere, k, recall, tables, n_items / n_shards)
 
         def search(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -112,10 +113,6 @@ class _Sphere:
         return np.column_stack([directions, np.zeros(len(rows))])
 
 
-def _by_lot(rows: DataFrame, limit: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("vec_id")).limit(limit)
-
-
 def _tune(
     items: DataFrame,
     sample: DataFrame,
@@ -135,7 +132,7 @@ def _tune(
     queries = sample.toArrow().sort_by("vec_id")
     asked = np.searchsorted(queries["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
     centres, near = sphere.queries(queries), sphere.items(neighbours)
-    typical = np.resize(sphere.items(_by_lot(items, len(near)).toArrow()), near.shape)
+    typical = np.resize(sphere.items(draw(items, len(near), "vec_id").toArrow()), near.shape)
 
     options = []
     for hashes, width in _SHAPES:

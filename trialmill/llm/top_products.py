@@ -64,11 +64,11 @@ def search_exactly(
     block_rows: int = BLOCK_ROWS,
     seed_rows: int = 1_024,
 ) -> DataFrame:
-    """`top_products` of `usable_vectors`. The `seed_rows` longest items are sent to every task."""
+    """`top_products` of `usable_vectors`. Every task gets `seed_rows` of the longest items."""
     element_types = [rows.schema["embedding"].dataType.elementType for rows in (items, queries)]
     is_whole = all(isinstance(kind, IntegralType) for kind in element_types)
     items, longest, width = _shard_by_length(items, shard_rows)
-    seeds = items.orderBy(F.desc("norm"), "vec_id").limit(seed_rows).toArrow()
+    seeds = items.where("shard = 0").orderBy(F.desc("norm"), "vec_id").limit(seed_rows).toArrow()
 
     def with_floors(batches):
         buckets = _Buckets(seeds, width, k, is_whole)
