@@ -3,6 +3,8 @@
 import math
 import re
 from collections import Counter
+from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,8 +192,24 @@ def test_the_same_title_beats_the_same_size_and_every_term_counts(spark):
     assert column(found, "shared_title_terms") == [4, 4, 3]
 
 
-def test_comparable_trials_are_scored_exactly_and_nearly_the_best_of_all_pairs(data):
-    trials = data.trials()
+def test_a_crowd_of_later_trials_does_not_hide_the_most_similar_one(spark):
+    def trial(nct_id, title, ended="2024-01-01", conditions="Gout", **more):
+        return raw_row(
+            nct_id, brief_title=title, conditions=conditions, completion_date=ended, **more
+        )
+
+    rare = " ".join(f"rare{n}" for n in range(12))
+    rows = [trial("ongoing", f"{rare} study", overall_status="RECRUITING")]
+    rows += [trial("other", "pilot", overall_status="RECRUITING")]
+    rows += [trial("closest", f"{rare} study pilot", "2022-01-01")]
+    rows += [trial(f"crowd {n}", f"{rare} own{n}") for n in range(20)]
+    rows += [trial(f"filler {n}", "pilot study", conditions="Flu") for n in range(300)]
+    found = lookalikes.comparable_closed_trials(trials_of(spark, rows))
+    best = found.where("nct_id = 'ongoing' AND match_rank = 1")
+    assert column(best, "comparable_nct_id") == ["closest"]
+
+
+def assert_best_of_all_pairs(trials, found, every=1):
     rows = trials.withColumns({"names": condition_names(), "size": enrollment_bucket()}).collect()
     ongoing = [row for row in rows if row.overall_status in ONGOING_STATUSES]
     closed = [row for row in rows if row.terminated_flag or row.overall_status == "COMPLETED"]
@@ -206,16 +224,39 @@ def test_comparable_trials_are_scored_exactly_and_nearly_the_best_of_all_pairs(d
         ours, theirs = set(a.names or ()), set(b.names or ())
         conditions = 2 + (ours == theirs) if ours & theirs else a[AREA] == b[AREA]
         design = (a.phase_clean == b.phase_clean) * (1 + (a.size == b.size))
-        return 0.45 * title + 0.4 * conditions / 3 + 0.15 * design / 2
+        return 0.45 * title + 0.4 * (conditions / 3) + 0.15 * (design / 2)
 
-    found = lookalikes.comparable_closed_trials(trials).toPandas().sort_values("match_rank")
+    found = found.toPandas().sort_values("match_rank")
     assert Counter(found.nct_id) == dict.fromkeys((row.nct_id for row in ongoing), 5)
-    reached, possible = [], []
-    for a in ongoing[::20]:
+    closed.sort(key=lambda row: (date.max - (row.completion_date_parsed or date.min), row.nct_id))
+    for a in ongoing[::every]:
         scores = {b.nct_id: similarity(a, b) for b in closed}
         matches = found[found.nct_id == a.nct_id]
         assert (matches.similarity - matches.comparable_nct_id.map(scores)).abs().max() < 1e-9
-        reached += list(matches.similarity)
-        possible += sorted(scores.values(), reverse=True)[:5]
-    assert sum(reached) > 0.99 * sum(possible)
-    assert sum(map(math.isclose, reached[::5], possible[::5])) >= 0.9 * len(reached[::5])
+        assert list(matches.comparable_nct_id) == sorted(scores, key=scores.get, reverse=True)[:5]
+
+
+def test_comparable_trials_are_scored_exactly_and_the_best_of_all_pairs(data):
+    trials = data.trials()
+    assert_best_of_all_pairs(trials, lookalikes.comparable_closed_trials(trials), every=20)
+
+
+def test_comparable_trials_with_ties_empty_titles_and_an_area_of_their_own(spark):
+    dice = Random(3)
+
+    def trial(nct_id, status, areas):
+        return raw_row(
+            nct_id,
+            area=dice.choice(areas),
+            overall_status=status,
+            brief_title=" ".join(dice.sample("abcdefgh", dice.randint(0, 5))) or None,
+            conditions="; ".join(dice.sample("ABCDEFGHIJKLMNOPQRST", dice.randint(0, 2))) or None,
+            phase=dice.choice(["PHASE1", "PHASE2", "NA"]),
+            enrollment_count=dice.choice(["10", "300", None]),
+            completion_date=dice.choice(["2022-01-01", "2023-01-01", None]),
+        )
+
+    rows = [trial(f"closed {n}", "COMPLETED", ["oncology", "neurology"]) for n in range(200)]
+    rows += [trial(f"ongoing {n}", "RECRUITING", ["oncology", "new"]) for n in range(100)]
+    trials = trials_of(spark, rows)
+    assert_best_of_all_pairs(trials, lookalikes.comparable_closed_trials(trials))

@@ -17,7 +17,7 @@ from trialmill.functions.trials import (
     is_stopped,
     stop_reason_category,
 )
-from trialmill.operators.joins import lookup
+from trialmill.operators.joins import lookup, tiled_join
 from trialmill.operators.matching import best_matches, facet_key
 from trialmill.operators.rows import top_per_key
 from trialmill.operators.set_similarity import similar_pairs
@@ -29,6 +29,8 @@ _DESIGN_LEVELS = ["other phase", "same phase", "same phase and size"]
 _TITLE_WEIGHT, _CONDITION_WEIGHT, _DESIGN_WEIGHT = 0.45, 0.4, 0.15
 # Titles are searched by how far their terms agree when both are put in each of several orders.
 _SKETCH_ORDERS, _SKETCH_DEPTHS = 5, (1, 2, 3)
+# Bounds are loosened by this much, so that rounding never rules out a tie.
+_SLACK = 1e-9
 
 
 def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -48,13 +50,15 @@ def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> Data
 
 
 def comparable_closed_trials(trials: DataFrame, limit: int = 5, shortlist: int = 15) -> DataFrame:
-    """For each ongoing trial, the most similar closed trials found, and how they ended.
+    """For each ongoing trial, the most similar of all closed trials, and how they ended.
 
     `similarity`, from 0 to 1, weighs together title, conditions and design. `title_similarity` is
     the share of all terms in either title that both have, a term counting the more the rarer it
-    is. Two searches over all closed trials each put a `shortlist` forward for scoring: one for the
-    closest titles, equal ones first, and one for the closest conditions and design. Among equals
-    the trial that ended last comes first. `comparable_stop_rate` is over a trial's listed matches.
+    is. Among equals the trial that ended last comes first, then the lowest id.
+    `comparable_stop_rate` is over a trial's listed matches.
+
+    Two quick searches each put a `shortlist` forward, whose `limit`-th best similarity is a floor.
+    An exact search then finds the trials that reach it, so `shortlist` affects only the speed.
     """
     ending = {
         "comparable_status": F.col("overall_status"),
@@ -73,28 +77,47 @@ def comparable_closed_trials(trials: DataFrame, limit: int = 5, shortlist: int =
         "brief_title",
     )
     profiles = materialize_steps(trials.sparkSession, "profiles", lambda: _with_titles(profiles))
-    search = partial(_candidates, profiles, max(shortlist, limit))
-    pairs = materialize_steps(trials.sparkSession, "pairs", search)
 
-    described = profiles.withColumn("b", F.struct("conditions", "design", "title.weights"))
-    pairs = lookup(pairs, described.select("nct_id", "ended", "ending", "b"), ["nct_id"])
-    pairs = pairs.join(described.selectExpr("nct_id AS seeker", "b AS a"), "seeker")
-    order = [F.desc("similarity"), F.desc_nulls_last("ended"), "nct_id"]
-    closeness = _closeness(F.col("a"), F.col("b"))
-    scored = pairs.withColumns(closeness).drop("a", "b")
+    def floors() -> DataFrame:
+        pairs = materialize(_candidates(profiles, max(shortlist, limit)), "pairs")
+        last = _ranked(profiles, pairs, limit).where(F.col("match_rank") == limit)
+        return last.selectExpr("seeker AS nct_id", "similarity AS floor")
+
+    def contenders() -> DataFrame:
+        known = materialize_steps(trials.sparkSession, "floors", floors)
+        return _contenders(profiles, known, limit)
+
+    pairs = materialize_steps(trials.sparkSession, "pairs", contenders)
     stop_rate = F.avg("ending.comparable_terminated_flag").over(Window.partitionBy("seeker"))
-    return top_per_key(scored, ["seeker"], order, limit, "match_rank").select(
+    return _ranked(profiles, pairs, limit).select(
         F.col("seeker").alias("nct_id"),
         "match_rank",
         F.col("nct_id").alias("comparable_nct_id"),
-        *closeness,
+        *_closeness(F.col("a"), F.col("b")),
         "ending.*",
         stop_rate.alias("comparable_stop_rate"),
     )
 
 
+def _ranked(profiles: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
+    """Each `seeker`'s best `limit` of these pairs, with their closeness and `match_rank`."""
+    described = profiles.withColumn("b", F.struct("conditions", "design", "title.weights"))
+    pairs = lookup(pairs, described.select("nct_id", "ended", "ending", "b"), ["nct_id"])
+    pairs = pairs.join(described.selectExpr("nct_id AS seeker", "b AS a"), "seeker")
+    scored = pairs.withColumns(_closeness(F.col("a"), F.col("b"))).drop("a", "b")
+    order = [F.desc("similarity"), *_latest_first()]
+    return top_per_key(scored, ["seeker"], order, limit, "match_rank")
+
+
+def _latest_first() -> list[Column]:
+    return [F.desc_nulls_last("ended"), F.asc("nct_id")]
+
+
 def _with_titles(profiles: DataFrame) -> DataFrame:
-    """Turn `brief_title` into `title`: the `weights` of all of its terms, and its facet `keys`."""
+    """Turn `brief_title` into `title`: the `weights` of all of its terms, and its facet `keys`.
+
+    `sharable` holds the terms that both ongoing and closed trials use, the rarest first.
+    """
     profiles = materialize(profiles, "profiles")
     # Hyphenated words, such as drug codes, stay whole.
     pattern = F.lit(f"{WORD_CHARACTER}[{WORD_CHARACTER}-]*")
@@ -115,7 +138,12 @@ def _with_titles(profiles: DataFrame) -> DataFrame:
         )
     )
     sketches = F.array(*[_sketch(F.col("matchable"), seed) for seed in range(_SKETCH_ORDERS)])
-    title = F.struct(F.coalesce("weights", F.array()).alias("weights"), _title_keys().alias("keys"))
+    by_weight = F.expr("transform(matchable, it -> struct(it.weight AS weight, it.term AS term))")
+    title = F.struct(
+        F.coalesce("weights", F.array()).alias("weights"),
+        F.sort_array(F.coalesce(by_weight, F.array()), asc=False).alias("sharable"),
+        _title_keys().alias("keys"),
+    )
     titled = profiles.drop("brief_title").join(titles, "nct_id", "left")
     titled = titled.withColumn("sketches", sketches).withColumn("title", title)
     return titled.drop("weights", "matchable", "sketches")
@@ -146,22 +174,27 @@ def _title_keys() -> Column:
     return F.when(F.array_size("matchable") > 0, keys).otherwise(F.array())
 
 
-def _candidates(profiles: DataFrame, limit: int) -> DataFrame:
-    """Pairs of an ongoing `seeker` and a closed `nct_id` from both searches."""
+def _trait_keys() -> dict[str, Column]:
+    """The ways to agree on conditions and on design, at the levels that `_closeness` gives them."""
     names = F.col("conditions.names")
-    whole_set = F.when(F.array_size(names) > 0, facet_key(2, names))
-    each_name = F.transform(names, lambda name: facet_key(1, name))
-    traits = {
-        "conditions": F.concat(F.array(facet_key(0, f"conditions.{AREA}"), whole_set), each_name),
+    whole_set = F.when(F.array_size(names) > 0, facet_key(3, names))
+    each_name = F.transform(names, lambda name: facet_key(2, name))
+    area = facet_key(1, f"conditions.{AREA}")
+    return {
+        "conditions": F.concat(F.array(facet_key(0), area, whole_set), each_name),
         "design": F.array(facet_key(0), facet_key(1, "design.phase_clean"), facet_key(2, "design")),
     }
+
+
+def _candidates(profiles: DataFrame, limit: int) -> DataFrame:
+    """Pairs of an ongoing `seeker` and a closed `nct_id` from both quick searches."""
+    traits = _trait_keys()
     keyed = profiles.withColumn("title", F.col("title.keys"))
 
     def search(facets: dict[str, Column]) -> DataFrame:
         seekers = keyed.where("NOT is_closed").selectExpr("nct_id AS seeker", *facets)
         offers = keyed.where("is_closed").select("nct_id", "ended", *facets)
-        latest_first = [F.desc_nulls_last("ended"), "nct_id"]
-        matches = best_matches(seekers, offers, facets, latest_first, limit)
+        matches = best_matches(seekers, offers, facets, _latest_first(), limit)
         return matches.select("seeker", "nct_id")
 
     by_title, by_traits = run_together(
@@ -172,24 +205,103 @@ def _candidates(profiles: DataFrame, limit: int) -> DataFrame:
     return by_title.union(by_traits).distinct()
 
 
-def _closeness(a: Column, b: Column) -> dict[str, Column]:
-    def total(terms: Column) -> Column:
-        return F.aggregate(terms["weight"], F.lit(0).cast("long"), lambda sum_, one: sum_ + one)
+def _contenders(profiles: DataFrame, floors: DataFrame, limit: int) -> DataFrame:
+    """Pairs of `seeker` and closed `nct_id` that are sure to hold each seeker's best `limit`.
+
+    In each of a seeker's cells, its `floor` tells what title similarity is `needed`. Where none
+    is, trials without a shared term contend too. All others in the cell score at least as much as
+    those, so they can only win a place from among its latest `limit`.
+    """
+    needed = (F.zeroifnull("floor") - F.col("base")) / _TITLE_WEIGHT - _SLACK
+    seekers = (
+        _in_cells(profiles.where("NOT is_closed").join(floors, "nct_id", "left"), "floor")
+        .withColumn("needed", F.greatest(needed, F.lit(0.0)))
+        .selectExpr("nct_id AS seeker", "cell", "needed", "total", "terms")
+    )
+    offers = _in_cells(profiles.where("is_closed"), "ended").drop("base")
+    latest = top_per_key(offers, ["cell"], _latest_first(), limit, "place").select("cell", "nct_id")
+    by_traits = lookup(seekers.where("needed = 0"), latest, ["cell"]).select("seeker", "nct_id")
+    return by_traits.union(_close_titles(seekers, offers, limit)).distinct()
+
+
+def _in_cells(profiles: DataFrame, *columns: str) -> DataFrame:
+    """A row per trial and `cell`, whose members' conditions and design score at least `base`."""
+    traits = _trait_keys()
+    title = F.col("title.sharable").alias("terms"), _total(F.col("title.weights")).alias("total")
+    rows = profiles.select("nct_id", *columns, *title, *traits)
+    for trait, keys in traits.items():
+        rows = rows.withColumn(trait, F.explode(F.array_compact(keys)))
+    base = _similarity(F.lit(0.0), F.col("conditions.level"), F.col("design.level"))
+    cell = F.xxhash64("conditions.key", "design.key")
+    return rows.withColumns({"cell": cell, "base": base}).drop(*traits)
+
+
+def _close_titles(seekers: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
+    """The pairs in a cell that share a term and have the `needed` similarity, by prefix filtering.
 
+    Two titles meet under their rarest shared term, so all that they share is in their tails from
+    that term on, and a seeker looks only under terms whose tail weighs enough. Of the offers with
+    equal tails, those with the lightest titles score highest, so `limit` of them stand for all.
+    """
+    probes = _tails(seekers, F.lit(0)).where("rest >= needed * total")
+    probes = materialize(probes, "probes")
+    sought = probes.groupBy("cell").agg(F.min("weight").alias("lightest"))
+    entries = _tails(lookup(offers, sought, ["cell"]), F.col("lightest"))
+    entries = entries.selectExpr("key", "nct_id", "ended", "total", "rest", "tail.term AS held")
+    entries = lookup(entries, probes.groupBy("key").agg(F.count("*").alias("n_left")), ["key"])
+    entries = top_per_key(entries, ["key", "held"], ["total", *_latest_first()], limit, "place")
+    entries = materialize(entries.drop("ended", "place"), "entries")
+
+    sizes = entries.groupBy("key", "n_left").agg(F.count("*").alias("n_right"))
+    left = probes.select("key", "seeker", "needed", "total", "rest", "tail")
+    right = entries.selectExpr("key", "nct_id", "total AS total_b", "rest AS rest_b", "held")
+    pairs = tiled_join(lookup(left, sizes, ["key"]), lookup(right, sizes, ["key"]), ["key"])
+    enough = F.expr("needed * (total + total_b) / (1 + needed)")
+    shared = _total(F.filter("tail", lambda one: F.array_contains("held", one["term"])))
+    is_close = F.when(F.least("rest", "rest_b") >= enough, shared >= enough)
+    return pairs.where(is_close).select("seeker", "nct_id")
+
+
+def _tails(rows: DataFrame, lightest: Column) -> DataFrame:
+    """A row per term of at least the `lightest` weight, with a `key` for it and the cell.
+
+    Its `tail` is the term and all commoner ones of the title, which together weigh `rest`.
+    """
+    each = rows.select("*", F.posexplode("terms.weight").alias("at", "weight"))
+    return (
+        each.where(F.col("weight") >= lightest)
+        .withColumn("key", F.expr("xxhash64(cell, terms[at].term)"))
+        .withColumn("tail", F.expr("slice(terms, at + 1, size(terms))"))
+        .withColumn("rest", _total(F.col("tail")))
+        .drop("terms", "at")
+    )
+
+
+def _total(terms: Column) -> Column:
+    return F.aggregate(terms["weight"], F.lit(0).cast("long"), lambda sum_, one: sum_ + one)
+
+
+def _similarity(title: Column, conditions: Column, design: Column) -> Column:
+    return (
+        _TITLE_WEIGHT * title
+        + _CONDITION_WEIGHT * (conditions / (len(_CONDITION_LEVELS) - 1))
+        + _DESIGN_WEIGHT * (design / (len(_DESIGN_LEVELS) - 1))
+    )
+
+
+def _closeness(a: Column, b: Column) -> dict[str, Column]:
     def agree(trait: str, field: str) -> Column:
         return a[trait][field].eqNullSafe(b[trait][field]).cast("int")
 
     shared = F.array_intersect(a["weights"], b["weights"])
-    either = total(a["weights"]) + total(b["weights"]) - total(shared)
-    title = F.zeroifnull(F.try_divide(total(shared), either))
+    either = _total(a["weights"]) + _total(b["weights"]) - _total(shared)
+    title = F.zeroifnull(F.try_divide(_total(shared), either))
     overlap = F.arrays_overlap(a["conditions"]["names"], b["conditions"]["names"])
     by_area = agree("conditions", AREA)
     conditions = F.when(overlap, 2 + agree("conditions", "names")).otherwise(by_area)
     design = agree("design", "phase_clean") * (1 + agree("design", "size"))
     return {
-        "similarity": _TITLE_WEIGHT * title
-        + _CONDITION_WEIGHT * (conditions / (len(_CONDITION_LEVELS) - 1))
-        + _DESIGN_WEIGHT * (design / (len(_DESIGN_LEVELS) - 1)),
+        "similarity": _similarity(title, conditions, design),
         "title_similarity": title,
         "shared_title_terms": F.array_size(shared),
         "condition_match": F.get(F.lit(_CONDITION_LEVELS), conditions),
