@@ -38,8 +38,7 @@ def test_paragraph_clusters_equal_those_of_all_pairs(spark):
         lines = [edited(dice, dice.choice(stock), dice.randint(0, 3)) for _ in range(3)]
         rows.append((doc_id, "\r\n\n".join(map(" ".join, lines))))
         for n, line in enumerate(lines):
-            if len(line) >= 40:
-                sets[doc_id, sum(map(len, lines[:n]))] = shingles_of(" ".join(line))
+            sets[doc_id, sum(map(len, lines[:n]))] = shingles_of(" ".join(line))
     expected = [(*paragraph, lowest[0]) for paragraph, lowest in lowest_linked(sets, 80).items()]
     assert_same_rows(paragraph_clusters(documents(spark, rows)).collect(), expected)
 
@@ -66,6 +65,30 @@ def test_passages_are_found_wherever_they_stand_and_only_the_first_stays(spark):
         assert row.text == text
 
 
+def test_short_lines_are_removed_where_they_add_up_to_a_passage(spark):
+    dice = Random(8)
+    verse, near, brief = (
+        [prose(dice, n_words) for _ in range(n_lines)]
+        for n_words, n_lines in [(10, 11), (25, 4), (20, 2)]
+    )
+    rewritten = {n: prose(dice, 10) for n in (2, 5, 8)}
+    copies = [
+        ["Before", *(f"{line} changed" for line in near), "After"],
+        [rewritten.get(n, line) for n, line in enumerate(verse)],
+        brief,
+        verse[:3],
+        [*verse[:3], prose(dice, 60), *verse[3:6]],
+    ]
+    texts = ["\n".join(lines) for lines in [verse, near, brief, *copies]]
+    found = sorted(remove_repeated_passages(documents(spark, enumerate(texts))).collect())
+
+    expected = [(text, 0, 0) for text in texts]
+    expected[3] = ("Before\nAfter", 104, 4)
+    expected[4] = ("\n".join([*rewritten.values(), ""]), 80, 8)
+    expected[5] = ("", 40, 2)
+    assert [(row.text, row.removed_words, row.removed_paragraphs) for row in found] == expected
+
+
 def test_odd_rows(spark):
     dice = Random(7)
     shared, echo, long = prose(dice, 60), prose(dice, 60), prose(dice, 150_000)

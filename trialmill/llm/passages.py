@@ -1,12 +1,16 @@
 """Remove passages that other documents hold too, by MinHash banding of paragraphs.
 
-A paragraph is a line. Paragraphs whose signatures agree in a whole band are checked by the exact
-Jaccard similarity of their shingles, links are closed into components, and each component survives
-only in its document with the lowest id.
+A paragraph is a line of any length. Paragraphs whose signatures agree in a whole band are checked
+by the exact Jaccard similarity of their shingles, and links are closed into components. A paragraph
+is a repeat unless it stands in its component's document with the lowest id.
 
-A passage that was pasted into the middle of a line, or that runs over several short lines, makes
+A passage that was pasted into the middle of a line, or that was broken into other lines, makes
 no two lines similar. So every text is also read as floating paragraphs: windows of fixed length,
 placed by their content (winnowing; Schleimer et al., 2003), which must match word for word.
+
+Adjacent repeats of either kind form a run. Runs with no more words between them than either has
+are one passage with an edit. A passage's runs are removed if together they are long enough, and
+the words between them stay.
 """
 
 import math
@@ -53,7 +57,7 @@ class PassageRules:
     # ...and a pair right at it is found with this probability, using so many hashes at most.
     recall: float = 0.999
     max_hashes: int = 96
-    # No shorter paragraph or passage is ever removed.
+    # No passage with fewer repeated words is ever removed.
     min_words: int = 40
     # A verbatim passage of this length is always found, wherever it begins and ends. Up to
     # `sure_words - min_words` words may stay behind at either end of it.
@@ -103,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 
 def paragraph_clusters(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """The `doc_id` and `first_word` of every long enough paragraph, and its cluster's `keeper_id`.
+    """The `doc_id` and `first_word` of every paragraph, and its cluster's `keeper_id`.
 
     This is the evidence behind the paragraphs that `remove_repeated_passages` removes.
     """
@@ -117,15 +121,14 @@ def paragraph_clusters(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
 
 class _Reading:
-    """Some texts' words and long enough paragraphs, which run from word `first` up to `end`."""
+    """Some texts' words and paragraphs, which run from word `first` up to `end`."""
 
     def __init__(self, texts: pa.Array, rules: PassageRules):
         self.rules = rules
         self.words = Words(pc.ascii_lower(texts))
         self.phrases = Phrases(self.words)
         lines = self.words.line_bounds()
-        is_long = np.diff(lines) >= rules.min_words
-        self.first, self.end = lines[:-1][is_long], lines[1:][is_long]
+        self.first, self.end = lines[:-1], lines[1:]
         self.bounds = np.searchsorted(self.first, self.words.bounds)
         self.owners = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
 
@@ -233,7 +236,7 @@ def _is_listed(hashes: np.ndarray, owners: np.ndarray, keys: pa.Array) -> np.nda
 
 
 def _cut(texts: pa.Array, keys: pa.Array, rules: PassageRules) -> pa.Array:
-    """Rows of `_RESULT` for texts without the paragraphs that their `keys` name."""
+    """Rows of `_RESULT` for texts without the passages whose paragraphs their `keys` name."""
     results = [(text, 0, 0, []) for text in texts.to_pylist()]
     touched = pc.indices_nonzero(pc.and_(keys.is_valid(), texts.is_valid()))
     reading, keys = _Reading(texts.take(touched), rules), keys.take(touched)
@@ -246,21 +249,33 @@ def _cut(texts: pa.Array, keys: pa.Array, rules: PassageRules) -> pa.Array:
     depth = np.zeros(len(words) + 1, np.int64)
     np.add.at(depth, np.append(reading.first[lines], starts), 1)
     np.add.at(depth, np.append(reading.end[lines], starts + rules.min_words), -1)
-    is_removed = np.cumsum(depth) > 0
+    is_repeated = np.cumsum(depth) > 0
 
-    n_lines = np.bincount(reading.owners[lines], minlength=len(touched))
+    line_starts = reading.first[lines]
     for own, row in enumerate(touched.to_pylist()):
         first, offset = words.bounds[own], words.offsets[own]
-        removed = is_removed[first : words.bounds[own + 1]]
-        edges = first + np.flatnonzero(np.diff(removed, prepend=False, append=False))
+        runs = first + _passage_runs(is_repeated[first : words.bounds[own + 1]], rules.min_words)
+        if not len(runs):
+            continue
         characters = running_sums(words.data[offset : words.offsets[own + 1]] >> 6 != 2)
-        begins = characters[words.starts[edges[::2]] - offset].tolist()
-        ends = characters[words.ends[edges[1::2] - 1] - offset].tolist()
+        begins = characters[words.starts[runs[:, 0]] - offset].tolist()
+        ends = characters[words.ends[runs[:, 1] - 1] - offset].tolist()
         text, spans = _without(results[row][0], list(zip(begins, ends)))
-        results[row] = (text, removed.sum(), n_lines[own], spans)
+        n_lines = np.diff(line_starts.searchsorted(runs)).sum()
+        results[row] = (text, np.diff(runs).sum(), n_lines, spans)
     return pa.array(results, _RESULT)
 
 
+def _passage_runs(is_repeated: np.ndarray, min_words: int) -> np.ndarray:
+    """Rows of first and end word for a text's runs whose passage repeats at least `min_words`."""
+    runs = np.flatnonzero(np.diff(is_repeated, prepend=False, append=False)).reshape(-1, 2)
+    lengths = runs[:, 1] - runs[:, 0]
+    is_apart = np.zeros(len(runs), bool)
+    is_apart[1:] = runs[1:, 0] - runs[:-1, 1] > np.minimum(lengths[1:], lengths[:-1])
+    passages = np.cumsum(is_apart)
+    return runs[np.bincount(passages, lengths)[passages] >= min_words]
+
+
 def _without(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
     """Cut the spans out, each with the blank after it where that would be left doubled."""
     spans = [
