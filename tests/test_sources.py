@@ -1,6 +1,7 @@
 """Files and stored tables. The damaged texts and files are made up."""
 
 import csv
+import gzip
 import json
 import random
 from pathlib import Path
@@ -121,6 +122,25 @@ def test_page_files_are_read_whole(spark, tmp_path):
     ]
 
 
+def test_each_page_lands_unchanged_as_one_file_in_its_areas_folder(spark, tmp_path):
+    body = json.dumps({"studies": [nested_study("A", "é")]}, indent=2, ensure_ascii=False)
+    pages = [("oncology", pull_id, 1, body) for pull_id in range(3)]
+    landed = spark.createDataFrame(pages, ["area", "pull_id", "page_no", "body"])
+    page_files.write_page_files(landed, str(tmp_path))
+    area, *written = sorted(tmp_path.rglob("*"))
+    assert written == [area / f"pull_id={pull_id},page_no=1.json" for pull_id in range(3)]
+    assert {file.read_bytes() for file in written} == {body.encode()}
+
+    packed = area / "pull_id=3" / "page_no=1" / "page.json.gz"
+    packed.parent.mkdir(parents=True)
+    packed.write_bytes(gzip.compress(body.encode()))
+    listing = study_listing(page_files.read_page_files(spark, str(tmp_path)))
+    assert by_key(listing, "pull_id", "brief_title") == dict.fromkeys(range(4), "é")
+    written[1].write_bytes(b"")
+    with pytest.raises(InvalidInputError, match="pull_id=1,page_no=1.json"):
+        page_files.read_page_files(spark, str(tmp_path))
+
+
 def test_landed_pages_keep_any_area_name(spark, tmp_path):
     pages = [("HER2+ 5%/é", -7, 1, "{}"), ("2020", 1, 2, "{}")]
     columns = ["area", "pull_id", "page_no", "body"]

@@ -1,4 +1,7 @@
-"""The landing folder of JSON pages: one file per page, in folders `area=…/pull_id=…/page_no=…`."""
+"""The landing folder of JSON pages: one file per page, in a folder per area.
+
+A page is the file `area=…/pull_id=…,page_no=….json`, or any file in `area=…/pull_id=…/page_no=…`.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +14,23 @@ from trialmill.sources import files, small_files
 from trialmill.sources.scratch import materialize
 
 _FOLDERS = {"area": "STRING", "pull_id": "BIGINT", "page_no": "INT"}
+# What Spark's writer puts into a folder's name for a null or empty value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_page_files(pages: DataFrame, folder: str) -> None:
-    """Land each page's unchanged `body` in a new folder, as a collector does."""
-    small_files.write_each(pages.select(*_FOLDERS, "body"), list(_FOLDERS), folder)
+    """Land each page's unchanged `body` in a new folder, as a collector does.
+
+    Spark's writer can't name files, so in a store that only it reaches each page gets a folder.
+    """
+    if (mounted := files.mounted_path(pages.sparkSession, folder)) is None:
+        small_files.write_each(pages.select(*_FOLDERS, "body"), list(_FOLDERS), folder)
+        return
+    path = F.format_string("area=%s/pull_id=%s,page_no=%s.json", *map(_escaped, _FOLDERS))
+    content = F.array_join(F.collect_list("body"), "\n").alias("content")
+    # With the area first, all tasks would queue for the same folder at the same time.
+    contents = pages.groupBy("pull_id", "page_no", "area").agg(content)
+    small_files.write_named(contents.withColumn("path", path), mounted)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,9 +40,28 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     read by name, so that no page's studies are lost unnoticed.
     """
     files.require(spark, folder, "landing folder")
-    listed = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    bodies = listed.select(*map(_folder_value, _FOLDERS), "value", "_metadata.file_path")
-    bodies = bodies.coalesce(small_files.task_count(spark, folder))
+    n_tasks = small_files.task_count(spark, folder)
+    # The text source can unpack compressed files, but costs more for each file that it opens.
+    plain = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    pages = _decoded(plain, F.col("content").cast("string"), n_tasks)
+    undecoded = pages.where("NOT is_page").select("file_path")
+    if pages.count() != files.count_files(spark, folder):
+        listed = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        others = listed.where("NOT endswith(_metadata.file_name, '.json')")
+        pages = pages.union(_decoded(others, F.col("value"), n_tasks))
+        unread = small_files.unread(listed, pages.select("file_path"))
+        undecoded = pages.where("NOT is_page").select("file_path").union(unread)
+    if damaged := undecoded.first():
+        raise InvalidInputError(f"{damaged.file_path} is not one JSON page in its page's folder")
+    return pages.drop("file_path", "is_page")
+
+
+def _decoded(listed: DataFrame, content: Column, n_tasks: int) -> DataFrame:
+    """A stored row for each file of a scan, with its `file_path` and whether it `is_page`."""
+    bodies = listed.select(content.alias("value"), "_metadata.file_path").coalesce(n_tasks)
+    named = r"/(pull_id=[^/,]*),(page_no=[^/,]*)\.json$"
+    bodies = with_computed_once(bodies, "place", F.regexp_replace("file_path", named, "/$1/$2/"))
+    bodies = bodies.select(*map(_folder_value, _FOLDERS), "value", "file_path")
 
     body, parsed = F.col("value"), F.col("parsed")
     is_placed = F.array_size(F.array_compact(F.array(*map(F.length, _FOLDERS)))) == len(_FOLDERS)
@@ -40,16 +74,17 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         "file_path",
         (is_placed & F.is_valid_utf8(body) & is_one_object(body, parsed)).alias("is_page"),
     )
-    pages = materialize(pages, "pages")
-    undecoded = pages.where("NOT is_page").select("file_path")
-    if damaged := undecoded.union(small_files.unread(listed, pages.select("file_path"))).first():
-        raise InvalidInputError(f"{damaged.file_path} is not one JSON page in its page's folder")
-    return pages.drop("file_path", "is_page")
+    return materialize(pages, "pages")
+
+
+def _escaped(name: str) -> Column:
+    value = F.coalesce(F.nullif(F.col(name).cast("string"), F.lit("")), F.lit(_NO_VALUE))
+    return F.replace(F.url_encode(value), F.lit("+"), F.lit("%20"))
 
 
 def _folder_value(name: str) -> Column:
     """What follows `name=` in the file's path, which is escaped as a URI and as a folder name."""
-    value = F.nullif(F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1), F.lit(""))
+    value = F.nullif(F.regexp_extract("place", f".*/{name}=([^/]*)/", 1), F.lit(""))
     for _ in range(2):
         value = F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
     return value.try_cast(_FOLDERS[name]).alias(name)

@@ -1,9 +1,11 @@
 """Folders of many small files, such as a collector leaves."""
 
+import os
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialmill.operators.joins import shuffle_partitions
 from trialmill.sources import files
@@ -18,6 +20,30 @@ def write_each(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
     dealt.write.partitionBy(*keys).mode("append").text(folder)
 
 
+def write_named(rows: DataFrame, folder: str) -> None:
+    """Write each row's `content` to its relative `path` in a new folder that all executors mount.
+
+    Spark's writer would need a folder and a checksum file for each row, and have the driver move
+    them all. A task that runs twice puts the same bytes in the same place, and empties nothing.
+    """
+
+    def write_files(batches):
+        made: set[str] = set()
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                target = os.path.join(folder, path)
+                if (parent := os.path.dirname(target)) not in made:
+                    os.makedirs(parent, exist_ok=True)
+                    made.add(parent)
+                with open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["path"])
+
+    files.make_folder(rows.sparkSession, f"file:{folder}")
+    encoded = rows.select("path", F.col("content").cast("binary"))
+    encoded.mapInArrow(write_files, "path string").write.save(format="noop", mode="append")
+
+
 def task_count(spark: SparkSession, folder: str) -> int:
     """Tasks enough for the folder's bytes. Spark would start one per 32 files, however small."""
     by_size = files.size_in_bytes(spark, folder) // _TASK_BYTES
