@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bytes_shuffled
 from trialmill.llm.passages import paragraph_clusters, remove_repeated_passages, tune_bands
 from trialmill.llm.sieve import sifted
 
@@ -110,3 +110,14 @@ def test_the_sieve_keeps_every_wanted_row_even_when_it_is_crowded(spark, max_pag
     rows, wanted = spark.range(100_000), spark.range(0, 100_000, 10)
     passed = sifted(rows, wanted, "id", max_pages)
     assert wanted.subtract(passed).isEmpty() and passed.count() < most_rows
+
+
+def test_texts_that_repeat_too_little_for_a_passage_are_not_shuffled(spark):
+    dice = Random(9)
+    passage = prose(dice, 60)
+    rows = [(doc_id, f"{dice.randbytes(10_000).hex()}\nback to the top") for doc_id in range(100)]
+    docs, found = documents(spark, [*rows, (100, passage), (101, passage)]).localCheckpoint(), []
+    moved = bytes_shuffled(spark, lambda: found.extend(remove_repeated_passages(docs).collect()))
+    expected = [*((*row, 0) for row in rows), (100, passage, 0), (101, "", 60)]
+    assert_same_rows([(row.doc_id, row.text, row.removed_words) for row in found], expected)
+    assert moved < sum(len(text) for _, text in rows) / 2

@@ -27,7 +27,7 @@ from trialmill.llm.collisions import Entries, followers, shared_buckets
 from trialmill.llm.columns import spare_name, with_fields, with_match
 from trialmill.llm.linking import similar_groups
 from trialmill.llm.shingles import FINGERPRINT, SETS_SCHEMA, ShingleSets
-from trialmill.llm.sieve import sifted
+from trialmill.llm.sieve import sifted, sifted_apart
 from trialmill.llm.texts import Phrases, Words, slices, small_batches
 from trialmill.operators.joins import lookup
 from trialmill.sources.scratch import materialize, materialize_steps
@@ -92,9 +92,18 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     def removals() -> DataFrame:
         texts = _identified(docs)
         outlines = materialize(_outline(texts, rules), "outlines")
-        clusters = _cluster(texts, outlines, rules).where(F.col("doc_id") != F.col("keeper_id"))
-        repeats = clusters.select("doc_id", "key").union(_floating_repeats(texts, outlines, rules))
-        return repeats.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+        keepers = materialize_steps(
+            docs.sparkSession, "keepers", lambda: _keepers(texts, outlines, rules)
+        )
+        lines = lookup(sifted(_paragraphs(outlines), keepers, "key"), keepers, FINGERPRINT)
+        lines = lines.where("doc_id != keeper_id").select("doc_id", "key", "n_words")
+        return (
+            lines.union(_floating_repeats(texts, outlines, rules))
+            .groupBy("doc_id")
+            .agg(F.collect_set("key").alias("keys"), F.sum("n_words").alias("n_words"))
+            .where(F.col("n_words") >= rules.min_words)
+            .drop("n_words")
+        )
 
     def cut_passages(texts: pa.Array, keys: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[rows], keys[rows], rules) for rows in slices(texts)])
@@ -102,8 +111,14 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     found = spare_name(docs)
     removed = materialize_steps(docs.sparkSession, "removals", removals)
     result = F.arrow_udf(cut_passages, _RESULT_SCHEMA)("text", F.col(found)["keys"])
-    marked = with_match(docs, removed, "doc_id", found)
-    return with_fields(marked, result, _RESULT.names).drop(found)
+    # Only texts with enough repeated words for a passage are shuffled and read again.
+    touched, intact = sifted_apart(
+        docs.withColumn(found, F.col("doc_id").cast("long")), removed.toDF(found, "keys"), found
+    )
+    marked = with_match(touched.drop(found), removed, "doc_id", found)
+    cut = with_fields(marked, result, _RESULT.names).drop(found)
+    uncut = dict(zip(_RESULT.names, [F.col("text"), F.lit(0), F.lit(0), F.array()]))
+    return cut.union(intact.drop(found).withColumns(uncut))
 
 
 def paragraph_clusters(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -114,8 +129,11 @@ def paragraph_clusters(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     def steps() -> DataFrame:
         texts = _identified(docs)
-        clusters = _cluster(texts, materialize(_outline(texts, rules), "outlines"), rules)
-        return clusters.select("doc_id", "first_word", "keeper_id")
+        outlines = materialize(_outline(texts, rules), "outlines")
+        keepers = _keepers(texts, outlines, rules)
+        clusters = lookup(_paragraphs(outlines), keepers, FINGERPRINT, "left")
+        keeper_id = F.coalesce("keeper_id", "doc_id").alias("keeper_id")
+        return clusters.select("doc_id", "first_word", keeper_id)
 
     return materialize_steps(docs.sparkSession, "paragraph-clusters", steps)
 
@@ -164,6 +182,7 @@ def _outline(texts: DataFrame, rules: PassageRules) -> DataFrame:
             reading = _Reading(batch["text"], rules)
             fields = reading.paragraphs().fingerprints()
             fields["first_word"] = reading.first - reading.words.bounds[reading.owners]
+            fields["n_words"] = reading.end - reading.first
             paragraphs = pa.StructArray.from_arrays(list(fields.values()), list(fields))
             yield pa.record_batch(
                 {
@@ -173,12 +192,16 @@ def _outline(texts: DataFrame, rules: PassageRules) -> DataFrame:
                 }
             )
 
-    paragraph = "struct<key: long, check: long, first_word: long>"
+    paragraph = "struct<key: long, check: long, first_word: long, n_words: long>"
     return texts.mapInArrow(outline, f"doc_id long, n_words long, paragraphs array<{paragraph}>")
 
 
-def _cluster(texts: DataFrame, outlines: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every paragraph with the lowest document, `keeper_id`, of its component."""
+def _paragraphs(outlines: DataFrame) -> DataFrame:
+    return outlines.select("doc_id", F.inline("paragraphs"))
+
+
+def _keepers(texts: DataFrame, outlines: DataFrame, rules: PassageRules) -> DataFrame:
+    """The lowest document, `keeper_id`, in the component of each shared or linked paragraph."""
     bands, rows = tune_bands(rules.threshold, rules.recall, rules.max_hashes)
 
     def band_entries(batches) -> Entries:
@@ -196,26 +219,30 @@ def _cluster(texts: DataFrame, outlines: DataFrame, rules: PassageRules) -> Data
             sets = reading.paragraphs().as_batch()
             yield sets.filter(_is_listed(sets["key"].to_numpy(), reading.owners, batch["keys"]))
 
-    paragraphs = outlines.select("doc_id", F.inline("paragraphs"))
-    distinct = paragraphs.groupBy(*FINGERPRINT).agg(F.min("doc_id").alias("doc_id"))
+    paragraphs = _paragraphs(outlines)
+    distinct = paragraphs.groupBy(*FINGERPRINT).agg(
+        F.min("doc_id").alias("doc_id"), (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+    )
     distinct = materialize(distinct, "paragraphs")
     colliding = shared_buckets(texts.select("text"), band_entries, paragraphs.count() * bands)
     colliding = materialize(colliding, "bands")
-    wanted = distinct.join(colliding.select("key").distinct(), "key", "semi")
+    wanted = sifted(distinct, colliding, "key")
+    wanted = wanted.join(colliding.select("key").distinct(), "key", "semi")
     wanted = wanted.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     wanted = materialize(wanted, "wanted")
     holders = sifted(texts, wanted, "doc_id").join(wanted, "doc_id")
     sets = holders.mapInArrow(wanted_sets, SETS_SCHEMA)
     groups = similar_groups(colliding, sets, rules.threshold)
 
-    lowest = distinct.join(groups, FINGERPRINT).groupBy("component").agg(F.min("doc_id"))
+    members = sifted(distinct, groups, "key").join(groups, FINGERPRINT)
+    lowest = members.groupBy("component").agg(F.min("doc_id"))
     linked = lookup(groups, lowest.toDF("component", "doc_id"), ["component"], "left")
-    keepers = distinct.join(groups, FINGERPRINT, "anti").unionByName(linked.drop("component"))
-    return lookup(paragraphs, keepers.toDF(*FINGERPRINT, "keeper_id"), FINGERPRINT, "left")
+    copied = distinct.where("is_shared").drop("is_shared").join(groups, FINGERPRINT, "anti")
+    return copied.unionByName(linked.drop("component")).toDF(*FINGERPRINT, "keeper_id")
 
 
 def _floating_repeats(texts: DataFrame, outlines: DataFrame, rules: PassageRules) -> DataFrame:
-    """The `doc_id` and `key` of each floating paragraph that a lower document holds too."""
+    """The `doc_id`, `key` and `n_words` of each floating paragraph that a lower document holds."""
 
     def window_entries(batches) -> Entries:
         for batch in small_batches(batches):
@@ -225,7 +252,7 @@ def _floating_repeats(texts: DataFrame, outlines: DataFrame, rules: PassageRules
     n_words = outlines.agg(F.sum("n_words")).first()[0] or 0
     density = 2 / (rules.sure_words - rules.min_words + 2)
     repeats = followers(texts, window_entries, n_words * density)
-    return repeats.selectExpr("item AS doc_id", "bucket AS key")
+    return repeats.selectExpr("item AS doc_id", "bucket AS key", f"{rules.min_words} AS n_words")
 
 
 def _is_listed(hashes: np.ndarray, owners: np.ndarray, keys: pa.Array) -> np.ndarray:

@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialmill.llm.columns import spare_name
+
 _BITS_PER_KEY = 32
 # Spark builds bitmaps in pages of this many bits. All pages together hold at most 32 MB.
 _PAGE_BITS = 1 << 15
@@ -16,10 +18,26 @@ def sifted(rows: DataFrame, wanted: DataFrame, key: str, max_pages: int = MAX_PA
 
     Once there are too many keys for the bitmap, it just lets more of the others through.
     """
+    return sifted_apart(rows, wanted, key, max_pages)[0]
+
+
+def sifted_apart(
+    rows: DataFrame, wanted: DataFrame, key: str, max_pages: int = MAX_PAGES
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are `sifted`, and all the rest, whose `key` is surely not wanted."""
     n_pages = min(math.ceil((wanted.count() + 1) * _BITS_PER_KEY / _PAGE_BITS), max_pages)
     place = F.pmod(F.xxhash64(key), F.lit(n_pages * _PAGE_BITS))
     page, bit = F.floor(place / _PAGE_BITS), (place % _PAGE_BITS).cast("int")
-    pages = wanted.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bitmap"))
-    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10)
-    is_set = F.getbit(byte.cast("int"), bit % 8) == 1
-    return rows.join(F.broadcast(pages), (page == F.col("_page")) & is_set, "semi")
+    number, bitmap = spare_name(rows, "_page"), spare_name(rows, "_bitmap")
+    pages = wanted.groupBy(page.alias(number)).agg(F.bitmap_construct_agg(bit).alias(bitmap))
+
+    def word(at: Column) -> Column:
+        return F.conv(F.hex(F.substring(bitmap, 8 * at + 1, F.lit(8))), 16, -10).cast("long")
+
+    # A binary page would be copied for every row, while an array is read in place.
+    words = F.transform(F.sequence(F.lit(0), F.lit(_PAGE_BITS // 64 - 1)), word)
+    pages = F.broadcast(pages.withColumn(bitmap, words))
+    # The first of a word's eight bytes is its highest.
+    is_set = F.getbit(F.get(bitmap, F.shiftright(bit, 6)), (bit % 64).bitwiseXOR(56)) == 1
+    passes = (page == F.col(number)) & is_set.eqNullSafe(True)
+    return rows.join(pages, passes, "semi"), rows.join(pages, passes, "anti")
