@@ -131,6 +131,15 @@ def physical_plan(rows):
 
 def rows_scanned(spark, action):
     """How many rows the action's tasks read from files."""
+    return _stage_total(spark, action, lambda stage: stage.inputRecords())
+
+
+def bytes_shuffled(spark, action):
+    """How many bytes the action's tasks write to shuffles."""
+    return _stage_total(spark, action, lambda stage: stage.shuffleWriteBytes())
+
+
+def _stage_total(spark, action, measure):
     context = spark.sparkContext._jsc.sc()
 
     def read_by_stage():
@@ -139,7 +148,7 @@ def rows_scanned(spark, action):
         stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
         while stages.hasNext():
             stage = stages.next()
-            yield stage.stageId(), stage.inputRecords()
+            yield stage.stageId(), measure(stage)
 
     newest, _ = next(read_by_stage(), (-1, 0))
     action()

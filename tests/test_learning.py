@@ -9,7 +9,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, column, frame, raw_row, trials_of, update_row
+from tests.support import (
+    assert_same_rows,
+    bytes_shuffled,
+    column,
+    frame,
+    raw_row,
+    trials_of,
+    update_row,
+)
 from trialmill.domain import AREA, ONGOING_STATUSES
 from trialmill.errors import MissingInputError
 from trialmill.functions.trials import condition_names, enrollment_bucket
@@ -260,3 +268,13 @@ def test_comparable_trials_with_ties_empty_titles_and_an_area_of_their_own(spark
     rows += [trial(f"ongoing {n}", "RECRUITING", ["oncology", "new"]) for n in range(100)]
     trials = trials_of(spark, rows)
     assert_best_of_all_pairs(trials, lookalikes.comparable_closed_trials(trials))
+
+
+def test_comparable_trials_shuffle_little_and_do_not_depend_on_the_tiles(spark, data, monkeypatch):
+    trials, found = data.trials(), []
+    moved = bytes_shuffled(
+        spark, lambda: found.extend(lookalikes.comparable_closed_trials(trials).collect())
+    )
+    assert moved < 1_500 * trials.count()
+    monkeypatch.setattr(lookalikes, "FREQUENT_TERMS", 20)
+    assert_same_rows(lookalikes.comparable_closed_trials(trials, tile_rows=40).collect(), found)

@@ -1,11 +1,16 @@
 """Trials that resemble each other: double registrations, and precedents for ongoing trials."""
 
-from functools import partial
-
+import sys
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmill.concurrency import run_together
 from trialmill.domain import AREA
 from trialmill.functions.arrays import sliding
 from trialmill.functions.text import WORD_CHARACTER, words
@@ -19,18 +24,33 @@ from trialmill.functions.trials import (
 )
 from trialmill.operators.joins import lookup, tiled_join
 from trialmill.operators.matching import best_matches, facet_key
+from trialmill.operators.overlaps import TILE_ROWS, Overlaps, compare_in_tiles
 from trialmill.operators.rows import top_per_key
 from trialmill.operators.set_similarity import similar_pairs
-from trialmill.sources.scratch import materialize, materialize_steps
+from trialmill.sources.scratch import materialize, materialize_steps, short_lived_shuffles
+
+# Task code travels with the job, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CONDITION_LEVELS = ["other area", "same area", "shared condition", "same conditions"]
 _DESIGN_LEVELS = ["other phase", "same phase", "same phase and size"]
 # What title, conditions and design count for in the similarity of two trials.
 _TITLE_WEIGHT, _CONDITION_WEIGHT, _DESIGN_WEIGHT = 0.45, 0.4, 0.15
-# Titles are searched by how far their terms agree when both are put in each of several orders.
-_SKETCH_ORDERS, _SKETCH_DEPTHS = 5, (1, 2, 3)
+# A term is one long: its weight, then this many bits of its number, then whether it can match.
+_NUMBER_BITS = 47
+# So many of the commonest terms are looked up in every task, and the others by a join.
+FREQUENT_TERMS = 20_000
+# Terms of this weight are rare: at most one title in 200 has them.
+_RARE_WEIGHT = 5_300
+# Titles are put in bands of this width by the weight of their rare terms.
+_BAND_WEIGHT = 3_000
 # Bounds are loosened by this much, so that rounding never rules out a tie.
-_SLACK = 1e-9
+_SLACK = 1e-5
+_PAIRS_AT_ONCE, _STRIPES = 1 << 20, 64
+_MATCHES = (
+    "seeker string, nct_id string, ended date, shared long, either long,"
+    " shared_title_terms int, conditions int, design int, is_last boolean"
+)
 
 
 def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -49,7 +69,9 @@ def double_registrations(trials: DataFrame, min_similarity: float = 0.8) -> Data
     )
 
 
-def comparable_closed_trials(trials: DataFrame, limit: int = 5, shortlist: int = 15) -> DataFrame:
+def comparable_closed_trials(
+    trials: DataFrame, limit: int = 5, *, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """For each ongoing trial, the most similar of all closed trials, and how they ended.
 
     `similarity`, from 0 to 1, weighs together title, conditions and design. `title_similarity` is
@@ -57,253 +79,287 @@ def comparable_closed_trials(trials: DataFrame, limit: int = 5, shortlist: int =
     is. Among equals the trial that ended last comes first, then the lowest id.
     `comparable_stop_rate` is over a trial's listed matches.
 
-    Two quick searches each put a `shortlist` forward, whose `limit`-th best similarity is a floor.
-    An exact search then finds the trials that reach it, so `shortlist` affects only the speed.
+    Three exact searches cover the pairs that share a condition, a rare title term, or neither.
+    The `limit`-th best similarity so far is a floor, and each search looks only where that can be
+    reached. Pairs are scored within tiles, so `tile_rows` affects only speed and memory.
     """
+    spark = trials.sparkSession
     ending = {
         "comparable_status": F.col("overall_status"),
         "comparable_terminated_flag": F.col("terminated_flag"),
         "comparable_stop_reason": F.when(is_stopped(), stop_reason_category()),
         "comparable_duration_months": F.col("duration_months"),
     }
-    names = F.sort_array(F.coalesce(condition_names(), F.array()))
-    profiles = trials.where((is_closed() | is_ongoing()) & F.col("nct_id").isNotNull()).select(
+    names = F.transform(F.coalesce(condition_names(), F.array()), lambda name: F.xxhash64(name))
+    # Hyphenated words, such as drug codes, stay whole.
+    pattern = F.lit(f"{WORD_CHARACTER}[{WORD_CHARACTER}-]*")
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("brief_title"), pattern, 0))
+    described = trials.where((is_closed() | is_ongoing()) & F.col("nct_id").isNotNull()).select(
         "nct_id",
         is_closed().alias("is_closed"),
         F.col("completion_date_parsed").alias("ended"),
-        F.struct(AREA, names.alias("names")).alias("conditions"),
-        F.struct("phase_clean", enrollment_bucket().alias("size")).alias("design"),
+        F.sort_array(names).alias("names"),
+        F.xxhash64(F.lit("area"), AREA).alias("area"),
+        F.xxhash64(F.lit("phase"), "phase_clean").alias("phase"),
+        F.xxhash64("phase_clean", F.lit("size"), enrollment_bucket()).alias("design"),
         F.struct(*[value.alias(name) for name, value in ending.items()]).alias("ending"),
-        "brief_title",
+        F.transform(F.coalesce(terms, F.array()), lambda term: F.xxhash64(term)).alias("terms"),
     )
-    profiles = materialize_steps(trials.sparkSession, "profiles", lambda: _with_titles(profiles))
-
-    def floors() -> DataFrame:
-        pairs = materialize(_candidates(profiles, max(shortlist, limit)), "pairs")
-        last = _ranked(profiles, pairs, limit).where(F.col("match_rank") == limit)
-        return last.selectExpr("seeker AS nct_id", "similarity AS floor")
 
-    def contenders() -> DataFrame:
-        known = materialize_steps(trials.sparkSession, "floors", floors)
-        return _contenders(profiles, known, limit)
+    def best() -> DataFrame:
+        profiles = materialize_steps(spark, "profiles", partial(_with_weights, described))
+        ranked = materialize_steps(spark, "ranked", partial(_search, profiles, limit, tile_rows))
+        return lookup(ranked, profiles.where("is_closed").select("nct_id", "ending"), ["nct_id"])
 
-    pairs = materialize_steps(trials.sparkSession, "pairs", contenders)
+    with short_lived_shuffles(spark):
+        matches = materialize_steps(spark, "matches", best)
     stop_rate = F.avg("ending.comparable_terminated_flag").over(Window.partitionBy("seeker"))
-    return _ranked(profiles, pairs, limit).select(
+    return matches.withColumn("comparable_stop_rate", stop_rate).select(
         F.col("seeker").alias("nct_id"),
         "match_rank",
         F.col("nct_id").alias("comparable_nct_id"),
-        *_closeness(F.col("a"), F.col("b")),
+        _match_similarity().alias("similarity"),
+        _share("shared", "either").alias("title_similarity"),
+        "shared_title_terms",
+        F.get(F.lit(_CONDITION_LEVELS), "conditions").alias("condition_match"),
+        F.get(F.lit(_DESIGN_LEVELS), "design").alias("design_match"),
         "ending.*",
-        stop_rate.alias("comparable_stop_rate"),
+        "comparable_stop_rate",
     )
 
 
-def _ranked(profiles: DataFrame, pairs: DataFrame, limit: int) -> DataFrame:
-    """Each `seeker`'s best `limit` of these pairs, with their closeness and `match_rank`."""
-    described = profiles.withColumn("b", F.struct("conditions", "design", "title.weights"))
-    pairs = lookup(pairs, described.select("nct_id", "ended", "ending", "b"), ["nct_id"])
-    pairs = pairs.join(described.selectExpr("nct_id AS seeker", "b AS a"), "seeker")
-    scored = pairs.withColumns(_closeness(F.col("a"), F.col("b"))).drop("a", "b")
-    order = [F.desc("similarity"), *_latest_first()]
-    return top_per_key(scored, ["seeker"], order, limit, "match_rank")
-
-
-def _latest_first() -> list[Column]:
-    return [F.desc_nulls_last("ended"), F.asc("nct_id")]
-
-
-def _with_titles(profiles: DataFrame) -> DataFrame:
-    """Turn `brief_title` into `title`: the `weights` of all of its terms, and its facet `keys`.
+def _with_weights(profiles: DataFrame) -> DataFrame:
+    """Keep the `terms` that both ongoing and closed trials use, with weights, the rarest first.
 
-    `sharable` holds the terms that both ongoing and closed trials use, the rarest first.
+    All terms of the title weigh `total`, and the kept ones that are not rare weigh `common`.
     """
     profiles = materialize(profiles, "profiles")
-    # Hyphenated words, such as drug codes, stay whole.
-    pattern = F.lit(f"{WORD_CHARACTER}[{WORD_CHARACTER}-]*")
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("brief_title"), pattern, 0))
-    uses = profiles.select("nct_id", "is_closed", F.explode(terms).alias("term"))
-    uses = uses.withColumn("term", F.xxhash64("term"))
-    rarities = uses.groupBy("term").agg(
-        F.ceil(1_000 * F.log1p(profiles.count() / F.count("*"))).alias("weight"),
-        (F.bool_or("is_closed") & ~F.bool_and("is_closed")).alias("can_match"),
-    )
-    weighted = F.struct("term", "weight")
-    titles = (
-        lookup(uses, materialize(rarities, "rarities"), ["term"], "left")
-        .groupBy("nct_id")
-        .agg(
-            F.sort_array(F.collect_list(weighted)).alias("weights"),
-            F.sort_array(F.collect_list(F.when(F.col("can_match"), weighted))).alias("matchable"),
-        )
+    uses = profiles.select("nct_id", "is_closed", F.explode("terms").alias("term"))
+    weight = F.ceil(1_000 * F.log1p(profiles.count() / F.count("*")))
+    can_match = (F.bool_or("is_closed") & ~F.bool_and("is_closed")).cast("long")
+    code = F.shiftleft(weight, _NUMBER_BITS + 1) + can_match
+    # Spark numbers the rows of a partition in 33 bits.
+    codes = uses.groupBy("term").agg(code.alias("code")).coalesce(1 << _NUMBER_BITS - 33)
+    numbered = F.col("code") + 2 * F.monotonically_increasing_id()
+    codes = materialize(codes.withColumn("code", numbered), "terms")
+    frequent = materialize(codes.orderBy("code").limit(FREQUENT_TERMS), "frequent-terms")
+    known = frequent.toArrow()
+
+    def frequent_codes(terms: pa.Array) -> pa.Array:
+        places = pc.index_in(terms.values, known["term"])
+        return pa.ListArray.from_arrays(terms.offsets, known["code"].take(places).combine_chunks())
+
+    others = lookup(uses.join(F.broadcast(frequent), "term", "anti"), codes, ["term"], "left")
+    others = others.groupBy("nct_id").agg(F.collect_set("code").alias("others"))
+    others = materialize(others, "other-terms")
+    looked_up = F.array_compact(F.arrow_udf(frequent_codes, "array<long>")("terms"))
+    coded = profiles.withColumn("terms", looked_up).join(others, "nct_id", "left")
+    matchable = F.sort_array(F.filter("terms", lambda term: term % 2 == 1), asc=False)
+    return (
+        coded.withColumn("terms", F.concat("terms", F.coalesce("others", F.array())))
+        .withColumns({"total": _total(F.col("terms")), "terms": matchable})
+        .withColumn("common", _total(F.filter("terms", lambda term: ~_is_rare(term))))
+        .drop("others")
     )
-    sketches = F.array(*[_sketch(F.col("matchable"), seed) for seed in range(_SKETCH_ORDERS)])
-    by_weight = F.expr("transform(matchable, it -> struct(it.weight AS weight, it.term AS term))")
-    title = F.struct(
-        F.coalesce("weights", F.array()).alias("weights"),
-        F.sort_array(F.coalesce(by_weight, F.array()), asc=False).alias("sharable"),
-        _title_keys().alias("keys"),
+
+
+def _search(profiles: DataFrame, limit: int, tile_rows: int) -> DataFrame:
+    """Each `seeker`'s best `limit` closed trials, as `_MATCHES` with their `match_rank`."""
+    spark, found = profiles.sparkSession, []
+    offers, seekers = profiles.where("is_closed"), profiles.where("NOT is_closed")
+    seekers = seekers.drop("ended", "ending").withColumn("floor", F.lit(0.0))
+
+    def compared(meet, seekers: DataFrame, kin: Column, level: int) -> DataFrame:
+        left, right = meet(seekers, offers)
+        columns = ["key", "nct_id", kin.alias("kin"), "phase", "design", "total", "terms"]
+        left, right = left.select(*columns, "floor"), right.select(*columns, "ended")
+        best = partial(_best_in_tiles, level=level, limit=limit)
+        return compare_in_tiles(left, right, "nct_id", best, _MATCHES, tile_rows)
+
+    # The later searches underrate a pair that shares a condition, which the first has dealt with.
+    for meet, kin, level in (
+        (_by_condition, F.xxhash64("names"), _CONDITION_LEVELS.index("shared condition")),
+        (_by_rare_term, F.col("area"), 0),
+        (partial(_by_traits, limit=limit), F.col("area"), 0),
+    ):
+        if found:
+            last = found[-1].where("is_last").select("seeker", _match_similarity())
+            seekers = _with_floors(seekers, last)
+            seekers = materialize(seekers.where(_can_reach(_total(F.col("terms")))), "seekers")
+        steps = partial(compared, meet, seekers, kin, level)
+        found.append(materialize_steps(spark, "found", steps))
+
+    pairs = reduce(DataFrame.union, found).drop("is_last")
+    pairs = (
+        pairs.repartition("seeker")
+        .groupBy(*pairs.drop("conditions").columns)
+        .agg(F.max("conditions").alias("conditions"))
     )
-    titled = profiles.drop("brief_title").join(titles, "nct_id", "left")
-    titled = titled.withColumn("sketches", sketches).withColumn("title", title)
-    return titled.drop("weights", "matchable", "sketches")
+    order = [_match_similarity().desc(), *_latest_first()]
+    return top_per_key(pairs, ["seeker"], order, limit, "match_rank")
 
 
-def _sketch(terms: Column, seed: int) -> Column:
-    """The terms in the order of a race that rare ones tend to win, and with seed 0 always do.
+def _with_floors(seekers: DataFrame, floors: DataFrame) -> DataFrame:
+    """Raise each seeker's `floor` to the highest of these pairs of an id and a similarity."""
+    highest = floors.toDF("nct_id", "new").groupBy("nct_id").agg(F.max("new").alias("new"))
+    raised = seekers.drop("names").join(highest, "nct_id", "left")
+    return raised.withColumn("floor", F.greatest("floor", "new")).drop("new")
 
-    Two titles have the same winner about as often as their weighted terms overlap.
-    """
 
-    def finish(term: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), term["term"]), 12) + 0.5) / 2.0**52
-        luck = -F.log(uniform) if seed else F.lit(1.0)
-        return F.struct((luck / term["weight"]).alias("time"), term["term"].alias("term"))
-
-    return F.sort_array(F.transform(terms, finish))["term"]
-
-
-def _title_keys() -> Column:
-    """Titles agree on the first terms of a sketch, on all that could match, or on every one."""
-    partial_keys = [
-        facet_key(depth, F.lit(seed), F.slice(F.get("sketches", seed), 1, depth))
-        for seed in range(_SKETCH_ORDERS)
-        for depth in _SKETCH_DEPTHS
-    ]
-    keys = F.array(*partial_keys, facet_key(8, "matchable"), facet_key(9, "weights"))
-    return F.when(F.array_size("matchable") > 0, keys).otherwise(F.array())
-
-
-def _trait_keys() -> dict[str, Column]:
-    """The ways to agree on conditions and on design, at the levels that `_closeness` gives them."""
-    names = F.col("conditions.names")
-    whole_set = F.when(F.array_size(names) > 0, facet_key(3, names))
-    each_name = F.transform(names, lambda name: facet_key(2, name))
-    area = facet_key(1, f"conditions.{AREA}")
-    return {
-        "conditions": F.concat(F.array(facet_key(0), area, whole_set), each_name),
-        "design": F.array(facet_key(0), facet_key(1, "design.phase_clean"), facet_key(2, "design")),
-    }
+def _by_condition(seekers: DataFrame, offers: DataFrame) -> list[DataFrame]:
+    """Both sides with a `key` for each of their conditions."""
+    return [side.withColumn("key", F.explode("names")) for side in (seekers, offers)]
 
 
-def _candidates(profiles: DataFrame, limit: int) -> DataFrame:
-    """Pairs of an ongoing `seeker` and a closed `nct_id` from both quick searches."""
-    traits = _trait_keys()
-    keyed = profiles.withColumn("title", F.col("title.keys"))
+def _by_rare_term(seekers: DataFrame, offers: DataFrame) -> list[DataFrame]:
+    """Both sides with a `key` for each rare term that could be the rarest one that a match shares.
 
-    def search(facets: dict[str, Column]) -> DataFrame:
-        seekers = keyed.where("NOT is_closed").selectExpr("nct_id AS seeker", *facets)
-        offers = keyed.where("is_closed").select("nct_id", "ended", *facets)
-        matches = best_matches(seekers, offers, facets, _latest_first(), limit)
-        return matches.select("seeker", "nct_id")
+    All that two titles share is that term and commoner ones, which together must weigh enough.
+    """
 
-    by_title, by_traits = run_together(
-        profiles.sparkSession,
-        partial(search, {"title": F.col("title"), **traits}),
-        partial(search, {**traits, "title": F.array_append("title", facet_key(0))}),
-    )
-    return by_title.union(by_traits).distinct()
+    def is_enough(_: Column, at: Column) -> Column:
+        return _can_reach(_total(F.slice("terms", at + 1, F.size("terms"))))
 
+    rare = F.filter("terms", _is_rare)
+    keys = F.explode(F.filter(rare, is_enough))
+    return [seekers.withColumn("key", keys), offers.withColumn("key", F.explode(rare))]
 
-def _contenders(profiles: DataFrame, floors: DataFrame, limit: int) -> DataFrame:
-    """Pairs of `seeker` and closed `nct_id` that are sure to hold each seeker's best `limit`.
 
-    In each of a seeker's cells, its `floor` tells what title similarity is `needed`. Where none
-    is, trials without a shared term contend too. All others in the cell score at least as much as
-    those, so they can only win a place from among its latest `limit`.
-    """
-    needed = (F.zeroifnull("floor") - F.col("base")) / _TITLE_WEIGHT - _SLACK
-    seekers = (
-        _in_cells(profiles.where("NOT is_closed").join(floors, "nct_id", "left"), "floor")
-        .withColumn("needed", F.greatest(needed, F.lit(0.0)))
-        .selectExpr("nct_id AS seeker", "cell", "needed", "total", "terms")
-    )
-    offers = _in_cells(profiles.where("is_closed"), "ended").drop("base")
-    latest = top_per_key(offers, ["cell"], _latest_first(), limit, "place").select("cell", "nct_id")
-    by_traits = lookup(seekers.where("needed = 0"), latest, ["cell"]).select("seeker", "nct_id")
-    return by_traits.union(_close_titles(seekers, offers, limit)).distinct()
-
-
-def _in_cells(profiles: DataFrame, *columns: str) -> DataFrame:
-    """A row per trial and `cell`, whose members' conditions and design score at least `base`."""
-    traits = _trait_keys()
-    title = F.col("title.sharable").alias("terms"), _total(F.col("title.weights")).alias("total")
-    rows = profiles.select("nct_id", *columns, *title, *traits)
-    for trait, keys in traits.items():
-        rows = rows.withColumn(trait, F.explode(F.array_compact(keys)))
-    base = _similarity(F.lit(0.0), F.col("conditions.level"), F.col("design.level"))
-    cell = F.xxhash64("conditions.key", "design.key")
-    return rows.withColumns({"cell": cell, "base": base}).drop(*traits)
-
-
-def _close_titles(seekers: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
-    """The pairs in a cell that share a term and have the `needed` similarity, by prefix filtering.
-
-    Two titles meet under their rarest shared term, so all that they share is in their tails from
-    that term on, and a seeker looks only under terms whose tail weighs enough. Of the offers with
-    equal tails, those with the lightest titles score highest, so `limit` of them stand for all.
+def _by_traits(seekers: DataFrame, offers: DataFrame, limit: int) -> list[DataFrame]:
+    """Offers with their cell as `key`, and seekers with each cell where common terms could do.
+
+    A cell's offers agree in area and design, and roughly in the `rest` of their titles' weight.
     """
-    probes = _tails(seekers, F.lit(0)).where("rest >= needed * total")
-    probes = materialize(probes, "probes")
-    sought = probes.groupBy("cell").agg(F.min("weight").alias("lightest"))
-    entries = _tails(lookup(offers, sought, ["cell"]), F.col("lightest"))
-    entries = entries.selectExpr("key", "nct_id", "ended", "total", "rest", "tail.term AS held")
-    entries = lookup(entries, probes.groupBy("key").agg(F.count("*").alias("n_left")), ["key"])
-    entries = top_per_key(entries, ["key", "held"], ["total", *_latest_first()], limit, "place")
-    entries = materialize(entries.drop("ended", "place"), "entries")
-
-    sizes = entries.groupBy("key", "n_left").agg(F.count("*").alias("n_right"))
-    left = probes.select("key", "seeker", "needed", "total", "rest", "tail")
-    right = entries.selectExpr("key", "nct_id", "total AS total_b", "rest AS rest_b", "held")
-    pairs = tiled_join(lookup(left, sizes, ["key"]), lookup(right, sizes, ["key"]), ["key"])
-    enough = F.expr("needed * (total + total_b) / (1 + needed)")
-    shared = _total(F.filter("tail", lambda one: F.array_contains("held", one["term"])))
-    is_close = F.when(F.least("rest", "rest_b") >= enough, shared >= enough)
-    return pairs.where(is_close).select("seeker", "nct_id")
-
-
-def _tails(rows: DataFrame, lightest: Column) -> DataFrame:
-    """A row per term of at least the `lightest` weight, with a `key` for it and the cell.
-
-    Its `tail` is the term and all commoner ones of the title, which together weigh `rest`.
+    traits, rest = ["area", "phase", "design"], F.col("total") - F.col("common")
+    offers = offers.withColumn("key", F.xxhash64(*traits, F.floor(rest / _BAND_WEIGHT)))
+    cells = offers.groupBy("key", *traits).agg(F.min(rest).alias("rest"))
+    cells = materialize(cells.select("key", F.struct("rest", *traits).alias("cell")), "cells")
+    seekers = seekers.where(_can_reach(F.col("common")))
+    floors = _trait_floors(seekers.where(_can_reach(F.lit(0))), offers, limit)
+    seekers = materialize(_with_floors(seekers, floors), "seekers")
+
+    sizes = {"n_left": F.lit(seekers.count() or 1), "n_right": F.lit(cells.count() or 1)}
+    visits = tiled_join(seekers.withColumns(sizes), cells.withColumns(sizes), [])
+    area, phase, design = ((F.col(name) == F.col("cell")[name]).cast("int") for name in traits)
+    title = _share("common", F.col("total") + F.col("cell.rest"))
+    most = _similarity(title, area, phase + design)
+    return [materialize(visits.where(most + _SLACK >= F.col("floor")), "visits"), offers]
+
+
+def _trait_floors(seekers: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
+    """Each `seeker` and a similarity that `limit` offers reach by area and design alone."""
+    facets = {
+        "area": F.array(facet_key(0), facet_key(1, "area")),
+        "plan": F.array(facet_key(0), facet_key(1, "plan.phase"), facet_key(2, "plan.design")),
+    }
+    traits = "area", F.struct("phase", "design").alias("plan")
+    latest = top_per_key(offers, ["area", "design"], _latest_first(), limit, "place")
+    latest = materialize(latest.select("nct_id", "ended", *traits), "latest")
+    seekers = seekers.select(F.col("nct_id").alias("seeker"), *traits)
+    matches = best_matches(seekers, latest, facets, _latest_first(), limit)
+    least = F.min(_similarity(F.lit(0.0), F.col("area"), F.col("plan")))
+    return matches.groupBy("seeker").agg(F.when(F.count("*") == limit, least))
+
+
+def _best_in_tiles(
+    seekers: pa.Table, offers: pa.Table, level: int, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """`_MATCHES` for each seeker's best `limit` offers in its tile that reach its `floor`.
+
+    Conditions agree at `level`, or one higher where `kin` is equal.
     """
-    each = rows.select("*", F.posexplode("terms.weight").alias("at", "weight"))
-    return (
-        each.where(F.col("weight") >= lightest)
-        .withColumn("key", F.expr("xxhash64(cell, terms[at].term)"))
-        .withColumn("tail", F.expr("slice(terms, at + 1, size(terms))"))
-        .withColumn("rest", _total(F.col("tail")))
-        .drop("terms", "at")
-    )
+    offers = offers.sort_by([("ended", "descending"), ("nct_id", "ascending")])
+    traits = ["tile", "kin", "phase", "design"]
+    sides = seekers, offers
+    a, b = ({name: side[name].to_numpy() for name in [*traits, "total"]} for side in sides)
+    # Sums of weights are whole numbers, and must be exact.
+    kind = np.float32 if a["total"].max() + b["total"].max() < 2**24 else np.float64
+    ours, theirs = (side["terms"].combine_chunks() for side in sides)
+    titles = Overlaps(ours, theirs, (ours.flatten().to_numpy() >> _NUMBER_BITS + 1).astype(kind))
+    # A shared tile counts for more than all else, which keeps other tiles' offers below any floor.
+    gains = np.array([2, _similarity(0, 1, 0), _similarity(0, 0, 1), _similarity(0, 0, 1)])
+    listed = [_as_lists([side[name] for name in traits]) for side in (a, b)]
+    bonuses = Overlaps(*listed, np.tile(gains / _TITLE_WEIGHT, len(seekers)).astype(kind))
+    floors = (seekers["floor"].to_numpy() - _similarity(0, level, 0) + gains[0]) / _TITLE_WEIGHT
+    total_a, total_b = np.maximum(a["total"], 1).astype(kind), b["total"].astype(kind)
+
+    found, step = [], max(_PAIRS_AT_ONCE // len(offers), 1)
+    for first in range(0, len(seekers), step):
+        end = min(first + step, len(seekers))
+        shared = titles.weights(first, end)
+        scores = total_b - shared
+        scores += total_a[first:end, None]
+        np.divide(shared, scores, out=scores)
+        scores += bonuses.weights(first, end)
+        least = np.maximum(floors[first:end], _reached_by(scores, limit)) - _SLACK
+        cells = np.flatnonzero(scores >= least.astype(kind)[:, None])
+
+        left, right = first + cells // len(offers), cells % len(offers)
+        shared = shared.reshape(-1)[cells].astype(np.int64)
+        either = a["total"][left] + b["total"][right] - shared
+        kin, phase, design = (np.int32(a[name][left] == b[name][right]) for name in traits[1:])
+        conditions, design = level + kin, phase + design
+        order = np.lexsort((-_similarity(shared / np.maximum(either, 1), conditions, design), left))
+        ranks = np.arange(1, len(left) + 1) - left.searchsorted(left)
+        best = order[ranks <= limit]
+        columns = [column[best] for column in (left, right, shared, either, conditions, design)]
+        found.append([*columns, ranks[ranks <= limit] == limit])
+
+    left, right, shared, either, *others = map(np.concatenate, zip(*found))
+    named = seekers["nct_id"].take(left), offers["nct_id"].take(right), offers["ended"].take(right)
+    n_terms = titles.counts(left, right).astype(np.int32)
+    names = [field.split()[0] for field in _MATCHES.split(",")]
+    yield from pa.table([*named, shared, either, n_terms, *others], names).to_batches()
+
+
+def _as_lists(columns: list[np.ndarray]) -> pa.ListArray:
+    values = np.column_stack(columns).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns)), values)
+
+
+def _reached_by(scores: np.ndarray, limit: int) -> np.ndarray | float:
+    """For each row, a high score that `limit` columns reach: from the maxima of a few stripes."""
+    stripes = min(max(_STRIPES, limit), scores.shape[1])
+    if stripes < limit:
+        return 0.0
+    striped = scores[:, scores.shape[1] % stripes :].reshape(len(scores), -1, stripes)
+    return np.sort(striped.max(axis=1))[:, -limit]
+
+
+def _latest_first() -> list[Column]:
+    return [F.desc_nulls_last("ended"), F.asc("nct_id")]
+
+
+def _weight(term: Column) -> Column:
+    return F.shiftright(term, _NUMBER_BITS + 1)
+
+
+def _is_rare(term: Column) -> Column:
+    return _weight(term) >= _RARE_WEIGHT
 
 
 def _total(terms: Column) -> Column:
-    return F.aggregate(terms["weight"], F.lit(0).cast("long"), lambda sum_, one: sum_ + one)
+    return F.aggregate(terms, F.lit(0).cast("long"), lambda sum_, term: sum_ + _weight(term))
+
+
+def _share(part: str | Column, whole: str | Column) -> Column:
+    return F.zeroifnull(F.try_divide(part, whole))
+
 
+def _can_reach(shared: Column) -> Column:
+    """Whether sharing so much of a seeker's title, and no condition, might reach its `floor`."""
+    levels = _CONDITION_LEVELS.index("same area"), len(_DESIGN_LEVELS) - 1
+    return _similarity(_share(shared, "total"), *levels) + _SLACK >= F.col("floor")
 
-def _similarity(title: Column, conditions: Column, design: Column) -> Column:
+
+def _match_similarity() -> Column:
+    return _similarity(_share("shared", "either"), F.col("conditions"), F.col("design"))
+
+
+def _similarity(title, conditions, design):
+    """One formula for columns, arrays and numbers, so that they all round alike."""
     return (
         _TITLE_WEIGHT * title
         + _CONDITION_WEIGHT * (conditions / (len(_CONDITION_LEVELS) - 1))
         + _DESIGN_WEIGHT * (design / (len(_DESIGN_LEVELS) - 1))
     )
-
-
-def _closeness(a: Column, b: Column) -> dict[str, Column]:
-    def agree(trait: str, field: str) -> Column:
-        return a[trait][field].eqNullSafe(b[trait][field]).cast("int")
-
-    shared = F.array_intersect(a["weights"], b["weights"])
-    either = _total(a["weights"]) + _total(b["weights"]) - _total(shared)
-    title = F.zeroifnull(F.try_divide(_total(shared), either))
-    overlap = F.arrays_overlap(a["conditions"]["names"], b["conditions"]["names"])
-    by_area = agree("conditions", AREA)
-    conditions = F.when(overlap, 2 + agree("conditions", "names")).otherwise(by_area)
-    design = agree("design", "phase_clean") * (1 + agree("design", "size"))
-    return {
-        "similarity": _similarity(title, conditions, design),
-        "title_similarity": title,
-        "shared_title_terms": F.array_size(shared),
-        "condition_match": F.get(F.lit(_CONDITION_LEVELS), conditions),
-        "design_match": F.get(F.lit(_DESIGN_LEVELS), design),
-    }
