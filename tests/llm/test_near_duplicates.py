@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     shingles_of,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bytes_shuffled
 from trialmill.llm.arrays import mix, pack
 from trialmill.llm.collisions import shared_buckets
 from trialmill.llm.linking import similar_groups
@@ -118,3 +118,12 @@ def test_buckets_are_shared_within_and_across_tasks(spark):
     found = shared_buckets(spark.range(3_000, numPartitions=7), entries, 3_000).toPandas()
     pairs = [[n, n + 2_900] for n in range(100) if n % 3 == 2]
     assert sorted(found.groupby("bucket").key.agg(sorted)) == [list(range(0, 3_000, 3)), *pairs]
+
+
+def test_texts_without_a_copy_are_not_shuffled(spark):
+    dice = Random(8)
+    rows = [(doc_id, dice.randbytes(10_000).hex()) for doc_id in range(100)]
+    docs, kept = documents(spark, [*rows, (100, rows[0][1])]).localCheckpoint(), []
+    moved = bytes_shuffled(spark, lambda: kept.extend(drop_near_duplicates(docs).collect()))
+    assert_same_rows([row[:2] for row in kept], rows)
+    assert moved < sum(len(text) for _, text in rows) / 2

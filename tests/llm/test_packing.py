@@ -121,3 +121,28 @@ def test_no_documents_give_no_sequences(spark):
 def test_a_missing_tokenizer_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="absent.json"):
         cut_pieces(documents(spark, []), 1, tokenizer_path=str(tmp_path / "absent.json"))
+
+
+@pytest.mark.parametrize("n_known, n_encoded", [(100, 4), (2, 5)])
+def test_words_of_earlier_batches_are_not_encoded_again(tokenizer, monkeypatch, n_known, n_encoded):
+    encoder, encoded = Encoder(read_tokenizer()), []
+    encode_words = encoder._encode_words
+
+    def noting(words):
+        encoded.extend(words)
+        return encode_words(words)
+
+    monkeypatch.setattr(encoder, "_encode_words", noting)
+    monkeypatch.setattr("trialmill.llm.tokens.KNOWN_WORDS", n_known)
+    for text in ["one two three", "one three two four", "one two"]:
+        [(ids, _)] = encoder.encode([pa.array([text])])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoded) == n_encoded
+
+
+@pytest.mark.parametrize("end_id", [65_535, 65_536])
+def test_special_ids_may_lie_beyond_the_vocabulary(spark, tokenizer, end_id):
+    ids = [*tokenizer.encode("a b", add_special_tokens=False).ids, end_id]
+    docs = documents(spark, [(1, "a b")])
+    packed = pack_sequences(docs, end_id, 70_000, window=8, pad_powers_of_two=True)
+    assert packed.first().input_ids == ids + [70_000] * (8 - len(ids))

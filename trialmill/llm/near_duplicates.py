@@ -21,7 +21,7 @@ from trialmill.llm.collisions import Entries, shared_buckets
 from trialmill.llm.columns import spare_name
 from trialmill.llm.linking import similar_groups
 from trialmill.llm.shingles import FINGERPRINT, SETS_SCHEMA, ShingleSets
-from trialmill.llm.sieve import sifted
+from trialmill.llm.sieve import sifted, sifted_apart
 from trialmill.llm.texts import Phrases, Words, small_batches
 from trialmill.operators.joins import lookup
 from trialmill.sources.scratch import materialize, materialize_steps
@@ -70,13 +70,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row, with all of its columns, for each of the `near_duplicate_groups`.
 
-    The lowest id stays, once, even if its row is repeated. Wordless documents all stay.
+    The lowest id stays, once, even if its row is repeated. Wordless documents all stay. Rows that
+    are sure to stay are not shuffled.
     """
     groups = near_duplicate_groups(docs, **options)
     key = spare_name(docs)
-    keepers = groups.where(F.col("row_key") == F.col("keeper")).select(F.col("row_key").alias(key))
-    once = docs.withColumn(key, _row_key()).dropDuplicates([key])
-    return once.join(keepers, key, "semi").drop(key)
+    verdicts = groups.groupBy(F.col("row_key").alias(key)).agg(
+        F.bool_or(F.col("row_key") == F.col("keeper")).alias("stays"), F.count("*").alias("n_rows")
+    )
+    contested = materialize(verdicts.where("n_rows > 1 OR NOT stays"), "contested")
+    doubtful, sure = sifted_apart(docs.withColumn(key, _row_key()), contested, key)
+    kept = doubtful.dropDuplicates([key]).join(contested.where("NOT stays"), key, "anti")
+    return sure.drop(key).union(kept.drop(key))
 
 
 def trees_for_recall(threshold: float, recall: float, depth: int) -> int:

@@ -15,6 +15,8 @@ from trialmill.llm.arrays import pack, running_sums, unpack
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _WORDS_AT_ONCE = 512
+# An encoder remembers the ids of the first words that it meets, which the common ones are among.
+KNOWN_WORDS = 360_000
 _CLOSING_MARKS = b".,!?;:"
 _BLANKS = b" \t\n\r"
 
@@ -27,6 +29,11 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def highest_id(definition: str) -> int:
+    """The highest id that this tokenizer can give."""
+    return max(Tokenizer.from_str(definition).get_vocab().values(), default=0)
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)` for many texts.
 
@@ -39,11 +46,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_lengths(json.loads(definition))
+        self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each array of texts, all ids and the bounds of each text's. Null is an empty text.
 
-        The parts share their distinct words, but only one part's ids are held at a time.
+        The parts share their distinct words with each other and with earlier calls, but only one
+        part's ids are held at a time.
         """
         if self._token_bytes is None:
             for texts in parts:
@@ -51,9 +60,12 @@ class Encoder:
                 yield np.concatenate(each), running_sums(np.array([len(ids) for ids in each]))
             return
         words, firsts = zip(*(_split_words(texts.fill_null("")) for texts in parts))
-        words = pa.chunked_array(words).dictionary_encode()
-        encoded = self._encode_words(words.chunks[0].dictionary if len(words) else parts[0][:0])
-        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())
+        n_known = len(self._known_words)
+        words = pa.chunked_array([self._known_words, *words]).dictionary_encode()
+        distinct = words.chunks[0].dictionary if len(words) else self._known_words
+        encoded = pa.concat_arrays([self._known_ids, self._encode_words(distinct[n_known:])])
+        self._known_words, self._known_ids = distinct[:KNOWN_WORDS], encoded[:KNOWN_WORDS]
+        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32())[n_known:]
         for first in firsts:
             own, numbers = numbers[: first[-1]], numbers[first[-1] :]
             ids, bounds = unpack(encoded.take(own.combine_chunks()), np.uint32)
